@@ -1,8 +1,8 @@
 """One row per title holding its labels and the feature vector of every view.
 
-The lists are stacked and grouped rather than joined. Counting by title and bucket comes first
-and spreads a huge title over many tasks; what is then gathered per title is bounded by the number
-of buckets, however many rows the title has.
+The lists are stacked and grouped rather than joined. Ordinary titles take a single shuffle, in
+which a plot travels as one array of buckets. Titles with very much text are counted by bucket
+first, which spreads them over many tasks and bounds what is gathered by the number of buckets.
 """
 
 from __future__ import annotations
@@ -16,62 +16,106 @@ from pyspark.sql import functions as F
 from reeltag.catalogue import Catalogue
 from reeltag.config import BAG_VIEWS, GENRES, PLOT, RunOptions
 from reeltag.functions.genres import flags_from, position_of
-from reeltag.functions.hashing import unit_hash
-from reeltag.operators.features import Idf, hashed_counts, view_terms
-from reeltag.runtime import union_all
+from reeltag.functions.hashing import bucket_of, unit_hash
+from reeltag.functions.text import tokens
+from reeltag.operators.features import Idf
+from reeltag.operators.joins import Lookup
 
+# Bytes of text up to which a title's terms are gathered without being counted first.
+ORDINARY_TITLE_BYTES = 2**20
 
-def title_vectors(catalogue: Catalogue, options: RunOptions, tfidf: bool = False) -> DataFrame:
+
+def title_vectors(catalogue: Catalogue, options: RunOptions) -> DataFrame:
     """Describe every title of the sampled catalogue, labelled or not.
 
     Columns: ``title``; ``genre_flags``, one 0/1 slot per chosen genre; ``has_genre``, whether it
     has any genre at all; ``is_labelled``; ``is_example``, whether it is labelled and has all
-    needed views; and per view a sparse vector, an array of ``bucket`` and ``value`` in bucket
-    order that is empty if the title lacks the view.
-
-    Values are term counts, as training and scoring expect. With ``tfidf``, plot counts are
-    multiplied by their IDF over all titles with a plot.
+    needed views; and per view a sparse vector of term counts. That is an array of ``bucket`` and
+    ``value`` in bucket order, empty if the title lacks the view.
     """
-    catalogue = catalogue.sampled(options.sampling, options.sample_seed)
-    entries = union_all(
-        _entries(catalogue, name, options, tfidf).withColumn("source", F.lit(source))
-        for source, name in enumerate(options.needed_lists)
-    )
-
-    def gathered(name: str) -> Column:
-        from_list = F.col("source") == options.needed_lists.index(name)
-        return F.sort_array(F.collect_list(F.when(from_list, F.struct("bucket", "value"))))
-
-    # Gathering before the shuffle would shrink nothing, so the entries are moved as they are.
-    by_title = entries.repartition("title").groupBy("title")
-    titles = by_title.agg(*(gathered(name).alias(name) for name in options.needed_lists))
+    rows = catalogue.sampled(options.sampling, options.sample_seed).stacked(options.needed_lists)
+    sizes = rows.groupBy("title").agg(F.sum(F.octet_length("content")).alias("size"))
+    huge = Lookup(sizes.where(F.col("size") > ORDINARY_TITLE_BYTES).select("title"), ["title"])
+    if huge.is_empty:
+        titles = _gather_then_count(rows, options)
+    else:
+        titles = _gather_then_count(huge.join(rows, "content", "left_anti"), options).unionByName(
+            _count_then_gather(huge.join(rows, "content", "left_semi"), options)
+        )
 
     positions = F.col(GENRES)["bucket"]
     has_genre = F.size(positions) > 0
     is_labelled = has_genre if options.keep_other_genres else F.exists(positions, lambda p: p >= 0)
-    has_views = F.array_min(F.array(*map(F.size, options.needed_views))) > 0
     return titles.select(
         "title",
         flags_from(positions, options.genres).alias("genre_flags"),
         has_genre.alias("has_genre"),
         is_labelled.alias("is_labelled"),
-        (is_labelled & has_views).alias("is_example"),
+        (is_labelled & F.col("in_all_lists")).alias("is_example"),
         *options.views,
     )
 
 
-def _entries(catalogue: Catalogue, name: str, options: RunOptions, tfidf: bool) -> DataFrame:
-    """One list as distinct pairs of ``title`` and ``bucket``, each with a ``value``."""
-    rows = catalogue.rows(name)
-    if name == GENRES:
-        entries = rows.groupBy("title", position_of(F.col("content"), options.genres)).count()
-    elif name not in options.views:
-        entries = rows.select("title").distinct().select("title", F.lit(0), F.lit(1))
-    elif name == PLOT and tfidf:
-        entries = Idf.fit(rows, options.hashing).transform(rows).drop("unseen")
-    else:
-        entries = hashed_counts(view_terms(catalogue, [name]), ["title"], options.hashing)
-    return entries.toDF("title", "bucket", "value")
+def _row_buckets(options: RunOptions) -> Column:
+    """The buckets of a stacked row's terms. A genre's is its position, or -1 if not chosen."""
+    name, content = F.col("view_name"), F.col("content")
+
+    def hashed(term: Column) -> Column:
+        return bucket_of(term, options.hashing)
+
+    return (
+        F.when(name == GENRES, F.array(position_of(content, options.genres)))
+        .when(~name.isin(*options.views), F.array(F.lit(0)))
+        .when(name == PLOT, F.transform(tokens(content), hashed))
+        .otherwise(F.array(hashed(content)))
+    )
+
+
+def _by_list(rows: DataFrame, item: Column, names: Sequence[str]) -> DataFrame:
+    """Per title, a column for each list with the ``item`` of its rows, and ``in_all_lists``."""
+    lists = (F.collect_list(F.when(F.col("view_name") == name, item)).alias(name) for name in names)
+    # Gathering before the shuffle would shrink nothing, so the rows are moved as they are.
+    titles = rows.repartition("title").groupBy("title").agg(*lists)
+    return titles.withColumn("in_all_lists", F.least(*map(F.size, names)) > 0)
+
+
+def _gather_then_count(rows: DataFrame, options: RunOptions) -> DataFrame:
+    hashed = rows.select("title", "view_name", _row_buckets(options).alias("buckets"))
+    gathered = _by_list(hashed, F.col("buckets"), options.needed_lists)
+    return gathered.withColumns({name: _counted(name) for name in options.needed_lists})
+
+
+def _counted(bucket_arrays: str) -> Column:
+    """Sort all buckets, find where the runs of equal ones end, and measure the runs.
+
+    The two outer transforms only bind names. Were ``sorted`` and ``ends`` columns instead, a
+    pushed-down filter would inline them into the lambdas and recompute them for every element.
+    """
+    return F.expr(f"""
+        transform(array(sort_array(flatten({bucket_arrays}))), sorted ->
+            transform(
+                array(filter(sequence(0, size(sorted)),
+                             i -> get(sorted, i) IS DISTINCT FROM get(sorted, i + 1))),
+                ends -> transform(ends, (i, run) -> struct(
+                    sorted[i] AS bucket, i - coalesce(get(ends, run - 1), -1L) AS value))
+            )[0]
+        )[0]
+    """)
+
+
+def _count_then_gather(rows: DataFrame, options: RunOptions) -> DataFrame:
+    terms = rows.select("title", "view_name", F.explode(_row_buckets(options)).alias("bucket"))
+    counts = terms.groupBy(*terms.columns).agg(F.count("*").alias("value"))
+    gathered = _by_list(counts, F.struct("bucket", "value"), options.needed_lists)
+    return gathered.withColumns({name: F.sort_array(name) for name in options.needed_lists})
+
+
+def with_tfidf(vectors: DataFrame, idf: Idf) -> DataFrame:
+    """The titles that have a plot, with its counts multiplied by their IDF."""
+    entries = idf.attach(vectors.select("title", F.inline(PLOT)), spread_by="title")
+    entry = F.struct("bucket", (F.col("value") * idf.weight()).alias("value"))
+    weighted = entries.groupBy("title").agg(F.sort_array(F.collect_list(entry)).alias(PLOT))
+    return vectors.drop(PLOT).join(weighted, "title")
 
 
 def encoded_vector(view: str, options: RunOptions) -> Column:

@@ -64,12 +64,6 @@ def term_bags(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def idf_weight(df: Column, n_documents: int, min_doc_freq: int = 1) -> Column:
-    """``ln((D + 1) / (df + 1))``, or 0 for buckets muted by a minimum document frequency."""
-    weight = F.log(F.lit(n_documents + 1.0) / (df + 1))
-    return weight if min_doc_freq <= 1 else F.when(df >= min_doc_freq, weight).otherwise(0.0)
-
-
 @dataclass(frozen=True)
 class Idf:
     """Document frequencies of plot buckets. All plots of a title form one document.
@@ -93,10 +87,15 @@ class Idf:
         n_documents = plots.select("title").distinct().count()
         return cls(counts.groupBy("bucket").agg(df), n_documents, hashing)
 
+    def weight(self, min_doc_freq: int = 1) -> Column:
+        """``ln((D + 1) / (df + 1))`` of the column ``df``, or 0 below ``min_doc_freq``."""
+        df = F.col("df")
+        weight = F.log(F.lit(self.n_documents + 1.0) / (df + 1))
+        return weight if min_doc_freq <= 1 else F.when(df >= min_doc_freq, weight).otherwise(0.0)
+
     def table(self, min_doc_freq: int = 1) -> DataFrame:
         """``bucket``, ``df`` and ``idf`` of every bucket that occurs."""
-        weight = idf_weight(F.col("df"), self.n_documents, min_doc_freq)
-        return self.frequencies.withColumn("idf", weight)
+        return self.frequencies.withColumn("idf", self.weight(min_doc_freq))
 
     def attach(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Add ``df`` to rows that have a ``bucket``; it is 0 for buckets never seen."""
@@ -109,7 +108,7 @@ class Idf:
     def transform(self, plots: DataFrame, document: str = "title") -> DataFrame:
         """The ``tfidf`` of each ``bucket`` per document, and whether the bucket is ``unseen``."""
         counts = hashed_counts(explode_terms(plots, PLOT), [document], self.hashing)
-        value = F.col("term_count") * idf_weight(F.col("df"), self.n_documents)
+        value = F.col("term_count") * self.weight()
         return self.attach(counts, document).select(
             document, "bucket", value.alias("tfidf"), (F.col("df") == 0).alias("unseen")
         )

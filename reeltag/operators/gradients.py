@@ -3,6 +3,9 @@
 The titles stay where they are, packed once into cached blocks. A step broadcasts the weights,
 each task adds up the gradient of its blocks for all genres at once, and the partial sums are
 combined. What moves per step is bounded by the hash width and does not grow with the titles.
+
+This is the library's only use of an RDD. The blocks are opaque to the query planner, and planning
+the same job anew for every step would double its latency.
 """
 
 from __future__ import annotations
@@ -15,9 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, IntegerType, StructType
 
-from reeltag.operators.kernels import Block, add_product, pack_block, to_parts
+from reeltag.operators.kernels import Block, add_product, deflate, inflate, pack_block
 
 Batches = Iterator[pa.RecordBatch]
 Loss = Callable[[Block, np.ndarray, np.ndarray], tuple[np.ndarray, list]]
@@ -34,13 +36,10 @@ MIN_TASK_ENTRIES, MAX_TASK_ENTRIES = 100_000, 500_000_000
 # Non-zero values that a task unpacks at a time.
 BLOCK_ENTRIES = 1_000_000
 
-# A gradient travels in stripes of this many buckets, keyed by their first row. The loss's own
-# sums travel beside them under a key that no stripe has.
+# A gradient travels in numbered stripes of this many buckets. The loss's own sums travel beside
+# them under a number that no stripe has.
 STRIPE_ROWS, LOSS_SUMS = 8192, -1
 
-BLOCKS = StructType().add("block", BinaryType())
-PARTS = StructType().add("stripe", IntegerType()).add("part", BinaryType())
-
 
 class PackedTitles:
     """The titles of one view, cached across the cluster until `release` is called.
@@ -61,8 +60,9 @@ class PackedTitles:
         self._count_type = np.min_scalar_type(-max_total - 1)
         worthwhile = min(self._context.defaultParallelism, math.ceil(n_entries / MIN_TASK_ENTRIES))
         self._n_tasks = max(1, worthwhile, math.ceil(n_entries / MAX_TASK_ENTRIES))
-        packed = titles.repartition(self._n_tasks).mapInArrow(_packer(buckets), BLOCKS)
-        self._blocks = packed.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        packed = titles.repartition(self._n_tasks).mapInArrow(_packer(buckets), "block binary")
+        blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
     def release(self) -> None:
         self._blocks.unpersist()
@@ -89,27 +89,21 @@ class PackedTitles:
         per_turn = max(1, MAX_WEIGHT_BYTES // max(1, weights[:, 0].nbytes))
         for first in range(0, len(genres), per_turn):
             turn = slice(first, first + per_turn)
-            self._add_up(weights[:, turn], loss, genres[turn], total[:, turn], sums[:, turn])
+            for stripe, part in self._parts(weights[:, turn], loss, genres[turn], total.dtype):
+                target = sums if stripe == LOSS_SUMS else total[stripe * STRIPE_ROWS :]
+                target[:STRIPE_ROWS, turn] += inflate(part)
         return total, sums
 
-    def _add_up(
-        self,
-        weights: np.ndarray,
-        loss: Loss,
-        genres: np.ndarray,
-        total: np.ndarray,
-        sums: np.ndarray,
-    ) -> None:
+    def _parts(
+        self, weights: np.ndarray, loss: Loss, genres: np.ndarray, sum_type: np.dtype
+    ) -> list[tuple[int, tuple]]:
         shared = self._context.broadcast(np.ascontiguousarray(weights))
         try:
-            parts = self._blocks.mapInArrow(_summer(shared, loss, genres, total.dtype), PARTS)
-            if self._n_tasks * total.nbytes > MAX_FETCH_BYTES:
-                n_stripes = math.ceil(len(total) / STRIPE_ROWS)
-                by_stripe = parts.repartition(min(n_stripes, self._n_tasks), "stripe")
-                parts = by_stripe.mapInArrow(_combiner(total.dtype), PARTS)
-            for stripe, part in parts.collect():
-                target = sums if stripe == LOSS_SUMS else total[stripe : stripe + STRIPE_ROWS]
-                target += pickle.loads(part)
+            parts = self._blocks.mapPartitions(_summer(shared, loss, genres, sum_type))
+            if self._n_tasks * weights.size * sum_type.itemsize > MAX_FETCH_BYTES:
+                n_stripes = math.ceil(len(weights) / STRIPE_ROWS)
+                parts = parts.reduceByKey(np.add, min(n_stripes, self._n_tasks))
+            return parts.mapValues(deflate).collect()
         finally:
             shared.destroy()
 
@@ -126,33 +120,17 @@ def _packer(buckets: np.ndarray) -> Callable[[Batches], Batches]:
     return pack
 
 
-def _summer(
-    shared: Broadcast, loss: Loss, genres: np.ndarray, sum_type: np.dtype
-) -> Callable[[Batches], Batches]:
-    def add_blocks(batches: Batches) -> Batches:
+def _summer(shared: Broadcast, loss: Loss, genres: np.ndarray, sum_type: np.dtype) -> Callable:
+    def add_blocks(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
         weights = shared.value
         total, sums = np.zeros(weights.shape, sum_type), np.zeros((3, len(genres)))
-        for batch in batches:
-            for packed in batch["block"]:
-                block = pickle.loads(packed.as_buffer())
-                margins = np.zeros((len(block["signs"]), len(genres)))
-                add_product(margins, block["by_title"], weights)
-                pulls, block_sums = loss(block, margins, genres)
-                add_product(total, block["by_bucket"], pulls.astype(sum_type, order="C"))
-                sums += block_sums
-        tops = range(0, len(total), STRIPE_ROWS)
-        yield to_parts({LOSS_SUMS: sums} | {top: total[top : top + STRIPE_ROWS] for top in tops})
+        for block in blocks:
+            margins = np.zeros((len(block["signs"]), len(genres)))
+            pulls, block_sums = loss(block, add_product(margins, block["by_title"], weights), genres)
+            add_product(total, block["by_bucket"], pulls.astype(sum_type, order="C"))
+            sums += block_sums
+        yield LOSS_SUMS, sums
+        for stripe, top in enumerate(range(0, len(total), STRIPE_ROWS)):
+            yield stripe, total[top : top + STRIPE_ROWS]
 
     return add_blocks
-
-
-def _combiner(sum_type: np.dtype) -> Callable[[Batches], Batches]:
-    def add_parts(batches: Batches) -> Batches:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for stripe, packed in zip(batch["stripe"].to_pylist(), batch["part"]):
-                so_far = totals.get(stripe, np.zeros((1, 1), sum_type))
-                totals[stripe] = so_far + pickle.loads(packed.as_buffer())
-        yield to_parts(totals)
-
-    return add_parts

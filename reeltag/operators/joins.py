@@ -43,16 +43,23 @@ def salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join rows to a lookup table that is usually, but not provably, small.
+class Lookup:
+    """A table with one row per key that is usually, but not provably, small.
 
-    The table is computed and measured. If it fits a broadcast, the rows are not shuffled at all;
-    otherwise this is a `salted_join`.
+    It is computed and measured once. If it fits a broadcast, joining shuffles no rows at all;
+    otherwise it is a `salted_join`.
     """
-    lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, spread_by, how)
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self._table, self._keys = checkpoint(table), list(keys)
+        self._bytes = self._table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+
+    @property
+    def is_empty(self) -> bool:
+        return self._bytes is None
+
+    def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """Join ``rows``, as the left side, to the table."""
+        if self.is_empty or self._bytes <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(self._table), self._keys, how)
+        return salted_join(rows, self._table, self._keys, spread_by, how)

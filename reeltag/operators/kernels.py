@@ -6,7 +6,6 @@ plain arrays (row numbers, columns, values), so that NumPy multiplies it in one
 
 from __future__ import annotations
 
-import pickle
 import sys
 from typing import Any
 
@@ -34,6 +33,18 @@ def narrowed(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(lowest), copy=False)
 
 
+def deflate(numbers: np.ndarray) -> tuple:
+    """An array in a compact form for sending. Gradients are mostly zeros and small integers."""
+    small = narrowed(numbers)
+    return pa.compress(small, "lz4", asbytes=True), small.nbytes, small.dtype, small.shape
+
+
+def inflate(deflated: tuple) -> np.ndarray:
+    """The inverse of `deflate`."""
+    data, n_bytes, kind, shape = deflated
+    return np.frombuffer(pa.decompress(data, n_bytes, "lz4"), kind).reshape(shape)
+
+
 def known_entries(vectors: pa.ListArray, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, place in the sorted ``buckets`` and value of all entries whose bucket is listed."""
     entries = vectors.flatten()
@@ -112,14 +123,6 @@ def smooth_hinge(
     return signs * strength, [loss.sum(axis=0), smoothed.sum(axis=0), strength.sum(axis=0)]
 
 
-def to_parts(stripes: dict[int, np.ndarray]) -> pa.RecordBatch:
-    """Partial sums as rows of ``stripe`` and a compact binary ``part``."""
-    parts = [pickle.dumps(narrowed(values)) for values in stripes.values()]
-    return pa.record_batch(
-        {"stripe": pa.array(list(stripes), pa.int32()), "part": pa.array(parts, pa.binary())}
-    )
-
-
 def margin_lists(vectors: pa.ListArray, buckets: np.ndarray, weights: np.ndarray) -> pa.ListArray:
     """For each vector, its dot products with all columns of ``weights``."""
     margins = np.zeros((len(vectors), weights.shape[1]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltag.operators.joins import lookup_join
+from reeltag.operators.joins import Lookup
 
 # Lines per chunk, and chunks per chunk of the next level. With two levels, the last window over
 # a file of a trillion lines sees 60,000 rows.
@@ -19,7 +19,7 @@ def strip_header(lines: DataFrame, last_line: str = HEADER_END) -> DataFrame:
     markers = lines.where(F.col("line_text").rlike(last_line))
     ends = markers.groupBy("file_name").agg(F.min("line_no").alias("header_end"))
     in_body = F.isnull("header_end") | (F.col("line_no") > F.col("header_end"))
-    located = lookup_join(lines, ends, ["file_name"], spread_by="line_no", how="left")
+    located = Lookup(ends, ["file_name"]).join(lines, spread_by="line_no", how="left")
     return located.where(in_body).select(*lines.columns)
 
 

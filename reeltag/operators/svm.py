@@ -26,7 +26,7 @@ from reeltag.operators.examples import (
     is_training_title,
     take_census,
 )
-from reeltag.operators.features import Idf, idf_weight
+from reeltag.operators.features import Idf
 from reeltag.operators.gradients import PackedTitles
 from reeltag.operators.models import ModelBank, ViewModel
 from reeltag.runtime import concurrently
@@ -131,7 +131,7 @@ class Trainer:
         used, scale = entries.groupBy("bucket").agg(F.sum("value").alias("total")), F.lit(1.0)
         if view == PLOT:
             used = self.idf.attach(used, spread_by="bucket")
-            scale = idf_weight(F.col("df"), self.idf.n_documents, self.options.min_doc_freq)
+            scale = self.idf.weight(self.options.min_doc_freq)
         # At most one row per bucket.
         layout = used.select("bucket", "total", scale.alias("scale")).toArrow().sort_by("bucket")
         buckets, totals, scales = (column.to_numpy() for column in layout.columns)

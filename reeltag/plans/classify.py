@@ -122,5 +122,7 @@ def classify_dumps(
     style: ReportStyle = ReportStyle(csv=True),
 ) -> Run:
     """Go from raw dumps to the report. A restart reuses the lists already stored in ``output``."""
+    if missing := [name for name in options.needed_lists if name not in dumps]:
+        raise ValueError(f"no dump given for {', '.join(missing)}")
     needed = {name: dumps[name] for name in options.needed_lists}
     return classify(prepare_catalogue(spark, needed, output), options, style, output)

@@ -7,13 +7,13 @@ Each writes to fixed subfolders of its ``output``: ``lists/<list>`` for text fil
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltag.catalogue import Catalogue, usable
-from reeltag.config import PLOT
+from reeltag.config import LISTS, PLOT
 from reeltag.operators.dumps import ParsedDump, parse_dump
 from reeltag.operators.lists import accepted, fail_on_any, format_lines, parse_lines, rejected
 from reeltag.operators.merges import merge_pairs, upsert_plots
@@ -75,11 +75,20 @@ def prepare_list(
     return rows
 
 
+def _list_table(spark: SparkSession, folder: str, name: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/tables/{name}")
+
+
+def stored_catalogue(spark: SparkSession, folder: str, names: Iterable[str] = LISTS) -> Catalogue:
+    """The lists that `prepare_catalogue` or `merge_delivery` stored in ``folder``."""
+    return Catalogue({name: _list_table(spark, folder, name).read() for name in names})
+
+
 def prepare_catalogue(spark: SparkSession, dumps: Mapping[str, DumpSource], output: str) -> Catalogue:
     """Parse raw dumps into stored tables. A list that an earlier run finished is not read again."""
 
     def prepare(name: str) -> DataFrame:
-        table = VersionedTable(spark, f"{output}/tables/{name}")
+        table = _list_table(spark, output, name)
         if table.exists():
             log.info("Reusing the finished %s list", name)
         else:
@@ -107,7 +116,11 @@ def export_lists(catalogue: Catalogue, output: str) -> DataFrame:
 
 
 def merge_delivery(
-    base: Catalogue, dumps: Mapping[str, DumpSource], output: str, delivery: str | None = None
+    spark: SparkSession,
+    dumps: Mapping[str, DumpSource],
+    output: str,
+    base: Catalogue | None = None,
+    delivery: str | None = None,
 ) -> Catalogue:
     """Merge raw dumps into the stored catalogue, whose rows then also carry a ``status``.
 
@@ -115,23 +128,27 @@ def merge_delivery(
     row's text. Each list moves to its new state in one step.
 
     Args:
-        base: The state of lists that have no table in ``output`` yet.
         dumps: The delivery, by list name.
         output: The folder of the stored tables.
+        base: The state of lists that have no table there yet. By default they start empty.
         delivery: A name for the delivery. With it, a restart skips the lists already merged.
     """
-    spark = base.spark
+    if not dumps:
+        raise ValueError("name at least one dump to merge")
 
     def merge(name: str) -> DataFrame:
-        table = VersionedTable(spark, f"{output}/tables/{name}")
+        table = _list_table(spark, output, name)
         if delivery is not None and table.notes.get("delivery") == delivery:
             log.info("The %s list already has delivery %s", name, delivery)
             return table.read()
         rows, flawed = _parse(spark, name, dumps[name])
         quarantine(flawed, output, name)
-        old = table.read() if table.exists() else base.rows(name)
+        if base is None or table.exists():
+            old = table.read_or_empty("title string, content string")
+        else:
+            old = base.rows(name)
         combine = upsert_plots if name == PLOT else merge_pairs
-        table.replace(combine(old, usable(rows)), delivery=delivery)
+        table.replace(combine(usable(old), usable(rows)), delivery=delivery)
         return table.read()
 
     return Catalogue(concurrently(spark, merge, dumps))

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from reeltag.config import ACTORS, BAG_VIEWS, GENRES, KEYWORDS, PLOT, VIEWS, Hashing, RunOptions
 from reeltag.functions.text import tokens
 from reeltag.operators import coverage, features, labels
-from reeltag.operators.examples import title_vectors, vector_entries
+from reeltag.operators.examples import (
+    document_frequencies,
+    title_vectors,
+    vector_entries,
+    with_tfidf,
+)
 from reeltag.operators.features import Idf
 from reeltag.operators.lists import accepted, parse_lines
+from reeltag.plans.classify import build_vectors
 from reeltag.queries.inputs import run_inputs, run_options
 from reeltag.sources.model_store import IdfStore
 from reeltag.sources.storage import output_folder
@@ -120,8 +126,9 @@ def legacy_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_examples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Labels and all three feature vectors of each complete title, stored in ``output/examples``."""
-    vectors = title_vectors(*run_inputs(spark, data_dir), tfidf=True)
-    examples = vectors.where("is_example").select(
+    vectors = build_vectors(*run_inputs(spark, data_dir))
+    idf = Idf(document_frequencies(vectors), vectors.where(F.size(PLOT) > 0).count())
+    examples = with_tfidf(vectors.where("is_example"), idf).select(
         "title",
         "genre_flags",
         F.col(PLOT)["bucket"].alias("plot_buckets"),

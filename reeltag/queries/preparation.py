@@ -78,7 +78,7 @@ def export_list_files(spark: SparkSession, data_dir: str, output: str | None = N
 def merge_plot_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The catalogue's plots after the delivered dump has replaced those of revised titles."""
     base, dumps = read_catalogue(spark, data_dir, [PLOT]), {PLOT: read_dump(spark, data_dir, PLOT)}
-    merged = prepare.merge_delivery(base, dumps, output_folder(spark, output))
+    merged = prepare.merge_delivery(spark, dumps, output_folder(spark, output), base)
     return merged.lists[PLOT].withColumnRenamed("content", "plot")
 
 
@@ -86,7 +86,7 @@ def merge_edge_dumps(spark: SparkSession, data_dir: str, output: str | None = No
     """The catalogue's keywords, credits and genres together with the delivered ones, each once."""
     base = read_catalogue(spark, data_dir, EDGE_LISTS)
     dumps = {name: read_dump(spark, data_dir, name) for name in EDGE_LISTS}
-    merged = prepare.merge_delivery(base, dumps, output_folder(spark, output))
+    merged = prepare.merge_delivery(spark, dumps, output_folder(spark, output), base)
     return union_all(
         rows.select(F.lit(name).alias("list_name"), "title", F.col("content").alias("term"), "status")
         for name, rows in merged.lists.items()

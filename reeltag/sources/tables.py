@@ -67,7 +67,7 @@ def read_catalogue(
 
     def read(name: str) -> DataFrame:
         entry = ENTRY_NAMES[name]
-        rows = read_table(spark, data_dir, f"movie_{entry}s", spread and name != GENRES)
+        rows = read_table(spark, data_dir, f"movie_{entry}s", spread and name == PLOT)
         return rows.withColumnRenamed(entry, "content")
 
     return Catalogue({name: read(name) for name in names})

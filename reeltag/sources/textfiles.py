@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltag.config import ACTORS, GENRES, KEYWORDS, PLOT
-from reeltag.operators.joins import lookup_join
+from reeltag.operators.joins import Lookup
 from reeltag.runtime import union_all
 from reeltag.sources.storage import Location, materialize
 
@@ -50,9 +50,9 @@ def scan_lines(spark: SparkSession, path: str, charset: str = UTF_8) -> DataFram
         F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (last_line - F.col("last_serial")).alias("offset"),
     )
-    return lookup_join(scanned, offsets, ["uri", "split"], spread_by="serial").select(
-        "file_name", (F.col("serial") + F.col("offset")).alias("line_no"), "line_text"
-    )
+    placed = Lookup(offsets, ["uri", "split"]).join(scanned, spread_by="serial")
+    line_no = F.col("serial") + F.col("offset")
+    return placed.select("file_name", line_no.alias("line_no"), "line_text")
 
 
 def scan_dump(spark: SparkSession, name: str, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from reeltag.functions.hashing import bucket_of
 from reeltag.functions.text import tokens
 from reeltag.operators.examples import title_vectors
 from reeltag.operators.features import Idf, explode_terms
-from reeltag.operators.joins import lookup_join
+from reeltag.operators.joins import Lookup
 from reeltag.operators.scoring import Scorer, propose_genres
 from reeltag.operators.svm import Trainer
 from reeltag.sources.model_store import IdfStore, ModelStore
@@ -61,7 +61,7 @@ class _History:
         self._received.append(lines.select(*self._start.columns, F.lit(version).alias("version")), version)
         known = self._start.withColumn("version", F.lit(0)).unionByName(self._received.read())
         titles = lines.select("title").distinct()
-        return lookup_join(known, titles, ["title"], spread_by="content", how="left_semi")
+        return Lookup(titles, ["title"]).join(known, spread_by="content", how="left_semi")
 
 
 def maintain_idf(
@@ -155,4 +155,4 @@ def _rows_of_new_examples(rows: DataFrame, options: RunOptions, version: int) ->
     firsts = (F.min(F.when(F.col("list_name") == name, F.col("version"))).alias(name) for name in names)
     complete = rows.groupBy("title").agg(*firsts).dropna()
     completed_now = complete.where(F.greatest(*names) == version).select("title")
-    return lookup_join(rows, completed_now, ["title"], spread_by="content", how="left_semi")
+    return Lookup(completed_now, ["title"]).join(rows, spread_by="content", how="left_semi")

@@ -21,7 +21,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = table_path(data_dir, table)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
