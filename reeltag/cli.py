@@ -47,7 +47,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _from_args(settings: type, args: Namespace, **fixed: Any) -> Any:
-    given = {field.name: getattr(args, field.name) for field in fields(settings) if field.name in args}
+    names = {field.name for field in fields(settings)}
+    given = {name: value for name, value in vars(args).items() if name in names}
     return settings(**given, **fixed)
 
 
@@ -58,7 +59,7 @@ def _paths(args: Namespace, names: Iterable[str] = LISTS) -> dict[str, str]:
 def _catalogue(spark: SparkSession, args: Namespace, names: Sequence[str] = ()) -> Catalogue:
     names = names or args.options.needed_lists
     if args.tables:
-        return read_catalogue(spark, args.tables, names, spread=True)
+        return read_catalogue(spark, args.tables, names)
     if args.stored:
         return prepare.stored_catalogue(spark, args.stored, names)
     lines = read_list_files(spark, _paths(args, names))
@@ -110,7 +111,7 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge newly delivered dumps into the catalogue stored in the output folder."""
     base = read_catalogue(spark, args.tables) if args.tables else None
-    prepare.merge_delivery(spark, _paths(args), args.output, base, args.delivery)
+    prepare.merge_delivery(spark, _paths(args), args.output, base)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -148,7 +149,8 @@ def _stream_idf(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Suggest genres for each plot as it arrives."""
-    model_streams.suggest_genres(open_feed(spark, args.feed), args.model, args.output, args.interval)
+    feed = open_feed(spark, args.feed)
+    model_streams.suggest_genres(feed, args.model, args.output, args.interval)
 
 
 def _stream_train(spark: SparkSession, args: Namespace) -> None:
@@ -240,7 +242,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="reeltag", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Command, *groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+    def command(name: str, run: Command, *groups: Callable) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.add_argument("-o", "--output", required=run is not _classify, metavar="FOLDER")
         sub.set_defaults(run=run)
@@ -267,7 +269,6 @@ def build_parser() -> ArgumentParser:
 
     sub = command("merge", _merge, _add_dumps)
     sub.add_argument("--tables", metavar="FOLDER", help="Parquet tables to start a new store from")
-    sub.add_argument("--delivery", metavar="NAME", help="lets a restart skip lists already merged")
     command("export", _export, _add_catalogue)
 
     command("stream-ingest", _stream_ingest, _add_feed)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import combinations
+from typing import Any
 
 PLOT, KEYWORDS, ACTORS, GENRES = "plot", "keywords", "actors", "genres"
 VIEWS = (PLOT, KEYWORDS, ACTORS)
@@ -129,12 +130,19 @@ class RunOptions:
         check_train_share(self.train_share)
         if not self.views:
             raise ValueError("choose at least one view")
-        if not self.genres or len(set(self.genres)) < len(self.genres) or TOTAL in self.genres:
-            raise ValueError(f"choose at least one genre, each once and none named {TOTAL!r}")
+        if not self.genres or len(set(self.genres)) < len(self.genres):
+            raise ValueError("choose at least one genre, and each only once")
+        if any(genre == TOTAL or "," in genre for genre in self.genres):
+            raise ValueError(f"reports cannot show a genre that has a comma or is named {TOTAL!r}")
         if self.iterations < 0:
             raise ValueError(f"iterations must be 0 or more, not {self.iterations}")
         if self.voting_rule not in VOTING_RULES:
-            raise ValueError(f"unknown voting rule {self.voting_rule!r}; choose from {VOTING_RULES}")
+            raise ValueError(f"the voting rule must be in {VOTING_RULES}, not {self.voting_rule!r}")
+
+    @classmethod
+    def from_dict(cls, stored: Mapping[str, Any]) -> RunOptions:
+        """The inverse of `dataclasses.asdict`."""
+        return cls(**{**stored, "hashing": Hashing(**stored["hashing"])})
 
     @property
     def needed_views(self) -> tuple[str, ...]:

@@ -16,24 +16,15 @@ def md5_hash(text: Column) -> Column:
 
 
 def java_hash(text: Column) -> Column:
-    """Java's ``String.hashCode`` as a non-negative 32-bit number."""
-
-    def absorb(state: Column, character: Column) -> Column:
-        point = F.ascii(character)
-        # Java sees a character beyond U+FFFF as two UTF-16 surrogates.
-        high = F.shiftright(point - 0x10000, 10) + 0xD800
-        low = point % 0x400 + 0xDC00
-        single, pair = state * 31 + point, (state * 31 + high) * 31 + low
-        return F.when(point <= 0xFFFF, single).otherwise(pair) % HASH_RANGE
-
-    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), absorb)
+    """Java's ``String.hashCode``: starting from 0, ``31 * hash + unit`` for each UTF-16 unit."""
+    return F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), text).cast("long")
 
 
 def bucket_of(term: Column, hashing: Hashing) -> Column:
     """The position of a term, which must not be null, in a hashed feature vector."""
     hashed = md5_hash(term) if hashing.algorithm == "md5" else java_hash(term)
     # Were the result nullable, a join on it would push down a null test that hashes a second time.
-    return F.coalesce((hashed % hashing.n_buckets).cast("int"), F.lit(0))
+    return F.coalesce(F.pmod(hashed, hashing.n_buckets).cast("int"), F.lit(0))
 
 
 def unit_hash(seed: int, *keys: Column | str) -> Column:

@@ -66,12 +66,15 @@ def _dot(one: np.ndarray, other: np.ndarray) -> float:
     return float(np.einsum("b,b->", one, other))
 
 
-def converge(trainer: Trainer, relative_gap: float = 0.015, absolute_gap: float = 0.0015) -> ModelBank:
+def converge(
+    trainer: Trainer, relative_gap: float = 0.015, absolute_gap: float = 0.0015
+) -> ModelBank:
     """Train until no objective exceeds ``(1 + relative_gap) * optimum + absolute_gap``."""
     bank = trainer.untrained
     if not trainer.n_train:
         return bank
-    models = {view: _converge_view(trainer, view, relative_gap, absolute_gap) for view in bank.models}
+    gaps = (relative_gap, absolute_gap)
+    models = {view: _converge_view(trainer, view, *gaps) for view in bank.models}
     return replace(bank, models=models)
 
 

@@ -38,6 +38,11 @@ def _by_title(catalogue: Catalogue, options: RunOptions, per_view: Sequence[Colu
     )
 
 
+def view_titles(catalogue: Catalogue, views: Sequence[str]) -> DataFrame:
+    """Each ``title`` once per ``view_name`` in which it has a usable row."""
+    return catalogue.stacked(views).select("view_name", "title").distinct()
+
+
 def title_presence(catalogue: Catalogue, options: RunOptions) -> DataFrame:
     """Per ``title``: ``has_genre``, ``is_labelled`` and its number of rows in each view."""
     counts = [F.count_if(_in_list(view)).alias(view) for view in options.needed_views]
@@ -113,4 +118,5 @@ def unlabelled_titles(catalogue: Catalogue, options: RunOptions) -> DataFrame:
     by_view = missing.unpivot(
         ["title", reason, "near_title"], list(options.needed_views), "view_name", "n_rows"
     )
-    return by_view.where("n_rows > 0").select("view_name", "title", "n_rows", "reason", "near_title")
+    present = by_view.where(F.col("n_rows") > 0)
+    return present.select("view_name", "title", "n_rows", "reason", "near_title")

@@ -89,7 +89,8 @@ def tagged_lines(lines: DataFrame) -> DataFrame:
 def record_lines(lines: DataFrame) -> DataFrame:
     """`tagged_lines` with the ``record`` that each belongs to, its closing line included."""
     closed_at = F.when(F.col("tag") == CLOSING_TAG, F.col("line_no"))
-    carried = carry_forward(tagged_lines(lines).withColumn("closed_at", closed_at), "closed_at", "record")
+    tagged = tagged_lines(lines).withColumn("closed_at", closed_at)
+    carried = carry_forward(tagged, "closed_at", "record")
     return carried.withColumn("record", F.coalesce("record", F.lit(FIRST_RECORD))).drop("closed_at")
 
 
@@ -127,7 +128,7 @@ def assemble_plots(lines: DataFrame, keep_unclosed: bool = False) -> ParsedDump:
     one enormous group. With ``keep_unclosed``, a record may also be ended by the end of its file.
     """
     records = materialize(record_lines(lines))
-    usable = F.col("status").isin("good", "unclosed") if keep_unclosed else F.col("status") == "good"
+    usable = F.col("status").isin(["good", "unclosed"] if keep_unclosed else ["good"])
     flaws = materialize(
         audit_records(records).where(~usable).select(*RECORD, F.col("status").alias("reason"))
     )
@@ -138,10 +139,11 @@ def assemble_plots(lines: DataFrame, keep_unclosed: bool = False) -> ParsedDump:
         .groupBy(*RECORD)
         .agg(F.min("line_no").alias("line_no"), pieces.alias("pieces"))
     )
+    title = F.col("pieces")[0]
     plot = F.concat(F.array_join(F.slice("pieces", 2, F.size("pieces")), " "), F.lit(" "))
     flawed = salted_join(content, flaws, RECORD, spread_by="line_no")
     return ParsedDump(
-        good.select("file_name", "line_no", F.col("pieces")[0].alias("title"), plot.alias("content")),
+        good.select("file_name", "line_no", title.alias("title"), plot.alias("content")),
         flawed.select(
             "file_name", "line_no", F.concat_ws(" ", "tag", "payload").alias("line_text"), "reason"
         ),

@@ -20,6 +20,8 @@ from reeltag.functions.hashing import bucket_of, unit_hash
 from reeltag.functions.text import tokens
 from reeltag.operators.features import Idf
 from reeltag.operators.joins import Lookup
+from reeltag.runtime import union_all
+from reeltag.sources.storage import spread
 
 # Bytes of text up to which a title's terms are gathered without being counted first.
 ORDINARY_TITLE_BYTES = 2**20
@@ -33,9 +35,10 @@ def title_vectors(catalogue: Catalogue, options: RunOptions) -> DataFrame:
     needed views; and per view a sparse vector of term counts. That is an array of ``bucket`` and
     ``value`` in bucket order, empty if the title lacks the view.
     """
-    rows = catalogue.sampled(options.sampling, options.sample_seed).stacked(options.needed_lists)
-    sizes = rows.groupBy("title").agg(F.sum(F.octet_length("content")).alias("size"))
-    huge = Lookup(sizes.where(F.col("size") > ORDINARY_TITLE_BYTES).select("title"), ["title"])
+    sampled = catalogue.sampled(options.sampling, options.sample_seed)
+    lists = {name: sampled.stacked([name]) for name in options.needed_lists}
+    huge = _huge_titles(union_all(lists.values()))
+    rows = union_all(spread(part) if name == PLOT else part for name, part in lists.items())
     if huge.is_empty:
         titles = _gather_then_count(rows, options)
     else:
@@ -56,6 +59,11 @@ def title_vectors(catalogue: Catalogue, options: RunOptions) -> DataFrame:
     )
 
 
+def _huge_titles(rows: DataFrame) -> Lookup:
+    sizes = rows.groupBy("title").agg(F.sum(F.octet_length("content")).alias("size"))
+    return Lookup(sizes.where(F.col("size") > ORDINARY_TITLE_BYTES).select("title"), ["title"])
+
+
 def _row_buckets(options: RunOptions) -> Column:
     """The buckets of a stacked row's terms. A genre's is its position, or -1 if not chosen."""
     name, content = F.col("view_name"), F.col("content")
@@ -144,10 +152,13 @@ def keep_genres(vectors: DataFrame, options: RunOptions, genres: Sequence[str])
     return vectors.withColumn("genre_flags", F.array(*flags))
 
 
-def document_frequencies(vectors: DataFrame) -> DataFrame:
-    """Per plot ``bucket``, the number ``df`` of titles that have it."""
+def plot_idf(vectors: DataFrame, options: RunOptions, n_documents: int | None = None) -> Idf:
+    """The IDF of all plots among title vectors. The documents are counted unless given."""
+    if n_documents is None:
+        n_documents = vectors.where(F.size(PLOT) > 0).count()
     buckets = vectors.select(F.explode(F.col(PLOT)["bucket"]).alias("bucket"))
-    return buckets.groupBy("bucket").agg(F.count("*").alias("df"))
+    frequencies = buckets.groupBy("bucket").agg(F.count("*").alias("df"))
+    return Idf(frequencies, n_documents, options.hashing)
 
 
 def vector_entries(vectors: DataFrame, views: tuple[str, ...]) -> DataFrame:

@@ -14,6 +14,7 @@ from reeltag.functions.hashing import bucket_of
 from reeltag.functions.text import tokens
 from reeltag.operators.joins import salted_join
 from reeltag.runtime import union_all
+from reeltag.sources.storage import spread
 
 # An IDF table has at most one row of two numbers per bucket; up to this width it is broadcast.
 MAX_BROADCAST_BUCKETS = 2**22
@@ -21,14 +22,15 @@ MAX_BROADCAST_BUCKETS = 2**22
 
 def explode_terms(rows: DataFrame, view: str) -> DataFrame:
     """Replace ``content`` by one row per ``term``: a plot's words, or the whole keyword or name."""
-    content = F.col("content")
-    term = F.explode(tokens(content)) if view == PLOT else content
-    return rows.withColumn("term", term).drop("content")
+    if view != PLOT:
+        return rows.withColumnRenamed("content", "term")
+    return spread(rows).withColumn("term", F.explode(tokens(F.col("content")))).drop("content")
 
 
 def view_terms(catalogue: Catalogue, views: Iterable[str]) -> DataFrame:
     """Every term occurrence in the chosen views as ``view_name``, ``title`` and ``term``."""
-    return union_all(explode_terms(catalogue.stacked([view]), view) for view in ordered_views(views))
+    chosen = ordered_views(views)
+    return union_all(explode_terms(catalogue.stacked([view]), view) for view in chosen)
 
 
 def hashed_counts(terms: DataFrame, keys: Sequence[str], hashing: Hashing = Hashing()) -> DataFrame:
@@ -112,3 +114,20 @@ class Idf:
         return self.attach(counts, document).select(
             document, "bucket", value.alias("tfidf"), (F.col("df") == 0).alias("unseen")
         )
+
+
+def view_features(
+    catalogue: Catalogue, views: Iterable[str], hashing: Hashing = Hashing()
+) -> DataFrame:
+    """One ``value`` per ``view_name``, ``title`` and ``bucket``: TF-IDF for plots, else a count."""
+
+    def values(view: str) -> DataFrame:
+        rows = catalogue.rows(view)
+        if view == PLOT:
+            found, value = Idf.fit(rows, hashing).transform(rows), F.col("tfidf")
+        else:
+            found = hashed_counts(explode_terms(rows, view), ["title"], hashing)
+            value = F.col("term_count").cast("double")
+        return found.select(F.lit(view).alias("view_name"), "title", "bucket", value.alias("value"))
+
+    return union_all(map(values, ordered_views(views)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltag.catalogue import Catalogue
@@ -12,6 +12,7 @@ from reeltag.config import ACTORS, GENRES
 from reeltag.functions.genres import name_at
 from reeltag.operators.joins import salted_join
 from reeltag.operators.labels import genre_positions
+from reeltag.sources.storage import checkpoint
 
 # Genres that describe a format rather than content, and so are not worth learning.
 FORMAT_GENRES = ("Short", "Game-Show", "Talk-Show")
@@ -20,7 +21,7 @@ FORMAT_GENRES = ("Short", "Game-Show", "Talk-Show")
 def distribution(
     catalogue: Catalogue, min_share: float = 0.001, exclude: Sequence[str] = FORMAT_GENRES
 ) -> DataFrame:
-    """Per ``genre``, its titles, their ``share`` of all with a genre, and whether it is ``kept``."""
+    """Per ``genre``, its titles, their ``share`` of all with a genre, and if it is ``kept``."""
     rows = catalogue.rows(GENRES)
     n_with_genre = rows.agg(F.count_distinct("title")).scalar()
     genres = rows.groupBy(F.col("content").alias("genre"))
@@ -43,15 +44,14 @@ def overlap(catalogue: Catalogue, genres: Sequence[str]) -> DataFrame:
     """
     everything = len(genres)
     combinations = genre_positions(catalogue, genres).groupBy("positions")
-    matrix = (
+    matrix = checkpoint(
         combinations.agg(F.count("*").alias("weight"))
         .withColumn("a", F.explode(F.array_append("positions", everything)))
         .groupBy("a")
         .agg(F.sum("weight").alias("n_a"), _titles_per_genre(len(genres)).alias("shared"))
     )
-    # The window holds one row per genre.
-    margins = F.max_by(F.struct("n_a", "shared"), "a").over(Window.partitionBy())
-    cells = matrix.withColumn("all", margins).select("*", F.posexplode("shared").alias("b", "n_both"))
+    margins = matrix.where(F.col("a") == everything).select(F.struct("n_a", "shared")).scalar()
+    cells = matrix.select("*", margins.alias("all"), F.posexplode("shared").alias("b", "n_both"))
     n_a, n_b, n_both = F.col("n_a"), F.col("all.shared")[F.col("b")], F.col("n_both")
     return cells.where((F.col("a") < F.col("b")) & (n_both > 0)).select(
         name_at(F.col("a"), genres).alias("genre_a"),

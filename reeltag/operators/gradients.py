@@ -31,14 +31,14 @@ MAX_WEIGHT_BYTES = 256 * 2**20
 MAX_FETCH_BYTES = 256 * 2**20
 
 # Non-zero values per task: enough to be worth starting one, and few enough to redo after a loss.
-MIN_TASK_ENTRIES, MAX_TASK_ENTRIES = 100_000, 500_000_000
+MIN_TASK_ENTRIES, MAX_TASK_ENTRIES = 100_000, 200_000_000
 
 # Non-zero values that a task unpacks at a time.
 BLOCK_ENTRIES = 1_000_000
 
-# A gradient travels in numbered stripes of this many buckets. The loss's own sums travel beside
-# them under a number that no stripe has.
-STRIPE_ROWS, LOSS_SUMS = 8192, -1
+# A gradient travels in numbered stripes of buckets, so that many tasks can share in adding it up.
+# The loss's own sums travel beside them under a number that no stripe has.
+MAX_STRIPES, LOSS_SUMS = 1024, -1
 
 
 class PackedTitles:
@@ -60,6 +60,7 @@ class PackedTitles:
         self._count_type = np.min_scalar_type(-max_total - 1)
         worthwhile = min(self._context.defaultParallelism, math.ceil(n_entries / MIN_TASK_ENTRIES))
         self._n_tasks = max(1, worthwhile, math.ceil(n_entries / MAX_TASK_ENTRIES))
+        self._n_stripes = min(self._n_tasks, MAX_STRIPES)
         packed = titles.repartition(self._n_tasks).mapInArrow(_packer(buckets), "block binary")
         blocks = packed.rdd.map(lambda row: pickle.loads(row.block))
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -86,12 +87,12 @@ class PackedTitles:
         """
         total = np.zeros(weights.shape, self._count_type if whole_pulls else float)
         sums = np.zeros((3, len(genres)))
+        targets = dict(enumerate(np.array_split(total, self._n_stripes))) | {LOSS_SUMS: sums}
         per_turn = max(1, MAX_WEIGHT_BYTES // max(1, weights[:, 0].nbytes))
         for first in range(0, len(genres), per_turn):
             turn = slice(first, first + per_turn)
             for stripe, part in self._parts(weights[:, turn], loss, genres[turn], total.dtype):
-                target = sums if stripe == LOSS_SUMS else total[stripe * STRIPE_ROWS :]
-                target[:STRIPE_ROWS, turn] += inflate(part)
+                targets[stripe][:, turn] += inflate(part)
         return total, sums
 
     def _parts(
@@ -99,10 +100,10 @@ class PackedTitles:
     ) -> list[tuple[int, tuple]]:
         shared = self._context.broadcast(np.ascontiguousarray(weights))
         try:
-            parts = self._blocks.mapPartitions(_summer(shared, loss, genres, sum_type))
+            add_blocks = _summer(shared, loss, genres, sum_type, self._n_stripes)
+            parts = self._blocks.mapPartitions(add_blocks)
             if self._n_tasks * weights.size * sum_type.itemsize > MAX_FETCH_BYTES:
-                n_stripes = math.ceil(len(weights) / STRIPE_ROWS)
-                parts = parts.reduceByKey(np.add, min(n_stripes, self._n_tasks))
+                parts = parts.reduceByKey(np.add, self._n_stripes)
             return parts.mapValues(deflate).collect()
         finally:
             shared.destroy()
@@ -120,17 +121,19 @@ def _packer(buckets: np.ndarray) -> Callable[[Batches], Batches]:
     return pack
 
 
-def _summer(shared: Broadcast, loss: Loss, genres: np.ndarray, sum_type: np.dtype) -> Callable:
+def _summer(
+    shared: Broadcast, loss: Loss, genres: np.ndarray, sum_type: np.dtype, n_stripes: int
+) -> Callable:
     def add_blocks(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
         weights = shared.value
         total, sums = np.zeros(weights.shape, sum_type), np.zeros((3, len(genres)))
         for block in blocks:
             margins = np.zeros((len(block["signs"]), len(genres)))
-            pulls, block_sums = loss(block, add_product(margins, block["by_title"], weights), genres)
+            add_product(margins, block["by_title"], weights)
+            pulls, block_sums = loss(block, margins, genres)
             add_product(total, block["by_bucket"], pulls.astype(sum_type, order="C"))
             sums += block_sums
         yield LOSS_SUMS, sums
-        for stripe, top in enumerate(range(0, len(total), STRIPE_ROWS)):
-            yield stripe, total[top : top + STRIPE_ROWS]
+        yield from enumerate(np.array_split(total, n_stripes))
 
     return add_blocks

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltag.config import EPSILON, TOTAL, VOTING_RULES, RunOptions
 from reeltag.functions.genres import name_at
 from reeltag.operators.scoring import predictions
+from reeltag.sources.storage import checkpoint
 
 RATE_OF = {"fp": "fp_rate", "fn": "fn_rate", "n_wrong": "wrong_rate", "n_right": "right_rate"}
 
@@ -133,9 +134,8 @@ def error_classes(scored: DataFrame, options: RunOptions) -> DataFrame:
         F.size(F.filter("off", lambda off: off > 0)).alias("n_fp"),
         F.size(F.filter("off", lambda off: off < 0)).alias("n_fn"),
     ).agg(F.count("*").alias("n_titles"))
-    # The window holds one row per pair of error counts, so the genres bound its size.
-    n_test = F.sum("n_titles").over(Window.partitionBy())
-    return classes.withColumn("share", F.col("n_titles") / n_test)
+    classes = checkpoint(classes)
+    return classes.withColumn("share", F.col("n_titles") / classes.agg(F.sum("n_titles")).scalar())
 
 
 def threshold_counts(scored: DataFrame, options: RunOptions, view: str, tenths: range) -> DataFrame:
@@ -147,7 +147,8 @@ def threshold_counts(scored: DataFrame, options: RunOptions, view: str, tenths:
     slots = _with_placeholder(scored, options).select(
         "genre_flags", "n_titles", F.posexplode(view).alias("genre_pos", "margin")
     )
-    reach = F.least(F.greatest((F.col("margin") - EPSILON) * 10, F.lit(tenths[0])), F.lit(tenths.stop))
+    in_tenths = (F.col("margin") - EPSILON) * 10
+    reach = F.least(F.greatest(in_tenths, F.lit(tenths.start)), F.lit(tenths.stop))
     histogram = slots.groupBy(
         "genre_pos",
         F.col("genre_flags")[F.col("genre_pos")].alias("y"),

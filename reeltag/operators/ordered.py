@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltag.operators.joins import Lookup
+from reeltag.sources.storage import checkpoint
 
 # Lines per chunk, and chunks per chunk of the next level. With two levels, the last window over
 # a file of a trillion lines sees 60,000 rows.
@@ -41,7 +42,11 @@ def _carry(rows: DataFrame, position: str, value: str, into: str, level: int) ->
     keys = ["file_name", chunk]
     rows = rows.withColumn(chunk, F.expr(f"{position} div {CHUNK_SIZE}"))
     leaving = F.max_by(value, F.when(F.isnotnull(value), F.col(position)))
-    chunks = _carry(rows.groupBy(*keys).agg(leaving.alias(value)), chunk, value, entering, level - 1)
+    chunks = rows.groupBy(*keys).agg(leaving.alias(value))
+    if level == CHUNK_LEVELS:
+        # The upper levels read this table several times, and must not scan the lines for it.
+        chunks = checkpoint(chunks)
+    chunks = _carry(chunks, chunk, value, entering, level - 1)
     return (
         rows.withColumn(into, last_value.over(earlier.partitionBy(*keys)))
         .join(chunks.select(*keys, entering).hint("merge"), keys)

@@ -25,7 +25,7 @@ DETAIL_PATTERN = (
     r"(?s)\A(.+): correctly classified: \[([^\[\]]*)\] \| not classified: \[([^\[\]]*)\]"
     r" \| too much classified: \[([^\[\]]*)\]\z"
 )
-CSV_PATTERN = r"(?s)\A(.+?)((?:,-?[0-9]{1,15},-?[0-9]\.[0-9]{6}){4})\z"
+CSV_PATTERN = r"\A[^,]+(,-?[0-9]{1,15},-?[0-9]\.[0-9]{6}){4}\z"
 EXACT_PATTERN = (
     r"\A## Total: ([0-9]{1,15}) of ([0-9]{1,15}) \([0-9][.,][0-9]{6}\)"
     r" \Q%s\E completely correctly classified ##\z"
@@ -106,12 +106,13 @@ def _first_line() -> Column:
 
 def parse_genre_lines(lines: DataFrame, genres: Sequence[str]) -> DataFrame:
     """Per run and ``genre``, the eight figures of its first well-formed CSV line, as written."""
-    genre = F.regexp_extract("line_text", CSV_PATTERN, 1).alias("genre")
-    chosen = lines.where(genre.isin(*genres)).groupBy(*RUN, genre).agg(_first_line())
+    genre = F.substring_index("line_text", ",", 1)
+    wanted = lines.where(genre.isin(*genres) & F.col("line_text").rlike(CSV_PATTERN))
+    chosen = wanted.groupBy(*RUN, genre.alias("genre")).agg(_first_line())
     fields = chosen.withColumn("fields", F.split("line", ","))
     figures = (
-        F.element_at("fields", place).cast("long" if name in RATE_OF else "double").alias(name)
-        for place, name in enumerate(METRICS, start=-len(METRICS))
+        F.get("fields", place).cast("long" if name in RATE_OF else "double").alias(name)
+        for place, name in enumerate(METRICS, start=1)
     )
     return fields.select(*RUN, "genre", *figures)
 
@@ -124,7 +125,8 @@ def parse_exact_lines(lines: DataFrame, noun: str = ReportStyle.noun) -> DataFra
 
     exact_lines = lines.where(F.col("line_text").startswith("##") & (number("line_text", 2) > 0))
     chosen = exact_lines.groupBy(*RUN).agg(_first_line())
-    return chosen.select(*RUN, number("line", 1).alias("n_exact"), number("line", 2).alias("n_test"))
+    n_exact, n_test = number("line", 1), number("line", 2)
+    return chosen.select(*RUN, n_exact.alias("n_exact"), n_test.alias("n_test"))
 
 
 def parse_detail_lines(lines: DataFrame) -> DataFrame:

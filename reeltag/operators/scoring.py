@@ -117,7 +117,7 @@ def votes_by_view(scored: DataFrame, options: RunOptions) -> DataFrame:
 
 
 def mean_votes(scored: DataFrame, options: RunOptions) -> DataFrame:
-    """Per ``title`` and ``genre``: truth ``y``, ``votes``, their mean ``score`` and the ``outcome``."""
+    """Per ``title`` and ``genre``: truth ``y``, ``votes``, their mean ``score``, ``outcome``."""
     cells = F.arrays_zip(F.col("genre_flags").alias("y"), vote_counts(options.views).alias("votes"))
     slots = scored.select("title", F.posexplode(cells).alias("genre_pos", "cell"))
     truth, mean = F.col("cell.y"), F.col("cell.votes") / len(options.views)
@@ -168,7 +168,8 @@ def propose_genres(vectors: DataFrame, scorer: Scorer, key: str = "title") -> Da
         "predicted_genres": names_where(by_majority, genres),
         "possible_genres": names_where(by_any, genres),
     }
-    return scored.withColumn("votes", vote_counts(views)).withColumns(proposals).drop("votes", *views)
+    voted = scored.withColumn("votes", vote_counts(views))
+    return voted.withColumns(proposals).drop("votes", *views)
 
 
 def likely_omissions(scored: DataFrame, options: RunOptions) -> DataFrame:

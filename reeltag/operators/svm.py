@@ -13,6 +13,7 @@ import logging
 import math
 from collections.abc import Iterable
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,12 +21,7 @@ from pyspark.sql import functions as F
 
 from reeltag.config import PLOT, RunOptions
 from reeltag.operators import kernels
-from reeltag.operators.examples import (
-    document_frequencies,
-    encoded_vector,
-    is_training_title,
-    take_census,
-)
+from reeltag.operators.examples import encoded_vector, is_training_title, plot_idf, take_census
 from reeltag.operators.features import Idf
 from reeltag.operators.gradients import PackedTitles
 from reeltag.operators.models import ModelBank, ViewModel
@@ -58,13 +54,13 @@ class Trainer:
         self.n_train = self.census.titles["train"]
         log.info("Titles per stage: %s", self.census.titles)
         if idf is None and PLOT in options.views:
-            idf = Idf(document_frequencies(vectors), self.census.titles[PLOT], options.hashing)
+            idf = plot_idf(vectors, options, self.census.titles[PLOT])
         self.idf = idf
         self._spark = vectors.sparkSession
         self._genres = np.arange(len(options.genres))
         titles = vectors.withColumn("trains", is_training_title(options))
         titles = titles.where("is_example" if watch_test_titles else "trains")
-        prepared = concurrently(self._spark, lambda view: self._prepare(titles, view), options.views)
+        prepared = concurrently(self._spark, partial(self._prepare, titles), options.views)
         self.titles = {view: packed for view, (packed, _) in prepared.items()}
         blank = {view: model for view, (_, model) in prepared.items()}
         self.untrained = ModelBank(replace(options, iterations=0), self.n_train, blank)

@@ -59,21 +59,18 @@ def vocabulary_sizes(catalogue: Catalogue, options: RunOptions) -> DataFrame:
     genres = options.genres
     labels = genre_positions(catalogue, genres)
     slots = F.array_append(F.coalesce("positions", F.array().cast("array<int>")), len(genres))
-    terms = union_all(
-        explode_terms(
-            salted_join(catalogue.stacked([view]).distinct(), labels, ["title"], "content", "left"),
-            view,
-        )
-        for view in options.views
-    )
     # The sketch would skip the empty token, so it is given a hash of each term instead.
-    hashes = terms.select("view_name", F.xxhash64("term").alias("hash"), slots.alias("slots"))
-    sketches = (
-        hashes.withColumn("genre_pos", F.explode("slots"))
-        .groupBy("view_name", "genre_pos")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("hash", SKETCH_BITS)).alias("n_terms"))
-    )
-    return sketches.select("view_name", name_at(F.col("genre_pos"), genres).alias("genre"), "n_terms")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", SKETCH_BITS)).alias("n_terms")
+
+    def sketched(view: str) -> DataFrame:
+        rows = salted_join(catalogue.rows(view).distinct(), labels, ["title"], "content", "left")
+        terms = explode_terms(rows.select("content", slots.alias("slots")), view)
+        hashes = terms.select(F.xxhash64("term").alias("hash"), F.explode("slots").alias("slot"))
+        genre = name_at(F.col("slot"), genres).alias("genre")
+        sizes = hashes.groupBy("slot").agg(estimate)
+        return sizes.select(F.lit(view).alias("view_name"), genre, "n_terms")
+
+    return union_all(map(sketched, options.views))
 
 
 def frequent_terms(terms: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -120,7 +117,8 @@ def heaviest_terms(
     Hashing keeps no dictionary, so each bucket is named by its most frequent ``term`` in the view,
     and ``n_terms`` shows how many share it.
     """
-    by_weight = Window.partitionBy("genre", "view_name").orderBy(F.round("weight", 9).desc(), "bucket")
+    one_model = Window.partitionBy("genre", "view_name")
+    by_weight = one_model.orderBy(F.round("weight", 9).desc(), "bucket")
     ranked = weights.where(F.col("weight") > EPSILON)
     ranked = ranked.withColumn("term_rank", F.row_number().over(by_weight))
     # At most `top` rows per genre and view, which bounds both broadcasts.

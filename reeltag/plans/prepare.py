@@ -7,18 +7,18 @@ Each writes to fixed subfolders of its ``output``: ``lists/<list>`` for text fil
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltag.catalogue import Catalogue, usable
 from reeltag.config import LISTS, PLOT
-from reeltag.operators.dumps import ParsedDump, parse_dump
+from reeltag.operators.dumps import parse_dump
 from reeltag.operators.lists import accepted, fail_on_any, format_lines, parse_lines, rejected
 from reeltag.operators.merges import merge_pairs, upsert_plots
-from reeltag.runtime import concurrently, union_all
-from reeltag.sources.storage import materialize, output_folder
+from reeltag.runtime import concurrently, together, union_all
+from reeltag.sources.storage import output_folder
 from reeltag.sources.textfiles import scan_dump, write_lines, write_table
 from reeltag.sources.versioned import VersionedTable
 
@@ -49,13 +49,8 @@ def load_list_lines(lines: DataFrame, output: str | None = None, strict: bool =
     return accepted(parsed).drop("line_text")
 
 
-def _parse(spark: SparkSession, name: str, dump: DumpSource, keep_unclosed: bool = False) -> ParsedDump:
-    lines = scan_dump(spark, name, dump) if isinstance(dump, str) else dump
-    return parse_dump(lines, name, keep_unclosed)
-
-
-def _together(spark: SparkSession, *writes: Callable[[], object]) -> None:
-    concurrently(spark, lambda write: write(), writes)
+def _lines_of(spark: SparkSession, name: str, dump: DumpSource) -> DataFrame:
+    return scan_dump(spark, name, dump) if isinstance(dump, str) else dump
 
 
 def prepare_list(
@@ -66,8 +61,8 @@ def prepare_list(
     Every row is written as it is. Plot lists have no way to escape ``:::``, so a reader of the
     file sees such a plot only up to there; `prepare_catalogue` keeps it whole.
     """
-    rows, flawed = _parse(spark, name, dump, keep_unclosed)
-    _together(
+    rows, flawed = parse_dump(_lines_of(spark, name, dump), name, keep_unclosed)
+    together(
         spark,
         lambda: quarantine(flawed, output, name),
         lambda: write_lines(format_lines(rows, name), f"{output}/lists/{name}"),
@@ -84,7 +79,9 @@ def stored_catalogue(spark: SparkSession, folder: str, names: Iterable[str] = LI
     return Catalogue({name: _list_table(spark, folder, name).read() for name in names})
 
 
-def prepare_catalogue(spark: SparkSession, dumps: Mapping[str, DumpSource], output: str) -> Catalogue:
+def prepare_catalogue(
+    spark: SparkSession, dumps: Mapping[str, DumpSource], output: str
+) -> Catalogue:
     """Parse raw dumps into stored tables. A list that an earlier run finished is not read again."""
 
     def prepare(name: str) -> DataFrame:
@@ -92,7 +89,7 @@ def prepare_catalogue(spark: SparkSession, dumps: Mapping[str, DumpSource], outp
         if table.exists():
             log.info("Reusing the finished %s list", name)
         else:
-            rows, flawed = _parse(spark, name, dumps[name])
+            rows, flawed = parse_dump(_lines_of(spark, name, dumps[name]), name)
             quarantine(flawed, output, name)
             table.replace(rows)
         return table.read()
@@ -116,32 +113,28 @@ def export_lists(catalogue: Catalogue, output: str) -> DataFrame:
 
 
 def merge_delivery(
-    spark: SparkSession,
-    dumps: Mapping[str, DumpSource],
-    output: str,
-    base: Catalogue | None = None,
-    delivery: str | None = None,
+    spark: SparkSession, dumps: Mapping[str, DumpSource], output: str, base: Catalogue | None = None
 ) -> Catalogue:
     """Merge raw dumps into the stored catalogue, whose rows then also carry a ``status``.
 
-    Plots are replaced per title and pairs are added once, so applying a delivery again changes no
-    row's text. Each list moves to its new state in one step.
+    Plots are replaced per title and pairs are added once. Each list moves to its new state in one
+    step and notes a digest of its dump, so a restart or repeat skips the lists already merged.
 
     Args:
         dumps: The delivery, by list name.
         output: The folder of the stored tables.
         base: The state of lists that have no table there yet. By default they start empty.
-        delivery: A name for the delivery. With it, a restart skips the lists already merged.
     """
     if not dumps:
         raise ValueError("name at least one dump to merge")
 
     def merge(name: str) -> DataFrame:
-        table = _list_table(spark, output, name)
-        if delivery is not None and table.notes.get("delivery") == delivery:
-            log.info("The %s list already has delivery %s", name, delivery)
+        table, lines = _list_table(spark, output, name), _lines_of(spark, name, dumps[name])
+        delivery = list(lines.agg(F.count("*"), F.bit_xor(F.xxhash64(*lines.columns))).first())
+        if table.notes.get("delivery") == delivery:
+            log.info("The %s list already has this delivery", name)
             return table.read()
-        rows, flawed = _parse(spark, name, dumps[name])
+        rows, flawed = parse_dump(lines, name)
         quarantine(flawed, output, name)
         if base is None or table.exists():
             old = table.read_or_empty("title string, content string")

@@ -3,6 +3,7 @@
 from reeltag.queries.inputs_sql import (
     CATALOGUE,
     DUMP_ROWS,
+    JAVA_CATALOGUE,
     SAMPLE_DRAW,
     SENT_ROWS,
     STORED_ROWS,
@@ -23,6 +24,19 @@ def _rate(count: str, whole: str = "n") -> str:
     return f"coalesce(printf('%d.%06d', {millionths} // 1000000, {millionths} % 1000000), 'NaN')"
 
 
+def _genres_where(condition: str) -> str:
+    return f"string_agg(genre, ',' ORDER BY genre_pos) FILTER ({condition})"
+
+
+def _csv_report(error_rows: str, *steps: str) -> str:
+    return statement(*steps, training(), errors(), f"""
+SELECT coalesce(genre_pos + 1, (SELECT count(*) + 2 FROM vocabulary))::int AS line_no,
+       concat_ws(',', genre, {_FIGURES}) AS line_text
+FROM {error_rows} LEFT JOIN vocabulary USING (genre)
+UNION ALL SELECT (SELECT count(*) + 1 FROM vocabulary)::int, {_EXACT_LINE} FROM per_run
+""")
+
+
 _FIGURES = ", ".join(f"{count}, {_rate(count)}" for count in ("fp", "fn", "n_wrong", "n_right"))
 _PROSE_LINE = f"""printf('%s: false-positives: %d (%s) | false-negatives: %d (%s) | '
     || '%d wrong classifications (%s) | right classifications: %d (%s)', genre, {_FIGURES})"""
@@ -44,19 +58,18 @@ FOUR_GENRE_ERRORS = _error_table(
 
 DETAILED_REPORT = statement(CATALOGUE, training(), errors(), f"""
 SELECT 'detail' AS section, title AS subject, concat(title,
-    ': correctly classified: [', string_agg(genre, ',' ORDER BY genre_pos) FILTER (y = 1 AND votes = 3),
-    '] | not classified: [', string_agg(genre, ',' ORDER BY genre_pos) FILTER (y = 1 AND votes < 3),
-    '] | too much classified: [', string_agg(genre, ',' ORDER BY genre_pos) FILTER (y = 0 AND votes > 0),
-    ']') AS line_text
+    ': correctly classified: [', {_genres_where("y = 1 AND votes = 3")},
+    '] | not classified: [', {_genres_where("y = 1 AND votes < 3")},
+    '] | too much classified: [', {_genres_where("y = 0 AND votes > 0")}, ']') AS line_text
 FROM test_votes GROUP BY title
 UNION ALL SELECT 'genre', genre, {_PROSE_LINE} FROM errors WHERE genre <> 'Total'
 UNION ALL SELECT 'exact', 'Total', {_EXACT_LINE} FROM per_run
 UNION ALL SELECT 'total', genre, '## ' || {_PROSE_LINE} || ' ##' FROM errors WHERE genre = 'Total'
 """)
 
-DUMP_REPORT = statement(DUMP_ROWS, stages("dump_rows"), training(), errors(), f"""
-SELECT coalesce(genre_pos + 1, (SELECT count(*) + 2 FROM vocabulary))::int AS line_no,
-       concat_ws(',', genre, {_FIGURES}) AS line_text
-FROM errors LEFT JOIN vocabulary USING (genre)
-UNION ALL SELECT (SELECT count(*) + 1 FROM vocabulary)::int, {_EXACT_LINE} FROM per_run
-""")
+DUMP_REPORT = _csv_report("errors", DUMP_ROWS, stages("dump_rows"))
+
+LEGACY_REPORT = _csv_report(
+    "(SELECT * REPLACE (if(genre = 'Total', n_right, n - 2 * fn) AS n_right) FROM errors)",
+    JAVA_CATALOGUE,
+)

@@ -7,10 +7,11 @@ from reeltag.queries.inputs_sql import CATALOGUE, errors, statement, training
 
 def _compared(runs: Iterable[tuple[str, str]]) -> str:
     """The totals of several 50-iteration runs, each given by its leading columns and training."""
-    totals = "n_test, fp, fn, errors.n_exact FROM errors JOIN per_run USING (iterations)"
+    totals = """n_test, fp, fn, errors.n_exact
+        FROM errors JOIN per_run USING (iterations) WHERE genre = 'Total'"""
     judged = errors(runs="SELECT 50 AS iterations")
     return " UNION ALL ".join(
-        "(" + statement(CATALOGUE, trained, judged, f"SELECT {columns}, {totals} WHERE genre = 'Total')")
+        f"({statement(CATALOGUE, trained, judged, f'SELECT {columns}, {totals}')})"
         for columns, trained in runs
     )
 
@@ -52,7 +53,7 @@ LOSS_CURVE = statement(
     """
 SELECT genre, iterations, penalty + loss AS objective, fp, fn
 FROM per_genre
-LEFT JOIN (SELECT iterations, genre, 0.005 * sum(weight * weight) AS penalty FROM weights GROUP BY ALL)
+LEFT JOIN (SELECT iterations, genre, 0.005 * sum(weight ** 2) AS penalty FROM weights GROUP BY ALL)
 USING (iterations, genre)
 LEFT JOIN (
     SELECT iterations, genre, avg(greatest(0, 1 - (2 * y - 1) * margin)) AS loss
@@ -79,7 +80,8 @@ LEFT JOIN judged USING (voting_rule, genre) GROUP BY voting_rule, ROLLUP (genre)
 
 ERROR_CLASSES = statement(CATALOGUE, training(), """
 SELECT n_fp, n_fn, count(*) AS n_titles, count(*) / sum(count(*)) OVER () AS share
-FROM (SELECT count_if(is_fp)::int AS n_fp, count_if(is_fn)::int AS n_fn FROM test_votes GROUP BY title)
+FROM (SELECT count_if(is_fp)::int AS n_fp, count_if(is_fn)::int AS n_fn
+      FROM test_votes GROUP BY title)
 GROUP BY n_fp, n_fn
 """)
 

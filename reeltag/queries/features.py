@@ -7,19 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltag.config import ACTORS, BAG_VIEWS, GENRES, KEYWORDS, PLOT, VIEWS, Hashing, RunOptions
+from reeltag.config import (
+    ACTORS,
+    BAG_VIEWS,
+    GENRES,
+    KEYWORDS,
+    PLOT,
+    VIEWS,
+    Hashing,
+    RunOptions,
+    ordered_views,
+)
 from reeltag.functions.text import tokens
 from reeltag.operators import coverage, features, labels
-from reeltag.operators.examples import (
-    document_frequencies,
-    title_vectors,
-    vector_entries,
-    with_tfidf,
-)
+from reeltag.operators.examples import plot_idf, title_vectors, vector_entries, with_tfidf
 from reeltag.operators.features import Idf
 from reeltag.operators.lists import accepted, parse_lines
 from reeltag.plans.classify import build_vectors
-from reeltag.queries.inputs import run_inputs, run_options
+from reeltag.queries.inputs import run_inputs
 from reeltag.sources.model_store import IdfStore
 from reeltag.sources.storage import output_folder
 from reeltag.sources.tables import read_catalogue, read_feed, read_genres
@@ -29,11 +34,17 @@ PER_VIEW_AND_TITLE = ("view_name", "title")
 
 
 def _plots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_catalogue(spark, data_dir, [PLOT], spread=True).rows(PLOT)
+    return read_catalogue(spark, data_dir, [PLOT]).rows(PLOT)
 
 
 def _terms(spark: SparkSession, data_dir: str, views: Sequence[str]) -> DataFrame:
-    return features.view_terms(read_catalogue(spark, data_dir, views, spread=True), views)
+    return features.view_terms(read_catalogue(spark, data_dir, views), views)
+
+
+def filter_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre rows that serve as labels: usable ones whose genre is in the vocabulary."""
+    catalogue, genres = read_catalogue(spark, data_dir, [GENRES]), read_genres(spark, data_dir)
+    return labels.chosen_genre_rows(catalogue, genres).withColumnRenamed("content", "genre")
 
 
 def multi_hot_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +60,27 @@ def binary_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_view_rows(spark: SparkSession, data_dir: str, rate: float = 0.5) -> DataFrame:
     """The rows of each view that a trial run at this sampling rate would use."""
-    return read_catalogue(spark, data_dir, VIEWS).sampled(rate, RunOptions.sample_seed).stacked(VIEWS)
+    catalogue = read_catalogue(spark, data_dir, VIEWS)
+    return catalogue.sampled(rate, RunOptions.sample_seed).stacked(VIEWS)
+
+
+def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles that each view describes, labelled or not."""
+    return coverage.view_titles(read_catalogue(spark, data_dir, VIEWS), VIEWS)
+
+
+def restrict_to_sample(spark: SparkSession, data_dir: str, rate: float = 0.5) -> DataFrame:
+    """The label vectors that a sampled run counts: those of titles that keep a credit."""
+    catalogue, options = run_inputs(spark, data_dir, views=[ACTORS])
+    sampled = coverage.view_titles(catalogue.sampled(rate, options.sample_seed), options.views)
+    return labels.multi_hot(catalogue, options.genres).join(sampled, "title", "left_semi")
 
 
 def train_test_split(
     spark: SparkSession, data_dir: str, train_share: float = RunOptions.train_share
 ) -> DataFrame:
     """Which complete examples are trained on and which are held out, the same in every run."""
-    options = run_options(spark, data_dir, train_share=train_share)
-    return coverage.split_examples(read_catalogue(spark, data_dir), options)
+    return coverage.split_examples(*run_inputs(spark, data_dir, train_share=train_share))
 
 
 def tokenize_plots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,16 +142,24 @@ def binary_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.presence_vectors(_terms(spark, data_dir, BAG_VIEWS), PER_VIEW_AND_TITLE)
 
 
+def select_views(
+    spark: SparkSession, data_dir: str, views: Sequence[str] = (ACTORS, PLOT)
+) -> DataFrame:
+    """The feature values of just the chosen views in one table: TF-IDF for plots, else counts."""
+    return features.view_features(read_catalogue(spark, data_dir, ordered_views(views)), views)
+
+
 def legacy_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count vectors of all views in the buckets of Java's string hash, as Spark 1.x made them."""
-    return features.hashed_counts(_terms(spark, data_dir, VIEWS), PER_VIEW_AND_TITLE, Hashing("java"))
+    terms = _terms(spark, data_dir, VIEWS)
+    return features.hashed_counts(terms, PER_VIEW_AND_TITLE, Hashing("java"))
 
 
 def assemble_examples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Labels and all three feature vectors of each complete title, stored in ``output/examples``."""
-    vectors = build_vectors(*run_inputs(spark, data_dir))
-    idf = Idf(document_frequencies(vectors), vectors.where(F.size(PLOT) > 0).count())
-    examples = with_tfidf(vectors.where("is_example"), idf).select(
+    """Labels and all three vectors of each complete title, stored in ``output/examples``."""
+    catalogue, options = run_inputs(spark, data_dir)
+    vectors = build_vectors(catalogue, options)
+    examples = with_tfidf(vectors.where("is_example"), plot_idf(vectors, options)).select(
         "title",
         "genre_flags",
         F.col(PLOT)["bucket"].alias("plot_buckets"),

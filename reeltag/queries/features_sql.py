@@ -1,10 +1,35 @@
 """The results of `features` in DuckDB SQL."""
 
-from reeltag.queries.inputs_sql import CATALOGUE, SAMPLE_DRAW, SENT_ROWS, bucket, statement, words
+from reeltag.queries.inputs_sql import (
+    CATALOGUE,
+    JAVA_CATALOGUE,
+    SAMPLE_DRAW,
+    SENT_ROWS,
+    bucket,
+    statement,
+    words,
+)
 
 _COHORT = "cohort AS (SELECT title, draw FROM labelled_views WHERE len(views) = 4)"
 
-LABEL_VECTORS = statement(CATALOGUE, "SELECT *, list_sum(genre_flags)::int AS n_genres FROM label_vectors")
+LABEL_ROWS = statement(CATALOGUE, """
+SELECT title, genre FROM usable JOIN vocabulary ON genre = content WHERE view_name = 'genres'
+""")
+
+LABEL_VECTORS = statement(CATALOGUE, """
+SELECT *, list_sum(genre_flags)::int AS n_genres FROM label_vectors
+""")
+
+SAMPLED_LABEL_VECTORS = statement(CATALOGUE, f"""
+SELECT *, list_sum(genre_flags)::int AS n_genres FROM label_vectors
+WHERE title IN (SELECT title FROM view_rows WHERE view_name = 'actors' AND {SAMPLE_DRAW} < 0.5)
+""")
+
+VIEW_TITLES = statement(CATALOGUE, "SELECT DISTINCT view_name, title FROM view_rows")
+
+PLOT_AND_ACTOR_FEATURES = statement(CATALOGUE, """
+SELECT view_name, title, bucket, value FROM features WHERE view_name <> 'keywords'
+""")
 
 TARGETS = statement(CATALOGUE, "SELECT title, genre, y FROM targets")
 
@@ -17,11 +42,15 @@ SELECT title, {words("content")} AS tokens, len(tokens)::int AS n_tokens
 FROM view_rows WHERE view_name = 'plot'
 """)
 
-PLOT_COUNTS = statement(CATALOGUE, "SELECT * EXCLUDE (view_name) FROM counts WHERE view_name = 'plot'")
+PLOT_COUNTS = statement(CATALOGUE, """
+SELECT title, bucket, term_count FROM counts WHERE view_name = 'plot'
+""")
 
 PLOT_IDF = statement(CATALOGUE, "SELECT * FROM idf")
 
-MUTED_IDF = statement(CATALOGUE, "SELECT bucket, df, df < 2 AS muted, if(muted, 0, idf) AS idf FROM idf")
+MUTED_IDF = statement(CATALOGUE, """
+SELECT bucket, df, df < 2 AS muted, if(muted, 0, idf) AS idf FROM idf
+""")
 
 PLOT_TFIDF = statement(CATALOGUE, """
 SELECT title, bucket, value AS tfidf FROM features WHERE view_name = 'plot'
@@ -48,19 +77,7 @@ SELECT view_name, title, list(bucket ORDER BY bucket) AS active_buckets, count(*
 FROM counts WHERE view_name <> 'plot' GROUP BY ALL
 """)
 
-JAVA_BUCKET_COUNTS = statement(CATALOGUE, """
-code_units AS (
-    SELECT view_name, title, flatten([
-        if(point < 65536, [point], [55296 + (point - 65536) // 1024, 56320 + (point - 65536) % 1024])
-        FOR point IN [unicode(letter) FOR letter IN regexp_extract_all(term, '(?s).')]
-    ]) AS units
-    FROM terms
-)""", """
-SELECT view_name, title,
-       list_reduce(units, lambda so_far, unit: (so_far * 31 + unit) % 1048576, 0)::int AS bucket,
-       count(*) AS term_count
-FROM code_units GROUP BY ALL
-""")
+JAVA_BUCKET_COUNTS = statement(JAVA_CATALOGUE, "SELECT * FROM counts")
 
 EXAMPLES = statement(CATALOGUE, _COHORT, """
 SELECT title, genre_flags,

@@ -16,7 +16,8 @@ csv_lines AS (
     SELECT experiment, iterations, split_part(line_text, ',', 1) AS genre,
            string_split(first(line_text ORDER BY file_name, line_no), ',') AS f
     FROM run_lines
-    WHERE regexp_full_match(line_text, '[^,]+(,-?[0-9]{{1,15}},-?[0-9]\.[0-9]{{6}}){{4}}') GROUP BY ALL
+    WHERE regexp_full_match(line_text, '[^,]+(,-?[0-9]{{1,15}},-?[0-9]\.[0-9]{{6}}){{4}}')
+    GROUP BY ALL
 ),
 figures AS (
     SELECT experiment, iterations, genre,
@@ -40,13 +41,14 @@ detail_pieces AS (
            string_split(regexp_extract(line_text, '{_DETAIL}', 3), ',') AS b,
            string_split(regexp_extract(line_text, '{_DETAIL}', 4), ',') AS c
     FROM run_lines WHERE title <> ''
-    QUALIFY row_number() OVER (PARTITION BY experiment, iterations, title ORDER BY file_name, line_no) = 1
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY experiment, iterations, title ORDER BY file_name, line_no)
 ),
 details AS (
     SELECT experiment, iterations, title,
-           list_filter(a, lambda g, place: g <> '' AND list_position(a, g) = place) AS correct_genres,
-           list_filter(b, lambda g, place: g <> '' AND list_position(b, g) = place) AS missed_genres,
-           list_filter(c, lambda g, place: g <> '' AND list_position(c, g) = place) AS extra_genres
+           list_filter(a, lambda g, i: g <> '' AND list_position(a, g) = i) AS correct_genres,
+           list_filter(b, lambda g, i: g <> '' AND list_position(b, g) = i) AS missed_genres,
+           list_filter(c, lambda g, i: g <> '' AND list_position(c, g) = i) AS extra_genres
     FROM detail_pieces
 )"""
 
@@ -59,8 +61,9 @@ RUN_FIGURES = statement(_STORED, "SELECT * FROM genre_figures")
 METRIC_MATRIX = statement(_STORED, f"""
 SELECT experiment, genre, metric, {_RUN_COLUMNS}
 FROM (
-    SELECT *, unnest([fp, fp_rate, fn, fn_rate, n_wrong, wrong_rate, n_right, right_rate]) AS figure,
-           unnest(['fp', 'fp_rate', 'fn', 'fn_rate', 'n_wrong', 'wrong_rate', 'n_right', 'right_rate'])
+    SELECT *,
+           unnest([fp, fp_rate, fn, fn_rate, n_wrong, wrong_rate, n_right, right_rate]) AS figure,
+           unnest(string_split('fp fp_rate fn fn_rate n_wrong wrong_rate n_right right_rate', ' '))
            AS metric
     FROM genre_figures WHERE list_contains(range(0, 101, 5), iterations)
 ) GROUP BY ALL
@@ -69,7 +72,7 @@ FROM (
 EXACT_MATCH_RATES = statement(_STORED, """
 SELECT *, n_exact / n_test AS exact_rate,
        lag(exact_rate) OVER (PARTITION BY experiment ORDER BY iterations) AS previous_rate,
-       row_number() OVER (PARTITION BY experiment ORDER BY exact_rate DESC, iterations) = 1 AS is_best
+       rank() OVER (PARTITION BY experiment ORDER BY exact_rate DESC, iterations) = 1 AS is_best
 FROM exact_matches
 """)
 
@@ -80,7 +83,8 @@ SELECT experiment, iterations, count(g.genre)::int AS n_genres, n_test,
             THEN 'incomplete'
             WHEN total.fp <> sum(g.fp) OR total.fn <> sum(g.fn) THEN 'inconsistent'
             ELSE 'ok' END AS status,
-       if(n_test IS NULL, NULL, count(*) FILTER (g.n_right <> n_test - g.fp - g.fn))::int AS n_miscounted
+       if(n_test IS NULL, NULL, count(*) FILTER (g.n_right <> n_test - g.fp - g.fn))::int
+       AS n_miscounted
 FROM (SELECT DISTINCT experiment, iterations FROM run_lines)
 LEFT JOIN genre_figures g USING (experiment, iterations)
 LEFT JOIN (SELECT * FROM figures WHERE genre = 'Total') total USING (experiment, iterations)

@@ -17,6 +17,6 @@ def run_options(spark: SparkSession, data_dir: str, **changes: Any) -> RunOption
 
 
 def run_inputs(spark: SparkSession, data_dir: str, **changes: Any) -> tuple[Catalogue, RunOptions]:
-    """`run_options` and the lists that they need, spread over the cores for hashing."""
+    """`run_options` and the lists that they need."""
     options = run_options(spark, data_dir, **changes)
-    return read_catalogue(spark, data_dir, options.needed_lists, spread=True), options
+    return read_catalogue(spark, data_dir, options.needed_lists), options

@@ -6,7 +6,7 @@ logic with the Spark code that they check.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 ALL_VIEWS = ("plot", "keywords", "actors")
 
@@ -28,6 +28,14 @@ def bucket(term: str) -> str:
     return f"({md5_hash(term)} % 1048576)::int"
 
 
+def java_bucket(term: str) -> str:
+    units = f"""flatten([
+        if(code < 65536, [code], [55296 + (code - 65536) // 1024, 56320 + (code - 65536) % 1024])
+        FOR code IN [unicode(letter) FOR letter IN regexp_extract_all({term}, '(?s).')]
+    ])"""
+    return f"list_reduce({units}, lambda so_far, unit: (so_far * 31 + unit) % 1048576, 0)::int"
+
+
 def words(text: str) -> str:
     return f"string_split(rtrim({text}, ' '), ' ')"
 
@@ -91,7 +99,8 @@ edge_lines AS (
     FROM actor_dump
 ),
 body_lines AS (
-    SELECT *, CASE WHEN list_name = 'actors' THEN regexp_split_to_array(line_text, '[\t-\r ]{{2,}}|\t')
+    SELECT *, CASE WHEN list_name = 'actors'
+                   THEN regexp_split_to_array(line_text, '[\t-\r ]{{2,}}|\t')
                    ELSE regexp_split_to_array(line_text, '\t+') END AS fields
     FROM edge_lines
     QUALIFY coalesce(line_no > min(line_no) FILTER (regexp_full_match(line_text, '=+'))
@@ -112,7 +121,12 @@ dump_rows AS (
 )"""
 
 
-def stages(source: str = "stored_rows", vocabulary: str = "genre_vocab", kept: str = "true") -> str:
+def stages(
+    source: str = "stored_rows",
+    vocabulary: str = "genre_vocab",
+    kept: str = "true",
+    bucket_of: Callable[[str], str] = bucket,
+) -> str:
     """From a source of list rows to ``labels``, ``terms``, ``counts``, ``idf`` and ``features``."""
     return f"""
 vocabulary AS (SELECT genre, genre_pos FROM {vocabulary}),
@@ -128,7 +142,8 @@ terms AS (
     FROM view_rows
 ),
 counts AS (
-    SELECT view_name, title, {bucket("term")} AS bucket, count(*) AS term_count FROM terms GROUP BY ALL
+    SELECT view_name, title, {bucket_of("term")} AS bucket, count(*) AS term_count
+    FROM terms GROUP BY ALL
 ),
 corpus AS (SELECT count(DISTINCT title) AS n_documents FROM view_rows WHERE view_name = 'plot'),
 idf AS (
@@ -150,13 +165,14 @@ label_vectors AS (
 ),
 targets AS (
     SELECT title, genre, genre_pos, y
-    FROM (SELECT title, unnest(genre_flags) AS y, generate_subscripts(genre_flags, 1) - 1 AS genre_pos
+    FROM (SELECT title, unnest(genre_flags) AS y, unnest(range(len(genre_flags))) AS genre_pos
           FROM label_vectors)
     JOIN vocabulary USING (genre_pos)
 )"""
 
 
 CATALOGUE = f"{STORED_ROWS},{stages()}"
+JAVA_CATALOGUE = f"{STORED_ROWS},{stages(bucket_of=java_bucket)}"
 
 
 def training(
@@ -166,7 +182,7 @@ def training(
     test_from: float | None = None,
     value: str = "value",
 ) -> str:
-    """From `stages` to the ``weights``, ``margins`` and ``test_votes`` after some iteration counts."""
+    """From `stages` to ``weights``, ``margins`` and ``test_votes`` at some iteration counts."""
     return f"""
 examples AS (
     SELECT title, row_number() OVER (ORDER BY title) AS example,
@@ -174,7 +190,8 @@ examples AS (
     FROM labelled_views WHERE list_has_all(views, {list(views)})
 ),
 vectors AS MATERIALIZED (
-    SELECT title, view_name, list_position({list(views)}, view_name) AS view_no, bucket, {value} AS x
+    SELECT title, view_name, bucket, {value} AS x,
+           list_position({list(views)}, view_name) AS view_no
     FROM features WHERE view_no > 0
 ),
 pulls AS MATERIALIZED (
@@ -226,7 +243,8 @@ def errors(
     return f"""
 runs AS ({runs}),
 per_genre AS (
-    SELECT {keys}, genre, count(title) AS n, count(*) FILTER (is_fp) AS fp, count(*) FILTER (is_fn) AS fn
+    SELECT {keys}, genre, count(title) AS n,
+           count(*) FILTER (is_fp) AS fp, count(*) FILTER (is_fn) AS fn
     FROM (SELECT *, unnest((SELECT list(genre) FROM vocabulary)) AS genre FROM runs)
     LEFT JOIN {decisions} USING ({keys}, genre) GROUP BY ALL
 ),

@@ -23,10 +23,18 @@ SELECT title, genre, y, votes, votes / 3 AS score,
 FROM test_votes
 """)
 
+MAJORITY_DIFFERENCES = statement(CATALOGUE, training(), """
+SELECT title,
+    coalesce(list(genre ORDER BY genre_pos) FILTER (y = 1 AND votes >= 2), []) AS correct_genres,
+    coalesce(list(genre ORDER BY genre_pos) FILTER (y = 1 AND votes < 2), []) AS missed_genres,
+    coalesce(list(genre ORDER BY genre_pos) FILTER (y = 0 AND votes >= 2), []) AS extra_genres
+FROM test_votes GROUP BY title
+""")
+
 PROPOSED_GENRES = statement(CATALOGUE, training(), """
 SELECT title, n_views,
-       coalesce(list(genre ORDER BY genre_pos) FILTER (2 * votes > n_views), []) AS predicted_genres,
-       coalesce(list(genre ORDER BY genre_pos) FILTER (votes > 0), []) AS possible_genres
+    coalesce(list(genre ORDER BY genre_pos) FILTER (2 * votes > n_views), []) AS predicted_genres,
+    coalesce(list(genre ORDER BY genre_pos) FILTER (votes > 0), []) AS possible_genres
 FROM (
     SELECT title, genre, count(*)::int AS n_views, count_if(margin > 1e-9) AS votes
     FROM margins ANTI JOIN genre_rows USING (title) GROUP BY ALL

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltag.config import ACTORS, EDGE_LISTS, GENRES, KEYWORDS, PLOT
-from reeltag.operators.dumps import audit_records, record_lines
+from reeltag.operators.dumps import audit_records, record_lines, tagged_lines
 from reeltag.operators.lists import parse_lines, rejected
+from reeltag.operators.ordered import strip_header
 from reeltag.plans import prepare
 from reeltag.runtime import union_all
 from reeltag.sources.storage import output_folder
@@ -27,10 +28,13 @@ def flatten_plot_dump(spark: SparkSession, data_dir: str, output: str | None = N
 
 def convert_actor_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The actor list that the grouped Latin-1 actor dump holds: one actor and title per credit."""
-    return _prepare(spark, data_dir, ACTORS, output).select("file_name", "line_no", "actor", "title")
+    credits = _prepare(spark, data_dir, ACTORS, output)
+    return credits.select("file_name", "line_no", "actor", "title")
 
 
-def prepare_keyword_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def prepare_keyword_dump(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The keyword list: the well-formed lines that follow the keyword dump's long header."""
     return _prepare(spark, data_dir, KEYWORDS, output)
 
@@ -41,6 +45,16 @@ def prepare_genre_dump(spark: SparkSession, data_dir: str, output: str | None =
     return _prepare(spark, data_dir, GENRES, output).withColumn("in_vocab", in_vocab)
 
 
+def strip_preamble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the keyword dump without each file's header, for inspecting a delivery."""
+    return strip_header(read_dump(spark, data_dir, KEYWORDS))
+
+
+def extract_tagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closing, title and text lines of the plot dump, from which its records are built."""
+    return tagged_lines(read_dump(spark, data_dir, PLOT))
+
+
 def audit_plot_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the plot dump and why, if at all, it would be rejected."""
     return audit_records(record_lines(read_dump(spark, data_dir, PLOT))).drop("record")
@@ -49,7 +63,7 @@ def audit_plot_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_plot_list(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """The title and plot of each plot line sent. Malformed ones are set aside, or fail if strict."""
+    """Title and plot of each plot line sent. Malformed ones are set aside, or fail if strict."""
     lines = read_feed(spark, data_dir, [PLOT])
     rows = prepare.load_list_lines(lines, output, strict)
     return rows.select("line_id", "title", F.col("content").alias("plot"))
@@ -88,6 +102,6 @@ def merge_edge_dumps(spark: SparkSession, data_dir: str, output: str | None = No
     dumps = {name: read_dump(spark, data_dir, name) for name in EDGE_LISTS}
     merged = prepare.merge_delivery(spark, dumps, output_folder(spark, output), base)
     return union_all(
-        rows.select(F.lit(name).alias("list_name"), "title", F.col("content").alias("term"), "status")
+        rows.selectExpr(f"'{name}' AS list_name", "title", "content AS term", "status")
         for name, rows in merged.lists.items()
     )

@@ -23,6 +23,15 @@ SELECT file_name, line_no, title, content AS genre,
 FROM dump_rows WHERE list_name = 'genres'
 """)
 
+KEYWORD_BODY_LINES = statement(DUMP_ROWS, """
+SELECT file_name, line_no, line_text FROM body_lines WHERE list_name = 'keywords'
+""")
+
+TAGGED_LINES = statement(DUMP_ROWS, """
+SELECT file_name, line_no, tag, payload FROM plot_lines WHERE tag IN ('MV:', 'PL:')
+UNION ALL SELECT file_name, line_no, '-', NULL FROM plot_lines WHERE tag LIKE '-%'
+""")
+
 RECORD_AUDIT = statement(DUMP_ROWS, """
 SELECT file_name, line_no, n_titles, n_plot_lines, status FROM plot_records
 """)
@@ -62,7 +71,7 @@ UNION ALL SELECT *, 'kept' FROM old_plots ANTI JOIN new_plots USING (title)
 
 MERGED_PAIRS = statement(CATALOGUE, DUMP_ROWS, _DELIVERED, """
 SELECT list_name, title, content AS term,
-       CASE WHEN is_old AND is_new THEN 'confirmed' WHEN is_old THEN 'kept' ELSE 'inserted' END AS status
+       if(is_old, if(is_new, 'confirmed', 'kept'), 'inserted') AS status
 FROM (SELECT DISTINCT view_name AS list_name, title, content, true AS is_old FROM usable)
 FULL JOIN (SELECT DISTINCT list_name, title, content, true AS is_new FROM delivered)
 USING (list_name, title, content)

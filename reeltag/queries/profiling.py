@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltag.config import ACTORS, GENRES, VIEWS
 from reeltag.operators import coverage, genre_profile, term_profile
 from reeltag.operators.features import view_terms
-from reeltag.queries.inputs import run_options
+from reeltag.queries.inputs import run_inputs
 from reeltag.sources.tables import read_catalogue, read_genres
 
 
@@ -18,7 +18,8 @@ def genre_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two genres go together, which shows those that will be hard to tell apart."""
-    return genre_profile.overlap(read_catalogue(spark, data_dir, [GENRES]), read_genres(spark, data_dir))
+    catalogue = read_catalogue(spark, data_dir, [GENRES])
+    return genre_profile.overlap(catalogue, read_genres(spark, data_dir))
 
 
 def actor_genre_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,34 +30,33 @@ def actor_genre_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many labelled titles each combination of views could use."""
-    return coverage.count_view_sets(read_catalogue(spark, data_dir), run_options(spark, data_dir))
+    return coverage.count_view_sets(*run_inputs(spark, data_dir))
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many titles reach each stage of a full run and of one that samples half the rows."""
-    catalogue, options = read_catalogue(spark, data_dir), run_options(spark, data_dir)
-    return coverage.count_stages(catalogue, options, percents=(100, 50))
+    return coverage.count_stages(*run_inputs(spark, data_dir), percents=(100, 50))
 
 
 def audit_title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles that are lost for want of labels, and those that miss them only by case or spaces."""
-    return coverage.unlabelled_titles(read_catalogue(spark, data_dir), run_options(spark, data_dir))
+    return coverage.unlabelled_titles(*run_inputs(spark, data_dir))
 
 
 def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many terms share a bucket at widths of 16 to 22 bits, for choosing the width."""
-    terms = view_terms(read_catalogue(spark, data_dir, VIEWS, spread=True), VIEWS)
+    terms = view_terms(read_catalogue(spark, data_dir, VIEWS), VIEWS)
     return term_profile.collisions(terms, widths=(16, 18, 20, 22))
 
 
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of distinct terms per view and genre, for sizing the models."""
-    return term_profile.vocabulary_sizes(read_catalogue(spark, data_dir), run_options(spark, data_dir))
+    return term_profile.vocabulary_sizes(*run_inputs(spark, data_dir))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that make up 0.2% or more of a view, found without counting every term."""
-    terms = view_terms(read_catalogue(spark, data_dir, VIEWS, spread=True), VIEWS)
+    terms = view_terms(read_catalogue(spark, data_dir, VIEWS), VIEWS)
     return term_profile.frequent_terms(terms)
 
 

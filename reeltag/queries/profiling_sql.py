@@ -89,12 +89,13 @@ FROM loads GROUP BY view_name, bits
 """)
 
 TRUE_VOCABULARY_SIZES = statement(CATALOGUE, """
-SELECT view_name, genre, count(DISTINCT term) AS n_terms FROM terms JOIN labels USING (title) GROUP BY ALL
+SELECT view_name, genre, count(DISTINCT term) AS n_terms
+FROM terms JOIN labels USING (title) GROUP BY ALL
 UNION ALL SELECT view_name, 'Total', count(DISTINCT term) FROM terms GROUP BY view_name
 """)
 
 TRUE_TERM_COUNTS = statement(CATALOGUE, """
-SELECT view_name, term, count(*) AS n, sum(count(*)) OVER (PARTITION BY view_name)::bigint AS n_total
+SELECT view_name, term, count(*) AS n, sum(n) OVER (PARTITION BY view_name)::bigint AS n_total
 FROM terms GROUP BY view_name, term
 """)
 

@@ -49,8 +49,9 @@ def stream_complete_examples(
 
 def stream_plot_idf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The catalogue's IDF, brought up to date with every plot sent since."""
-    catalogue = read_catalogue(spark, data_dir, [PLOT], spread=True)
-    return models.maintain_idf(_feed(spark, data_dir), catalogue, output_folder(spark, output)).table()
+    catalogue = read_catalogue(spark, data_dir, [PLOT])
+    idf = models.maintain_idf(_feed(spark, data_dir), catalogue, output_folder(spark, output))
+    return idf.table()
 
 
 def stream_score_plots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,7 +62,9 @@ def stream_score_plots(spark: SparkSession, data_dir: str, output: str | None =
     return models.suggest_genres(_feed(spark, data_dir), f"{output}/model", output)
 
 
-def stream_update_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_update_models(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The weights of the main job's models once they have also learnt the feed's new examples."""
     (catalogue, options), output = run_inputs(spark, data_dir), output_folder(spark, output)
     train_and_store(catalogue, options, f"{output}/trained")

@@ -53,7 +53,8 @@ sent_words AS (
     FROM sent_rows WHERE list_name = 'plot'
 ),
 yes_votes AS (
-    SELECT line_id, genre, genre_pos FROM sent_words JOIN idf USING (bucket) JOIN weights USING (bucket)
+    SELECT line_id, genre, genre_pos
+    FROM sent_words JOIN idf USING (bucket) JOIN weights USING (bucket)
     WHERE view_name = 'plot' GROUP BY ALL HAVING sum(idf * weight) > 1e-9
 )""", """
 SELECT line_id, title,

@@ -45,3 +45,8 @@ def concurrently(
             item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
         }
         return {item: future.result() for item, future in running.items()}
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run some actions `concurrently` and wait for all of them."""
+    concurrently(spark, lambda action: action(), actions)

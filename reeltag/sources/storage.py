@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 import json
+import math
 import posixpath
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Compressed bytes of text whose hashing is worth a task of its own.
+BYTES_PER_TASK = 256 * 2**10
+
+# Compressed bytes per core from which a scan keeps the cluster busy by itself.
+SELF_SUFFICIENT_BYTES = 32 * 2**20
+
 
 class Location:
     """A file or folder on shared storage. It need not exist."""
@@ -47,7 +55,7 @@ class Location:
         finally:
             stream.close()
 
-    def create_json(self, value: Any) -> None:
+    def create_json(self, value: Any) -> Owned:
         """Create a small JSON file that readers see either whole or not at all."""
         if self.exists():
             raise FileExistsError(self.path)
@@ -59,13 +67,15 @@ class Location:
             stream.close()
         if not self._files.rename(draft._handle, self._handle):
             raise OSError(f"could not publish {self.path}")
+        return Owned(self.spark, self.path)
 
+    def new_folder(self, prefix: str) -> Owned:
+        """A subfolder under a name that nothing else has."""
+        return Owned(self.spark, posixpath.join(self.path, f"{prefix}-{uuid.uuid4().hex}"))
 
-class OwnFolder(Location):
-    """A folder under a new, unique name: the only kind that the library ever removes."""
 
-    def __init__(self, parent: Location, prefix: str) -> None:
-        super().__init__(parent.spark, posixpath.join(parent.path, f"{prefix}-{uuid.uuid4().hex}"))
+class Owned(Location):
+    """A file or folder that this run made itself: the only kind that can be removed."""
 
     def remove(self) -> None:
         self._files.delete(self._handle, True)
@@ -90,9 +100,23 @@ def checkpoint_root(spark: SparkSession) -> Location:
     return Location(spark, root)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files out over the cores, ahead of much work per row.
+
+    Input that keeps the cluster busy by itself is never shuffled for this.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) < cores:
+        size = sum(Location(spark, unquote(file)).size() for file in files)
+        if BYTES_PER_TASK < size < cores * SELF_SUFFICIENT_BYTES:
+            return rows.repartition(min(cores, math.ceil(size / BYTES_PER_TASK)))
+    return rows
+
+
 def output_folder(spark: SparkSession, given: str | None) -> str:
     """The folder that the caller chose for a job's results, or else a new one that is kept."""
-    return given or OwnFolder(checkpoint_root(spark), "reeltag-output").path
+    return given or checkpoint_root(spark).new_folder("reeltag-output").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -102,7 +126,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     they do not need.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(checkpoint_root(spark), "reeltag-scratch")
+    folder = checkpoint_root(spark).new_folder("reeltag-scratch")
     rows.write.parquet(folder.path)
     folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reeltag.catalogue import Catalogue
 from reeltag.config import ACTORS, GENRES, KEYWORDS, LISTS, PLOT
-from reeltag.sources.storage import Location
 from reeltag.sources.textfiles import DUMP_CHARSETS
 
 SCHEMAS = {
@@ -34,41 +32,22 @@ SCHEMAS = {
 # What one entry of each list is called. Table and column names derive from it.
 ENTRY_NAMES = {PLOT: "plot", KEYWORDS: "keyword", ACTORS: "actor", GENRES: "genre"}
 
-# Compressed bytes whose hashing or parsing is worth a task of its own.
-BYTES_PER_TASK = 256 * 2**10
-
-# Compressed bytes per core from which a scan keeps the cluster busy by itself.
-SELF_SUFFICIENT_BYTES = 32 * 2**20
-
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str, spread: bool = False) -> DataFrame:
-    """One table as it is stored.
-
-    With ``spread``, a table too small to occupy all cores is dealt out over them, which pays when
-    much work per row follows. Large tables are never shuffled for this.
-    """
-    path = table_path(data_dir, table)
-    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    if spread:
-        size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
-        if BYTES_PER_TASK < size < cores * SELF_SUFFICIENT_BYTES:
-            return rows.repartition(min(cores, math.ceil(size / BYTES_PER_TASK)))
-    return rows
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One table as it is stored."""
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def read_catalogue(
-    spark: SparkSession, data_dir: str, names: Iterable[str] = LISTS, spread: bool = False
-) -> Catalogue:
+def read_catalogue(spark: SparkSession, data_dir: str, names: Iterable[str] = LISTS) -> Catalogue:
     """The named lists of the catalogue. The other tables are not touched."""
 
     def read(name: str) -> DataFrame:
         entry = ENTRY_NAMES[name]
-        rows = read_table(spark, data_dir, f"movie_{entry}s", spread and name == PLOT)
-        return rows.withColumnRenamed(entry, "content")
+        return read_table(spark, data_dir, f"movie_{entry}s").withColumnRenamed(entry, "content")
 
     return Catalogue({name: read(name) for name in names})
 

@@ -73,7 +73,7 @@ def scan_run_folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_list_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """One-line list files, given by list name, as ``file_name``, ``list_name`` and ``line_text``."""
+    """List files, given by list name, as ``file_name``, ``list_name`` and ``line_text``."""
     return union_all(
         spark.read.text(path).select(
             F.col("_metadata.file_path").alias("file_name"),

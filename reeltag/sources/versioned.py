@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltag.sources.storage import Location, OwnFolder
+from reeltag.sources.storage import Location, Owned
 
-MANIFEST = re.compile(r"version-(\d+)\.json")
+MANIFEST, MANIFEST_PATTERN = "version-%d.json", re.compile(r"version-(\d+)\.json")
 WRITTEN_IN = "_written_in"
-
-# An upsert that would leave more folders than this rewrites them into one.
-MAX_UPSERT_FOLDERS = 16
+FOLDERS_PER_TIER = 16
 
 
 class VersionedTable:
@@ -31,10 +29,11 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._root = Location(spark, path)
-        self._own_folders: dict[str, OwnFolder] = {}
-        found = (MANIFEST.fullmatch(name) for name in self._root.names())
+        self._own: dict[str, Owned] = {}
+        found = (MANIFEST_PATTERN.fullmatch(name) for name in self._root.names())
         self.version = max((int(match[1]) for match in found if match), default=-1)
-        self._manifest = self._manifest_file(self.version).read_json() if self.exists() else {}
+        newest = self._root / (MANIFEST % self.version)
+        self._manifest = newest.read_json() if self.exists() else {}
 
     def exists(self) -> bool:
         return self.version >= 0
@@ -48,10 +47,8 @@ class VersionedTable:
         """The rows of the current version."""
         if not self.exists():
             raise FileNotFoundError(f"no finished table at {self._root.path}")
-        rows, key = self._stored_rows(), self._manifest["key"]
-        if key and len(self._folders) > 1:
-            return _newest(rows, key)
-        return rows.drop(WRITTEN_IN)
+        rows, key = self._rows_in(self._folders), self._manifest["key"]
+        return _newest(rows, key) if key and len(self._folders) > 1 else rows.drop(WRITTEN_IN)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """Like `read`, but a table that was never written has no rows."""
@@ -59,53 +56,56 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None, **notes: Any) -> None:
         """Make ``rows`` the whole table, as the given version or the next one."""
-        self._publish(rows, self.version + 1 if version is None else version, [], [], notes)
-
-    def append(self, rows: DataFrame, version: int) -> None:
-        """Add rows to the table."""
-        self._publish(rows, version, self._folders, [], {})
+        self._publish(rows, self.version + 1 if version is None else version, [], 0, [], notes)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], version: int) -> None:
-        """Add rows, one per key, that supersede the stored rows with the same key.
+    def add(self, rows: DataFrame, version: int, key: Sequence[str] = ()) -> None:
+        """Append rows or, given a ``key``, upsert them: they supersede stored rows with theirs.
 
-        Usually only the changes are written, and reading picks the newest row of each key.
+        Usually only the new rows are written. Once `FOLDERS_PER_TIER` folders of a tier have come
+        together they are rewritten as one of the next tier, so their number stays logarithmic.
         """
-        kept = self._folders
-        if len(kept) >= MAX_UPSERT_FOLDERS:
-            rows, kept = _newest(self._stored_rows().unionByName(_stamped(rows, version)), key), []
-        self._publish(rows, version, kept, list(key), {})
+        kept, tier, rows = self._folders, 0, _stamped(rows, version)
+        while len(peers := [f for f in kept if f["tier"] == tier]) + 1 >= FOLDERS_PER_TIER:
+            rows, kept, tier = rows.unionByName(self._rows_in(peers)), kept[: -len(peers)], tier + 1
+        self._publish(_newest(rows, key) if key and tier else rows, version, kept, tier, key, {})
 
     @property
-    def _folders(self) -> list[str]:
+    def _folders(self) -> list[dict]:
+        """The ``name`` and ``tier`` of the current version's folders, oldest first."""
         return self._manifest.get("folders", [])
 
-    def _manifest_file(self, version: int) -> Location:
-        return self._root / f"version-{version}.json"
-
-    def _stored_rows(self) -> DataFrame:
-        paths = [posixpath.join(self._root.path, name) for name in self._folders]
-        return self._spark.read.schema(StructType.fromJson(self._manifest["schema"])).parquet(*paths)
+    def _rows_in(self, folders: list[dict]) -> DataFrame:
+        paths = [posixpath.join(self._root.path, folder["name"]) for folder in folders]
+        schema = StructType.fromJson(self._manifest["schema"])
+        return self._spark.read.schema(schema).parquet(*paths)
 
     def _publish(
-        self, rows: DataFrame, version: int, kept: list[str], key: list[str], notes: dict[str, Any]
+        self,
+        rows: DataFrame,
+        version: int,
+        kept: list[dict],
+        tier: int,
+        key: Sequence[str],
+        notes: dict[str, Any],
     ) -> None:
         if version <= self.version:
             return
-        folder, rows = OwnFolder(self._root, f"rows-{version}"), _stamped(rows, version)
+        folder, rows = self._root.new_folder(f"rows-{version}"), _stamped(rows, version)
         rows.write.parquet(folder.path)
-        name, previous = posixpath.basename(folder.path), self._folders
+        name = posixpath.basename(folder.path)
         manifest = {
-            "folders": [*kept, name],
+            "folders": [*kept, {"name": name, "tier": tier}],
             "schema": rows.schema.jsonValue(),
-            "key": key,
+            "key": list(key),
             "notes": notes,
         }
-        self._manifest_file(version).create_json(manifest)
+        published = (self._root / (MANIFEST % version)).create_json(manifest)
+        # The version just superseded stays for readers that are still at it.
+        in_use = {MANIFEST % self.version, *(old["name"] for old in self._folders)}
+        for stale in self._own.keys() - in_use:
+            self._own.pop(stale).remove()
+        self._own |= {name: folder, MANIFEST % version: published}
         self.version, self._manifest = version, manifest
-        # The previous version stays for readers that are still at it.
-        for superseded in self._own_folders.keys() - set(previous):
-            self._own_folders.pop(superseded).remove()
-        self._own_folders[name] = folder
 
 
 def _stamped(rows: DataFrame, version: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,13 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["line_id"])
 
 
+def first_arrivals(lines: DataFrame, names: Sequence[str], moment: str) -> DataFrame:
+    """The titles with lines in all named lists, and per list the earliest ``moment`` among them."""
+    moments = {name: F.when(F.col("list_name") == name, F.col(moment)) for name in names}
+    earliest = (F.min(in_list).alias(name) for name, in_list in moments.items())
+    return lines.groupBy("title").agg(*earliest).dropna()
+
+
 def run(spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None) -> None:
     """Run a stream with its progress in ``output/checkpoint`` and, by default, state in RocksDB.
 

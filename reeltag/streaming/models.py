@@ -19,7 +19,7 @@ from reeltag.operators.scoring import Scorer, propose_genres
 from reeltag.operators.svm import Trainer
 from reeltag.sources.model_store import IdfStore, ModelStore
 from reeltag.sources.versioned import VersionedTable
-from reeltag.streaming.feed import first_deliveries, for_each_version, well_formed
+from reeltag.streaming.feed import first_arrivals, first_deliveries, for_each_version, well_formed
 
 log = logging.getLogger(__name__)
 
@@ -42,8 +42,9 @@ def suggest_genres(
     )
 
     def append(plots: DataFrame, version: int) -> None:
-        proposals = propose_genres(plots.select("line_id", "title", vector.alias(PLOT)), scorer, "line_id")
-        table.append(proposals.select("line_id", "title", "predicted_genres"), version)
+        vectors = plots.select("line_id", "title", vector.alias(PLOT))
+        proposals = propose_genres(vectors, scorer, key="line_id")
+        table.add(proposals.select("line_id", "title", "predicted_genres"), version)
 
     for_each_version(first_deliveries(well_formed(feed, [PLOT])), append, output, interval)
     return table.read_or_empty(SUGGESTIONS)
@@ -58,7 +59,8 @@ class _History:
 
     def extend(self, lines: DataFrame, version: int) -> DataFrame:
         """Record a batch, and return all rows about its titles with the ``version`` of each."""
-        self._received.append(lines.select(*self._start.columns, F.lit(version).alias("version")), version)
+        stamped = lines.select(*self._start.columns, F.lit(version).alias("version"))
+        self._received.add(stamped, version)
         known = self._start.withColumn("version", F.lit(0)).unionByName(self._received.read())
         titles = lines.select("title").distinct()
         return Lookup(titles, ["title"]).join(known, spread_by="content", how="left_semi")
@@ -76,7 +78,8 @@ def maintain_idf(
     A batch adds the pairs of title and bucket that appear in it for the first time. To tell which
     those are, only the earlier plots of its own titles are cut into words again.
     """
-    store, history = IdfStore(catalogue.spark, f"{output}/idf"), _History(catalogue, (PLOT,), output)
+    store = IdfStore(catalogue.spark, f"{output}/idf")
+    history = _History(catalogue, (PLOT,), output)
     if not store.table.exists():
         store.save(Idf.fit(catalogue.rows(PLOT), hashing), version=0)
 
@@ -89,7 +92,8 @@ def maintain_idf(
             firsts = rows.groupBy(*keys).agg(F.min("version").alias("version"))
             return firsts.where(F.col("version") == version)
 
-        words = explode_terms(plots, PLOT).withColumn("bucket", bucket_of(F.col("term"), old.hashing))
+        bucket = bucket_of(F.col("term"), old.hashing)
+        words = explode_terms(plots, PLOT).withColumn("bucket", bucket)
         added = first_seen_now(words, "title", "bucket").select("bucket", F.lit(1).alias("df"))
         merged = old.frequencies.unionByName(added).groupBy("bucket").agg(F.sum("df").alias("df"))
         n_documents = old.n_documents + first_seen_now(plots, "title").count()
@@ -152,7 +156,6 @@ def _rows_of_new_examples(rows: DataFrame, options: RunOptions, version: int) ->
     if not options.keep_other_genres:
         rows = rows.where((F.col("list_name") != GENRES) | F.col("content").isin(*options.genres))
     names = options.needed_lists
-    firsts = (F.min(F.when(F.col("list_name") == name, F.col("version"))).alias(name) for name in names)
-    complete = rows.groupBy("title").agg(*firsts).dropna()
+    complete = first_arrivals(rows, names, "version")
     completed_now = complete.where(F.greatest(*names) == version).select("title")
     return Lookup(completed_now, ["title"]).join(rows, spread_by="content", how="left_semi")

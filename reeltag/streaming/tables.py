@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from reeltag.config import GENRES, LISTS, PLOT
 from reeltag.operators.lists import parse_lines
 from reeltag.sources.versioned import VersionedTable
-from reeltag.streaming.feed import first_deliveries, for_each_version, run, well_formed
+from reeltag.streaming.feed import (
+    first_arrivals,
+    first_deliveries,
+    for_each_version,
+    run,
+    well_formed,
+)
 
 LATE_AFTER = timedelta(hours=1)
 QUARANTINE = "quarantine"
@@ -45,7 +51,7 @@ def ingest_lists(feed: DataFrame, output: str, interval: str | None = None) -> D
 
 def _upsert(changes: DataFrame, key: Sequence[str], output: str, interval: str | None) -> DataFrame:
     table = VersionedTable(changes.sparkSession, f"{output}/table")
-    for_each_version(changes, lambda rows, version: table.upsert(rows, key, version), output, interval)
+    for_each_version(changes, lambda rows, version: table.add(rows, version, key), output, interval)
     return table.read_or_empty(changes.schema)
 
 
@@ -75,7 +81,8 @@ def daily_genre_counts(
     Streams cannot count distinct values, and a set per day would grow without bound. So each line
     yields one sighting of itself and one of its title, and only first sightings are counted.
     """
-    lines = well_formed(feed, [GENRES]).where(F.col("content").isin(*genres) & F.isnotnull("edited_at"))
+    lines = well_formed(feed, [GENRES]).where(F.col("content").isin(*genres))
+    lines = lines.dropna(subset="edited_at")
     of_line = F.col("of_line")
     sightings = lines.withColumn("of_line", F.explode(F.lit([True, False]))).select(
         _utc_date("edited_at").alias("edit_day"),
@@ -102,13 +109,12 @@ def complete_titles(
     """
     lines = well_formed(feed).where((F.col("list_name") != GENRES) | F.col("content").isin(*genres))
     names = sorted(LISTS)
-    firsts = (F.min(F.when(F.col("list_name") == name, F.col("sent_at"))).alias(name) for name in names)
     complete_at = F.greatest(*names)
-    complete = lines.groupBy("title").agg(*firsts).dropna(subset=names)
-    rows = complete.select(
+    came_last = (F.when(F.col(name) == complete_at, name) for name in names)
+    rows = first_arrivals(lines, names, "sent_at").select(
         "title",
         F.least(*names).alias("first_sent_at"),
         complete_at.alias("complete_at"),
-        F.coalesce(*(F.when(F.col(name) == complete_at, name) for name in names)).alias("completed_by"),
+        F.coalesce(*came_last).alias("completed_by"),
     )
     return _upsert(rows, ["title"], output, interval)

@@ -36,7 +36,8 @@ def objective(x: np.ndarray, signs: np.ndarray, weights: np.ndarray) -> np.ndarr
 
 def lowest_objective(x: np.ndarray, signs: np.ndarray, sweeps: int = 300) -> np.ndarray:
     """A tight lower bound on `objective`, by coordinate ascent on its dual."""
-    duals, weights, scale = np.zeros(signs.shape), np.zeros((x.shape[1], signs.shape[1])), 0.01 * len(x)
+    duals, weights = np.zeros(signs.shape), np.zeros((x.shape[1], signs.shape[1]))
+    scale = 0.01 * len(x)
     for _ in range(sweeps):
         for row, sign, dual in zip(x, signs, duals):
             change = np.clip(dual + (1 - sign * (row @ weights)) * scale / (row @ row), 0, 1) - dual

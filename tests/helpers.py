@@ -17,7 +17,8 @@ from reeltag import Catalogue
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     kinds = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(kinds.names, r)) for r in rows], kinds))
+    records = [dict(zip(kinds.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, kinds))
 
 
 def catalogue_of(spark: SparkSession, **lists: Iterable[tuple]) -> Catalogue:
@@ -50,7 +51,7 @@ class Stopped(Exception):
 
 
 def stop_at_call(owner: object, name: str, fatal_call: int, after: bool = False):
-    """A context in which the given call to a function raises `Stopped`, before or after its work."""
+    """A context in which one call to a function raises `Stopped`, before or after its work."""
     original, calls = getattr(owner, name), itertools.count(1)
 
     def stopping(*args, **kwargs):

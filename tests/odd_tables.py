@@ -21,7 +21,8 @@ TERMS = ["heist", "Heist", " heist", "two words", "tab\tbed", "😀", "￮", " 
 PLOT_FILES = {
     "odd/a": [
         *("PL: before any title", "-"),
-        *("MV: Odd (2001) \t\r", "", "PL: one \x0b", "PL:", "PL:xtwo", "BY: me", "PL: end\x85", "-"),
+        *("MV: Odd (2001) \t\r", "", "PL: one \x0b", "PL:", "PL:xtwo"),
+        *("BY: me", "PL: end\x85", "-"),
         *("-", "MV: First", "MV: Second", "PL: text", "-MV: not a title"),
         *("PL: early", "MV: Late", "-", "MV:  ", "PL: text", "-", "MV: Bare", "PL: \t", "-"),
         *("mv: lower", " PL: indented", "XX: other", "-"),
@@ -36,16 +37,22 @@ ACTOR_FILES = {
     "odd/a": [
         *("Header, Name\tLooks like data", "== ", "==\x85", "=", "\t\tBefore any name"),
         *("Doe, Zoë\tOdd (2001)  [Cop]  <1>", "\t\t\tBeta", "", "  Spaces", " One space\tGamma"),
-        *("Only, Name", "\tDelta ", "Roe,\x85Sam\xa0\xa0Jr \tEpsilon", " ", "\tBlank actor", "===", "\tZ"),
+        *("Only, Name", "\tDelta ", "Roe,\x85Sam\xa0\xa0Jr \tEpsilon"),
+        *(" ", "\tBlank actor", "===", "\tZ"),
         *("Tab, End\t", "\x0b\x0cEta", "\rTheta", "Last, One\tIota"),
     ],
     "odd/b": ["\tNot the last actor of the other file", "Fragment, Name\tKappa", "\tKappa"],
     "odd/c": ["Only, Header\tLambda", "===="],
 }
-EDGE_LINES = ["T\tDrama", "T\t\t\tShort\textra", "\tT\tDrama", "T\t", "T\t ", " \tDrama", "T", "", "\t"]
-EDGE_FILES = {"odd/a": ["Header\tdata", "=\n", "==", *EDGE_LINES, "==", "U\tdrama "], "odd/b": EDGE_LINES}
+EDGE_LINES = ["T\tDrama", "T\t\t\tShort\textra", "\tT\tDrama"]
+EDGE_LINES += ["T\t", "T\t ", " \tDrama", "T", "", "\t"]
+EDGE_FILES = {
+    "odd/a": ["Header\tdata", "=\n", "==", *EDGE_LINES, "==", "U\tdrama "],
+    "odd/b": EDGE_LINES,
+}
 
-SENT_PLOTS = ["T:::a  b ", "T::::x", "T::::::x", "T:::x:::y", "T::x", ":::x", "T::: ", ":::", "T\tx", " "]
+SENT_PLOTS = ["T:::a  b ", "T::::x", "T::::::x", "T:::x:::y"]
+SENT_PLOTS += ["T::x", ":::x", "T::: ", ":::", "T\tx", " "]
 
 CSV = "Drama,1,0.100000,2,0.200000,3,0.300000,7,0.700000"
 EXACT = "## Total: {} of {} (0{}500000) movies completely correctly classified ##"
@@ -53,12 +60,14 @@ DETAIL = "{}: correctly classified: [{}] | not classified: [{}] | too much class
 WHOLE_RUN = [CSV.replace("Drama", genre) for genre in DEFAULT_GENRES] + [EXACT.format(5, 10, ",")]
 REPORT_FILES = {
     ("res5", "part-1"): [CSV.replace(",1,", ",9,"), EXACT.format(9, 10, ".")],
-    ("res5", "Part-2"): [CSV + "\n", CSV + " ", EXACT.format(0, 0, "."), CSV, EXACT.format(1, 2, ".")],
+    ("res5", "Part-2"): [CSV + "\n", CSV + " ", EXACT.format(0, 0, "."), CSV],
+    ("res5", "Part-3"): [EXACT.format(1, 2, ".")],
     ("res10", "a"): [CSV.replace(",3,", ",-003,"), CSV.replace("Drama", "drama"), CSV[:-1]],
     ("res15", "a"): [*WHOLE_RUN, "Total,24,0.100000,48,0.200000,72,0.300000,168,0.700000"],
     ("res20", "a"): [*WHOLE_RUN, "Total,24,0.100000,47,0.200000,72,0.300000,168,0.700000"],
     ("res25", "a"): WHOLE_RUN,
-    ("res999999", "a"): [CSV.replace(",7,", f",{'9' * 15},"), CSV.replace("Drama,1", "War," + "9" * 16)],
+    ("res999999", "a"): [CSV.replace(",7,", f",{'9' * 15},")],
+    ("res999999", "b"): [CSV.replace("Drama,1", "War," + "9" * 16)],
     ("res0", "a"): [
         DETAIL.format("A: b, c", "Drama,,Drama, War", "News,Sport,", "Odd,News"),
         DETAIL.format("A: b, c", "", "", ""),
@@ -67,7 +76,7 @@ REPORT_FILES = {
         DETAIL.format("", "", "News", "Odd"),
         DETAIL.format("Bracket", "[", "", ""),
     ],
-    **{(folder, "a"): [CSV] for folder in ("res05", "res", "res1000000", "res5\n", "Res5", "res5_old")},
+    **{(name, "a"): [CSV] for name in ("res05", "res", "res1000000", "res5\n", "Res5", "res5_old")},
 }
 
 
@@ -82,14 +91,16 @@ def _dump_rows(files: dict[str, list[str]], charset: str | None = None) -> list[
 
 def _feed_rows() -> list[tuple]:
     midnight = datetime(2025, 2, 1, tzinfo=timezone.utc)
-    delays = [None, timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(-1)]
+    hour = timedelta(hours=1)
+    delays = [None, 0 * hour, hour, hour + timedelta(microseconds=1), -24 * hour]
     lines = [("plot", text) for text in [*SENT_PLOTS, None, ""]]
     lines += product(["keywords", "actors", "genres", "Genres"], [*EDGE_LINES, "Drama\tT", None])
     rows = [
         (line_id, name, text, None if delay is None else midnight - delay, midnight)
         for line_id, ((name, text), delay) in enumerate(product(lines, delays), start=-9)
     ]
-    rows += [(9001, "plot", "Undated:::one", None, midnight), (9000, "plot", "Undated:::two", None, midnight)]
+    rows.append((9001, "plot", "Undated:::one", None, midnight))
+    rows.append((9000, "plot", "Undated:::two", None, midnight))
     return rows + rows[::3]
 
 

@@ -9,7 +9,10 @@ from tests.brute_force import titles_on_side
 from tests.helpers import lines_in, tuples
 
 TITLES = titles_on_side(6, training=True) + titles_on_side(2, training=False)
-KINDS = [("War", "tanks roll in", "battle", "Roe, Sam"), ("Music", "a band plays", "song", "Doe, Zoë")]
+KINDS = [
+    ("War", "tanks roll in", "battle", "Roe, Sam"),
+    ("Music", "a band plays", "song", "Doe, Zoë"),
+]
 FILMS = [(title, *KINDS[number % 2]) for number, title in enumerate([*TITLES, "Unlabelled"])]
 TRAINING = ["--genres", "War,Music", "-i", "2"]
 FLAWLESS = [
@@ -63,7 +66,8 @@ def test_from_dumps_to_a_report_a_sweep_and_its_matrix(run, dumps, tmp_path):
 
 
 def test_from_a_delivery_to_predictions(spark, run, dumps, tmp_path):
-    run("merge", "--keywords-dump", dumps["keywords"], "--genres-dump", dumps["genres"], "-o", tmp_path)
+    paths = [f"--{name}-dump={dumps[name]}" for name in ("keywords", "genres")]
+    run("merge", *paths, "-o", tmp_path)
     model = tmp_path / "model"
     run("train", "--stored", tmp_path, *TRAINING, "--views=keywords", "--hash=java", "-o", model)
     run("predict", "--stored", tmp_path, "--model", model, "-o", tmp_path)

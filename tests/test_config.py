@@ -19,6 +19,7 @@ from reeltag.config import view_subsets
         {"genres": []},
         {"genres": ["Drama", "Drama"]},
         {"genres": ["Total"]},
+        {"genres": ["War, Peace"]},
         {"voting_rule": "loudest"},
     ],
 )

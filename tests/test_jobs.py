@@ -77,6 +77,8 @@ def test_a_restarted_sweep_keeps_finished_runs_and_redoes_half_written_ones(cata
     for count in (0, 2, 4):
         alone = fit(catalogue, replace(QUICK, iterations=count)).errors
         assert tuples(curve.where(f"iterations = {count}").drop("iterations")) == tuples(alone)
+    with pytest.raises(ValueError, match="other options"):
+        experiments.sweep_iterations(catalogue, replace(QUICK, sampling=0.5), str(tmp_path), [6])
 
 
 def test_ablation_writes_a_report_per_combination(catalogue, tmp_path):
@@ -84,7 +86,7 @@ def test_ablation_writes_a_report_per_combination(catalogue, tmp_path):
     totals = errors.where("genre = 'Total'").collect()
     assert len(totals) == 6
     for row in totals:
-        folder = tmp_path / "reports" / f"view_set={row.view_set}" / f"voting_rule={row.voting_rule}"
+        folder = tmp_path / f"reports/view_set={row.view_set}/voting_rule={row.voting_rule}"
         lines = lines_in(folder)
         assert [line[:5] for line in lines] == ["Drama", "Comed", "## To", "Total"]
         assert lines[-1].startswith(f"Total,{row.fp},")
@@ -126,16 +128,18 @@ def test_finished_lists_are_not_read_again(spark, tmp_path):
 
 
 def test_a_stopped_merge_is_completed_and_a_repeated_one_changes_no_text(spark, tmp_path):
-    base = catalogue_of(spark, plot=[("A", "one"), ("A", "two"), ("B", "b")], genres=[("A", "War")] * 2)
+    old_plots = [("A", "one"), ("A", "two"), ("B", "b")]
+    base = catalogue_of(spark, plot=old_plots, genres=[("A", "War")] * 2)
     dumps = {
         "plot": numbered(spark, ["MV: A", "PL: new", "-", "MV: C", "PL: c", "-"]),
         "genres": numbered(spark, ["A\tWar", "C\tNews", "C\tNews"]),
     }
     with stop_at_call(Location, "create_json", 2), pytest.raises(Stopped):
-        prepare.merge_delivery(spark, dumps, str(tmp_path), base, delivery="april")
-    merged = prepare.merge_delivery(spark, dumps, str(tmp_path), base, delivery="april")
+        prepare.merge_delivery(spark, dumps, str(tmp_path), base)
+    merged = prepare.merge_delivery(spark, dumps, str(tmp_path), base)
     plots = [("A", "new ", "updated"), ("B", "b", "kept"), ("C", "c ", "inserted")]
     assert tuples(merged.lists["plot"]) == plots
     assert tuples(merged.lists["genres"]) == [("A", "War", "confirmed"), ("C", "News", "inserted")]
-    again = prepare.merge_delivery(spark, dumps, str(tmp_path), base, delivery="april, resent")
+    resent = {name: lines.replace("dump", "copy", "file_name") for name, lines in dumps.items()}
+    again = prepare.merge_delivery(spark, resent, str(tmp_path), base)
     assert tuples(again.stacked(dumps)) == tuples(merged.stacked(dumps))

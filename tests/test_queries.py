@@ -34,6 +34,7 @@ TRAINING_QUERIES = {
     classification.classify_by_actors: classification_sql.ACTOR_ERRORS,
     classification.classify_sampled: classification_sql.SAMPLED_ERRORS,
     classification.classify_with_options: classification_sql.FOUR_GENRE_ERRORS,
+    classification.classify_legacy_report: classification_sql.LEGACY_REPORT,
     classification.classify_list_files: classification_sql.SENT_LINE_ERRORS,
     classification.raw_dumps_to_report: classification_sql.DUMP_REPORT,
     experiments.iteration_sweep: experiments_sql.LEARNING_CURVE,
@@ -49,6 +50,7 @@ TRAINING_QUERIES = {
     models.train_genre_svm: models_sql.DRAMA_KEYWORD_WEIGHTS,
     models.predict_view_votes: models_sql.VIEW_VOTES,
     models.average_view_votes: models_sql.MEAN_VOTES,
+    models.label_diff: models_sql.MAJORITY_DIFFERENCES,
     models.predict_unlabelled_titles: models_sql.PROPOSED_GENRES,
     models.suggest_missing_genres: models_sql.LIKELY_OMISSIONS,
     models.explain_genre_terms: models_sql.HEAVIEST_TERMS,
@@ -56,9 +58,12 @@ TRAINING_QUERIES = {
 }
 
 OTHER_QUERIES = {
+    features.filter_labels: features_sql.LABEL_ROWS,
     features.multi_hot_genres: features_sql.LABEL_VECTORS,
     features.binary_targets: features_sql.TARGETS,
     features.sample_view_rows: features_sql.SAMPLED_ROWS,
+    features.distinct_entities: features_sql.VIEW_TITLES,
+    features.restrict_to_sample: features_sql.SAMPLED_LABEL_VECTORS,
     features.train_test_split: features_sql.SPLIT,
     features.tokenize_plots: features_sql.PLOT_TOKENS,
     features.hashed_term_counts: features_sql.PLOT_COUNTS,
@@ -69,6 +74,7 @@ OTHER_QUERIES = {
     features.collect_term_bags: features_sql.TERM_BAGS,
     features.hashed_bags: features_sql.BAG_COUNTS,
     features.binary_bags: features_sql.ACTIVE_BUCKETS,
+    features.select_views: features_sql.PLOT_AND_ACTOR_FEATURES,
     features.legacy_bucket_counts: features_sql.JAVA_BUCKET_COUNTS,
     features.assemble_examples: features_sql.EXAMPLES,
     features.common_cohort_features: features_sql.COHORT_COUNTS,
@@ -83,6 +89,8 @@ OTHER_QUERIES = {
     preparation.convert_actor_dump: preparation_sql.DUMP_CREDITS,
     preparation.prepare_keyword_dump: preparation_sql.DUMP_KEYWORDS,
     preparation.prepare_genre_dump: preparation_sql.DUMP_GENRES,
+    preparation.strip_preamble: preparation_sql.KEYWORD_BODY_LINES,
+    preparation.extract_tagged_lines: preparation_sql.TAGGED_LINES,
     preparation.audit_plot_records: preparation_sql.RECORD_AUDIT,
     preparation.read_plot_list: preparation_sql.SENT_PLOTS,
     preparation.read_edge_lists: preparation_sql.SENT_PAIRS,
@@ -116,7 +124,8 @@ CASES = [
 @pytest.fixture(scope="module")
 def results(spark, request):
     """The selected cases, started side by side because training mostly waits for small jobs."""
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    items = (item for item in request.session.items if item.module is request.module)
+    selected = (item.callspec.params for item in items)
     cases = [(params["query"], params["folder"]) for params in selected]
     folders = {folder: request.getfixturevalue(folder) for _, folder in cases}
 

@@ -14,7 +14,12 @@ MAJORITY = replace(LENIENT, voting_rule="majority")
 @pytest.fixture
 def scored(spark):
     """Four titles with their truth for two genres and the number of views that vote yes."""
-    titles = [("e1", [1, 0], [3, 0]), ("e2", [1, 0], [1, 2]), ("e3", [0, 1], [3, 3]), ("e4", [1, 1], [2, 0])]
+    titles = [
+        ("e1", [1, 0], [3, 0]),
+        ("e2", [1, 0], [1, 2]),
+        ("e3", [0, 1], [3, 3]),
+        ("e4", [1, 1], [2, 0]),
+    ]
     rows = [
         (title, truth, *([1.0 if count > view else 1e-9 for count in votes] for view in range(3)))
         for title, truth, votes in titles
@@ -81,7 +86,8 @@ def test_a_report_without_test_titles(scored):
 
 
 def test_halves_of_the_sixth_decimal_go_up(spark):
-    ties = [(n, fp) for n in (128, 640, 3200, 80_000, 2_000_000) for fp in range(1, min(n, 4000), 2)]
+    sizes = (128, 640, 3200, 80_000, 2_000_000)
+    ties = [(n, fp) for n in sizes for fp in range(1, min(n, 4000), 2)]
     schema = "genre string, n bigint, fp bigint, fn bigint, n_exact bigint"
     counts = frame(spark, [("A", n, fp, 0, None) for n, fp in ties], schema)
     for line in report(metrics.with_rates(counts, 2), ReportStyle(csv=True)):

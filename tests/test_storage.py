@@ -33,18 +33,23 @@ def test_a_stop_before_publishing_leaves_the_old_version(spark, tmp_path):
 
 def test_a_replayed_version_is_taken_once(spark, tmp_path):
     for version in (1, 2, 2, 1):
-        VersionedTable(spark, tmp_path).append(frame(spark, [("a", version)], PAIRS), version)
+        VersionedTable(spark, tmp_path).add(frame(spark, [("a", version)], PAIRS), version)
     assert tuples(VersionedTable(spark, tmp_path).read()) == [("a", 1), ("a", 2)]
 
 
-def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_UPSERT_FOLDERS", 2)
-    table, expected = VersionedTable(spark, tmp_path), {}
-    for version, keys in enumerate(["ab", "bc", "", "ad", "d"]):
-        table.upsert(frame(spark, [(key, version) for key in keys], PAIRS), ["key"], version)
-        expected |= dict.fromkeys(keys, version)
-        assert dict(tuples(table.read())) == expected
-    assert len(list(tmp_path.glob("rows-*"))) == 3
+def test_appended_and_upserted_rows_survive_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FOLDERS_PER_TIER", 2)
+    log, state = VersionedTable(spark, tmp_path / "log"), VersionedTable(spark, tmp_path / "state")
+    sent = []
+    for version, keys in enumerate(["ab", "bc", "", "ad", "d", "a"]):
+        batch = [(key, version) for key in keys]
+        sent += batch
+        log.add(frame(spark, batch, PAIRS), version)
+        state.add(frame(spark, batch, PAIRS), version, key=["key"])
+        assert tuples(log.read()) == sorted(sent)
+        assert tuples(state.read()) == sorted(dict(sent).items())
+    assert len(list(tmp_path.glob("state/rows-*"))) == 3
+    assert len(list(tmp_path.glob("state/version-*"))) == 2
 
 
 def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path):
@@ -53,7 +58,8 @@ def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     for _ in range(3):
         table.replace(rows)
-    assert sorted(folder.name.split("-")[1] for folder in tmp_path.glob("rows-*")) == ["0", "2", "3"]
+    versions_left = sorted(folder.name.split("-")[1] for folder in tmp_path.glob("rows-*"))
+    assert versions_left == ["0", "2", "3"]
 
 
 def test_a_table_that_was_never_written(spark, tmp_path):

@@ -102,14 +102,16 @@ def test_updated_models_learn_each_new_title_once_and_err_less(spark, medium_dir
     trained = train_and_store(start, options, str(tmp_path / "trained"))
 
     def update(output):
-        return models.update_models(feed, start, str(tmp_path / "trained"), str(tmp_path / output), 15)
+        folders = (str(tmp_path / "trained"), str(tmp_path / output))
+        return models.update_models(feed, start, *folders, steps_per_batch=15)
 
     before, after = trained.load(), update("steady").load()
     vectors = build_vectors(whole, options)
     examples = [row.title for row in vectors.where("is_example").select("title").collect()]
     assert before.n_train < after.n_train == sum(map(brute_force.trains, examples))
     errors_before, errors_after = (
-        Run(vectors, bank).errors.where("genre = 'Total'").first().n_wrong for bank in (before, after)
+        Run(vectors, bank).errors.where("genre = 'Total'").first().n_wrong
+        for bank in (before, after)
     )
     assert errors_after < errors_before
 

@@ -89,7 +89,6 @@ def test_the_layout_of_a_large_cluster_gives_identical_weights(vectors, bank, mo
     monkeypatch.setattr(gradients, "BLOCK_ENTRIES", 200)
     monkeypatch.setattr(gradients, "MAX_WEIGHT_BYTES", 150_000)
     monkeypatch.setattr(gradients, "MAX_FETCH_BYTES", 0)
-    monkeypatch.setattr(gradients, "STRIPE_ROWS", 500)
     assert_identical(train(vectors, SHORT_RUN), bank)
 
 
@@ -126,14 +125,15 @@ def test_converged_models_are_nearly_optimal(spark, request, folder):
         if title in training
     ]
     titles, buckets = sorted({title for title, _ in rows}), sorted({bucket for _, bucket in rows})
-    found = {(genre, bucket): w for genre, bucket, w in train_converged_svms(spark, data_dir).collect()}
+    result = train_converged_svms(spark, data_dir).collect()
+    found = {(genre, bucket): weight for genre, bucket, weight in result}
     assert len(found) == len(buckets) * len(DEFAULT_GENRES)
     if rows:
         x = np.zeros((len(titles), len(buckets)))
         for title, bucket in rows:
             x[titles.index(title), buckets.index(bucket)] += 1
         signs = np.array([[2 * ((t, g) in labels) - 1 for g in DEFAULT_GENRES] for t in titles])
-        weights = np.array([[found[genre, bucket] for genre in DEFAULT_GENRES] for bucket in buckets])
+        weights = np.array([[found[g, bucket] for g in DEFAULT_GENRES] for bucket in buckets])
         lowest = brute_force.lowest_objective(x, signs)
         assert (brute_force.objective(x, signs, weights) <= 1.02 * lowest + 0.002).all()
 
