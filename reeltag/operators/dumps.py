@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltag.config import ACTORS, PLOT
 from reeltag.functions.text import strip_line_end
-from reeltag.operators.joins import salted_join
+from reeltag.operators.joins import Lookup
 from reeltag.operators.lists import accepted, parse_lines, rejected
 from reeltag.operators.ordered import carry_forward, strip_header
 from reeltag.sources.storage import materialize
@@ -129,19 +129,18 @@ def assemble_plots(lines: DataFrame, keep_unclosed: bool = False) -> ParsedDump:
     """
     records = materialize(record_lines(lines))
     usable = F.col("status").isin(["good", "unclosed"] if keep_unclosed else ["good"])
-    flaws = materialize(
-        audit_records(records).where(~usable).select(*RECORD, F.col("status").alias("reason"))
-    )
+    bad = audit_records(records).where(~usable)
+    flaws = Lookup(bad.select(*RECORD, F.col("status").alias("reason")), RECORD)
     content = records.where(F.col("tag") != CLOSING_TAG)
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "payload")))["payload"]
     good = (
-        salted_join(content, flaws, RECORD, spread_by="line_no", how="left_anti")
+        flaws.join(content, spread_by="line_no", how="left_anti")
         .groupBy(*RECORD)
         .agg(F.min("line_no").alias("line_no"), pieces.alias("pieces"))
     )
     title = F.col("pieces")[0]
     plot = F.concat(F.array_join(F.slice("pieces", 2, F.size("pieces")), " "), F.lit(" "))
-    flawed = salted_join(content, flaws, RECORD, spread_by="line_no")
+    flawed = flaws.join(content, spread_by="line_no")
     return ParsedDump(
         good.select("file_name", "line_no", title.alias("title"), plot.alias("content")),
         flawed.select(

@@ -20,8 +20,7 @@ from reeltag.functions.hashing import bucket_of, unit_hash
 from reeltag.functions.text import tokens
 from reeltag.operators.features import Idf
 from reeltag.operators.joins import Lookup
-from reeltag.runtime import union_all
-from reeltag.sources.storage import spread
+from reeltag.runtime import spread, union_all
 
 # Bytes of text up to which a title's terms are gathered without being counted first.
 ORDINARY_TITLE_BYTES = 2**20

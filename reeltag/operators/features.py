@@ -13,8 +13,7 @@ from reeltag.config import PLOT, Hashing, ordered_views
 from reeltag.functions.hashing import bucket_of
 from reeltag.functions.text import tokens
 from reeltag.operators.joins import salted_join
-from reeltag.runtime import union_all
-from reeltag.sources.storage import spread
+from reeltag.runtime import spread, union_all
 
 # An IDF table has at most one row of two numbers per bucket; up to this width it is broadcast.
 MAX_BROADCAST_BUCKETS = 2**22

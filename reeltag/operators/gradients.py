@@ -41,6 +41,12 @@ BLOCK_ENTRIES = 1_000_000
 MAX_STRIPES, LOSS_SUMS = 1024, -1
 
 
+def genre_turns(weights: np.ndarray) -> list[slice]:
+    """Divide the columns of ``weights`` into as few runs as each fit a broadcast."""
+    per_turn = max(1, MAX_WEIGHT_BYTES // max(1, weights[:, 0].nbytes))
+    return [slice(first, first + per_turn) for first in range(0, weights.shape[1], per_turn)]
+
+
 class PackedTitles:
     """The titles of one view, cached across the cluster until `release` is called.
 
@@ -88,9 +94,7 @@ class PackedTitles:
         total = np.zeros(weights.shape, self._count_type if whole_pulls else float)
         sums = np.zeros((3, len(genres)))
         targets = dict(enumerate(np.array_split(total, self._n_stripes))) | {LOSS_SUMS: sums}
-        per_turn = max(1, MAX_WEIGHT_BYTES // max(1, weights[:, 0].nbytes))
-        for first in range(0, len(genres), per_turn):
-            turn = slice(first, first + per_turn)
+        for turn in genre_turns(weights):
             for stripe, part in self._parts(weights[:, turn], loss, genres[turn], total.dtype):
                 targets[stripe][:, turn] += inflate(part)
         return total, sums

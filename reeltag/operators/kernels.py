@@ -97,12 +97,13 @@ def hinge(block: Block, margins: np.ndarray, genres: np.ndarray) -> tuple[np.nda
     The sums are the loss of the training titles, and the false positives and false negatives
     among the block's other titles.
     """
-    signs, trains = block["signs"][:, genres], block["trains"]
-    agreement, says_yes = signs * margins, margins > EPSILON
+    signs, trains = block["signs"].take(genres, axis=1), block["trains"]
+    agreement, tested = signs * margins, ~trains[:, 0]
+    says_yes, has_genre = margins[tested] > EPSILON, signs[tested] > 0
     sums = [
-        (np.maximum(0, 1 - agreement) * trains).sum(axis=0),
-        (says_yes & (signs < 0) & ~trains).sum(axis=0),
-        (~says_yes & (signs > 0) & ~trains).sum(axis=0),
+        np.maximum(0, 1 - agreement[~tested]).sum(axis=0),
+        (says_yes & ~has_genre).sum(axis=0),
+        (has_genre & ~says_yes).sum(axis=0),
     ]
     return signs * ((agreement < 1 - EPSILON) & trains), sums
 
@@ -115,7 +116,7 @@ def smooth_hinge(
     The sums are the true loss, the smoothed loss and the strengths of the pulls. Titles with an
     enormous vector get a wider corner, so that no single one makes the problem ill-conditioned.
     """
-    signs = block["signs"][:, genres]
+    signs = block["signs"].take(genres, axis=1)
     width = widths[genres] * (1 + block["squared_norms"] / n_train)
     loss = np.maximum(0, 1 - signs * margins) * block["trains"]
     strength = np.minimum(1, loss / width)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -15,40 +16,57 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from reeltag.config import EPSILON, MAJORITY, RunOptions
 from reeltag.functions.genres import name_at, names_where
 from reeltag.operators.examples import encoded_vector, on_training_side
-from reeltag.operators.gradients import MAX_WEIGHT_BYTES, Batches
-from reeltag.operators.joins import salted_join
+from reeltag.operators.gradients import Batches, genre_turns
 from reeltag.operators.kernels import margin_lists
 from reeltag.operators.models import ModelBank
+from reeltag.sources.storage import materialize
+
+# Broadcasts that a task holds at once: enough for three views at the default width and genres.
+BROADCASTS_PER_PASS = 3
+
+
+class _Piece(NamedTuple):
+    """Some genres' weights in one view, and the column that their margins go to."""
+
+    view: str
+    column: str
+    shared: Broadcast
 
 
 class Scorer:
-    """A bank made ready for scoring any number of DataFrames.
+    """A bank, broadcast once for scoring any number of DataFrames without a shuffle.
 
-    A bank small enough is broadcast once, and scoring shuffles nothing. A larger one is joined
-    to the vectors by bucket.
+    No broadcast exceeds `gradients.MAX_WEIGHT_BYTES`. A bank that needs more of them than a task
+    should hold is applied in several passes, with the rows stored in between.
     """
 
     def __init__(self, spark: SparkSession, bank: ModelBank) -> None:
-        self.bank = bank
-        self._shared = None
-        if sum(model.weights.nbytes for model in bank.models.values()) <= MAX_WEIGHT_BYTES:
-            models = {view: (m.buckets, m.weights_per_count()) for view, m in bank.models.items()}
-            self._shared = spark.sparkContext.broadcast(models)
-
-    def margins(self, vectors: DataFrame, key: str = "title") -> DataFrame:
-        """Replace each view's vector by an array with one ``w . x`` per genre.
-
-        The margins of a view that a row lacks are 0. ``key`` must identify the rows.
-        """
-        views, options = list(self.bank.models), self.bank.options
-        vectors = vectors.withColumns({view: encoded_vector(view, options) for view in views})
-        if self._shared is None:
-            return _score_by_join(vectors, self.bank, key)
-        fields = [
-            StructField(field.name, ArrayType(DoubleType())) if field.name in views else field
-            for field in vectors.schema
-        ]
-        return vectors.mapInArrow(_margin_adder(self._shared), StructType(fields))
+        self.options = bank.options
+        self._pieces = []
+        for view, model in bank.models.items():
+            weights = model.weights_per_count()
+            for turn in genre_turns(weights):
+                shared = spark.sparkContext.broadcast((model.buckets, weights[:, turn]))
+                self._pieces.append(_Piece(view, f"{view}_from_{turn.start}", shared))
+
+    def margins(self, vectors: DataFrame) -> DataFrame:
+        """Replace each view's vector by an array with one ``w . x`` per genre; 0 if it is empty."""
+        views, waiting = self.options.views, self._pieces
+        rows = vectors.withColumns({view: encoded_vector(view, self.options) for view in views})
+        while waiting:
+            pieces, waiting = waiting[:BROADCASTS_PER_PASS], waiting[BROADCASTS_PER_PASS:]
+            finished = set(views).difference(piece.view for piece in waiting)
+            rows = _with_margins(rows, pieces, dropped=finished)
+            if waiting:
+                rows = materialize(rows)
+        parts = {view: [p.column for p in self._pieces if p.view == view] for view in views}
+        whole = rows.withColumns({view: F.concat(*columns) for view, columns in parts.items()})
+        return whole.select(*vectors.columns)
+
+    def release(self) -> None:
+        """Free the broadcasts now. DataFrames from `margins` can no longer be computed."""
+        for piece in self._pieces:
+            piece.shared.destroy()
 
 
 def score(vectors: DataFrame, bank: ModelBank) -> DataFrame:
@@ -56,29 +74,20 @@ def score(vectors: DataFrame, bank: ModelBank) -> DataFrame:
     return Scorer(vectors.sparkSession, bank).margins(vectors)
 
 
-def _margin_adder(shared: Broadcast) -> Callable[[Batches], Batches]:
+def _with_margins(rows: DataFrame, pieces: Sequence[_Piece], dropped: set[str]) -> DataFrame:
+    kept = [field for field in rows.schema if field.name not in dropped]
+    added = [StructField(piece.column, ArrayType(DoubleType())) for piece in pieces]
+    # Plain values, which executors can unpickle without this package.
+    names, work = [field.name for field in kept], [tuple(piece) for piece in pieces]
+
     def add_margins(batches: Batches) -> Batches:
         for batch in batches:
-            columns = dict(zip(batch.column_names, batch.columns))
-            for view, (buckets, weights) in shared.value.items():
-                columns[view] = margin_lists(columns[view], buckets, weights)
+            columns = {name: batch[name] for name in names}
+            for view, column, shared in work:
+                columns[column] = margin_lists(batch[view], *shared.value)
             yield pa.record_batch(columns)
 
-    return add_margins
-
-
-def _score_by_join(vectors: DataFrame, bank: ModelBank, key: str) -> DataFrame:
-    n_genres = len(bank.options.genres)
-    value = F.col("value") * F.col("scale")
-    sums = F.array(*(F.sum(value * F.col("weights")[slot]) for slot in range(n_genres)))
-    scored = vectors.drop(*bank.models)
-    for view in bank.models:
-        entries = vectors.select(key, F.inline(view))
-        weights = bank.only(view).to_frame(vectors.sparkSession)
-        margins = salted_join(entries, weights, ["bucket"], key).groupBy(key).agg(sums.alias(view))
-        scored = scored.join(margins, key, "left")
-        scored = scored.withColumn(view, F.coalesce(view, F.array_repeat(F.lit(0.0), n_genres)))
-    return scored.select(*vectors.columns)
+    return rows.mapInArrow(add_margins, StructType(kept + added))
 
 
 def vote_counts(views: Sequence[str]) -> Column:
@@ -153,15 +162,15 @@ def genre_differences(scored: DataFrame, options: RunOptions) -> DataFrame:
     )
 
 
-def propose_genres(vectors: DataFrame, scorer: Scorer, key: str = "title") -> DataFrame:
+def propose_genres(vectors: DataFrame, scorer: Scorer) -> DataFrame:
     """Label titles by the views that they have; a missing view does not vote.
 
     Adds ``n_views``, the ``predicted_genres`` that more than half of those views vote for and the
     ``possible_genres`` that any does.
     """
-    views, genres = scorer.bank.options.views, scorer.bank.options.genres
+    views, genres = scorer.options.views, scorer.options.genres
     n_views = reduce(add, ((F.size(view) > 0).cast("int") for view in views))
-    scored = scorer.margins(vectors.withColumn("n_views", n_views), key)
+    scored = scorer.margins(vectors.withColumn("n_views", n_views))
     by_majority = F.transform("votes", lambda votes: 2 * votes > F.col("n_views"))
     by_any = F.transform("votes", lambda votes: votes > 0)
     proposals = {

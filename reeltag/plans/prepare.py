@@ -18,8 +18,8 @@ from reeltag.operators.dumps import parse_dump
 from reeltag.operators.lists import accepted, fail_on_any, format_lines, parse_lines, rejected
 from reeltag.operators.merges import merge_pairs, upsert_plots
 from reeltag.runtime import concurrently, together, union_all
-from reeltag.sources.storage import output_folder
-from reeltag.sources.textfiles import scan_dump, write_lines, write_table
+from reeltag.sources.storage import output_folder, write_table
+from reeltag.sources.textfiles import scan_dump, write_lines
 from reeltag.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -31,8 +31,10 @@ DumpSource = str | DataFrame
 def quarantine(flawed: DataFrame, output: str, name: str) -> DataFrame:
     """Store rejected rows under ``output/quarantine/name`` and return them."""
     folder = f"{output}/quarantine/{name}"
-    log.info("Setting flawed input aside in %s", folder)
-    return write_table(flawed, folder)
+    stored = write_table(flawed, folder)
+    if log.isEnabledFor(logging.INFO):
+        log.info("Set %d flawed rows aside in %s", stored.count(), folder)
+    return stored
 
 
 def load_list_lines(lines: DataFrame, output: str | None = None, strict: bool = False) -> DataFrame:

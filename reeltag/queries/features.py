@@ -26,9 +26,8 @@ from reeltag.operators.lists import accepted, parse_lines
 from reeltag.plans.classify import build_vectors
 from reeltag.queries.inputs import run_inputs
 from reeltag.sources.model_store import IdfStore
-from reeltag.sources.storage import output_folder
+from reeltag.sources.storage import output_folder, write_table
 from reeltag.sources.tables import read_catalogue, read_feed, read_genres
-from reeltag.sources.textfiles import write_table
 
 PER_VIEW_AND_TITLE = ("view_name", "title")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -15,13 +16,21 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 4
 
+# Stored bytes of text whose hashing is worth a task of its own.
+BYTES_PER_TASK = 256 * 2**10
+
+# Stored bytes per core from which a scan keeps the cluster busy by itself.
+SELF_SUFFICIENT_BYTES = 32 * 2**20
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training is many short jobs, each with a broadcast of weights that do not compress.
+    "spark.broadcast.compress": "false",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -36,6 +45,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a small input out over the cores, ahead of much work per row.
+
+    Input that keeps the cluster busy by itself, going by Spark's size estimate, is left alone.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if BYTES_PER_TASK < size < cores * SELF_SUFFICIENT_BYTES:
+        return rows.repartition(min(cores, math.ceil(size / BYTES_PER_TASK)))
+    return rows
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -3,21 +3,14 @@
 from __future__ import annotations
 
 import json
-import math
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Compressed bytes of text whose hashing is worth a task of its own.
-BYTES_PER_TASK = 256 * 2**10
-
-# Compressed bytes per core from which a scan keeps the cluster busy by itself.
-SELF_SUFFICIENT_BYTES = 32 * 2**20
-
 
 class Location:
     """A file or folder on shared storage. It need not exist."""
@@ -44,10 +37,6 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._handle)]
 
-    def size(self) -> int:
-        """The bytes held by the file, or by all files below the folder."""
-        return self._files.getContentSummary(self._handle).getLength()
-
     def read_json(self) -> Any:
         stream = self._files.open(self._handle)
         try:
@@ -65,14 +54,33 @@ class Location:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft._handle, self._handle):
-            raise OSError(f"could not publish {self.path}")
+        draft._move_to(self)
         return Owned(self.spark, self.path)
 
     def new_folder(self, prefix: str) -> Owned:
         """A subfolder under a name that nothing else has."""
         return Owned(self.spark, posixpath.join(self.path, f"{prefix}-{uuid.uuid4().hex}"))
 
+    def fill(self, write: Callable[[str], None]) -> None:
+        """Make this folder hold just what ``write`` puts at the path that it is given.
+
+        Earlier content stays in place until the new content is complete, and is not deleted then
+        either: it is kept in the neighbouring folder ``_replaced``, which Spark's readers skip.
+        """
+        if not self.exists():
+            write(self.path)
+            return
+        parent, name = posixpath.split(self.path.rstrip("/"))
+        replaced = Location(self.spark, posixpath.join(parent, "_replaced"))
+        draft = replaced.new_folder("draft")
+        write(draft.path)
+        self._move_to(replaced / f"{name}-{uuid.uuid4().hex}")
+        draft._move_to(self)
+
+    def _move_to(self, target: Location) -> None:
+        if not self._files.rename(self._handle, target._handle):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
 
 class Owned(Location):
     """A file or folder that this run made itself: the only kind that can be removed."""
@@ -100,25 +108,17 @@ def checkpoint_root(spark: SparkSession) -> Location:
     return Location(spark, root)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out over the cores, ahead of much work per row.
-
-    Input that keeps the cluster busy by itself is never shuffled for this.
-    """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) < cores:
-        size = sum(Location(spark, unquote(file)).size() for file in files)
-        if BYTES_PER_TASK < size < cores * SELF_SUFFICIENT_BYTES:
-            return rows.repartition(min(cores, math.ceil(size / BYTES_PER_TASK)))
-    return rows
-
-
 def output_folder(spark: SparkSession, given: str | None) -> str:
     """The folder that the caller chose for a job's results, or else a new one that is kept."""
     return given or checkpoint_root(spark).new_folder("reeltag-output").path
 
 
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows as Parquet, replacing an earlier run's, and return the stored table."""
+    Location(rows.sparkSession, folder).fill(rows.write.parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table that outlives executors but not the application.
 

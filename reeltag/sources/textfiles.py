@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltag.config import ACTORS, GENRES, KEYWORDS, PLOT
@@ -16,9 +15,6 @@ from reeltag.sources.storage import Location, materialize
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 DUMP_CHARSETS = {PLOT: UTF_8, KEYWORDS: UTF_8, ACTORS: LATIN_1, GENRES: UTF_8}
 
-# Everything that a Spark job, finished or stopped, leaves at the top of its output folder.
-SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc|\w+=.*", re.DOTALL)
-
 
 def scan_lines(spark: SparkSession, path: str, charset: str = UTF_8) -> DataFrame:
     """Read plain or compressed files into ``file_name``, ``line_no`` (from 1) and ``line_text``.
@@ -84,24 +80,10 @@ def read_list_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     )
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that may replace earlier Spark output in ``folder``, but nothing else."""
-    names = Location(rows.sparkSession, folder).names()
-    if foreign := [name for name in names if not SPARK_OUTPUT.fullmatch(name)]:
-        raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not the output of a job")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-
-
 def write_lines(lines: DataFrame, folder: str, divide_by: Sequence[str] = ()) -> None:
     """Write ``line_text`` as UTF-8 files in its present order, replacing an earlier run's."""
-    writer = replacing(lines.select(*divide_by, "line_text"), folder)
-    writer.partitionBy(*divide_by).text(folder)
-
-
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows as Parquet, replacing an earlier run's, and return the stored table."""
-    replacing(rows, folder).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    writer = lines.select(*divide_by, "line_text").write.partitionBy(*divide_by)
+    Location(lines.sparkSession, folder).fill(writer.text)
 
 
 def print_lines(lines: DataFrame) -> None:

@@ -22,8 +22,8 @@ class VersionedTable:
     """A table for one writer whose readers see a whole version or the one before it.
 
     Each change goes to a new folder and is published by a small manifest that lists the folders
-    making up the version. A stop at any moment therefore leaves the old state, and writing a
-    version that is already published does nothing, which makes replayed batches harmless.
+    making up the version. A stop at any moment therefore leaves the old state, and writing the
+    current version again does nothing, which makes replayed batches harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -88,8 +88,10 @@ class VersionedTable:
         key: Sequence[str],
         notes: dict[str, Any],
     ) -> None:
-        if version <= self.version:
+        if version == self.version:
             return
+        if version < self.version:
+            raise ValueError(f"{self._root.path} is past version {version}; was progress lost?")
         folder, rows = self._root.new_folder(f"rows-{version}"), _stamped(rows, version)
         rows.write.parquet(folder.path)
         name = posixpath.basename(folder.path)

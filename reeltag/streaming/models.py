@@ -37,13 +37,13 @@ def suggest_genres(
     vector = F.transform(
         tokens(F.col("content")),
         lambda word: F.struct(
-            bucket_of(word, scorer.bank.options.hashing).alias("bucket"), F.lit(1).alias("value")
+            bucket_of(word, scorer.options.hashing).alias("bucket"), F.lit(1).alias("value")
         ),
     )
 
     def append(plots: DataFrame, version: int) -> None:
         vectors = plots.select("line_id", "title", vector.alias(PLOT))
-        proposals = propose_genres(vectors, scorer, key="line_id")
+        proposals = propose_genres(vectors, scorer)
         table.add(proposals.select("line_id", "title", "predicted_genres"), version)
 
     for_each_version(first_deliveries(well_formed(feed, [PLOT])), append, output, interval)
@@ -84,7 +84,7 @@ def maintain_idf(
         store.save(Idf.fit(catalogue.rows(PLOT), hashing), version=0)
 
     def merge(lines: DataFrame, version: int) -> None:
-        if store.table.version >= version:
+        if store.table.version == version:
             return
         old, plots = store.load(), history.extend(lines, version)
 
@@ -133,7 +133,7 @@ def update_models(
 
     def learn(lines: DataFrame, version: int) -> None:
         nonlocal bank
-        if current.table.version >= version:
+        if current.table.version == version:
             return
         rows = _rows_of_new_examples(history.extend(lines, version), options, version)
         vectors = title_vectors(Catalogue.from_rows(rows, options.needed_lists), options).persist()

@@ -32,9 +32,11 @@ def test_a_stop_before_publishing_leaves_the_old_version(spark, tmp_path):
 
 
 def test_a_replayed_version_is_taken_once(spark, tmp_path):
-    for version in (1, 2, 2, 1):
+    for version in (1, 2, 2):
         VersionedTable(spark, tmp_path).add(frame(spark, [("a", version)], PAIRS), version)
     assert tuples(VersionedTable(spark, tmp_path).read()) == [("a", 1), ("a", 2)]
+    with pytest.raises(ValueError, match="past version 1"):
+        VersionedTable(spark, tmp_path).add(frame(spark, [("a", 1)], PAIRS), 1)
 
 
 def test_appended_and_upserted_rows_survive_compaction(spark, tmp_path, monkeypatch):

@@ -1,6 +1,7 @@
 import gzip
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from reeltag.sources.textfiles import LATIN_1, scan_lines, scan_run_folders, write_lines
 from tests.helpers import frame, lines_in, tuples
@@ -47,11 +48,18 @@ def test_run_folders_take_their_names_from_the_path(spark, tmp_path):
     ]
 
 
-def test_a_rerun_replaces_output_but_never_other_files(spark, tmp_path):
-    for text in ("old", "new"):
-        write_lines(frame(spark, [(text,)], "line_text string"), str(tmp_path))
-    assert lines_in(tmp_path) == ["new"]
-    (tmp_path / "notes.txt").write_text("mine")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        write_lines(frame(spark, [("newer",)], "line_text string"), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists() and lines_in(tmp_path) == ["new"]
+def test_a_rerun_replaces_output_but_deletes_nothing(spark, tmp_path):
+    folder = tmp_path / "list"
+    write_lines(frame(spark, [("old",)], "line_text string"), str(folder))
+    write_lines(spark.read.text(str(folder)).selectExpr("upper(value) AS line_text"), str(folder))
+    assert lines_in(folder) == ["OLD"]
+    assert [lines_in(kept) for kept in (tmp_path / "_replaced").iterdir()] == [["old"]]
+
+
+def test_a_failed_rerun_leaves_the_earlier_output(spark, tmp_path):
+    folder = tmp_path / "list"
+    write_lines(frame(spark, [("old",)], "line_text string"), str(folder))
+    failing = spark.range(1).selectExpr("string(raise_error('broken ' || id)) AS line_text")
+    with pytest.raises(SparkRuntimeException, match="broken"):
+        write_lines(failing, str(folder))
+    assert lines_in(folder) == ["old"]

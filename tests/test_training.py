@@ -7,7 +7,7 @@ from pyspark.mllib.regression import LabeledPoint
 
 from reeltag import RunOptions
 from reeltag.config import DEFAULT_GENRES
-from reeltag.operators import gradients, scoring
+from reeltag.operators import gradients
 from reeltag.operators.convergence import converge
 from reeltag.operators.scoring import score, votes_by_view
 from reeltag.operators.svm import Trainer, train
@@ -107,9 +107,9 @@ def test_training_releases_its_cache(spark, vectors):
     assert set(cached()) <= before
 
 
-def test_a_bank_too_large_to_broadcast_scores_the_same(vectors, bank, monkeypatch):
+def test_a_bank_too_large_for_one_pass_scores_the_same(vectors, bank, monkeypatch):
     broadcast = votes_by_view(score(vectors, bank), SHORT_RUN).toArrow()
-    monkeypatch.setattr(scoring, "MAX_WEIGHT_BYTES", 0)
+    monkeypatch.setattr(gradients, "MAX_WEIGHT_BYTES", 60_000)
     assert_same_rows(votes_by_view(score(vectors, bank), SHORT_RUN), broadcast)
 
 
