@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reeltag.catalogue import Catalogue
 from reeltag.config import (
@@ -20,9 +21,11 @@ from reeltag.config import (
     ReportStyle,
     RunOptions,
 )
-from reeltag.plans import classify, experiments, models, prepare
-from reeltag.runtime import build_session
+from reeltag.plans import analyses, classify, experiments, models, prepare
+from reeltag.queries.registry import named_queries
+from reeltag.runtime import build_session, local_settings
 from reeltag.sources.model_store import ModelStore
+from reeltag.sources.storage import write_table
 from reeltag.sources.tables import read_catalogue
 from reeltag.sources.textfiles import read_list_files, scan_run_folders
 from reeltag.streaming import models as model_streams
@@ -43,7 +46,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.style = _from_args(ReportStyle, args)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reeltag").setLevel(logging.INFO)
-    args.run(build_session(f"reeltag {args.command}"), args)
+    args.run(_session(args), args)
+
+
+def _session(args: Namespace) -> SparkSession:
+    name = f"reeltag {args.command}"
+    return build_session(name, local_settings(args.local)) if args.local else build_session(name)
 
 
 def _from_args(settings: type, args: Namespace, **fixed: Any) -> Any:
@@ -66,6 +74,14 @@ def _catalogue(spark: SparkSession, args: Namespace, names: Sequence[str] = ())
     return Catalogue.from_rows(prepare.load_list_lines(lines, args.output, args.strict), names)
 
 
+def _model_catalogue(spark: SparkSession, args: Namespace) -> Catalogue:
+    return _catalogue(spark, args, ModelStore(spark, args.model).options.needed_lists)
+
+
+def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    return open_feed(spark, args.feed, args.files_per_batch)
+
+
 def _classify(spark: SparkSession, args: Namespace) -> None:
     """Train on part of the labelled titles, test on the rest and report the errors."""
     classify.classify(_catalogue(spark, args), args.options, args.style, args.output)
@@ -92,15 +108,34 @@ def _collate(spark: SparkSession, args: Namespace) -> None:
     experiments.collate_sweeps(stored, args.options.genres, args.output, args.counts)
 
 
+def _analyse(spark: SparkSession, args: Namespace) -> None:
+    """Read the reports of sweeps into typed tables, audits and curves."""
+    stored = scan_run_folders(spark, args.sweeps)
+    analyses.analyse_sweeps(stored, args.options.genres, args.output, args.only)
+
+
+def _profile(spark: SparkSession, args: Namespace) -> None:
+    """Describe the catalogue's genres, coverage and terms."""
+    analyses.profile_catalogue(_catalogue(spark, args), args.options, args.output, args.only)
+
+
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train models into the output folder, resuming from any progress saved there."""
-    models.train_and_store(_catalogue(spark, args), args.options, args.output, args.save_every)
+    catalogue = _catalogue(spark, args)
+    if args.converge:
+        models.converge_and_store(catalogue, args.options, args.output)
+    else:
+        models.train_and_store(catalogue, args.options, args.output, args.save_every)
+
+
+def _assess(spark: SparkSession, args: Namespace) -> None:
+    """Judge stored models on the held-out titles and explain what they have learnt."""
+    analyses.assess_models(_model_catalogue(spark, args), args.model, args.output, args.only)
 
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Propose genres for the titles that have none."""
-    names = ModelStore(spark, args.model).options.needed_lists
-    models.label_new_titles(_catalogue(spark, args, names), args.model, args.output)
+    models.label_new_titles(_model_catalogue(spark, args), args.model, args.output)
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
@@ -121,45 +156,51 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Append each line of the feed once to its list's table."""
-    table_streams.ingest_lists(open_feed(spark, args.feed), args.output, args.interval)
+    table_streams.ingest_lists(_feed(spark, args), args.output, args.interval)
 
 
 def _stream_plots(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of each title's latest plot."""
-    table_streams.latest_plots(open_feed(spark, args.feed), args.output, args.interval)
+    table_streams.latest_plots(_feed(spark, args), args.output, args.interval)
 
 
 def _stream_genre_counts(spark: SparkSession, args: Namespace) -> None:
     """Keep counts of the genres assigned per day."""
-    feed = open_feed(spark, args.feed)
+    feed = _feed(spark, args)
     table_streams.daily_genre_counts(feed, args.options.genres, args.output, args.interval)
 
 
 def _stream_complete(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of the titles for which all four lists have arrived."""
-    feed = open_feed(spark, args.feed)
+    feed = _feed(spark, args)
     table_streams.complete_titles(feed, args.options.genres, args.output, args.interval)
 
 
 def _stream_idf(spark: SparkSession, args: Namespace) -> None:
     """Keep the catalogue's IDF current as plots arrive."""
-    feed, catalogue = open_feed(spark, args.feed), _catalogue(spark, args, [PLOT])
+    feed, catalogue = _feed(spark, args), _catalogue(spark, args, [PLOT])
     model_streams.maintain_idf(feed, catalogue, args.output, args.options.hashing, args.interval)
 
 
 def _stream_score(spark: SparkSession, args: Namespace) -> None:
     """Suggest genres for each plot as it arrives."""
-    feed = open_feed(spark, args.feed)
+    feed = _feed(spark, args)
     model_streams.suggest_genres(feed, args.model, args.output, args.interval)
 
 
 def _stream_train(spark: SparkSession, args: Namespace) -> None:
     """Go on training stored models on titles as they become examples."""
-    catalogue = _catalogue(spark, args, ModelStore(spark, args.model).options.needed_lists)
-    feed = open_feed(spark, args.feed)
+    feed, catalogue = _feed(spark, args), _model_catalogue(spark, args)
     model_streams.update_models(feed, catalogue, args.model, args.output, interval=args.interval)
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a folder of Parquet tables and store its rows."""
+    writes_files = "output" in inspect.signature(args.query).parameters
+    rows = args.query(spark, args.tables, **({"output": args.output} if writes_files else {}))
+    write_table(rows, f"{args.output}/result")
+
+
 def _names(text: str) -> list[str]:
     return text.split(",")
 
@@ -236,6 +277,20 @@ def _add_model(parser: ArgumentParser) -> None:
 def _add_feed(parser: ArgumentParser) -> None:
     parser.add_argument("feed", help="the folder in which the feed's Parquet files arrive")
     parser.add_argument("--interval", help='such as "1 minute"; by default, stop when caught up')
+    parser.add_argument("--files-per-batch", type=int, metavar="N", help="default: all new files")
+
+
+def _add_sweeps(parser: ArgumentParser) -> None:
+    parser.add_argument("sweeps", help="the folder that holds one output folder per sweep")
+
+
+def _add_only(parser: ArgumentParser) -> None:
+    parser.add_argument("--only", type=_names, default=(), metavar="TABLES", help="default: all")
+
+
+def _add_place(parser: ArgumentParser, needs_output: bool = True) -> None:
+    parser.add_argument("-o", "--output", required=needs_output, metavar="FOLDER")
+    parser.add_argument("--local", metavar="MEMORY", help="run on this machine, with 8g or the like")
 
 
 def build_parser() -> ArgumentParser:
@@ -244,7 +299,7 @@ def build_parser() -> ArgumentParser:
 
     def command(name: str, run: Command, *groups: Callable) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.add_argument("-o", "--output", required=run is not _classify, metavar="FOLDER")
+        _add_place(sub, needs_output=run is not _classify)
         sub.set_defaults(run=run)
         for add_group in groups:
             add_group(sub)
@@ -254,12 +309,14 @@ def build_parser() -> ArgumentParser:
     command("classify-dumps", _classify_dumps, _add_dumps, _add_training, _add_report)
     command("sweep", _sweep, _add_catalogue, _add_training, _add_counts)
     command("ablate", _ablate, _add_catalogue, _add_training)
-
-    sub = command("collate", _collate, _add_genres, _add_counts)
-    sub.add_argument("sweeps", help="the folder that holds one output folder per sweep")
+    command("collate", _collate, _add_sweeps, _add_genres, _add_counts)
+    command("analyse", _analyse, _add_sweeps, _add_genres, _add_only)
+    command("profile", _profile, _add_catalogue, _add_training, _add_only)
 
     sub = command("train", _train, _add_catalogue, _add_training)
     sub.add_argument("--save-every", type=int, default=models.SAVE_EVERY, metavar="ITERATIONS")
+    sub.add_argument("--converge", action="store_true", help="go on until nearly optimal")
+    command("assess", _assess, _add_catalogue, _add_model, _add_only)
     command("predict", _predict, _add_catalogue, _add_model)
 
     sub = command("prepare", _prepare)
@@ -278,4 +335,12 @@ def build_parser() -> ArgumentParser:
     command("stream-idf", _stream_idf, _add_feed, _add_catalogue, _add_hashing)
     command("stream-score", _stream_score, _add_feed, _add_model)
     command("stream-train", _stream_train, _add_feed, _add_catalogue, _add_model)
+
+    sub = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
+    queries = sub.add_subparsers(required=True, metavar="NAME")
+    for name, query in named_queries().items():
+        sub = queries.add_parser(name, help=query.__doc__.replace("%", "%%"))
+        sub.add_argument("tables", help="a folder of Parquet tables")
+        _add_place(sub)
+        sub.set_defaults(run=_query, query=query)
     return parser

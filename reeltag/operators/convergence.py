@@ -81,18 +81,21 @@ def converge(
 def _converge_view(
     trainer: Trainer, view: str, relative_gap: float, absolute_gap: float
 ) -> ViewModel:
-    blank, n_train = trainer.untrained.models[view], trainer.n_train
+    blank, twins, n_train = trainer.untrained.models[view], trainer.twins[view], trainer.n_train
     n_genres = blank.weights.shape[1]
-    searches = {genre: _Search(np.zeros(len(blank.buckets))) for genre in range(n_genres)}
+    # In loss and penalty alike, k twins act as one feature with sqrt(k) times value and weight.
+    stretch = np.sqrt(twins.sizes)
+    scale = blank.scale[twins.leaders] * stretch
+    searches = {genre: _Search(np.zeros(len(scale))) for genre in range(n_genres)}
     widths, lower_bounds = np.full(n_genres, FIRST_WIDTH), np.zeros(n_genres)
-    final = blank.weights.copy()
+    final = np.zeros((len(scale), n_genres))
     for n_passes in range(1, MAX_PASSES + 1):
         genres = np.array(list(searches))
-        trials = replace(blank, weights=np.column_stack([s.trial for s in searches.values()]))
+        per_count = np.column_stack([search.trial * scale for search in searches.values()])
         loss = partial(kernels.smooth_hinge, widths=widths, n_train=n_train)
-        pulls, sums = trainer.titles[view].pull(trials.weights_per_count(), loss, genres, False)
+        pulls, sums = trainer.titles[view].pull(per_count, loss, genres, whole_pulls=False)
         for column, genre in enumerate(genres):
-            search, pull = searches[genre], pulls[:, column] * blank.scale / n_train
+            search, pull = searches[genre], pulls[:, column] * scale / n_train
             true_loss, smoothed_loss, strength = sums[:, column] / n_train
             penalty = L2_STRENGTH / 2 * _dot(search.trial, search.trial)
             dual = strength - _dot(pull, pull) / (2 * L2_STRENGTH)
@@ -103,7 +106,7 @@ def _converge_view(
             closable = _dot(gradient, gradient) / (2 * L2_STRENGTH)
             from_smoothing = penalty + true_loss - dual - closable
             if penalty + true_loss - lower_bounds[genre] <= allowed:
-                final[:, genre] = searches.pop(genre).trial
+                final[:, genre] = searches.pop(genre).trial / stretch
             elif from_smoothing > max(closable, 0.8 * allowed):
                 widths[genre] *= NARROWING
                 search.restart()
@@ -111,5 +114,5 @@ def _converge_view(
                 search.observe(penalty + smoothed_loss, gradient)
         if not searches:
             log.info("The %s models converged after %d passes", view, n_passes)
-            return replace(blank, weights=final)
+            return replace(blank, weights=final[twins.group_of])
     raise RuntimeError(f"the {view} models did not converge within {MAX_PASSES} passes")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,10 @@ from reeltag.runtime import spread, union_all
 # Bytes of text up to which a title's terms are gathered without being counted first.
 ORDINARY_TITLE_BYTES = 2**20
 
+# Rows drawn from that much text to estimate a title's size. Chance then hides a title of four
+# times the limit less than once in a trillion.
+DRAWS_PER_LIMIT = 16
+
 
 def title_vectors(catalogue: Catalogue, options: RunOptions) -> DataFrame:
     """Describe every title of the sampled catalogue, labelled or not.
@@ -59,7 +64,14 @@ def title_vectors(catalogue: Catalogue, options: RunOptions) -> DataFrame:
 
 
 def _huge_titles(rows: DataFrame) -> Lookup:
-    sizes = rows.groupBy("title").agg(F.sum(F.octet_length("content")).alias("size"))
+    """The titles with very much text, judged from a few rows drawn in proportion to their length.
+
+    The estimate shuffles next to nothing. It only picks a title's route, and both routes count all
+    its rows and give the same vector.
+    """
+    stride, length = ORDINARY_TITLE_BYTES // DRAWS_PER_LIMIT, F.octet_length("content")
+    drawn = rows.where(F.rand(seed=0) * stride < length)
+    sizes = drawn.groupBy("title").agg(F.sum(F.greatest(length, F.lit(stride))).alias("size"))
     return Lookup(sizes.where(F.col("size") > ORDINARY_TITLE_BYTES).select("title"), ["title"])
 
 
@@ -117,12 +129,20 @@ def _count_then_gather(rows: DataFrame, options: RunOptions) -> DataFrame:
     return gathered.withColumns({name: F.sort_array(name) for name in options.needed_lists})
 
 
-def with_tfidf(vectors: DataFrame, idf: Idf) -> DataFrame:
-    """The titles that have a plot, with its counts multiplied by their IDF."""
-    entries = idf.attach(vectors.select("title", F.inline(PLOT)), spread_by="title")
-    entry = F.struct("bucket", (F.col("value") * idf.weight()).alias("value"))
-    weighted = entries.groupBy("title").agg(F.sort_array(F.collect_list(entry)).alias(PLOT))
-    return vectors.drop(PLOT).join(weighted, "title")
+def tfidf_values(idf: Idf) -> Column:
+    """The counts of a title's plot vector times their IDF, as an array in the same order.
+
+    Each task looks the buckets up in `Idf.by_bucket`, so vectors are neither taken apart for a
+    join nor shuffled.
+    """
+    shared = idf.frequencies.sparkSession.sparkContext.broadcast(idf.by_bucket())
+
+    @F.arrow_udf("array<double>")
+    def weigh(buckets: pa.Array, counts: pa.Array) -> pa.Array:
+        values = shared.value[buckets.values.to_numpy()] * counts.values.to_numpy()
+        return pa.ListArray.from_arrays(buckets.offsets, values)
+
+    return weigh(F.col(PLOT)["bucket"], F.col(PLOT)["value"])
 
 
 def encoded_vector(view: str, options: RunOptions) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +99,13 @@ class Idf:
         """``bucket``, ``df`` and ``idf`` of every bucket that occurs."""
         return self.frequencies.withColumn("idf", self.weight(min_doc_freq))
 
+    def by_bucket(self) -> np.ndarray:
+        """The IDF of every bucket, seen or not: one number per slot of the hash width."""
+        seen = self.table().select("bucket", "idf").toArrow()
+        weights = np.full(self.hashing.n_buckets, np.log(self.n_documents + 1.0))
+        weights[seen["bucket"].to_numpy()] = seen["idf"].to_numpy()
+        return weights
+
     def attach(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Add ``df`` to rows that have a ``bucket``; it is 0 for buckets never seen."""
         if self.hashing.n_buckets <= MAX_BROADCAST_BUCKETS:

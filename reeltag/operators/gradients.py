@@ -19,7 +19,15 @@ import pyarrow as pa
 from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 
-from reeltag.operators.kernels import Block, add_product, deflate, inflate, pack_block
+from reeltag.operators.kernels import (
+    Block,
+    add_product,
+    deflate,
+    inflate,
+    narrowed,
+    pack_block,
+    widened_sum,
+)
 
 Batches = Iterator[pa.RecordBatch]
 Loss = Callable[[Block, np.ndarray, np.ndarray], tuple[np.ndarray, list]]
@@ -33,6 +41,9 @@ MAX_FETCH_BYTES = 256 * 2**20
 # Non-zero values per task: enough to be worth starting one, and few enough to redo after a loss.
 MIN_TASK_ENTRIES, MAX_TASK_ENTRIES = 100_000, 200_000_000
 
+# Every task loads all weights, which is worth it from this many non-zero values per row of them.
+MIN_ENTRIES_PER_ROW = 4
+
 # Non-zero values that a task unpacks at a time.
 BLOCK_ENTRIES = 1_000_000
 
@@ -54,7 +65,7 @@ class PackedTitles:
 
     Args:
         titles: Rows of ``vector`` (counts), ``genre_flags`` and ``trains``.
-        buckets: The sorted buckets that have weights.
+        buckets: The bucket of each row of weights. Entries in other buckets are left out.
         n_entries: About how many non-zero values the vectors hold.
         max_total: The highest sum of one bucket's counts over all training titles.
     """
@@ -64,7 +75,8 @@ class PackedTitles:
     ) -> None:
         self._context = titles.sparkSession.sparkContext
         self._count_type = np.min_scalar_type(-max_total - 1)
-        worthwhile = min(self._context.defaultParallelism, math.ceil(n_entries / MIN_TASK_ENTRIES))
+        task_entries = max(MIN_TASK_ENTRIES, MIN_ENTRIES_PER_ROW * len(buckets))
+        worthwhile = min(self._context.defaultParallelism, math.ceil(n_entries / task_entries))
         self._n_tasks = max(1, worthwhile, math.ceil(n_entries / MAX_TASK_ENTRIES))
         self._n_stripes = min(self._n_tasks, MAX_STRIPES)
         packed = titles.repartition(self._n_tasks).mapInArrow(_packer(buckets), "block binary")
@@ -107,7 +119,7 @@ class PackedTitles:
             add_blocks = _summer(shared, loss, genres, sum_type, self._n_stripes)
             parts = self._blocks.mapPartitions(add_blocks)
             if self._n_tasks * weights.size * sum_type.itemsize > MAX_FETCH_BYTES:
-                parts = parts.reduceByKey(np.add, self._n_stripes)
+                parts = parts.mapValues(narrowed).reduceByKey(widened_sum, self._n_stripes)
             return parts.mapValues(deflate).collect()
         finally:
             shared.destroy()
@@ -135,7 +147,8 @@ def _summer(
             margins = np.zeros((len(block["signs"]), len(genres)))
             add_product(margins, block["by_title"], weights)
             pulls, block_sums = loss(block, margins, genres)
-            add_product(total, block["by_bucket"], pulls.astype(sum_type, order="C"))
+            pulls = pulls.astype(np.promote_types(pulls.dtype, block["sum_type"]), order="C")
+            add_product(total, block["by_bucket"], pulls)
             sums += block_sums
         yield LOSS_SUMS, sums
         yield from enumerate(np.array_split(total, n_stripes))

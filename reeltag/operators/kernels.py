@@ -33,6 +33,11 @@ def narrowed(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(lowest), copy=False)
 
 
+def widened_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The sum of two `narrowed` arrays, in a type that it cannot overflow."""
+    return np.add(one, other, dtype=np.promote_types(one.dtype, np.int64))
+
+
 def deflate(numbers: np.ndarray) -> tuple:
     """An array in a compact form for sending. Gradients are mostly zeros and small integers."""
     small = narrowed(numbers)
@@ -46,12 +51,14 @@ def inflate(deflated: tuple) -> np.ndarray:
 
 
 def known_entries(vectors: pa.ListArray, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, place in the sorted ``buckets`` and value of all entries whose bucket is listed."""
+    """Row, place in ``buckets`` and value of all entries whose bucket is listed."""
     entries = vectors.flatten()
     found, values = entries.field("bucket").to_numpy(), entries.field("value").to_numpy()
     rows = np.repeat(np.arange(len(vectors)), vectors.value_lengths().to_numpy())
-    places = np.searchsorted(buckets, found)
-    known = np.append(buckets, -1)[places] == found
+    place_of = np.full(buckets.max(initial=0) + 2, -1, np.int32)
+    place_of[buckets] = np.arange(len(buckets))
+    places = place_of.take(found, mode="clip")
+    known = places >= 0
     return narrowed(rows[known]), narrowed(places[known]), narrowed(values[known])
 
 
@@ -85,6 +92,7 @@ def pack_block(batch: pa.RecordBatch, buckets: np.ndarray) -> Block:
     return {
         "by_title": to_slabs(rows, columns, values),
         "by_bucket": to_slabs(columns, rows, values),
+        "sum_type": np.min_scalar_type(-int(np.bincount(columns, values).max(initial=0)) - 1),
         "signs": (2 * flags - 1).astype(np.int8),
         "trains": batch["trains"].to_numpy(zero_copy_only=False)[:, None],
         "squared_norms": np.bincount(rows, np.square(values, dtype=float), len(batch))[:, None],

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reeltag.config import EPSILON, TOTAL, VOTING_RULES, RunOptions
 from reeltag.functions.genres import name_at
-from reeltag.operators.scoring import predictions
+from reeltag.operators.models import ModelBank
+from reeltag.operators.scoring import Scorer, predictions
 from reeltag.sources.storage import checkpoint
 
 RATE_OF = {"fp": "fp_rate", "fn": "fn_rate", "n_wrong": "wrong_rate", "n_right": "right_rate"}
@@ -18,25 +19,22 @@ RATE_OF = {"fp": "fp_rate", "fn": "fn_rate", "n_wrong": "wrong_rate", "n_right":
 DECISIONS = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
 
 
-def _decision_counts(predicted: Column) -> list[Column]:
-    """Sum ``n_titles`` by kind of decision, given the truth in ``y``."""
+def _decision_counts() -> list[Column]:
+    """Sum ``n_titles`` by kind of decision, given the prediction ``said`` and the truth ``y``."""
     return [
-        F.sum(F.when((predicted == said) & (F.col("y") == truth), F.col("n_titles")).otherwise(0))
-        .alias(kind)
+        F.expr(f"sum(if(said = {said} AND y = {truth}, n_titles, 0)) AS {kind}")
         for kind, (said, truth) in DECISIONS.items()
     ]
 
 
-def _with_placeholder(scored: DataFrame, options: RunOptions) -> DataFrame:
+def _with_placeholder(scored: DataFrame, margins: Sequence[str], n_genres: int) -> DataFrame:
     """Count each title once and add one that counts 0, so that no group is ever absent."""
-    n_genres = len(options.genres)
-    placeholder = scored.sparkSession.range(1, numPartitions=1).select(
-        F.array_repeat(F.lit(0), n_genres).alias("genre_flags"),
-        *(F.array_repeat(F.lit(0.0), n_genres).alias(view) for view in options.views),
-        F.lit(0).alias("n_titles"),
+    placeholder = scored.sparkSession.range(1, numPartitions=1).selectExpr(
+        f"array_repeat(0, {n_genres}) AS genre_flags",
+        *(f"array_repeat(0D, {n_genres}) AS {column}" for column in margins),
+        "0 AS n_titles",
     )
-    titles = scored.select("genre_flags", *options.views, F.lit(1).alias("n_titles"))
-    return titles.unionByName(placeholder)
+    return scored.selectExpr("genre_flags", *margins, "1 AS n_titles").unionByName(placeholder)
 
 
 def confusion_counts(
@@ -50,26 +48,27 @@ def confusion_counts(
     There is a row per ``view_set``, ``voting_rule`` and ``genre`` with ``tp``, ``fp``, ``fn`` and
     ``tn``. The row for ``Total`` sums them and alone has ``n_exact``, the titles without any error.
     """
+    view_sets = view_sets or {"+".join(options.views): options.views}
+    run, n_genres = ["view_set", "voting_rule"], len(options.genres)
     verdicts = [
         F.struct(
             F.lit(name).alias("view_set"),
             F.lit(rule).alias("voting_rule"),
             predictions(views, rule).alias("predicted"),
         )
-        for name, views in (view_sets or {"+".join(options.views): options.views}).items()
+        for name, views in view_sets.items()
         for rule in voting_rules
     ]
     cells = (
-        _with_placeholder(scored, options)
+        _with_placeholder(scored, sorted(set().union(*view_sets.values())), n_genres)
         .select("genre_flags", "n_titles", F.inline(F.array(*verdicts)))
         .withColumn("is_exact", F.col("predicted") == F.col("genre_flags"))
         .select("*", F.posexplode("genre_flags").alias("genre_pos", "y"))
         .withColumn("said", F.col("predicted")[F.col("genre_pos")])
     )
-    run, n_genres = ["view_set", "voting_rule"], len(options.genres)
     exact_cells = F.sum(F.when(F.col("is_exact"), F.col("n_titles")).otherwise(0))
     counts = cells.groupingSets([[*run, "genre_pos"], run], *run, "genre_pos").agg(
-        *_decision_counts(F.col("said")), exact_cells.alias("exact_cells")
+        *_decision_counts(), exact_cells.alias("exact_cells")
     )
     n_exact = F.when(F.isnull("genre_pos"), F.expr(f"exact_cells div {n_genres}"))
     genre = name_at(F.coalesce("genre_pos", F.lit(n_genres)), options.genres)
@@ -106,6 +105,30 @@ def evaluate(scored: DataFrame, options: RunOptions) -> DataFrame:
     return error_table(confusions, len(options.genres))
 
 
+def evaluate_snapshots(test_titles: DataFrame, snapshots: Sequence[ModelBank]) -> DataFrame:
+    """The error table of one training run after each snapshot's ``iterations``.
+
+    The snapshots are scored as one wide bank, so together they take a single pass over the titles.
+    """
+    options = snapshots[0].options
+    n_genres, margins, voters = len(options.genres), {}, {}
+    for place, bank in enumerate(snapshots):
+        own = {
+            f"{view}_{place}": F.expr(f"slice({view}, {place * n_genres + 1}, {n_genres})")
+            for view in options.views
+        }
+        margins |= own
+        voters[str(bank.options.iterations)] = list(own)
+    scorer = Scorer(test_titles.sparkSession, ModelBank.side_by_side(snapshots))
+    try:
+        scored = scorer.margins(test_titles).withColumns(margins)
+        counts = confusion_counts(scored, options, voters, [options.voting_rule])
+        counts = counts.withColumn("iterations", F.col("view_set").cast("int"))
+        return checkpoint(error_table(counts, n_genres, ["iterations"]))
+    finally:
+        scorer.release()
+
+
 def run_totals(scored: DataFrame, options: RunOptions) -> DataFrame:
     """A run in one row: ``n_test``, and ``fp``, ``fn`` and ``n_exact`` over all genres."""
     total = evaluate(scored, options).where(F.col("genre") == TOTAL)
@@ -126,6 +149,11 @@ def with_precision_and_recall(confusions: DataFrame) -> DataFrame:
     )
 
 
+def compare_voting_rules(scored: DataFrame, options: RunOptions) -> DataFrame:
+    """The decisions, precision and recall of the same votes under each ``voting_rule``."""
+    return with_precision_and_recall(confusion_counts(scored, options).drop("view_set", "n_exact"))
+
+
 def error_classes(scored: DataFrame, options: RunOptions) -> DataFrame:
     """How many titles, and what ``share`` of them, get each pair of ``n_fp`` and ``n_fn``."""
     predicted = predictions(options.views, options.voting_rule)
@@ -138,13 +166,15 @@ def error_classes(scored: DataFrame, options: RunOptions) -> DataFrame:
     return classes.withColumn("share", F.col("n_titles") / classes.agg(F.sum("n_titles")).scalar())
 
 
-def threshold_counts(scored: DataFrame, options: RunOptions, view: str, tenths: range) -> DataFrame:
+def threshold_counts(
+    scored: DataFrame, options: RunOptions, view: str, tenths: range = range(-20, 21)
+) -> DataFrame:
     """A view's decisions per ``genre`` if yes needed a margin above ``threshold_tenths`` / 10.
 
     Margins are first reduced to a histogram over the thresholds, so titles are counted once and
     not once per threshold.
     """
-    slots = _with_placeholder(scored, options).select(
+    slots = _with_placeholder(scored, [view], len(options.genres)).select(
         "genre_flags", "n_titles", F.posexplode(view).alias("genre_pos", "margin")
     )
     in_tenths = (F.col("margin") - EPSILON) * 10
@@ -154,9 +184,9 @@ def threshold_counts(scored: DataFrame, options: RunOptions, view: str, tenths:
         F.col("genre_flags")[F.col("genre_pos")].alias("y"),
         F.ceil(reach).alias("first_missed"),
     ).agg(F.sum("n_titles").alias("n_titles"))
-    predicted = (F.col("threshold_tenths") < F.col("first_missed")).cast("int")
     return (
         histogram.withColumn("threshold_tenths", F.explode(F.lit(list(tenths))))
+        .withColumn("said", (F.col("threshold_tenths") < F.col("first_missed")).cast("int"))
         .groupBy(name_at(F.col("genre_pos"), options.genres).alias("genre"), "threshold_tenths")
-        .agg(*_decision_counts(predicted))
+        .agg(*_decision_counts())
     )

@@ -61,10 +61,18 @@ class ModelBank:
     n_train: int
     models: dict[str, ViewModel]
 
-    def only(self, view: str) -> ModelBank:
-        """The models of a single view."""
-        options = replace(self.options, views=(view,))
-        return ModelBank(options, self.n_train, {view: self.models[view]})
+    @property
+    def n_bytes(self) -> int:
+        return sum(model.weights.nbytes for model in self.models.values())
+
+    @staticmethod
+    def side_by_side(snapshots: Sequence[ModelBank]) -> ModelBank:
+        """Snapshots of one training run as a bank that has each genre's column once per snapshot."""
+        models = {
+            view: replace(model, weights=np.hstack([one.models[view].weights for one in snapshots]))
+            for view, model in snapshots[0].models.items()
+        }
+        return replace(snapshots[0], models=models)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """Rows of ``view_name``, ``bucket``, ``scale`` and ``weights``, an array over genres."""

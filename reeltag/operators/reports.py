@@ -18,7 +18,7 @@ PROSE_LAYOUT = (
     " | %d wrong classifications (%f) | right classifications: %d (%f)"
 )
 CSV_LAYOUT = "%s,%d,%f,%d,%f,%d,%f,%d,%f"
-EXACT_LAYOUT = "## Total: %d of %d (%f) %s completely correctly classified ##"
+EXACT_LAYOUT = "## Total: %d of %d (%f) movies completely correctly classified ##"
 
 # The same layouts as patterns, and the name of the folder that holds one run of a sweep.
 DETAIL_PATTERN = (
@@ -28,7 +28,7 @@ DETAIL_PATTERN = (
 CSV_PATTERN = r"\A[^,]+(,-?[0-9]{1,15},-?[0-9]\.[0-9]{6}){4}\z"
 EXACT_PATTERN = (
     r"\A## Total: ([0-9]{1,15}) of ([0-9]{1,15}) \([0-9][.,][0-9]{6}\)"
-    r" \Q%s\E completely correctly classified ##\z"
+    r" movies completely correctly classified ##\z"
 )
 RUN_FOLDER = "res%d"
 RUN_FOLDER_PATTERN = r"\Ares(0|[1-9][0-9]{0,5})\z"
@@ -75,11 +75,12 @@ def summary_lines(
     figures = [figure for count in RATE_OF for figure in (F.col(count), rate(count, n))]
     layout = CSV_LAYOUT if style.csv else PROSE_LAYOUT
     n_test = F.expr(f"n div {len(genres)}")
-    exact = ("n_exact", n_test, rate("n_exact", n_test), F.lit(style.noun))
+    exact = ("n_exact", n_test, rate("n_exact", n_test))
+    exact_layout = EXACT_LAYOUT.replace(ReportStyle.noun, style.noun.replace("%", "%%"))
     genre_text = F.format_string(layout, "genre", *figures)
     total_text = genre_text if style.csv else F.format_string("## %s ##", genre_text)
     closing = F.array(
-        line(len(genres) + 1, "exact", F.format_string(EXACT_LAYOUT, *exact)),
+        line(len(genres) + 1, "exact", F.format_string(exact_layout, *exact)),
         line(len(genres) + 2, "total", total_text),
     )
     single = F.array(line(position_of(F.col("genre"), genres) + 1, "genre", genre_text))
@@ -88,7 +89,7 @@ def summary_lines(
 
 def in_report_order(summary: DataFrame, details: DataFrame | None = None) -> DataFrame:
     """The ``line_text`` of a report: details stay spread out, and a last partition sums up."""
-    closing = summary.repartition(1).sortWithinPartitions("line_no").select("line_text")
+    closing = summary.coalesce(1).sortWithinPartitions("line_no").select("line_text")
     return closing if details is None else details.select("line_text").unionByName(closing)
 
 
@@ -119,9 +120,10 @@ def parse_genre_lines(lines: DataFrame, genres: Sequence[str]) -> DataFrame:
 
 def parse_exact_lines(lines: DataFrame, noun: str = ReportStyle.noun) -> DataFrame:
     """Per run, ``n_exact`` and ``n_test`` from its first exact-match line that has test titles."""
+    pattern = EXACT_PATTERN.replace(ReportStyle.noun, rf"\Q{noun}\E")
 
     def number(line: str, group: int) -> Column:
-        return F.regexp_extract(line, EXACT_PATTERN % noun, group).try_cast("long")
+        return F.regexp_extract(line, pattern, group).try_cast("long")
 
     exact_lines = lines.where(F.col("line_text").startswith("##") & (number("line_text", 2) > 0))
     chosen = exact_lines.groupBy(*RUN).agg(_first_line())

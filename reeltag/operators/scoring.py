@@ -90,10 +90,13 @@ def _with_margins(rows: DataFrame, pieces: Sequence[_Piece], dropped: set[str])
     return rows.mapInArrow(add_margins, StructType(kept + added))
 
 
+def _votes_at_slot(views: Sequence[str]) -> str:
+    return " + ".join(f"int({view}[slot] > {EPSILON}D)" for view in views)
+
+
 def vote_counts(views: Sequence[str]) -> Column:
     """Per genre, how many of the scored views vote yes, that is, have a positive margin."""
-    ballots = (F.transform(view, lambda margin: (margin > EPSILON).cast("int")) for view in views)
-    return reduce(lambda left, right: F.zip_with(left, right, lambda a, b: a + b), ballots)
+    return F.expr(f"transform({views[0]}, (margin, slot) -> {_votes_at_slot(views)})")
 
 
 def predictions(views: Sequence[str], voting_rule: str) -> Column:
@@ -102,13 +105,12 @@ def predictions(views: Sequence[str], voting_rule: str) -> Column:
     Under ``unanimous`` a split vote is taken to equal the truth in ``genre_flags``. That rule can
     therefore only judge models, never label new titles.
     """
-
-    def decide(votes: Column, truth: Column) -> Column:
-        if voting_rule == MAJORITY:
-            return (2 * votes > len(views)).cast("int")
-        return F.when(votes == len(views), 1).when(votes == 0, 0).otherwise(truth)
-
-    return F.zip_with(vote_counts(views), "genre_flags", decide)
+    votes = _votes_at_slot(views)
+    if voting_rule == MAJORITY:
+        decision = f"int(2 * ({votes}) > {len(views)})"
+    else:
+        decision = f"CASE {votes} WHEN {len(views)} THEN 1 WHEN 0 THEN 0 ELSE truth END"
+    return F.expr(f"transform(genre_flags, (truth, slot) -> {decision})")
 
 
 def votes_by_view(scored: DataFrame, options: RunOptions) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable
-from dataclasses import replace
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -32,6 +32,35 @@ log = logging.getLogger(__name__)
 L2_STRENGTH = 0.01
 
 
+@dataclass(frozen=True)
+class Twins:
+    """Groups of buckets that have the same value in every title, and so learn the same weights.
+
+    The rare terms of one title are the usual case. Training keeps a single row of weights for each
+    group, which is less to send in every step.
+
+    Attributes:
+        leaders: Per group, the place of one of its buckets in the model.
+        sizes: Per group, the number of its buckets.
+        group_of: Per bucket of the model, its group.
+    """
+
+    leaders: np.ndarray
+    sizes: np.ndarray
+    group_of: np.ndarray
+
+    @classmethod
+    def from_signatures(cls, signatures: np.ndarray) -> Twins:
+        groups = np.unique_all(signatures)
+        return cls(groups.indices, groups.counts, groups.inverse_indices)
+
+    def summed(self, rows: np.ndarray) -> np.ndarray:
+        """Add up an array with a row per bucket to one with a row per group."""
+        total = np.zeros((len(self.leaders), rows.shape[1]))
+        np.add.at(total, self.group_of, rows)
+        return total
+
+
 class Trainer:
     """Holds a run's training titles on the executors. Use it in a ``with`` block.
 
@@ -57,12 +86,12 @@ class Trainer:
             idf = plot_idf(vectors, options, self.census.titles[PLOT])
         self.idf = idf
         self._spark = vectors.sparkSession
-        self._genres = np.arange(len(options.genres))
         titles = vectors.withColumn("trains", is_training_title(options))
         titles = titles.where("is_example" if watch_test_titles else "trains")
         prepared = concurrently(self._spark, partial(self._prepare, titles), options.views)
-        self.titles = {view: packed for view, (packed, _) in prepared.items()}
-        blank = {view: model for view, (_, model) in prepared.items()}
+        self.titles = {view: packed for view, (packed, _, _) in prepared.items()}
+        self.twins = {view: twins for view, (_, twins, _) in prepared.items()}
+        blank = {view: model for view, (_, _, model) in prepared.items()}
         self.untrained = ModelBank(replace(options, iterations=0), self.n_train, blank)
 
     def __enter__(self) -> Trainer:
@@ -73,7 +102,7 @@ class Trainer:
             packed.release()
 
     def advance(self, bank: ModelBank, iterations: int) -> ModelBank:
-        """Continue training until ``iterations`` steps have been taken in all.
+        """Continue training a bank of these titles until it has taken ``iterations`` steps in all.
 
         A step does not depend on how many follow, so pausing changes nothing.
         """
@@ -82,7 +111,10 @@ class Trainer:
             raise ValueError(f"the models have already taken {bank.options.iterations} steps")
 
         def train(view: str) -> ViewModel:
-            return self._descend(view, bank.models[view], steps, self.n_train)
+            model, twins = bank.models[view], self.twins[view]
+            weights = model.weights[twins.leaders]
+            self._descend(view, weights, steps, self.n_train)
+            return replace(model, weights=weights[twins.group_of])
 
         models = concurrently(self._spark, train, bank.models)
         log.info("Finished %d iterations on %s", iterations, ", ".join(models))
@@ -91,17 +123,20 @@ class Trainer:
     def refine(self, bank: ModelBank, n_steps: int) -> ModelBank:
         """Teach these titles to models that were trained on others.
 
-        The old titles are represented by the weights they led to: regularisation draws towards
-        those instead of towards zero, and a new title counts as one among all learnt so far. Step
-        sizes go on from where batch training stopped. Only the new titles' buckets change.
+        The old titles are represented by the weights they led to: only a correction to those is
+        learnt and regularised, and a new title counts as one among all learnt so far. Step sizes
+        go on from where batch training stopped. Only the new titles' buckets change.
         """
         n_titles = bank.n_train + self.n_train
         steps = range(bank.options.iterations + 1, bank.options.iterations + n_steps + 1)
 
         def train(view: str) -> ViewModel:
-            start = self.untrained.models[view].starting_from(bank.models[view])
-            learnt = self._descend(view, start, steps, n_titles, anchor=start.weights)
-            return bank.models[view].updated_by(learnt)
+            known, twins = bank.models[view], self.twins[view]
+            start = self.untrained.models[view].starting_from(known)
+            fixed = twins.summed(start.weights_per_count())
+            change = np.zeros_like(fixed)
+            self._descend(view, change, steps, n_titles, fixed)
+            return known.updated_by(replace(start, weights=start.weights + change[twins.group_of]))
 
         return ModelBank(bank.options, n_titles, concurrently(self._spark, train, bank.models))
 
@@ -111,56 +146,72 @@ class Trainer:
         They come from the pass that each step makes anyway. The result is indexed by step, figure
         and genre; without training titles the objective is NaN.
         """
-        model, curve = self.untrained.models[view], []
-        for step in range(1, iterations + 2):
-            pull, (loss, fp, fn) = self._pull(view, model)
-            penalty = L2_STRENGTH / 2 * np.einsum("bg,bg->g", model.weights, model.weights)
+        twins, curve = self.twins[view], []
+        weights = self.untrained.models[view].weights[twins.leaders]
+
+        def record(loss: np.ndarray, fp: np.ndarray, fn: np.ndarray) -> None:
+            penalty = L2_STRENGTH / 2 * np.einsum("b,bg,bg->g", twins.sizes, weights, weights)
             curve.append([penalty + loss / (self.n_train or math.nan), fp, fn])
-            if self.n_train:
-                model = _stepped(model, pull, step, self.n_train)
+
+        self._descend(view, weights, range(1, iterations + 2), self.n_train, watch=record)
         return np.array(curve)
 
-    def _prepare(self, titles: DataFrame, view: str) -> tuple[PackedTitles, ViewModel]:
-        vector = encoded_vector(view, self.options).alias("vector")
-        titles = titles.select(vector, "genre_flags", "trains")
-        entries = titles.where("trains").select(F.inline("vector"))
-        used, scale = entries.groupBy("bucket").agg(F.sum("value").alias("total")), F.lit(1.0)
+    def _prepare(self, titles: DataFrame, view: str) -> tuple[PackedTitles, Twins, ViewModel]:
+        titles = titles.withColumn("vector", encoded_vector(view, self.options))
+        keyed = titles.withColumn("key", F.xxhash64("title"))
+        used = (
+            keyed.select("key", "trains", F.inline("vector"))
+            .groupBy("bucket")
+            .agg(
+                F.sum(F.when(F.col("trains"), F.col("value"))).alias("total"),
+                F.bit_xor(F.xxhash64("key", "value")).alias("pattern"),
+            )
+            .dropna(subset="total")
+        )
+        scale = F.lit(1.0)
         if view == PLOT:
             used = self.idf.attach(used, spread_by="bucket")
             scale = self.idf.weight(self.options.min_doc_freq)
         # At most one row per bucket.
-        layout = used.select("bucket", "total", scale.alias("scale")).toArrow().sort_by("bucket")
-        buckets, totals, scales = (column.to_numpy() for column in layout.columns)
-        n_entries, max_total = self.census.training_entries[view], int(totals.max(initial=0))
-        blank = ViewModel(buckets, scales, np.zeros((len(buckets), len(self._genres))))
-        return PackedTitles(titles, buckets, n_entries, max_total), blank
-
-    def _pull(self, view: str, model: ViewModel) -> tuple[np.ndarray, np.ndarray]:
-        return self.titles[view].pull(model.weights_per_count(), kernels.hinge, self._genres)
+        layout = used.select("bucket", "total", scale, F.xxhash64("pattern", scale)).toArrow()
+        buckets, totals, scales, signatures = map(np.asarray, layout.sort_by("bucket").columns)
+        twins = Twins.from_signatures(signatures)
+        packed = PackedTitles(
+            titles.select("vector", "genre_flags", "trains"),
+            buckets[twins.leaders],
+            self.census.training_entries[view],
+            int(totals.max(initial=0)),
+        )
+        blank = ViewModel(buckets, scales, np.zeros((len(buckets), len(self.options.genres))))
+        return packed, twins, blank
 
     def _descend(
         self,
         view: str,
-        model: ViewModel,
+        weights: np.ndarray,
         steps: Iterable[int],
         n_titles: int,
-        anchor: np.ndarray | None = None,
-    ) -> ViewModel:
-        for step in steps if self.n_train else ():
-            pull, _ = self._pull(view, model)
-            model = _stepped(model, pull, step, n_titles, anchor)
-        return model
-
-
-def _stepped(
-    model: ViewModel, pull: np.ndarray, step: int, n_titles: int, anchor: np.ndarray | None = None
-) -> ViewModel:
-    rate = 1 / math.sqrt(step)
-    weights = pull * (model.scale * (rate / n_titles))[:, None]
-    weights += (1 - L2_STRENGTH * rate) * model.weights
-    if anchor is not None:
-        weights += L2_STRENGTH * rate * anchor
-    return replace(model, weights=weights)
+        fixed: np.ndarray | None = None,
+        watch: Callable[..., None] | None = None,
+    ) -> None:
+        """Take steps on ``weights``, which has a row per group of twins, in place.
+
+        ``fixed`` is what a count adds to the margins besides those weights. ``watch`` is shown the
+        sums of `kernels.hinge` before each step.
+        """
+        twins, genres = self.twins[view], np.arange(weights.shape[1])
+        scale = self.untrained.models[view].scale[twins.leaders, None]
+        group_scale, scratch = scale * twins.sizes[:, None], np.empty_like(weights)
+        for step in steps if self.n_train or watch else ():
+            per_count = np.multiply(weights, group_scale, out=scratch)
+            if fixed is not None:
+                per_count += fixed
+            pull, sums = self.titles[view].pull(per_count, kernels.hinge, genres)
+            if watch:
+                watch(*sums)
+            rate = 1 / math.sqrt(step)
+            weights *= 1 - L2_STRENGTH * rate
+            weights += np.multiply(pull, scale * (rate / max(1, n_titles)), out=scratch)
 
 
 def train(vectors: DataFrame, options: RunOptions) -> ModelBank:

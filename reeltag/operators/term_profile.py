@@ -31,7 +31,7 @@ def term_counts(terms: DataFrame) -> DataFrame:
     return terms.groupBy("view_name", "term").agg(F.count("*").alias("occurrences"))
 
 
-def collisions(terms: DataFrame, widths: Sequence[int]) -> DataFrame:
+def collisions(terms: DataFrame, widths: Sequence[int] = (16, 18, 20, 22)) -> DataFrame:
     """Per view and hash width in ``bits``, how many distinct terms share their bucket."""
     hashes = term_counts(terms).withColumn("hash", md5_hash(F.col("term")))
     bucket = F.col("hash") % F.expr("shiftleft(1L, bits)")
@@ -95,7 +95,7 @@ def frequent_terms(terms: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 
 def bag_size_quantiles(
-    catalogue: Catalogue, views: Sequence[str], percents: Sequence[int]
+    catalogue: Catalogue, views: Sequence[str], percents: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Per view and ``pct``, that percentile of the titles' numbers of terms, to 0.01% in rank."""
     n_terms = F.when(F.col("view_name") == PLOT, F.size(tokens(F.col("content")))).otherwise(1)

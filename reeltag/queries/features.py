@@ -20,7 +20,7 @@ from reeltag.config import (
 )
 from reeltag.functions.text import tokens
 from reeltag.operators import coverage, features, labels
-from reeltag.operators.examples import plot_idf, title_vectors, vector_entries, with_tfidf
+from reeltag.operators.examples import plot_idf, tfidf_values, title_vectors, vector_entries
 from reeltag.operators.features import Idf
 from reeltag.operators.lists import accepted, parse_lines
 from reeltag.plans.classify import build_vectors
@@ -84,8 +84,7 @@ def train_test_split(
 
 def tokenize_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plot as the words that the classifier sees."""
-    plots = read_catalogue(spark, data_dir, [PLOT]).rows(PLOT)
-    words = plots.select("title", tokens(F.col("content")).alias("tokens"))
+    words = _plots(spark, data_dir).select("title", tokens(F.col("content")).alias("tokens"))
     return words.withColumn("n_tokens", F.size("tokens"))
 
 
@@ -127,8 +126,7 @@ def apply_idf_to_new_plots(
 
 def collect_term_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's keywords and cast in readable form, with how often each term occurs."""
-    terms = features.view_terms(read_catalogue(spark, data_dir, BAG_VIEWS), BAG_VIEWS)
-    return features.term_bags(terms, PER_VIEW_AND_TITLE)
+    return features.term_bags(_terms(spark, data_dir, BAG_VIEWS), PER_VIEW_AND_TITLE)
 
 
 def hashed_bags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,11 +156,11 @@ def assemble_examples(spark: SparkSession, data_dir: str, output: str | None = N
     """Labels and all three vectors of each complete title, stored in ``output/examples``."""
     catalogue, options = run_inputs(spark, data_dir)
     vectors = build_vectors(catalogue, options)
-    examples = with_tfidf(vectors.where("is_example"), plot_idf(vectors, options)).select(
+    examples = vectors.where("is_example").select(
         "title",
         "genre_flags",
         F.col(PLOT)["bucket"].alias("plot_buckets"),
-        F.col(PLOT)["value"].alias("plot_values"),
+        tfidf_values(plot_idf(vectors, options)).alias("plot_values"),
         F.col(KEYWORDS)["bucket"].alias("keyword_buckets"),
         F.col(KEYWORDS)["value"].cast("array<bigint>").alias("keyword_counts"),
         F.col(ACTORS)["bucket"].alias("actor_buckets"),

@@ -46,7 +46,7 @@ def audit_title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many terms share a bucket at widths of 16 to 22 bits, for choosing the width."""
     terms = view_terms(read_catalogue(spark, data_dir, VIEWS), VIEWS)
-    return term_profile.collisions(terms, widths=(16, 18, 20, 22))
+    return term_profile.collisions(terms)
 
 
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +62,4 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_bag_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many terms titles have in each view, for spotting thin and huge examples."""
-    catalogue = read_catalogue(spark, data_dir, VIEWS)
-    return term_profile.bag_size_quantiles(catalogue, VIEWS, percents=(10, 25, 50, 75, 90, 99))
+    return term_profile.bag_size_quantiles(read_catalogue(spark, data_dir, VIEWS), VIEWS)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -34,6 +36,26 @@ SESSION_DEFAULTS = {
 }
 
 
+def local_settings(memory: str, cores: int | None = None) -> dict[str, str]:
+    """Settings for running on this machine alone, on all its cores unless a number is given.
+
+    Spark's defaults claim fresh memory generously, which on a small machine costs more than the
+    work itself. Small pages and a small young generation reuse the same memory instead.
+    """
+    cores = cores or os.cpu_count()
+    java_options = ["-XX:+UseParallelGC", "-XX:MaxNewSize=512m", "-XX:MetaspaceSize=384m"]
+    if sys.platform == "linux":
+        # Without its native library, Hadoop starts a process for every local file it creates.
+        java_options.append("-Djdk.lang.Process.launchMechanism=VFORK")
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(java_options),
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "2m",
+    }
+
+
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Master and sizing come from ``spark-submit``."""
     merged = {**SESSION_DEFAULTS, **(settings or {})}
@@ -45,13 +67,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the stored size of some rows. No job is run for it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a small input out over the cores, ahead of much work per row.
 
     Input that keeps the cluster busy by itself, going by Spark's size estimate, is left alone.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     if BYTES_PER_TASK < size < cores * SELF_SUFFICIENT_BYTES:
         return rows.repartition(min(cores, math.ceil(size / BYTES_PER_TASK)))
     return rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,17 @@ from reeltag.config import LISTS
 from reeltag.operators.lists import accepted, parse_lines
 from reeltag.sources.tables import SCHEMAS
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk, and a batch uploads only its changes. The session's own choices come first.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# A stream copies the session's settings when it starts, so they are changed for that moment only.
+_starting = threading.Lock()
 
 
 def open_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -52,13 +62,15 @@ def run(spark: SparkSession, writer: DataStreamWriter, output: str, interval: st
     ``"1 minute"``, it keeps looking for more.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    chosen = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, chosen or ROCKSDB)
-    try:
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
-    finally:
-        if chosen is None:
-            spark.conf.unset(STATE_STORE)
+    with _starting:
+        unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_DEFAULTS[name])
+        try:
+            query = writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:

@@ -1,0 +1,74 @@
+"""What is known of titles so far, laid out so that a batch finds its own without a full scan."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reeltag.catalogue import Catalogue
+from reeltag.operators.joins import Lookup
+from reeltag.runtime import estimated_bytes
+from reeltag.sources.storage import Location
+from reeltag.sources.versioned import VersionedTable
+
+# Bytes of text that a batch has to read for one of its titles, until the shards get too many.
+SHARD_BYTES, MAX_SHARDS = 256 * 2**20, 2**16
+
+# Written last into a sharded copy, so that it also marks the copy as complete.
+LAYOUT = "_layout.json"
+
+
+class TitleHistory:
+    """The rows of some lists: the catalogue's as version 0, then those of each batch.
+
+    A catalogue larger than one shard is copied once to ``output/catalogue``, divided by a hash of
+    the title. From then on a batch reads only the shards of its own titles, besides the lines
+    received since, which are kept in ``output/lines``.
+    """
+
+    def __init__(self, catalogue: Catalogue, names: Sequence[str], output: str) -> None:
+        spark = catalogue.spark
+        rows = catalogue.stacked(names).withColumnRenamed("view_name", "list_name")
+        copy = Location(spark, f"{output}/catalogue")
+        if not (copy / LAYOUT).exists() and estimated_bytes(rows) > SHARD_BYTES:
+            _write_shards(rows, copy)
+        self._catalogue, self._n_shards = rows, None
+        if (copy / LAYOUT).exists():
+            self._n_shards = (copy / LAYOUT).read_json()["n_shards"]
+            schema = rows.withColumn("shard", _shard(self._n_shards)).schema
+            self._catalogue = spark.read.schema(schema).parquet(copy.path)
+        self._received = VersionedTable(spark, f"{output}/lines")
+
+    def extend(self, lines: DataFrame, version: int) -> DataFrame:
+        """Record a batch, and return all rows about its titles with the ``version`` of each."""
+        self._received.add(_stamped(lines, version), version)
+        known = _stamped(self._shards_of(lines), 0).unionByName(self._received.read())
+        titles = Lookup(lines.select("title").distinct(), ["title"])
+        return titles.join(known, spread_by="content", how="left_semi")
+
+    def _shards_of(self, lines: DataFrame) -> DataFrame:
+        if self._n_shards is None:
+            return self._catalogue
+        # At most MAX_SHARDS numbers. As constants in a filter they let Spark skip whole folders.
+        shards = lines.agg(F.collect_set(_shard(self._n_shards))).first()[0]
+        return self._catalogue.where(f"shard IN ({', '.join(map(str, shards)) or 'NULL'})")
+
+
+def _shard(n_shards: int) -> Column:
+    return F.pmod(F.xxhash64("title"), n_shards).cast("int")
+
+
+def _write_shards(rows: DataFrame, folder: Location) -> None:
+    size = rows.agg(F.sum(F.octet_length("title") + F.octet_length("content"))).first()[0]
+    n_shards = min(MAX_SHARDS, math.ceil((size or 1) / SHARD_BYTES))
+    # Rebalancing, unlike repartitioning, divides the shard of a huge title among tasks.
+    sharded = rows.withColumn("shard", _shard(n_shards)).hint("rebalance", "shard")
+    folder.fill(sharded.write.partitionBy("shard").parquet)
+    (folder / LAYOUT).create_json({"n_shards": n_shards})
+
+
+def _stamped(rows: DataFrame, version: int) -> DataFrame:
+    return rows.select("list_name", "title", "content", F.lit(version).alias("version"))

@@ -20,6 +20,7 @@ from reeltag.operators.svm import Trainer
 from reeltag.sources.model_store import IdfStore, ModelStore
 from reeltag.sources.versioned import VersionedTable
 from reeltag.streaming.feed import first_arrivals, first_deliveries, for_each_version, well_formed
+from reeltag.streaming.history import TitleHistory
 
 log = logging.getLogger(__name__)
 
@@ -50,22 +51,6 @@ def suggest_genres(
     return table.read_or_empty(SUGGESTIONS)
 
 
-class _History:
-    """All that is known of titles: the catalogue as version 0, then the lines of each batch."""
-
-    def __init__(self, catalogue: Catalogue, names: tuple[str, ...], output: str) -> None:
-        self._start = catalogue.stacked(names).toDF("list_name", "title", "content")
-        self._received = VersionedTable(catalogue.spark, f"{output}/lines")
-
-    def extend(self, lines: DataFrame, version: int) -> DataFrame:
-        """Record a batch, and return all rows about its titles with the ``version`` of each."""
-        stamped = lines.select(*self._start.columns, F.lit(version).alias("version"))
-        self._received.add(stamped, version)
-        known = self._start.withColumn("version", F.lit(0)).unionByName(self._received.read())
-        titles = lines.select("title").distinct()
-        return Lookup(titles, ["title"]).join(known, spread_by="content", how="left_semi")
-
-
 def maintain_idf(
     feed: DataFrame,
     catalogue: Catalogue,
@@ -79,7 +64,7 @@ def maintain_idf(
     those are, only the earlier plots of its own titles are cut into words again.
     """
     store = IdfStore(catalogue.spark, f"{output}/idf")
-    history = _History(catalogue, (PLOT,), output)
+    history = TitleHistory(catalogue, (PLOT,), output)
     if not store.table.exists():
         store.save(Idf.fit(catalogue.rows(PLOT), hashing), version=0)
 
@@ -129,7 +114,7 @@ def update_models(
     idf = trained.idf.load() if PLOT in options.views else None
     if idf is not None:
         current.idf.save(idf, version=0)
-    history = _History(catalogue, options.needed_lists, output)
+    history = TitleHistory(catalogue, options.needed_lists, output)
 
     def learn(lines: DataFrame, version: int) -> None:
         nonlocal bank

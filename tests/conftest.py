@@ -6,19 +6,15 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from reeltag.runtime import build_session
+from reeltag.runtime import build_session, local_settings
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {
-        "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        # Far from UTC, so that results which depend on the session's time zone show up.
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
+    # Far from UTC, so that results which depend on the session's time zone show up.
+    settings = local_settings("4g") | {"spark.sql.session.timeZone": "Pacific/Auckland"}
+    settings["spark.sql.shuffle.partitions"] = "8"
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

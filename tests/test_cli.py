@@ -5,6 +5,7 @@ import gzip
 import pytest
 
 from reeltag import cli
+from reeltag.queries.registry import named_queries
 from tests.brute_force import titles_on_side
 from tests.helpers import lines_in, tuples
 
@@ -65,6 +66,27 @@ def test_from_dumps_to_a_report_a_sweep_and_its_matrix(run, dumps, tmp_path):
     assert (len(matrix), matrix[2:4]) == (16, ["Music;1;0", "Music;0.500000;0.000000"])
 
 
+def test_from_report_files_to_typed_tables(spark, run, tmp_path):
+    report = tmp_path / "sweeps" / "first" / "res5" / "part-0"
+    report.parent.mkdir(parents=True)
+    report.write_text("\n".join(FLAWLESS))
+    run("analyse", tmp_path / "sweeps", "--genres=War,Music", "--only=runs,audit", "-o", tmp_path)
+    runs, audit = (spark.read.parquet(str(tmp_path / name)) for name in ("runs", "audit"))
+    assert tuples(runs, "genre", "iterations", "n_right") == [("Music", 5, 2), ("War", 5, 2)]
+    assert tuples(audit) == [("first", 5, 2, 2, "ok", 0)]
+
+
+@pytest.mark.parametrize(
+    ("name", "folders"),
+    [("genre_overlap", {"result"}), ("prepare_genre_dump", {"result", "lists", "quarantine"})],
+)
+def test_a_query_by_name_stores_its_rows(spark, run, small_dir, tmp_path, name, folders):
+    run("query", name, small_dir, "-o", tmp_path)
+    assert {folder.name for folder in tmp_path.iterdir()} == folders
+    stored = spark.read.parquet(str(tmp_path / "result"))
+    assert tuples(stored) == tuples(named_queries()[name](spark, small_dir))
+
+
 def test_from_a_delivery_to_predictions(spark, run, dumps, tmp_path):
     paths = [f"--{name}-dump={dumps[name]}" for name in ("keywords", "genres")]
     run("merge", *paths, "-o", tmp_path)
@@ -73,6 +95,12 @@ def test_from_a_delivery_to_predictions(spark, run, dumps, tmp_path):
     run("predict", "--stored", tmp_path, "--model", model, "-o", tmp_path)
     predictions = spark.read.parquet(str(tmp_path / "predictions"))
     assert tuples(predictions) == [("Unlabelled", 1, ["War"], ["War"])]
+    run("assess", "--stored", tmp_path, "--model", model, "--only=heaviest_terms", "-o", tmp_path)
+    explained = spark.read.parquet(str(tmp_path / "heaviest_terms"))
+    assert tuples(explained, "genre", "term") == [("Music", "song"), ("War", "battle")]
+    run("profile", "--stored", tmp_path, "--views=keywords", "--only=view_coverage", "-o", tmp_path)
+    coverage = spark.read.parquet(str(tmp_path / "view_coverage"))
+    assert tuples(coverage) == [("keywords", 8, 8), ("none", 8, 0)]
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """The streams, fed in several batches out of order, stopped midway and restarted."""
 
+import re
 from functools import partial
 
 import numpy as np
@@ -17,11 +18,11 @@ from reeltag.queries import preparation_sql, streams, streams_sql
 from reeltag.runtime import union_all
 from reeltag.sources.storage import Location
 from reeltag.sources.tables import read_catalogue, table_path
-from reeltag.streaming import models, tables
+from reeltag.streaming import history, models, tables
 from reeltag.streaming.feed import open_feed
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import stop_at_call, tuples
+from tests.helpers import catalogue_of, frame, physical_plan, stop_at_call, tuples
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,27 @@ def test_the_idf_counts_each_title_once(spark, feed, odd_dir, tmp_path):
     assert_same_rows(idf.table(), run_sql(streams_sql.CURRENT_IDF, odd_dir))
 
 
+def test_a_batch_reads_only_its_own_shards_of_a_large_catalogue(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "SHARD_BYTES", 100)
+    catalogue = catalogue_of(spark, plot=[(f"T{n % 40}", f"plot {n}") for n in range(80)])
+    columns = "list_name string, title string, content string"
+    history.TitleHistory(catalogue, ["plot"], str(tmp_path))
+    assert len(list(tmp_path.glob("catalogue/shard=*"))) > 4
+
+    restarted = history.TitleHistory(catalogue_of(spark, plot=[]), ["plot"], str(tmp_path))
+    known = restarted.extend(frame(spark, [("plot", "T7", "new")], columns), version=1)
+    assert tuples(known, "content", "version") == [("new", 1), ("plot 47", 0), ("plot 7", 0)]
+    assert re.search(r"PartitionFilters: \[[^\]]*shard", physical_plan(known))
+    assert restarted.extend(frame(spark, [], columns), version=2).isEmpty()
+
+
+def test_the_idf_of_a_sharded_catalogue(spark, feed, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "SHARD_BYTES", 5_000)
+    idf = models.maintain_idf(feed, read_catalogue(spark, odd_dir), str(tmp_path))
+    assert (tmp_path / "catalogue" / history.LAYOUT).exists()
+    assert_same_rows(idf.table(), run_sql(streams_sql.CURRENT_IDF, odd_dir))
+
+
 def test_ingestion_goes_on_where_it_stopped(spark, odd_dir, tmp_path):
     lines, inbox = pq.read_table(table_path(odd_dir, "list_feed")), tmp_path / "inbox"
     inbox.mkdir()

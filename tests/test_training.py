@@ -83,6 +83,36 @@ def test_weights_equal_those_of_mllib(spark):
     assert keyword_weights(trained, 6) == pytest.approx(list(expected), abs=1e-12)
 
 
+def test_twin_buckets_share_a_row_and_still_get_the_weights_of_mllib(spark):
+    dice = np.random.default_rng(3)
+    counts = (dice.poisson(1, (40, 4)) + [1, 0, 0, 0])[:, [0, 1, 1, 1, 2, 3, 3]]
+    is_war = dice.random(40) < 0.5
+    points = spark.sparkContext.parallelize(map(LabeledPoint, is_war, counts.astype(float)), 2)
+    expected = SVMWithSGD.train(points, iterations=9, convergenceTol=0.0).weights
+    with Trainer(keyword_vectors(spark, counts, is_war), WAR_BY_KEYWORDS) as trainer:
+        assert sorted(trainer.twins["keywords"].sizes) == [1, 1, 2, 3]
+        trained = trainer.advance(trainer.untrained, 9)
+    assert keyword_weights(trained, 7) == pytest.approx(list(expected), abs=1e-12)
+
+
+def test_refining_corrects_the_known_weights_by_the_new_titles(spark):
+    dice = np.random.default_rng(4)
+    old_counts = dice.poisson(1, (30, 5)) + 1
+    counts, signs = (dice.poisson(1, (9, 3)) + 1)[:, [0, 0, 1, 2, 2]], dice.choice([-1, 1], 9)
+    known = train(
+        keyword_vectors(spark, old_counts, dice.random(30) < 0.5),
+        replace(WAR_BY_KEYWORDS, iterations=3),
+    )
+    start = weights = np.array(keyword_weights(known, 5))
+    for step in (4, 5, 6, 7):
+        pull = (signs * (signs * (counts @ weights) < 1)) @ counts
+        weights = weights + (pull / 39 - 0.01 * (weights - start)) / np.sqrt(step)
+    with Trainer(keyword_vectors(spark, counts, signs > 0), WAR_BY_KEYWORDS) as trainer:
+        refined = trainer.refine(known, 4)
+    assert refined.n_train == 39
+    assert keyword_weights(refined, 5) == pytest.approx(list(weights), abs=1e-12)
+
+
 def test_the_layout_of_a_large_cluster_gives_identical_weights(vectors, bank, monkeypatch):
     """Many tasks and blocks, genres that take turns, and sums that executors combine."""
     monkeypatch.setattr(gradients, "MAX_TASK_ENTRIES", 700)
