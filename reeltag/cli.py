@@ -314,7 +314,7 @@ def build_parser() -> ArgumentParser:
     command("profile", _profile, _add_catalogue, _add_training, _add_only)
 
     sub = command("train", _train, _add_catalogue, _add_training)
-    sub.add_argument("--save-every", type=int, default=models.SAVE_EVERY, metavar="ITERATIONS")
+    sub.add_argument("--save-every", type=int, metavar="ITERATIONS", help="default: by the clock")
     sub.add_argument("--converge", action="store_true", help="go on until nearly optimal")
     command("assess", _assess, _add_catalogue, _add_model, _add_only)
     command("predict", _predict, _add_catalogue, _add_model)

@@ -10,6 +10,7 @@ the same job anew for every step would double its latency.
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator
@@ -141,6 +142,9 @@ def _summer(
     shared: Broadcast, loss: Loss, genres: np.ndarray, sum_type: np.dtype, n_stripes: int
 ) -> Callable:
     def add_blocks(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+        if not gc.get_freeze_count():
+            # A worker collects garbage after every task. This spares it going over its imports.
+            gc.freeze()
         weights = shared.value
         total, sums = np.zeros(weights.shape, sum_type), np.zeros((3, len(genres)))
         for block in blocks:

@@ -14,6 +14,9 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # Rows of one key that a single task is left to handle.
 ROWS_PER_SALT = 50_000
 
+# How many of that many rows are counted to estimate the size of their key.
+DRAWS_PER_SALT = 25
+
 # Only the largest keys are salted. Any other key has less than 1 / MAX_HOT_KEYS of all rows.
 MAX_HOT_KEYS = 10_000
 
@@ -25,12 +28,13 @@ def salted_join(
 
     The rows of a hot key are dealt into as many groups as their number calls for, by a hash of
     the column ``spread_by``, and its lookup row is repeated once per group. The result equals that
-    of a plain inner, left, semi or anti join.
+    of a plain inner, left, semi or anti join, however far off the estimated sizes of the keys are.
     """
-    keys = list(keys)
+    keys, stride = list(keys), ROWS_PER_SALT // DRAWS_PER_SALT
     hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_n_salts"))
+        rows.where(F.pmod(F.xxhash64(*keys, spread_by), stride) == 0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / DRAWS_PER_SALT).alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"), *keys)
         .limit(MAX_HOT_KEYS)

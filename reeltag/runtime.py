@@ -33,6 +33,11 @@ SESSION_DEFAULTS = {
     "spark.broadcast.compress": "false",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Weights become rows in parallel tasks, not while a query is planned.
+    "spark.sql.execution.arrow.localRelationThreshold": "1m",
+    # Sweeps and streams repeat the same queries, and then reuse their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -45,7 +47,24 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     Lines count however late they come, so no watermark may expire this state. It holds only the
     ids, evenly spread and on disk.
     """
-    return lines.dropDuplicates(["line_id"])
+    return first_sightings(lines, ["line_id"])
+
+
+def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key of a stream, the first time that the key is seen.
+
+    A stream's ``dropDuplicates`` shuffles every copy to its key's task, without thinning them as a
+    batch query would. So each task first drops the copies within each Arrow batch that it reads.
+    """
+    key = list(key)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(key)
 
 
 def first_arrivals(lines: DataFrame, names: Sequence[str], moment: str) -> DataFrame:

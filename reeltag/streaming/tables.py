@@ -18,6 +18,7 @@ from reeltag.sources.versioned import VersionedTable
 from reeltag.streaming.feed import (
     first_arrivals,
     first_deliveries,
+    first_sightings,
     for_each_version,
     run,
     well_formed,
@@ -91,7 +92,7 @@ def daily_genre_counts(
         F.when(~of_line, F.col("title")).alias("title"),
         (of_line & (_utc_date("sent_at") > _utc_date("edited_at"))).alias("is_late"),
     )
-    days = sightings.dropDuplicates().groupBy("edit_day", "genre")
+    days = first_sightings(sightings, sightings.columns).groupBy("edit_day", "genre")
     counts = days.agg(
         F.count("line_id").alias("n_lines"),
         F.count("title").alias("n_titles"),

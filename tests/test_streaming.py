@@ -19,7 +19,7 @@ from reeltag.runtime import union_all
 from reeltag.sources.storage import Location
 from reeltag.sources.tables import read_catalogue, table_path
 from reeltag.streaming import history, models, tables
-from reeltag.streaming.feed import open_feed
+from reeltag.streaming.feed import first_deliveries, open_feed
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import catalogue_of, frame, physical_plan, stop_at_call, tuples
@@ -84,6 +84,18 @@ def test_the_idf_of_a_sharded_catalogue(spark, feed, odd_dir, tmp_path, monkeypa
     assert_same_rows(idf.table(), run_sql(streams_sql.CURRENT_IDF, odd_dir))
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    line_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("line_id")
+    spark.range(30_000, numPartitions=2).select(line_id).write.parquet(str(tmp_path / "inbox"))
+    lines = first_deliveries(open_feed(spark, str(tmp_path / "inbox")))
+    writer = lines.writeStream.format("memory").queryName("thinned").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert spark.table("thinned").count() == 20_001
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_ingestion_goes_on_where_it_stopped(spark, odd_dir, tmp_path):
     lines, inbox = pq.read_table(table_path(odd_dir, "list_feed")), tmp_path / "inbox"
     inbox.mkdir()
