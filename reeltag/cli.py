@@ -290,7 +290,7 @@ def _add_only(parser: ArgumentParser) -> None:
 
 def _add_place(parser: ArgumentParser, needs_output: bool = True) -> None:
     parser.add_argument("-o", "--output", required=needs_output, metavar="FOLDER")
-    parser.add_argument("--local", metavar="MEMORY", help="run on this machine, with 8g or the like")
+    parser.add_argument("--local", metavar="MEMORY", help="size Spark for this machine, such as 8g")
 
 
 def build_parser() -> ArgumentParser:

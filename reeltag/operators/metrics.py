@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltag.config import EPSILON, TOTAL, VOTING_RULES, RunOptions
 from reeltag.functions.genres import name_at
 from reeltag.operators.models import ModelBank
-from reeltag.operators.scoring import Scorer, predictions
+from reeltag.operators.scoring import Scorer, predictions, vote_counts
 from reeltag.sources.storage import checkpoint
 
 RATE_OF = {"fp": "fp_rate", "fn": "fn_rate", "n_wrong": "wrong_rate", "n_right": "right_rate"}
@@ -154,6 +154,39 @@ def compare_voting_rules(scored: DataFrame, options: RunOptions) -> DataFrame:
     return with_precision_and_recall(confusion_counts(scored, options).drop("view_set", "n_exact"))
 
 
+def genre_difficulty(scored: DataFrame, options: RunOptions) -> DataFrame:
+    """Per ``genre``, its ``prevalence`` beside its ``wrong_rate``, and the models' ``gain``.
+
+    Always saying no would be wrong for exactly the titles that have the genre, so a rare genre
+    looks easy by its error rate alone. The gain is the share of those errors that the models save;
+    it is negative if they do worse, and null if no title has the genre.
+    """
+    counts = confusion_counts(scored, options, voting_rules=[options.voting_rule])
+    tp, fp, fn, tn = map(F.col, DECISIONS)
+    n_test, n_positive, n_wrong = tp + fp + fn + tn, tp + fn, fp + fn
+    return counts.where(F.col("genre") != TOTAL).select(
+        "genre",
+        n_positive.alias("n_positive"),
+        n_wrong.alias("n_wrong"),
+        F.try_divide(n_positive, n_test).alias("prevalence"),
+        F.try_divide(n_wrong, n_test).alias("wrong_rate"),
+        F.try_divide(n_positive - n_wrong, n_positive).alias("gain"),
+    )
+
+
+def flag_errors(scored: DataFrame, options: RunOptions) -> DataFrame:
+    """Per ``title``, ``genre`` and ``voting_rule``, whether the decision ``is_fp`` or ``is_fn``."""
+    verdicts = (predictions(options.views, rule).alias(rule) for rule in VOTING_RULES)
+    truth, votes = F.col("genre_flags").alias("y"), vote_counts(options.views).alias("votes")
+    cells = F.arrays_zip(F.lit(list(options.genres)).alias("genre"), truth, votes, *verdicts)
+    decisions = scored.select("title", F.inline(cells)).unpivot(
+        ["title", "genre", "y", "votes"], list(VOTING_RULES), "voting_rule", "said"
+    )
+    return decisions.selectExpr(
+        "title", "genre", "voting_rule", "y", "votes", "said > y AS is_fp", "said < y AS is_fn"
+    )
+
+
 def error_classes(scored: DataFrame, options: RunOptions) -> DataFrame:
     """How many titles, and what ``share`` of them, get each pair of ``n_fp`` and ``n_fn``."""
     predicted = predictions(options.views, options.voting_rule)

@@ -67,7 +67,7 @@ class ModelBank:
 
     @staticmethod
     def side_by_side(snapshots: Sequence[ModelBank]) -> ModelBank:
-        """Snapshots of one training run as a bank that has each genre's column once per snapshot."""
+        """Snapshots of one training run as one bank, with each genre's column once per snapshot."""
         models = {
             view: replace(model, weights=np.hstack([one.models[view].weights for one in snapshots]))
             for view, model in snapshots[0].models.items()

@@ -1,8 +1,8 @@
 """The results of `experiments` in DuckDB SQL."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from reeltag.queries.inputs_sql import CATALOGUE, errors, statement, training
+from reeltag.queries.inputs_sql import ALL_VIEWS, CATALOGUE, errors, statement, training
 
 
 def _compared(runs: Iterable[tuple[str, str]]) -> str:
@@ -16,13 +16,34 @@ def _compared(runs: Iterable[tuple[str, str]]) -> str:
     )
 
 
-LEARNING_CURVE = statement(
-    CATALOGUE,
-    training(iterations=range(0, 101, 5)),
-    errors(runs="SELECT unnest(range(0, 101, 5))::int AS iterations"),
-    "SELECT * FROM errors",
+def _swept(views: Sequence[str], *rest: str) -> str:
+    """A statement over the ``errors`` after 0, 5, ..., 100 iterations."""
+    judged = errors(runs="SELECT unnest(range(0, 101, 5))::int AS iterations")
+    return statement(CATALOGUE, training(views, range(0, 101, 5)), judged, *rest)
+
+
+LEARNING_CURVE = _swept(ALL_VIEWS, "SELECT * FROM errors")
+
+SINGLE_VIEW_CURVES = " UNION ALL ".join(
+    "(" + _swept([view], f"SELECT '{view}' AS view_name, * FROM errors") + ")" for view in ALL_VIEWS
+)
+
+_RUN_COLUMNS = ", ".join(
+    f"max(figure) FILTER (iterations = {count}) AS res{count}" for count in range(0, 101, 5)
 )
 
+KEYWORD_MATRIX = _swept(["keywords"], """
+printed AS (
+    SELECT iterations, genre,
+           unnest(flatten([[tally::double, ((2000000 * tally + n) // (2 * n)) / 1000000]
+                           FOR tally IN [fp, fn, n_wrong, n_right]])) AS figure,
+           unnest(string_split('fp fp_rate fn fn_rate n_wrong wrong_rate n_right right_rate', ' '))
+           AS metric
+    FROM errors WHERE n > 0 AND genre <> 'Total'
+)""", f"""
+SELECT 'keywords' AS experiment, genre, metric, {_RUN_COLUMNS} FROM printed GROUP BY genre, metric
+""")
+
 _VIEW_SET_DECISIONS = """
 ballots AS (
     SELECT view_set, unnest(['unanimous', 'majority']) AS voting_rule
@@ -78,6 +99,20 @@ FROM (SELECT genre, unnest(['unanimous', 'majority']) AS voting_rule FROM vocabu
 LEFT JOIN judged USING (voting_rule, genre) GROUP BY voting_rule, ROLLUP (genre)
 """)
 
+FLAGGED_DECISIONS = statement(CATALOGUE, training(), """
+SELECT title, genre, 'unanimous' AS voting_rule, y, votes, is_fp, is_fn FROM test_votes
+UNION ALL SELECT title, genre, 'majority', y, votes, y = 0 AND votes >= 2, y = 1 AND votes < 2
+FROM test_votes
+""")
+
+GAINS_OVER_SAYING_NO = statement(CATALOGUE, training(), """
+SELECT genre, count(*) FILTER (y = 1) AS n_positive,
+       count(*) FILTER ((votes >= 2) <> (y = 1)) AS n_wrong,
+       n_positive / nullif(count(y), 0) AS prevalence, n_wrong / nullif(count(y), 0) AS wrong_rate,
+       1 - n_wrong / nullif(n_positive, 0) AS gain
+FROM vocabulary LEFT JOIN test_votes USING (genre) GROUP BY genre
+""")
+
 ERROR_CLASSES = statement(CATALOGUE, training(), """
 SELECT n_fp, n_fn, count(*) AS n_titles, count(*) / sum(count(*)) OVER () AS share
 FROM (SELECT count_if(is_fp)::int AS n_fp, count_if(is_fn)::int AS n_fn

@@ -109,7 +109,7 @@ def update_models(
     """
     spark = catalogue.spark
     trained, current = ModelStore(spark, model_folder), ModelStore(spark, f"{output}/model")
-    bank = (current if current.table.exists() else trained).load()
+    bank = (current if current.exists() else trained).load()
     options = replace(bank.options, sampling=1.0)
     idf = trained.idf.load() if PLOT in options.views else None
     if idf is not None:
@@ -133,7 +133,7 @@ def update_models(
 
     lines = first_deliveries(well_formed(feed, options.needed_lists))
     for_each_version(lines, learn, output, interval)
-    return current if current.table.exists() else trained
+    return current if current.exists() else trained
 
 
 def _rows_of_new_examples(rows: DataFrame, options: RunOptions, version: int) -> DataFrame:

@@ -2,13 +2,16 @@
 
 import logging
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 
 from reeltag import RunOptions
+from reeltag.operators.gradients import PackedTitles
+from reeltag.operators.lists import MalformedInput
 from reeltag.operators.svm import Trainer
-from reeltag.plans import experiments, prepare
-from reeltag.plans.classify import classify, fit
+from reeltag.plans import experiments, prepare, progress
+from reeltag.plans.classify import classify, classify_files, fit
 from reeltag.plans.models import label_new_titles, train_and_store
 from reeltag.queries import profiling
 from reeltag.sources.model_store import ModelStore
@@ -38,6 +41,20 @@ def test_the_report_is_written_or_else_printed(catalogue, tmp_path, capsys):
     assert capsys.readouterr().out.splitlines() == written
 
 
+def test_exported_list_files_give_the_errors_of_their_tables(spark, catalogue, tmp_path):
+    options = replace(QUICK, views=["keywords"])
+    prepare.export_lists(catalogue, str(tmp_path))
+    paths = {name: str(tmp_path / "lists" / name) for name in ("keywords", "genres", "actors")}
+    # A line made up to be malformed.
+    (tmp_path / "lists" / "genres" / "stray").write_text("no tab here\n")
+    run = classify_files(spark, paths, options, output=str(tmp_path))
+    assert tuples(run.errors) == tuples(fit(catalogue, options).errors)
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine" / "lines"))
+    assert tuples(set_aside, "line_text", "reason") == [("no tab here", "no_separator")]
+    with pytest.raises(MalformedInput, match="no tab here"):
+        classify_files(spark, paths, options, strict=True)
+
+
 def test_stopped_training_resumes_to_the_same_weights(spark, catalogue, tmp_path):
     whole = train_and_store(catalogue, QUICK, str(tmp_path / "whole"))
     folder = str(tmp_path / "resumed")
@@ -81,6 +98,21 @@ def test_a_restarted_sweep_keeps_finished_runs_and_redoes_half_written_ones(cata
         experiments.sweep_iterations(catalogue, replace(QUICK, sampling=0.5), str(tmp_path), [6])
 
 
+def test_a_long_sweep_goes_on_from_its_saved_weights(catalogue, tmp_path, monkeypatch):
+    monkeypatch.setattr(progress, "SECONDS_PER_SAVE", 0)
+    monkeypatch.setattr(experiments, "SNAPSHOT_BYTES_PER_PASS", 0)
+
+    def sweep(folder, counts):
+        return experiments.sweep_iterations(catalogue, QUICK, str(tmp_path / folder), counts)
+
+    sweep("in parts", [3])
+    counting = mock.patch.object(PackedTitles, "pull", autospec=True, side_effect=PackedTitles.pull)
+    with counting as pull:
+        sweep("in parts", [3, 4])
+    assert pull.call_count == len(QUICK.views)
+    assert tuples(sweep("in parts", [1, 3, 4])) == tuples(sweep("at once", [1, 3, 4]))
+
+
 def test_ablation_writes_a_report_per_combination(catalogue, tmp_path):
     errors = experiments.ablate_views(catalogue, QUICK, str(tmp_path))
     totals = errors.where("genre = 'Total'").collect()

@@ -38,9 +38,13 @@ TRAINING_QUERIES = {
     classification.classify_list_files: classification_sql.SENT_LINE_ERRORS,
     classification.raw_dumps_to_report: classification_sql.DUMP_REPORT,
     experiments.iteration_sweep: experiments_sql.LEARNING_CURVE,
+    experiments.view_learning_curves: experiments_sql.SINGLE_VIEW_CURVES,
+    experiments.sweep_to_matrix: experiments_sql.KEYWORD_MATRIX,
     experiments.view_ablation: experiments_sql.VIEW_SET_ERRORS,
     experiments.training_loss_curve: experiments_sql.LOSS_CURVE,
     experiments.voting_rule_errors: experiments_sql.VOTING_RULE_SCORES,
+    experiments.error_flags: experiments_sql.FLAGGED_DECISIONS,
+    experiments.genre_difficulty: experiments_sql.GAINS_OVER_SAYING_NO,
     experiments.error_class_counts: experiments_sql.ERROR_CLASSES,
     experiments.margin_threshold_tradeoff: experiments_sql.THRESHOLD_COUNTS,
     experiments.min_doc_freq_sweep: experiments_sql.MUTING_TOTALS,
