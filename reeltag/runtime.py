@@ -47,14 +47,14 @@ def local_settings(memory: str, cores: int | None = None) -> dict[str, str]:
     Spark's defaults claim fresh memory generously, which on a small machine costs more than the
     work itself. Small pages and a small young generation reuse the same memory instead.
     """
-    java_options = ["-XX:+UseParallelGC", "-XX:MaxNewSize=512m", "-XX:MetaspaceSize=384m"]
+    java_options = "-XX:-UseG1GC -XX:+UseParallelGC -XX:MaxNewSize=512m -XX:MetaspaceSize=384m"
     if sys.platform == "linux":
         # Without its native library, Hadoop starts a process for every local file it creates.
-        java_options.append("-Djdk.lang.Process.launchMechanism=VFORK")
+        java_options += " -Djdk.lang.Process.launchMechanism=VFORK"
     return {
         "spark.master": f"local[{cores or '*'}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": " ".join(java_options),
+        "spark.driver.extraJavaOptions": java_options,
         "spark.sql.shuffle.partitions": str(cores or os.cpu_count()),
         "spark.buffer.pageSize": "2m",
     }
