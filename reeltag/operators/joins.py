@@ -26,21 +26,23 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle-join rows to a lookup table with one row per key, dividing hot keys among tasks.
 
-    The rows of a hot key are dealt into as many groups as their number calls for, by a hash of
-    the column ``spread_by``, and its lookup row is repeated once per group. The result equals that
-    of a plain inner, left, semi or anti join, however far off the estimated sizes of the keys are.
+    The rows of a hot key are dealt into as many groups as their number calls for, and its lookup
+    row is repeated once per group. A row's group follows from the column ``spread_by`` and from
+    its partition, which also separates copies of one row and stays the same when a task is redone.
+    The result equals that of a plain inner, left, semi or anti join, however far off the estimated
+    sizes of the keys are.
     """
-    keys, stride = list(keys), ROWS_PER_SALT // DRAWS_PER_SALT
-    hot_keys = F.broadcast(
-        rows.where(F.pmod(F.xxhash64(*keys, spread_by), stride) == 0)
+    keys = list(keys)
+    hot_keys = checkpoint(
+        rows.sample(DRAWS_PER_SALT / ROWS_PER_SALT, seed=0)
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") / DRAWS_PER_SALT).alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"), *keys)
         .limit(MAX_HOT_KEYS)
-    )
+    ).hint("broadcast")
     n_salts = F.coalesce("_n_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(spread_by), n_salts)
+    one_salt = F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     left = rows.join(hot_keys, keys, "left").select(*rows.columns, one_salt.alias("_salt"))
     right = lookup.join(hot_keys, keys, "left").select(*lookup.columns, every_salt.alias("_salt"))
@@ -55,8 +57,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        self._table, self._keys = checkpoint(table), list(keys)
-        self._bytes = self._table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        self.table, self._keys = checkpoint(table), list(keys)
+        self._bytes = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
 
     @property
     def is_empty(self) -> bool:
@@ -65,5 +67,5 @@ class Lookup:
     def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table."""
         if self.is_empty or self._bytes <= MAX_BROADCAST_BYTES:
-            return rows.join(F.broadcast(self._table), self._keys, how)
-        return salted_join(rows, self._table, self._keys, spread_by, how)
+            return rows.join(F.broadcast(self.table), self._keys, how)
+        return salted_join(rows, self.table, self._keys, spread_by, how)

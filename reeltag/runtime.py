@@ -76,13 +76,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, self_sufficient_bytes: int = SELF_SUFFICIENT_BYTES) -> DataFrame:
     """Deal the rows of a small input out over the cores, ahead of much work per row.
 
     Input that keeps the cluster busy by itself, going by Spark's size estimate, is left alone.
     """
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    if BYTES_PER_TASK < size < cores * SELF_SUFFICIENT_BYTES:
+    if BYTES_PER_TASK < size < cores * self_sufficient_bytes:
         return rows.repartition(min(cores, math.ceil(size / BYTES_PER_TASK)))
     return rows
 

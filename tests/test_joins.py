@@ -36,6 +36,15 @@ def test_a_key_with_half_the_rows_is_spread_over_tasks(unaided):
     assert max(load for _, load in loads) < 1000
 
 
+def test_copies_of_one_row_are_spread_over_tasks(unaided):
+    copies = unaided.range(4000, numPartitions=40).select(
+        (F.col("id") * 0).alias("key"), F.lit("same").alias("content")
+    )
+    joined = salted_join(copies, skewed_inputs(unaided)[1], ["key"], "content")
+    loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 4000 and max(loads) < 1500
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(unaided, monkeypatch):
     rows, table = skewed_inputs(unaided)
     small = Lookup(table, ["key"]).join(rows, "id")
