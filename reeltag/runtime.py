@@ -12,6 +12,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -71,6 +72,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def digest(rows: DataFrame) -> str:
+    """A short text that changes whenever the rows do, but not with their order."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
+    return "{}:{}".format(*rows.agg(F.count("*"), total).first())
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's guess at the stored size of some rows. No job is run for it."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

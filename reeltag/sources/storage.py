@@ -6,11 +6,15 @@ import json
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_tables: ContextVar[list[Owned]] = ContextVar("scratch_tables")
+
 
 class Location:
     """A file or folder on shared storage. It need not exist."""
@@ -70,14 +74,22 @@ class Location:
         if not self.exists():
             write(self.path)
             return
-        parent, name = posixpath.split(self.path.rstrip("/"))
-        replaced = Location(self.spark, posixpath.join(parent, "_replaced"))
-        draft = replaced.new_folder("draft")
+        draft = self._aside("draft")
         write(draft.path)
-        self._move_to(replaced / f"{name}-{uuid.uuid4().hex}")
+        self.take_over(draft)
+
+    def take_over(self, draft: Location) -> None:
+        """Move a finished file or folder here. Earlier content is kept in ``_replaced``."""
+        if self.exists():
+            self._move_to(self._aside(self._handle.getName()))
         draft._move_to(self)
 
+    def _aside(self, prefix: str) -> Owned:
+        parent = posixpath.dirname(self.path.rstrip("/"))
+        return Location(self.spark, posixpath.join(parent, "_replaced")).new_folder(prefix)
+
     def _move_to(self, target: Location) -> None:
+        self._files.mkdirs(target._handle.getParent())
         if not self._files.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
@@ -123,15 +135,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table that outlives executors but not the application.
 
     Unlike a checkpoint, the table is compressed and splittable, and readers skip the columns that
-    they do not need.
+    they do not need. Within a `scratch_scope`, it lasts only until the end of that.
     """
     spark = rows.sparkSession
     folder = checkpoint_root(spark).new_folder("reeltag-scratch")
     rows.write.parquet(folder.path)
     folder.remove_on_exit()
+    _scratch_tables.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables that this thread `materialize`s in a block, which must store its results."""
+    token = _scratch_tables.set([])
+    try:
+        yield
+    finally:
+        made = _scratch_tables.get()
+        _scratch_tables.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a small result once, as a reliable checkpoint."""
     checkpoint_root(rows.sparkSession)

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from reeltag.sources import versioned
-from reeltag.sources.storage import Location, checkpoint_root, materialize
+from reeltag.sources.storage import Location, checkpoint_root, materialize, scratch_scope
 from reeltag.sources.versioned import VersionedTable
 from tests.helpers import Stopped, frame, stop_at_call, tuples
 
@@ -15,6 +15,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope():
+        file = Location(spark, materialize(earlier).inputFiles()[0])
+        assert file.exists()
+    assert not file.exists() and earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
