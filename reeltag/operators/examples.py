@@ -22,6 +22,7 @@ from reeltag.functions.text import tokens
 from reeltag.operators.features import Idf
 from reeltag.operators.joins import Lookup
 from reeltag.runtime import spread, union_all
+from reeltag.sources.storage import materialize
 
 # Bytes of text up to which a title's terms are gathered without being counted first.
 ORDINARY_TITLE_BYTES = 2**20
@@ -43,13 +44,25 @@ def title_vectors(catalogue: Catalogue, options: RunOptions) -> DataFrame:
     lists = {name: sampled.stacked([name]) for name in options.needed_lists}
     huge = _huge_titles(union_all(lists.values()))
     rows = union_all(spread(part) if name == PLOT else part for name, part in lists.items())
+    columns = ["title", "view_name", row_buckets(options).alias("buckets")]
     if huge.is_empty:
-        titles = _gather_then_count(rows, options)
-    else:
-        titles = _gather_then_count(huge.join(rows, "content", "left_anti"), options).unionByName(
-            _count_then_gather(huge.join(rows, "content", "left_semi"), options)
-        )
+        return _described(_gather_then_count(rows.select(*columns), options), options)
+    # The text is read and hashed once, and both routes go on from the stored buckets.
+    hashed = materialize(huge.join(rows, "content", "left").select(*columns, "is_huge"))
+    ordinary = _gather_then_count(hashed.where(F.isnull("is_huge")), options)
+    terms = hashed.where("is_huge").withColumn("bucket", F.explode("buckets"))
+    counts = terms.groupBy("title", "view_name", "bucket").agg(F.count("*").alias("value"))
+    return _described(ordinary, options).unionByName(vectors_from_counts(counts, options))
 
+
+def vectors_from_counts(counts: DataFrame, options: RunOptions) -> DataFrame:
+    """`title_vectors` from one ``value`` per ``title``, ``view_name`` and ``bucket``."""
+    gathered = _by_list(counts, F.struct("bucket", "value"), options.needed_lists)
+    ordered = gathered.withColumns({name: F.sort_array(name) for name in options.needed_lists})
+    return _described(ordered, options)
+
+
+def _described(titles: DataFrame, options: RunOptions) -> DataFrame:
     positions = F.col(GENRES)["bucket"]
     has_genre = F.size(positions) > 0
     is_labelled = has_genre if options.keep_other_genres else F.exists(positions, lambda p: p >= 0)
@@ -72,10 +85,11 @@ def _huge_titles(rows: DataFrame) -> Lookup:
     stride, length = ORDINARY_TITLE_BYTES // DRAWS_PER_LIMIT, F.octet_length("content")
     drawn = rows.where(F.rand(seed=0) * stride < length)
     sizes = drawn.groupBy("title").agg(F.sum(F.greatest(length, F.lit(stride))).alias("size"))
-    return Lookup(sizes.where(F.col("size") > ORDINARY_TITLE_BYTES).select("title"), ["title"])
+    huge = sizes.where(F.col("size") > ORDINARY_TITLE_BYTES)
+    return Lookup(huge.select("title", F.lit(True).alias("is_huge")), ["title"])
 
 
-def _row_buckets(options: RunOptions) -> Column:
+def row_buckets(options: RunOptions) -> Column:
     """The buckets of a stacked row's terms. A genre's is its position, or -1 if not chosen."""
     name, content = F.col("view_name"), F.col("content")
 
@@ -98,8 +112,7 @@ def _by_list(rows: DataFrame, item: Column, names: Sequence[str]) -> DataFrame:
     return titles.withColumn("in_all_lists", F.least(*map(F.size, names)) > 0)
 
 
-def _gather_then_count(rows: DataFrame, options: RunOptions) -> DataFrame:
-    hashed = rows.select("title", "view_name", _row_buckets(options).alias("buckets"))
+def _gather_then_count(hashed: DataFrame, options: RunOptions) -> DataFrame:
     gathered = _by_list(hashed, F.col("buckets"), options.needed_lists)
     return gathered.withColumns({name: _counted(name) for name in options.needed_lists})
 
@@ -122,13 +135,6 @@ def _counted(bucket_arrays: str) -> Column:
     """)
 
 
-def _count_then_gather(rows: DataFrame, options: RunOptions) -> DataFrame:
-    terms = rows.select("title", "view_name", F.explode(_row_buckets(options)).alias("bucket"))
-    counts = terms.groupBy(*terms.columns).agg(F.count("*").alias("value"))
-    gathered = _by_list(counts, F.struct("bucket", "value"), options.needed_lists)
-    return gathered.withColumns({name: F.sort_array(name) for name in options.needed_lists})
-
-
 def tfidf_values(idf: Idf) -> Column:
     """The counts of a title's plot vector times their IDF, as an array in the same order.
 
@@ -201,8 +207,8 @@ class Census:
     fingerprint: int
 
 
-def take_census(vectors: DataFrame, options: RunOptions) -> Census:
-    """Measure title vectors in one pass.
+def take_census(vectors: DataFrame, options: RunOptions, training: Column) -> Census:
+    """Measure title vectors in one pass. ``training`` tells which are trained on.
 
     When sampling, ``labelled`` counts only titles that kept a row of the last view, so that it
     shrinks with the sample although genres themselves are not sampled.
@@ -221,7 +227,7 @@ def take_census(vectors: DataFrame, options: RunOptions) -> Census:
         F.coalesce(F.sum(F.when(trains, F.size(view))), F.lit(0)).alias(view)
         for view in options.views
     ]
-    measured = vectors.withColumn("trains", is_training_title(options)).agg(
+    measured = vectors.withColumn("trains", training).agg(
         F.struct(*titles).alias("titles"),
         F.struct(*entries).alias("entries"),
         F.bit_xor(F.xxhash64(*vectors.columns)).alias("fingerprint"),

@@ -2,7 +2,8 @@
 
 The titles stay where they are, packed once into cached blocks. A step broadcasts the weights,
 each task adds up the gradient of its blocks for all genres at once, and the partial sums are
-combined. What moves per step is bounded by the hash width and does not grow with the titles.
+combined. What a task receives and sends is bounded by the hash width, so a step's traffic grows
+with the number of tasks. That is why they are few and large.
 
 This is the library's only use of an RDD. The blocks are opaque to the query planner, and planning
 the same job anew for every step would double its latency.
@@ -14,6 +15,7 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,10 @@ from pyspark.sql import DataFrame
 from reeltag.operators.kernels import (
     Block,
     add_product,
+    add_stripes,
     deflate,
     inflate,
-    narrowed,
     pack_block,
-    widened_sum,
 )
 
 Batches = Iterator[pa.RecordBatch]
@@ -120,7 +121,8 @@ class PackedTitles:
             add_blocks = _summer(shared, loss, genres, sum_type, self._n_stripes)
             parts = self._blocks.mapPartitions(add_blocks)
             if self._n_tasks * weights.size * sum_type.itemsize > MAX_FETCH_BYTES:
-                parts = parts.mapValues(narrowed).reduceByKey(widened_sum, self._n_stripes)
+                by_stripe = parts.mapValues(deflate).partitionBy(self._n_stripes)
+                parts = by_stripe.mapPartitions(partial(add_stripes, sum_type))
             return parts.mapValues(deflate).collect()
         finally:
             shared.destroy()

@@ -7,6 +7,7 @@ plain arrays (row numbers, columns, values), so that NumPy multiplies it in one
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable
 from typing import Any
 
 import numpy as np
@@ -33,11 +34,6 @@ def narrowed(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(lowest), copy=False)
 
 
-def widened_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The sum of two `narrowed` arrays, in a type that it cannot overflow."""
-    return np.add(one, other, dtype=np.promote_types(one.dtype, np.int64))
-
-
 def deflate(numbers: np.ndarray) -> tuple:
     """An array in a compact form for sending. Gradients are mostly zeros and small integers."""
     small = narrowed(numbers)
@@ -50,6 +46,20 @@ def inflate(deflated: tuple) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, n_bytes, "lz4"), kind).reshape(shape)
 
 
+def add_stripes(
+    sum_type: np.dtype, parts: Iterable[tuple[int, tuple]]
+) -> Iterable[tuple[int, np.ndarray]]:
+    """Add up deflated arrays by their numbers, in place. ``sum_type`` must hold any such sum."""
+    totals: dict[int, np.ndarray] = {}
+    for stripe, deflated in parts:
+        part = inflate(deflated)
+        if stripe in totals:
+            totals[stripe] += part
+        else:
+            totals[stripe] = part.astype(np.promote_types(part.dtype, sum_type))
+    return totals.items()
+
+
 def known_entries(vectors: pa.ListArray, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Row, place in ``buckets`` and value of all entries whose bucket is listed."""
     entries = vectors.flatten()
@@ -134,7 +144,11 @@ def smooth_hinge(
 
 def margin_lists(vectors: pa.ListArray, buckets: np.ndarray, weights: np.ndarray) -> pa.ListArray:
     """For each vector, its dot products with all columns of ``weights``."""
-    margins = np.zeros((len(vectors), weights.shape[1]))
-    add_product(margins, to_slabs(*known_entries(vectors, buckets)), weights)
-    offsets = np.arange(len(vectors) + 1, dtype=np.int32) * weights.shape[1]
-    return pa.ListArray.from_arrays(offsets, margins.ravel())
+    return product_lists(to_slabs(*known_entries(vectors, buckets)), len(vectors), weights)
+
+
+def product_lists(sparse: list[Slab], n_rows: int, dense: np.ndarray) -> pa.ListArray:
+    """The rows of ``sparse @ dense``."""
+    product = add_product(np.zeros((n_rows, dense.shape[1])), sparse, dense)
+    offsets = np.arange(n_rows + 1, dtype=np.int32) * dense.shape[1]
+    return pa.ListArray.from_arrays(offsets, product.ravel())

@@ -12,11 +12,12 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltag.config import PLOT, RunOptions
@@ -31,6 +32,9 @@ log = logging.getLogger(__name__)
 
 L2_STRENGTH = 0.01
 
+# Weights are updated in runs of rows that stay in the processor's cache, by a few threads.
+UPDATE_ROWS, UPDATE_THREADS = 8192, 4
+
 
 @dataclass(frozen=True)
 class Twins:
@@ -69,6 +73,7 @@ class Trainer:
         options: Views, genres, split and encoding. The methods say how many steps to take.
         idf: The IDF to weigh plots by. By default it is that of all plots in ``vectors``.
         watch_test_titles: Also hold the test titles, so that `loss_curve` can count their errors.
+        trains: Which examples to train on, if not those that the split chooses.
     """
 
     def __init__(
@@ -77,16 +82,18 @@ class Trainer:
         options: RunOptions,
         idf: Idf | None = None,
         watch_test_titles: bool = False,
+        trains: Column | None = None,
     ) -> None:
         self.options = options
-        self.census = take_census(vectors, options)
+        trains = is_training_title(options) if trains is None else trains
+        self.census = take_census(vectors, options, trains)
         self.n_train = self.census.titles["train"]
         log.info("Titles per stage: %s", self.census.titles)
         if idf is None and PLOT in options.views:
             idf = plot_idf(vectors, options, self.census.titles[PLOT])
         self.idf = idf
         self._spark = vectors.sparkSession
-        titles = vectors.withColumn("trains", is_training_title(options))
+        titles = vectors.withColumn("trains", trains)
         titles = titles.where("is_example" if watch_test_titles else "trains")
         prepared = concurrently(self._spark, partial(self._prepare, titles), options.views)
         self.titles = {view: packed for view, (packed, _, _) in prepared.items()}
@@ -120,14 +127,15 @@ class Trainer:
         log.info("Finished %d iterations on %s", iterations, ", ".join(models))
         return ModelBank(replace(bank.options, iterations=iterations), self.n_train, models)
 
-    def refine(self, bank: ModelBank, n_steps: int) -> ModelBank:
+    def refine(self, bank: ModelBank, n_steps: int, n_known: int = 0) -> ModelBank:
         """Teach these titles to models that were trained on others.
 
         The old titles are represented by the weights they led to: only a correction to those is
         learnt and regularised, and a new title counts as one among all learnt so far. Step sizes
-        go on from where batch training stopped. Only the new titles' buckets change.
+        go on from where batch training stopped. Only the new titles' buckets change. ``n_known``
+        of the titles were learnt before in an earlier state, and are not counted again.
         """
-        n_titles = bank.n_train + self.n_train
+        n_titles = bank.n_train + self.n_train - n_known
         steps = range(bank.options.iterations + 1, bank.options.iterations + n_steps + 1)
 
         def train(view: str) -> ViewModel:
@@ -201,17 +209,27 @@ class Trainer:
         """
         twins, genres = self.twins[view], np.arange(weights.shape[1])
         scale = self.untrained.models[view].scale[twins.leaders, None]
-        group_scale, scratch = scale * twins.sizes[:, None], np.empty_like(weights)
-        for step in steps if self.n_train or watch else ():
-            per_count = np.multiply(weights, group_scale, out=scratch)
+        group_scale, per_count = scale * twins.sizes[:, None], np.empty_like(weights)
+        runs = [slice(top, top + UPDATE_ROWS) for top in range(0, len(weights), UPDATE_ROWS)]
+
+        def rescale(rows: slice) -> None:
+            np.multiply(weights[rows], group_scale[rows], out=per_count[rows])
             if fixed is not None:
-                per_count += fixed
-            pull, sums = self.titles[view].pull(per_count, kernels.hinge, genres)
-            if watch:
-                watch(*sums)
-            rate = 1 / math.sqrt(step)
-            weights *= 1 - L2_STRENGTH * rate
-            weights += np.multiply(pull, scale * (rate / max(1, n_titles)), out=scratch)
+                per_count[rows] += fixed[rows]
+
+        def update(pull: np.ndarray, rate: float, rows: slice) -> None:
+            factor = scale[rows] * (rate / max(1, n_titles))
+            weights[rows] *= 1 - L2_STRENGTH * rate
+            weights[rows] += np.multiply(pull[rows], factor, out=per_count[rows])
+            rescale(rows)
+
+        rescale(slice(None))
+        with ThreadPoolExecutor(UPDATE_THREADS) as pool:
+            for step in steps if self.n_train or watch else ():
+                pull, sums = self.titles[view].pull(per_count, kernels.hinge, genres)
+                if watch:
+                    watch(*sums)
+                list(pool.map(partial(update, pull, 1 / math.sqrt(step)), runs))
 
 
 def train(vectors: DataFrame, options: RunOptions) -> ModelBank:

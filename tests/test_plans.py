@@ -1,10 +1,12 @@
 """The physical plans have the shape that scale depends on."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from reeltag import RunOptions
+from reeltag.operators import examples
 from reeltag.operators.examples import title_vectors
 from reeltag.queries import features, history, preparation, profiling
 from reeltag.sources.tables import read_catalogue
@@ -21,6 +23,15 @@ def test_title_vectors_take_one_shuffle_and_no_join(spark, small_dir):
     assert "Join" not in plan
 
 
+def test_with_huge_titles_each_list_is_still_scanned_once(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(examples, "ORDINARY_TITLE_BYTES", 400)
+    with mock.patch.object(examples, "materialize", wraps=examples.materialize) as store:
+        vectors = title_vectors(read_catalogue(spark, small_dir), RunOptions())
+    (hashed,) = (call.args[0] for call in store.call_args_list)
+    assert physical_plan(hashed).count("FileScan") == 4
+    assert not any("movie_" in file for file in vectors.inputFiles())
+
+
 def test_only_the_chosen_views_are_read(spark, small_dir):
     vectors = title_vectors(read_catalogue(spark, small_dir), RunOptions(views=["keywords"]))
     tables = {file.rsplit("/", 1)[1] for file in vectors.inputFiles()}

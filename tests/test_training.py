@@ -7,7 +7,7 @@ from pyspark.mllib.regression import LabeledPoint
 
 from reeltag import RunOptions
 from reeltag.config import DEFAULT_GENRES
-from reeltag.operators import gradients
+from reeltag.operators import gradients, svm
 from reeltag.operators.convergence import converge
 from reeltag.operators.scoring import score, votes_by_view
 from reeltag.operators.svm import Trainer, train
@@ -119,6 +119,7 @@ def test_the_layout_of_a_large_cluster_gives_identical_weights(vectors, bank, mo
     monkeypatch.setattr(gradients, "BLOCK_ENTRIES", 200)
     monkeypatch.setattr(gradients, "MAX_WEIGHT_BYTES", 150_000)
     monkeypatch.setattr(gradients, "MAX_FETCH_BYTES", 0)
+    monkeypatch.setattr(svm, "UPDATE_ROWS", 100)
     assert_identical(train(vectors, SHORT_RUN), bank)
 
 
