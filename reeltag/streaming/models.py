@@ -9,23 +9,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltag.catalogue import Catalogue
-from reeltag.config import GENRES, PLOT, Hashing, RunOptions
+from reeltag.config import PLOT, Hashing, RunOptions
 from reeltag.functions.hashing import bucket_of
 from reeltag.functions.text import tokens
-from reeltag.operators.examples import title_vectors
-from reeltag.operators.features import Idf, explode_terms
-from reeltag.operators.joins import Lookup
+from reeltag.operators.examples import is_training_title, vectors_from_counts
+from reeltag.operators.features import Idf
 from reeltag.operators.scoring import Scorer, propose_genres
 from reeltag.operators.svm import Trainer
 from reeltag.sources.model_store import IdfStore, ModelStore
+from reeltag.sources.storage import materialize, scratch_scope
 from reeltag.sources.versioned import VersionedTable
-from reeltag.streaming.feed import first_arrivals, first_deliveries, for_each_version, well_formed
-from reeltag.streaming.history import TitleHistory
+from reeltag.streaming.feed import first_deliveries, first_sightings, for_each_version, well_formed
+from reeltag.streaming.state import changed_titles, seed_stream
 
 log = logging.getLogger(__name__)
 
 SUGGESTIONS = "line_id bigint, title string, predicted_genres array<string>"
 
+# Every plot also has this bucket, whose first sightings therefore count the titles.
+TITLE_ITSELF = -1
+
 
 def suggest_genres(
     feed: DataFrame, model_folder: str, output: str, interval: str | None = None
@@ -60,31 +63,29 @@ def maintain_idf(
 ) -> Idf:
     """Keep the IDF in ``output/idf`` equal to that of the catalogue's plots plus all sent since.
 
-    A batch adds the pairs of title and bucket that appear in it for the first time. To tell which
-    those are, only the earlier plots of its own titles are cut into words again.
+    The stream's state is the set of pairs of title and bucket seen so far, starting with those of
+    the catalogue as it was at the first run. A batch adds the pairs that are new to the counts.
     """
     store = IdfStore(catalogue.spark, f"{output}/idf")
-    history = TitleHistory(catalogue, (PLOT,), output)
     if not store.table.exists():
-        store.save(Idf.fit(catalogue.rows(PLOT), hashing), version=0)
+        store.save(Idf.fit(catalogue.rows(PLOT).limit(0), hashing), version=0)
+    hashing = store.load().hashing
 
-    def merge(lines: DataFrame, version: int) -> None:
+    def merge(new_pairs: DataFrame, version: int) -> None:
         if store.table.version == version:
             return
-        old, plots = store.load(), history.extend(lines, version)
-
-        def first_seen_now(rows: DataFrame, *keys: str) -> DataFrame:
-            firsts = rows.groupBy(*keys).agg(F.min("version").alias("version"))
-            return firsts.where(F.col("version") == version)
-
-        bucket = bucket_of(F.col("term"), old.hashing)
-        words = explode_terms(plots, PLOT).withColumn("bucket", bucket)
-        added = first_seen_now(words, "title", "bucket").select("bucket", F.lit(1).alias("df"))
+        old, of_title = store.load(), F.col("bucket") == TITLE_ITSELF
+        added = new_pairs.where(~of_title).select("bucket", F.lit(1).alias("df"))
         merged = old.frequencies.unionByName(added).groupBy("bucket").agg(F.sum("df").alias("df"))
-        n_documents = old.n_documents + first_seen_now(plots, "title").count()
-        store.save(Idf(merged, n_documents, old.hashing), version)
-
-    for_each_version(well_formed(feed, [PLOT]), merge, output, interval)
+        n_documents = old.n_documents + new_pairs.where(of_title).count()
+        store.save(Idf(merged, n_documents, hashing), version)
+
+    sent = well_formed(feed, [PLOT]).select("title", "content")
+    plots = seed_stream(catalogue.rows(PLOT), output).unionByName(sent)
+    buckets = F.transform(tokens(F.col("content")), lambda word: bucket_of(word, hashing))
+    bucket = F.explode(F.array_union(buckets, F.lit([TITLE_ITSELF]))).alias("bucket")
+    pairs = first_sightings(plots.select("title", bucket), ["title", "bucket"])
+    for_each_version(pairs, merge, output, interval)
     return store.load()
 
 
@@ -96,10 +97,11 @@ def update_models(
     steps_per_batch: int = 30,
     interval: str | None = None,
 ) -> ModelStore:
-    """Go on training stored models on titles as they become examples.
+    """Go on training stored models on examples as their lines arrive.
 
-    A title is learnt once, in the batch that brings its last missing view or its first genre; the
-    rest may have come in earlier batches or be in ``catalogue``, which the models were trained on.
+    A title is learnt in the batch that brings its last missing view or its first genre, and again,
+    whole, in every batch that brings it another line. Its other lines may have come earlier or be
+    in ``catalogue``, which the models were trained on. It counts once among the training titles.
     Titles on the test side of the split stay held out, and the IDF stays that of training so that
     old and new weights fit together. See `Trainer.refine` for the update itself.
 
@@ -114,33 +116,36 @@ def update_models(
     idf = trained.idf.load() if PLOT in options.views else None
     if idf is not None:
         current.idf.save(idf, version=0)
-    history = TitleHistory(catalogue, options.needed_lists, output)
 
-    def learn(lines: DataFrame, version: int) -> None:
+    @scratch_scope()
+    def learn(counts: DataFrame, version: int) -> None:
         nonlocal bank
         if current.table.version == version:
             return
-        rows = _rows_of_new_examples(history.extend(lines, version), options, version)
-        vectors = title_vectors(Catalogue.from_rows(rows, options.needed_lists), options).persist()
-        try:
+        vectors = materialize(_with_earlier_labels(counts, options))
+        relabelled = F.col("earlier_flags") != F.col("genre_flags")
+        sizes = vectors.agg(F.count("*"), F.count("earlier_flags"), F.count_if(relabelled))
+        n_titles, n_known, n_relabelled = sizes.first()
+        log.info("Batch %d has %d training titles, %d known before", version, n_titles, n_known)
+        if n_relabelled:
+            # A genre that comes late was learnt as a no. An extra turn takes that back.
+            with Trainer(vectors.where(relabelled), options, idf) as trainer:
+                bank = trainer.refine(bank, steps_per_batch, n_relabelled)
+        if n_titles:
             with Trainer(vectors, options, idf) as trainer:
-                bank = trainer.refine(bank, steps_per_batch)
-        finally:
-            vectors.unpersist()
-        log.info("Batch %d brought %d new training titles", version, trainer.n_train)
-        if trainer.n_train:
+                bank = trainer.refine(bank, steps_per_batch, n_known)
             current.save(bank, version=version)
 
     lines = first_deliveries(well_formed(feed, options.needed_lists))
-    for_each_version(lines, learn, output, interval)
+    start = catalogue.sampled(bank.options.sampling, options.sample_seed)
+    for_each_version(changed_titles(lines, start, options, output), learn, output, interval)
     return current if current.exists() else trained
 
 
-def _rows_of_new_examples(rows: DataFrame, options: RunOptions, version: int) -> DataFrame:
-    """The rows of those titles whose last missing list arrived in ``version``."""
-    if not options.keep_other_genres:
-        rows = rows.where((F.col("list_name") != GENRES) | F.col("content").isin(*options.genres))
-    names = options.needed_lists
-    complete = first_arrivals(rows, names, "version")
-    completed_now = complete.where(F.greatest(*names) == version).select("title")
-    return Lookup(completed_now, ["title"]).join(rows, spread_by="content", how="left_semi")
+def _with_earlier_labels(counts: DataFrame, options: RunOptions) -> DataFrame:
+    """The vectors of a batch's training titles, with ``earlier_flags`` if they were such before."""
+    now, before = (
+        vectors_from_counts(rows, options).where(is_training_title(options))
+        for rows in (counts, counts.where("is_old"))
+    )
+    return now.join(before.selectExpr("title", "genre_flags AS earlier_flags"), "title", "left")

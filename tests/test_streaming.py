@@ -1,13 +1,14 @@
 """The streams, fed in several batches out of order, stopped midway and restarted."""
 
-import re
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from reeltag import Catalogue, RunOptions
 from reeltag.config import DEFAULT_GENRES
@@ -18,11 +19,11 @@ from reeltag.queries import preparation_sql, streams, streams_sql
 from reeltag.runtime import union_all
 from reeltag.sources.storage import Location
 from reeltag.sources.tables import read_catalogue, table_path
-from reeltag.streaming import history, models, tables
-from reeltag.streaming.feed import first_deliveries, open_feed
+from reeltag.streaming import models, state, tables
+from reeltag.streaming.feed import first_deliveries, for_each_version, open_feed, well_formed
 from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import catalogue_of, frame, physical_plan, stop_at_call, tuples
+from tests.helpers import catalogue_of, stop_at_call, tuples
 
 
 @pytest.fixture(scope="module")
@@ -63,25 +64,84 @@ def test_the_idf_counts_each_title_once(spark, feed, odd_dir, tmp_path):
     assert_same_rows(idf.table(), run_sql(streams_sql.CURRENT_IDF, odd_dir))
 
 
-def test_a_batch_reads_only_its_own_shards_of_a_large_catalogue(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(history, "SHARD_BYTES", 100)
-    catalogue = catalogue_of(spark, plot=[(f"T{n % 40}", f"plot {n}") for n in range(80)])
-    columns = "list_name string, title string, content string"
-    history.TitleHistory(catalogue, ["plot"], str(tmp_path))
-    assert len(list(tmp_path.glob("catalogue/shard=*"))) > 4
-
-    restarted = history.TitleHistory(catalogue_of(spark, plot=[]), ["plot"], str(tmp_path))
-    known = restarted.extend(frame(spark, [("plot", "T7", "new")], columns), version=1)
-    assert tuples(known, "content", "version") == [("new", 1), ("plot 47", 0), ("plot 7", 0)]
-    assert re.search(r"PartitionFilters: \[[^\]]*shard", physical_plan(known))
-    assert restarted.extend(frame(spark, [], columns), version=2).isEmpty()
-
-
-def test_the_idf_of_a_sharded_catalogue(spark, feed, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(history, "SHARD_BYTES", 5_000)
-    idf = models.maintain_idf(feed, read_catalogue(spark, odd_dir), str(tmp_path))
-    assert (tmp_path / "catalogue" / history.LAYOUT).exists()
-    assert_same_rows(idf.table(), run_sql(streams_sql.CURRENT_IDF, odd_dir))
+def send(inbox, *lines):
+    """Deliver pairs of list name and line as one new file of the feed."""
+    inbox.mkdir(exist_ok=True)
+    number = len(list(inbox.iterdir()))
+    names, texts = zip(*lines)
+    ids = np.arange(len(lines)) + 1000 * number
+    table = pa.table({"line_id": ids, "list_name": names, "line_text": texts})
+    pq.write_table(table, inbox / f"{number}.parquet")
+
+
+@pytest.fixture
+def input_rows(monkeypatch):
+    """The number of rows that each batch of the test's streams read."""
+    sizes, stop = [], StreamingQuery.stop
+
+    def note_and_stop(query):
+        sizes.extend(progress.numInputRows for progress in query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    return sizes
+
+
+def test_the_idf_starts_from_the_catalogue_once_and_then_reads_only_new_lines(
+    spark, tmp_path, input_rows
+):
+    plots, inbox = [(f"T{n}", "old") for n in range(50)], tmp_path / "inbox"
+
+    def catch_up(catalogue_plots):
+        catalogue = catalogue_of(spark, plot=catalogue_plots)
+        return models.maintain_idf(open_feed(spark, str(inbox)), catalogue, str(tmp_path))
+
+    send(inbox, ("plot", "T1:::old new"))
+    catch_up(plots)
+    send(inbox, ("plot", "B:::new"), ("plot", "T1:::new"))
+    idf = catch_up(plots + [("B", "new")])
+    expected = {brute_force.bucket("old"): 50, brute_force.bucket("new"): 2}
+    assert (idf.n_documents, dict(tuples(idf.frequencies))) == (51, expected)
+    assert input_rows == [51, 2]
+
+
+def test_a_title_that_is_split_by_bucket_comes_out_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "ROWS_PER_SHARD", 10)
+    cast = [("Serial", f"actor {n % 20}") for n in range(60)] + [("Other", "actor 1")]
+    catalogue = catalogue_of(spark, actors=cast, genres=[("Serial", "Short")])
+    send(tmp_path / "inbox", ("actors", "actor 0\tSerial"), ("genres", "Serial\tDrama"))
+    lines, found = well_formed(open_feed(spark, str(tmp_path / "inbox"))), []
+    counts = state.changed_titles(lines, catalogue, RunOptions(["actors"]), str(tmp_path))
+    for_each_version(counts, lambda rows, _: found.extend(tuples(rows)), str(tmp_path), None)
+    expected = [("actors", brute_force.bucket(f"actor {n}"), 3 + (n == 0), True) for n in range(20)]
+    expected += [("genres", -1, 1, True), ("genres", 1, 1, False)]
+    assert sorted(found) == sorted(("Serial", *row) for row in expected)
+    assert tuples(spark.read.parquet(str(tmp_path / "seed" / "shards"))) == [("Serial", 7)]
+
+
+def test_lines_that_come_after_a_title_is_complete_are_learnt(spark, tmp_path, input_rows):
+    *known, title = brute_force.titles_on_side(4, training=True)
+    catalogue = catalogue_of(
+        spark, keywords=[(old, "battle") for old in known], genres=[(old, "War") for old in known]
+    )
+    options, inbox = RunOptions(["keywords"], ["Drama", "Comedy", "War"], 2), tmp_path / "inbox"
+    train_and_store(catalogue, options, str(tmp_path / "trained"))
+
+    def catch_up(*lines):
+        send(inbox, *((name, f"{title}\t{content}") for name, content in lines))
+        folders = str(tmp_path / "trained"), str(tmp_path)
+        bank = models.update_models(open_feed(spark, str(inbox)), catalogue, *folders, 4).load()
+        model = bank.models["keywords"]
+        assert bank.n_train == 4
+        return dict(zip(model.buckets, np.sign(model.weights.round(1)).tolist()))
+
+    first = catch_up(("keywords", "wedding"), ("genres", "Drama"))
+    second = catch_up(("genres", "Comedy"))
+    third = catch_up(("keywords", "cake"))
+    assert first[brute_force.bucket("wedding")] == [1, -1, -1]
+    assert second[brute_force.bucket("wedding")] == [1, 1, -1]
+    assert third[brute_force.bucket("cake")][1] == 1
+    assert input_rows[1:] == [1, 1]
 
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
@@ -91,9 +151,9 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
     writer = lines.writeStream.format("memory").queryName("thinned").trigger(availableNow=True)
     query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
     query.awaitTermination()
-    (state,) = query.recentProgress[0].stateOperators
+    (operator,) = query.recentProgress[0].stateOperators
     assert spark.table("thinned").count() == 20_001
-    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert operator.customMetrics["numDroppedDuplicateRows"] < 10
 
 
 def test_ingestion_goes_on_where_it_stopped(spark, odd_dir, tmp_path):
@@ -119,7 +179,7 @@ def test_suggestions_do_not_depend_on_batches(spark, feed, odd_dir, tmp_path):
     assert any(genres for _, _, genres in expected)
 
 
-def test_updated_models_learn_each_new_title_once_and_err_less(spark, medium_dir, tmp_path):
+def test_updated_models_count_each_new_title_once_and_err_less(spark, medium_dir, tmp_path):
     """The catalogue lacks most genres and some casts, and the feed brings them in two batches."""
     options = RunOptions(iterations=20, voting_rule="majority")
     whole = read_catalogue(spark, medium_dir)
