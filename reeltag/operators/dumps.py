@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltag.config import ACTORS, PLOT
 from reeltag.functions.text import strip_line_end
 from reeltag.operators.joins import Lookup
-from reeltag.operators.lists import accepted, parse_lines, rejected
+from reeltag.operators.lists import INVALID_TEXT, accepted, parse_lines, rejected
 from reeltag.operators.ordered import carry_forward, strip_header
 from reeltag.sources.storage import materialize
 
@@ -21,7 +21,10 @@ PAYLOAD_START = 5
 # What separates the fields of an actor dump: a tab, or two or more white-space characters.
 CREDIT_SEPARATOR = r"\s{2,}|\t"
 
-RECORD = ("file_name", "record")
+# Stands for the actor of a line that is not valid text. No real name holds a separator.
+UNREADABLE_NAME = "\t"
+
+LINE, RECORD = ("file_name", "line_no"), ("file_name", "record")
 
 # A record is named after the separator before it. This stands in for the first of a file.
 FIRST_RECORD = -(2**63)
@@ -45,51 +48,66 @@ def parse_dump(lines: DataFrame, name: str, keep_unclosed: bool = False) -> Pars
         return assemble_plots(lines, keep_unclosed)
     body = strip_header(lines).withColumn("list_name", F.lit(name))
     checked = fill_down_credits(body) if name == ACTORS else parse_lines(body)
-    return ParsedDump(
-        accepted(checked).select("file_name", "line_no", "title", "content"),
-        rejected(checked).select("file_name", "line_no", "line_text", "reason"),
-    )
+    flawed = rejected(checked)
+    if name == ACTORS:
+        flawed = Lookup(flawed.select(*LINE, "reason"), LINE).join(lines, spread_by="line_no")
+    rows = accepted(checked).select(*LINE, "title", "content")
+    return ParsedDump(rows, flawed.select(*LINE, "line_text", "reason"))
 
 
 def fill_down_credits(lines: DataFrame) -> DataFrame:
     """One row per credit of an actor dump, which names an actor only on the first of its lines.
 
     The actor, in ``content``, carries on over empty lines but not into another file. A credit
-    before any name gets the ``reason`` ``no_actor``.
+    before any name gets the ``reason`` ``no_actor``. One whose line, or whose actor's line, is not
+    valid text gets `INVALID_TEXT`.
     """
     fields = lines.withColumn("fields", F.split("line_text", CREDIT_SEPARATOR, 3))
     name, title = (F.nullif(F.get("fields", place), F.lit("")) for place in (0, 1))
-    named = fields.select("file_name", "line_no", name.alias("name"), title.alias("title"))
+    is_text = F.is_valid_utf8("line_text")
+    name = F.when(is_text | name.isNull(), name).otherwise(UNREADABLE_NAME)
+    named = fields.select(*LINE, name.alias("name"), title.alias("title"), is_text.alias("is_text"))
     actor = F.coalesce("name", "earlier_name")
     credits = carry_forward(named, "name", "earlier_name").where(F.isnotnull("title"))
-    return materialize(
-        credits.select(
-            "file_name",
-            "line_no",
-            "title",
-            actor.alias("content"),
-            F.when(actor.isNull(), F.concat(F.lit("\t"), "title")).alias("line_text"),
-            F.when(actor.isNull(), "no_actor").alias("reason"),
-        )
-    )
+    readable = F.col("is_text") & (actor != UNREADABLE_NAME)
+    reason = F.when(actor.isNull(), "no_actor").when(~readable, INVALID_TEXT).alias("reason")
+    return materialize(credits.select(*LINE, "title", actor.alias("content"), reason))
 
 
 def tagged_lines(lines: DataFrame) -> DataFrame:
     """The lines of a plot dump that matter, with their ``tag`` and, unless closing, ``payload``."""
+    return _tagged(lines).select(*LINE, "tag", "payload")
+
+
+def _tagged(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     closes = text.startswith(CLOSING_TAG)
-    return lines.where(closes | text.startswith(TITLE_TAG) | text.startswith(TEXT_TAG)).select(
-        "file_name",
-        "line_no",
-        F.when(closes, CLOSING_TAG).otherwise(F.substring(text, 1, len(TITLE_TAG))).alias("tag"),
-        F.when(~closes, F.substr(strip_line_end(text), F.lit(PAYLOAD_START))).alias("payload"),
+    return lines.where(closes | text.startswith(TITLE_TAG) | text.startswith(TEXT_TAG)).withColumns(
+        {
+            "tag": F.when(closes, CLOSING_TAG).otherwise(F.substring(text, 1, len(TITLE_TAG))),
+            "payload": F.when(~closes, F.substr(strip_line_end(text), F.lit(PAYLOAD_START))),
+        }
     )
 
 
+def _usual_line() -> Column:
+    return F.concat_ws(" ", "tag", "payload")
+
+
 def record_lines(lines: DataFrame) -> DataFrame:
-    """`tagged_lines` with the ``record`` that each belongs to, its closing line included."""
-    closed_at = F.when(F.col("tag") == CLOSING_TAG, F.col("line_no"))
-    tagged = tagged_lines(lines).withColumn("closed_at", closed_at)
+    """`tagged_lines` with the ``record`` that each belongs to, its closing line included.
+
+    The few title and text lines that their tag and payload do not spell out keep their
+    ``unusual_line``.
+    """
+    closes = F.col("tag") == CLOSING_TAG
+    tagged = _tagged(lines).select(
+        *LINE,
+        "tag",
+        "payload",
+        F.when(~closes, F.nullif("line_text", _usual_line())).alias("unusual_line"),
+        F.when(closes, F.col("line_no")).alias("closed_at"),
+    )
     carried = carry_forward(tagged, "closed_at", "record")
     return carried.withColumn("record", F.coalesce("record", F.lit(FIRST_RECORD))).drop("closed_at")
 
@@ -109,6 +127,7 @@ def audit_records(records: DataFrame) -> DataFrame:
         .when(F.min(F.when(is_title, line_no)) > F.min(line_no), "plot_first")
         .when(F.count_if(is_title & has_payload) == 0, "empty_title")
         .when(F.count_if(is_text & has_payload) == 0, "no_plot")
+        .when(F.count_if(~F.is_valid_utf8(F.coalesce("unusual_line", "payload"))) > 0, INVALID_TEXT)
         .when(F.count_if(F.col("tag") == CLOSING_TAG) == 0, "unclosed")
         .otherwise("good")
     )
@@ -141,9 +160,8 @@ def assemble_plots(lines: DataFrame, keep_unclosed: bool = False) -> ParsedDump:
     title = F.col("pieces")[0]
     plot = F.concat(F.array_join(F.slice("pieces", 2, F.size("pieces")), " "), F.lit(" "))
     flawed = flaws.join(content, spread_by="line_no")
+    line_text = F.coalesce("unusual_line", _usual_line())
     return ParsedDump(
-        good.select("file_name", "line_no", title.alias("title"), plot.alias("content")),
-        flawed.select(
-            "file_name", "line_no", F.concat_ws(" ", "tag", "payload").alias("line_text"), "reason"
-        ),
+        good.select(*LINE, title.alias("title"), plot.alias("content")),
+        flawed.select(*LINE, line_text.alias("line_text"), "reason"),
     )

@@ -14,6 +14,9 @@ from reeltag.functions.text import is_filled
 
 PLOT_SEPARATOR, TAB = ":::", "\t"
 
+# The reason given for bytes that are not text, usually because the file has another charset.
+INVALID_TEXT = "invalid_utf8"
+
 
 class MalformedInput(ValueError):
     """A line or record is flawed, and the job was asked to fail rather than set it aside."""
@@ -37,6 +40,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(~name.isin(*LISTS), "unknown_list")
         .when(~is_filled(text), "empty_line")
+        .when(~F.is_valid_utf8(text), INVALID_TEXT)
         .when(~text.contains(separator), "no_separator")
         .when(~is_filled(first), "blank_first_field")
         .when(~is_filled(second), "blank_second_field")

@@ -17,8 +17,8 @@ from reeltag.config import LISTS, PLOT
 from reeltag.operators.dumps import parse_dump
 from reeltag.operators.lists import accepted, fail_on_any, format_lines, parse_lines, rejected
 from reeltag.operators.merges import merge_pairs, upsert_plots
-from reeltag.runtime import concurrently, together, union_all
-from reeltag.sources.storage import output_folder, write_table
+from reeltag.runtime import concurrently, digest, together, union_all
+from reeltag.sources.storage import materialize, output_folder, write_table
 from reeltag.sources.textfiles import scan_dump, write_lines
 from reeltag.sources.versioned import VersionedTable
 
@@ -61,13 +61,17 @@ def prepare_list(
     """Turn one raw dump into its one-line list, replacing an earlier run's, and return its rows.
 
     Every row is written as it is. Plot lists have no way to escape ``:::``, so a reader of the
-    file sees such a plot only up to there; `prepare_catalogue` keeps it whole.
+    file sees such a plot only up to there; `prepare_catalogue` keeps it whole. The rows that will
+    not read back unchanged are also listed in ``quarantine/<list>_lossy``.
     """
     rows, flawed = parse_dump(_lines_of(spark, name, dump), name, keep_unclosed)
+    rows = materialize(rows) if name == PLOT else rows
+    lines = format_lines(rows, name)
     together(
         spark,
         lambda: quarantine(flawed, output, name),
-        lambda: write_lines(format_lines(rows, name), f"{output}/lists/{name}"),
+        lambda: quarantine(rejected(lines).drop("title", "content"), output, f"{name}_lossy"),
+        lambda: write_lines(lines, f"{output}/lists/{name}"),
     )
     return rows
 
@@ -84,16 +88,17 @@ def stored_catalogue(spark: SparkSession, folder: str, names: Iterable[str] = LI
 def prepare_catalogue(
     spark: SparkSession, dumps: Mapping[str, DumpSource], output: str
 ) -> Catalogue:
-    """Parse raw dumps into stored tables. A list that an earlier run finished is not read again."""
+    """Parse raw dumps into stored tables. A list is reused as long as its dump is the same."""
 
     def prepare(name: str) -> DataFrame:
-        table = _list_table(spark, output, name)
-        if table.exists():
+        table, lines = _list_table(spark, output, name), _lines_of(spark, name, dumps[name])
+        source = digest(lines)
+        if table.notes.get("source") == source:
             log.info("Reusing the finished %s list", name)
         else:
-            rows, flawed = parse_dump(_lines_of(spark, name, dumps[name]), name)
+            rows, flawed = parse_dump(lines, name)
             quarantine(flawed, output, name)
-            table.replace(rows)
+            table.replace(rows, source=source)
         return table.read()
 
     return Catalogue(concurrently(spark, prepare, dumps))
@@ -132,7 +137,7 @@ def merge_delivery(
 
     def merge(name: str) -> DataFrame:
         table, lines = _list_table(spark, output, name), _lines_of(spark, name, dumps[name])
-        delivery = list(lines.agg(F.count("*"), F.bit_xor(F.xxhash64(*lines.columns))).first())
+        delivery = digest(lines)
         if table.notes.get("delivery") == delivery:
             log.info("The %s list already has this delivery", name)
             return table.read()

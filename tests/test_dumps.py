@@ -46,6 +46,25 @@ def test_an_actor_carries_on_until_the_next_name(spark):
     assert tuples(flawed, "line_no", "reason") == [(1, "no_actor")]
 
 
+@pytest.mark.parametrize(
+    ("name", "lines", "reasons"),
+    [
+        ("keywords", [b"Caf\xe9\tparis"], ["invalid_utf8"]),
+        ("plot", [b"MV: T", b"PL: caf\xe9", b"PL: \xe9 "], ["invalid_utf8"] * 3),
+        ("plot", [b"MV:\tT \t", b"PL:"], ["no_plot"] * 2),
+        ("actors", [b"\t\tFilm (2000)  [Role]  <1>"], ["no_actor"]),
+        ("actors", [b"Zo\xeb\tAlpha", b"\t\tBeta"], ["invalid_utf8"] * 2),
+    ],
+)
+def test_flawed_lines_are_set_aside_byte_for_byte(spark, name, lines, reasons):
+    raw = frame(spark, enumerate(lines), "line_no bigint, bytes binary")
+    dump = raw.selectExpr("'dump' AS file_name", "line_no", "string(bytes) AS line_text")
+    rows, flawed = parse_dump(dump, name)
+    assert rows.isEmpty()
+    found = flawed.orderBy("line_no").selectExpr("binary(line_text)", "reason").collect()
+    assert found == list(zip(lines, reasons))
+
+
 def test_only_the_first_marker_ends_the_header(spark):
     lines = numbered(spark, ["a\tb", "= ", "===", "c\td", "=", "e\tf"])
     assert tuples(strip_header(lines), "line_no") == [(4,), (5,), (6,)]
