@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltag.config import EPSILON, TOTAL, VOTING_RULES, RunOptions
 from reeltag.functions.genres import name_at
 from reeltag.operators.models import ModelBank
-from reeltag.operators.scoring import Scorer, predictions, vote_counts
+from reeltag.operators.scoring import predictions, score, vote_counts
 from reeltag.sources.storage import checkpoint
 
 RATE_OF = {"fp": "fp_rate", "fn": "fn_rate", "n_wrong": "wrong_rate", "n_right": "right_rate"}
@@ -105,28 +105,45 @@ def evaluate(scored: DataFrame, options: RunOptions) -> DataFrame:
     return error_table(confusions, len(options.genres))
 
 
-def evaluate_snapshots(test_titles: DataFrame, snapshots: Sequence[ModelBank]) -> DataFrame:
-    """The error table of one training run after each snapshot's ``iterations``.
+def snapshot_margins(options: RunOptions, place: int) -> dict[str, Column]:
+    """Per view, one snapshot's part of the margins from `ModelBank.side_by_side`."""
+    n_genres = len(options.genres)
+    return {view: F.slice(view, place * n_genres + 1, n_genres) for view in options.views}
 
-    The snapshots are scored as one wide bank, so together they take a single pass over the titles.
-    """
-    options = snapshots[0].options
-    n_genres, margins, voters = len(options.genres), {}, {}
-    for place, bank in enumerate(snapshots):
-        own = {
-            f"{view}_{place}": F.expr(f"slice({view}, {place * n_genres + 1}, {n_genres})")
-            for view in options.views
-        }
+
+def evaluate_snapshots(scored: DataFrame, options: RunOptions, counts: Sequence[int]) -> DataFrame:
+    """The error table after each number of ``iterations``, from those snapshots side by side."""
+    margins, voters = {}, {}
+    for place, count in enumerate(counts):
+        own = {f"{view}_{place}": part for view, part in snapshot_margins(options, place).items()}
         margins |= own
-        voters[str(bank.options.iterations)] = list(own)
-    scorer = Scorer(test_titles.sparkSession, ModelBank.side_by_side(snapshots))
-    try:
-        scored = scorer.margins(test_titles).withColumns(margins)
-        counts = confusion_counts(scored, options, voters, [options.voting_rule])
-        counts = counts.withColumn("iterations", F.col("view_set").cast("int"))
-        return checkpoint(error_table(counts, n_genres, ["iterations"]))
-    finally:
-        scorer.release()
+        voters[str(count)] = list(own)
+    found = confusion_counts(scored.withColumns(margins), options, voters, [options.voting_rule])
+    found = found.withColumn("iterations", F.col("view_set").cast("int"))
+    return error_table(found, len(options.genres), ["iterations"])
+
+
+def changed_errors(test_titles: DataFrame, old: ModelBank, new: ModelBank) -> DataFrame:
+    """Per ``genre`` and in total, each bank's errors, and those that only one of them makes."""
+    options = new.options
+    views, n_genres = options.views, len(options.genres)
+    verdicts = predictions(views, options.voting_rule)
+    rows = score(test_titles.select("genre_flags", *views, F.struct(*views).alias("spare")), old)
+    rows = score(rows.select("genre_flags", verdicts.alias("old"), "spare.*"), new)
+    rows = _with_placeholder(rows.withColumn("new", verdicts), ["old", "new"], n_genres)
+    names, truth = F.lit(list(options.genres)).alias("genre"), F.col("genre_flags").alias("y")
+    cells = rows.select("n_titles", F.inline(F.arrays_zip(names, truth, "old", "new")))
+    cases = {
+        "n": "true",
+        "old_fp": "old > y",
+        "old_fn": "old < y",
+        "new_fp": "new > y",
+        "new_fn": "new < y",
+        "n_fixed": "old <> y AND new = y",
+        "n_broken": "old = y AND new <> y",
+    }
+    sums = (F.expr(f"sum(if({case}, n_titles, 0)) AS {name}") for name, case in cases.items())
+    return cells.rollup("genre").agg(*sums).fillna({"genre": TOTAL})
 
 
 def run_totals(scored: DataFrame, options: RunOptions) -> DataFrame:

@@ -26,6 +26,10 @@ DETAIL_PATTERN = (
     r" \| too much classified: \[([^\[\]]*)\]\z"
 )
 CSV_PATTERN = r"\A[^,]+(,-?[0-9]{1,15},-?[0-9]\.[0-9]{6}){4}\z"
+PROSE_PATTERN = (
+    r"\A(?:## )?([^,]+): false-positives: (\S+) \((\S+)\) \| false-negatives: (\S+) \((\S+)\)"
+    r" \| (\S+) wrong classifications \((\S+)\) \| right classifications: (\S+) \((\S+)\)(?: ##)?\z"
+)
 EXACT_PATTERN = (
     r"\A## Total: ([0-9]{1,15}) of ([0-9]{1,15}) \([0-9][.,][0-9]{6}\)"
     r" movies completely correctly classified ##\z"
@@ -100,6 +104,11 @@ def run_lines(stored: DataFrame) -> DataFrame:
     return in_runs.withColumn("iterations", iterations)
 
 
+def prose_as_csv(line: Column) -> Column:
+    """A genre or total line in prose as it would read in CSV. Other lines stay as they are."""
+    return F.regexp_replace(line, PROSE_PATTERN, ",".join(f"${n}" for n in range(1, 10)))
+
+
 def _first_line() -> Column:
     """A group's first ``line`` by file and position. Retried runs leave later duplicates."""
     return F.min_by("line_text", F.struct("file_name", "line_no")).alias("line")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
@@ -17,9 +18,9 @@ from reeltag.config import EPSILON, MAJORITY, RunOptions
 from reeltag.functions.genres import name_at, names_where
 from reeltag.operators.examples import encoded_vector, on_training_side
 from reeltag.operators.gradients import Batches, genre_turns
-from reeltag.operators.kernels import margin_lists
+from reeltag.operators.kernels import known_entries, margin_lists, product_lists, to_slabs
 from reeltag.operators.models import ModelBank
-from reeltag.sources.storage import materialize
+from reeltag.sources.storage import checkpoint, materialize
 
 # Broadcasts that a task holds at once: enough for three views at the default width and genres.
 BROADCASTS_PER_PASS = 3
@@ -33,6 +34,23 @@ class _Piece(NamedTuple):
     shared: Broadcast
 
 
+class PackedVectors:
+    """Title vectors, laid out once for being scored by many banks of one training run."""
+
+    def __init__(self, vectors: DataFrame, bank: ModelBank) -> None:
+        self.vectors = vectors
+        buckets = {view: model.buckets for view, model in bank.models.items()}
+
+        def pack(batches: Batches) -> Batches:
+            for batch in batches:
+                slabs = {v: to_slabs(*known_entries(batch[v], buckets[v])) for v in buckets}
+                block = batch.drop_columns(list(buckets)), slabs
+                yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+        rows = vectors.withColumns({view: encoded_vector(view, bank.options) for view in buckets})
+        self.blocks = checkpoint(rows.hint("rebalance").mapInArrow(pack, "block binary"))
+
+
 class Scorer:
     """A bank, broadcast once for scoring any number of DataFrames without a shuffle.
 
@@ -59,9 +77,31 @@ class Scorer:
             rows = _with_margins(rows, pieces, dropped=finished)
             if waiting:
                 rows = materialize(rows)
+        return self._joined(rows).select(*vectors.columns)
+
+    def packed_margins(self, packed: PackedVectors) -> DataFrame:
+        """`margins` without laying the vectors out again, unless the bank takes several passes."""
+        if len(self._pieces) > BROADCASTS_PER_PASS:
+            return self.margins(packed.vectors)
+        work = [tuple(piece) for piece in self._pieces]
+
+        def add_margins(batches: Batches) -> Batches:
+            for block in (block for batch in batches for block in batch["block"]):
+                rows, slabs = pickle.loads(block.as_buffer())
+                for view, column, shared in work:
+                    margins = product_lists(slabs[view], len(rows), shared.value[1])
+                    rows = rows.append_column(column, margins)
+                yield rows
+
+        kept = packed.vectors.drop(*self.options.views).schema.fields
+        schema = StructType(kept + _margin_fields(self._pieces))
+        scored = packed.blocks.mapInArrow(add_margins, schema)
+        return self._joined(scored).select(*packed.vectors.columns)
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
+        views = self.options.views
         parts = {view: [p.column for p in self._pieces if p.view == view] for view in views}
-        whole = rows.withColumns({view: F.concat(*columns) for view, columns in parts.items()})
-        return whole.select(*vectors.columns)
+        return rows.withColumns({view: F.concat(*columns) for view, columns in parts.items()})
 
     def release(self) -> None:
         """Free the broadcasts now. DataFrames from `margins` can no longer be computed."""
@@ -74,9 +114,12 @@ def score(vectors: DataFrame, bank: ModelBank) -> DataFrame:
     return Scorer(vectors.sparkSession, bank).margins(vectors)
 
 
+def _margin_fields(pieces: Sequence[_Piece]) -> list[StructField]:
+    return [StructField(piece.column, ArrayType(DoubleType())) for piece in pieces]
+
+
 def _with_margins(rows: DataFrame, pieces: Sequence[_Piece], dropped: set[str]) -> DataFrame:
     kept = [field for field in rows.schema if field.name not in dropped]
-    added = [StructField(piece.column, ArrayType(DoubleType())) for piece in pieces]
     # Plain values, which executors can unpickle without this package.
     names, work = [field.name for field in kept], [tuple(piece) for piece in pieces]
 
@@ -87,7 +130,7 @@ def _with_margins(rows: DataFrame, pieces: Sequence[_Piece], dropped: set[str])
                 columns[column] = margin_lists(batch[view], *shared.value)
             yield pa.record_batch(columns)
 
-    return rows.mapInArrow(add_margins, StructType(kept + added))
+    return rows.mapInArrow(add_margins, StructType(kept + _margin_fields(pieces)))
 
 
 def _votes_at_slot(views: Sequence[str]) -> str:

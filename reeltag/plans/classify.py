@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +26,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Run:
-    """Trained models, the title vectors they came from, and their results on the test titles."""
+    """Trained models, the title vectors they came from, and their results on the test titles.
+
+    With ``stores_margins``, the test titles are scored once for all results that need them.
+    """
 
     vectors: DataFrame
     bank: ModelBank
+    stores_margins: bool = False
 
     @property
     def options(self) -> RunOptions:
@@ -38,7 +42,8 @@ class Run:
     @cached_property
     def test_margins(self) -> DataFrame:
         """The held-out titles with their ``genre_flags`` and the margins of each view."""
-        return score(self.vectors.where(is_test_title(self.options)), self.bank)
+        margins = score(self.vectors.where(is_test_title(self.options)), self.bank)
+        return materialize(margins) if self.stores_margins else margins
 
     @cached_property
     def errors(self) -> DataFrame:
@@ -81,7 +86,7 @@ def classify(
     output: str | None = None,
 ) -> Run:
     """Train, test, and write the report to ``output/report`` or else print it."""
-    run = fit(catalogue, options)
+    run = replace(fit(catalogue, options), stores_margins=style.details)
     run.report(style, output and f"{output}/report")
     return run
 
@@ -121,7 +126,7 @@ def classify_dumps(
     options: RunOptions = RunOptions(),
     style: ReportStyle = ReportStyle(csv=True),
 ) -> Run:
-    """Go from raw dumps to the report. A restart reuses the lists already stored in ``output``."""
+    """Go from raw dumps to the report. Lists stored in ``output`` from the same dumps are reused."""
     if missing := [name for name in options.needed_lists if name not in dumps]:
         raise ValueError(f"no dump given for {', '.join(missing)}")
     needed = {name: dumps[name] for name in options.needed_lists}

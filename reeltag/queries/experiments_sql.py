@@ -24,6 +24,19 @@ def _swept(views: Sequence[str], *rest: str) -> str:
 
 LEARNING_CURVE = _swept(ALL_VIEWS, "SELECT * FROM errors")
 
+OUTCOME_CHANGES = _swept(ALL_VIEWS, """
+outcomes AS (
+    SELECT *, outcome <> lag(outcome) OVER (PARTITION BY title, genre ORDER BY iterations) AS flips
+    FROM (SELECT *, if(y = 1, if(votes = 3, 'correct', 'missed'), if(votes > 0, 'extra', 'absent'))
+                    AS outcome
+          FROM test_votes)
+)""", """
+SELECT title, genre, count_if(outcome IN ('missed', 'extra'))::int AS n_wrong_runs,
+       (count(*) FILTER (flips))::int AS n_flips, arg_max(outcome, iterations) AS final_outcome,
+       coalesce(max(iterations) FILTER (flips), 0)::int AS settled_iterations
+FROM outcomes GROUP BY title, genre HAVING n_wrong_runs > 0
+""")
+
 SINGLE_VIEW_CURVES = " UNION ALL ".join(
     "(" + _swept([view], f"SELECT '{view}' AS view_name, * FROM errors") + ")" for view in ALL_VIEWS
 )

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltag.operators import history, reports
-from reeltag.plans.experiments import collate_sweeps
+from reeltag.operators.joins import Lookup
+from reeltag.plans.experiments import bundle_runs, collate_sweeps
 from reeltag.sources.storage import output_folder
 from reeltag.sources.tables import read_genres, read_table
+from reeltag.sources.textfiles import scan_run_files
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +28,21 @@ def collate_run_reports(spark: SparkSession, data_dir: str, output: str | None =
     return collate_sweeps(stored, read_genres(spark, data_dir), output_folder(spark, output))
 
 
+def bundle_run_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each stored run joined into one text file under ``output/sweeps``, and read back."""
+    stored = read_table(spark, data_dir, "run_reports")
+    root = f"{output_folder(spark, output)}/sweeps"
+    # An experiment may be called anything, whereas a folder's name must be short and plain.
+    plain = F.regexp_replace(F.left("experiment", F.lit(40)), r"\W", "_")
+    folder = F.concat_ws("-", F.lit("sweep"), plain, F.md5("experiment"))
+    bundle_runs(stored.withColumn("sweep_folder", F.concat(F.lit(f"{root}/"), folder)), root)
+    names = Lookup(stored.select(folder.alias("folder"), "experiment").distinct(), ["folder"])
+    lines = reports.run_lines(scan_run_files(spark, root)).withColumnRenamed("experiment", "folder")
+    return names.join(lines, "line_no").selectExpr(
+        "experiment", "iterations", "file_name AS run_file", "line_no AS line_pos", "line_text"
+    )
+
+
 def exact_match_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the share of titles without any error develops over each sweep, and where it peaks."""
     return history.exact_match_progress(_lines(spark, data_dir))

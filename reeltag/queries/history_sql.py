@@ -123,3 +123,11 @@ SELECT experiment, iterations, missed_genre, extra_genre, count(*) AS n_titles,
        count(*) / max(n_missing) AS share
 FROM (SELECT *, unnest(extra_genres) AS extra_genre FROM misses) GROUP BY ALL
 """)
+
+RUN_FILE_LINES = statement(_STORED, r"""
+SELECT experiment, iterations, run_folder || '.txt' AS run_file,
+       row_number() OVER (PARTITION BY experiment, iterations ORDER BY file_name, line_no)
+       AS line_pos,
+       regexp_replace(line_text, '[\r\n]', ' ', 'g') AS line_text
+FROM run_lines
+""")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltag.config import ACTORS, GENRES, KEYWORDS, PLOT
@@ -15,25 +15,35 @@ from reeltag.sources.storage import Location, materialize
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 DUMP_CHARSETS = {PLOT: UTF_8, KEYWORDS: UTF_8, ACTORS: LATIN_1, GENRES: UTF_8}
 
+# Where a run's report lies: in a run file, or in a folder of a sweep or of the main job.
+RUN_FILE = r"/(res[0-9]+)\.txt\z"
+RUN_REPORT = r"/(res[0-9]+)(?:\.txt|(?:/report)?/[^/]+)\z"
 
-def scan_lines(spark: SparkSession, path: str, charset: str = UTF_8) -> DataFrame:
+
+def _decoded(charset: str) -> Column:
+    # The text reader passes bytes on undecoded, whatever its encoding option says.
+    return F.col("value") if charset == UTF_8 else F.decode(F.col("value").cast("binary"), charset)
+
+
+def scan_lines(
+    spark: SparkSession, path: str, charset: str = UTF_8, matching: str | None = None
+) -> DataFrame:
     """Read plain or compressed files into ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
     Splits are read in parallel and numbered on their own; one row per split then tells how many
     lines precede it. The scan is stored first. That fixes the numbering against retries, unpacks
     a gzip file only once and lets later stages split it. The charset must encode line ends as
-    ASCII does.
+    ASCII does. With ``matching``, the files are those at any depth whose path has that pattern.
     """
-    text = F.col("value")
-    if charset != UTF_8:
-        # The text reader passes bytes on undecoded, whatever its encoding option says.
-        text = F.decode(text.cast("binary"), charset)
+    files = spark.read.text(path, recursiveFileLookup=bool(matching))
+    if matching:
+        files = files.where(F.col("_metadata.file_path").rlike(matching))
     scanned = materialize(
-        spark.read.text(path).select(
+        files.select(
             F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
-            text.alias("line_text"),
+            _decoded(charset).alias("line_text"),
         )
     )
     splits = scanned.groupBy("uri", "split").agg(
@@ -51,30 +61,54 @@ def scan_lines(spark: SparkSession, path: str, charset: str = UTF_8) -> DataFram
     return placed.select("file_name", line_no.alias("line_no"), "line_text")
 
 
-def scan_dump(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The numbered lines of a list's raw dump files, decoded from the charset that it uses."""
-    return scan_lines(spark, path, DUMP_CHARSETS[name])
+def scan_dump(spark: SparkSession, name: str, path: str, charset: str | None = None) -> DataFrame:
+    """The numbered lines of a list's raw dump files, by default in the charset usual for it."""
+    return scan_lines(spark, path, charset or DUMP_CHARSETS[name])
 
 
 def scan_run_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The numbered lines of all reports stored as ``root/<experiment>/<run_folder>/<file>``."""
-    steps = F.split("file_name", "/")
-    return scan_lines(spark, f"{root}/*/res*/*").select(
-        F.element_at(steps, -3).alias("experiment"),
-        F.element_at(steps, -2).alias("run_folder"),
-        F.element_at(steps, -1).alias("file_name"),
+    """The numbered lines of all reports in a sweep's folder, or in a folder of sweeps.
+
+    A run is a folder ``res<count>``, which a sweep or the main job wrote, or else the run file
+    ``res<count>.txt``. The ``experiment`` is the name of the ``sweep_folder`` that holds it.
+    """
+    lines = _scan_runs(spark, root, RUN_REPORT)
+    run, in_run_file = ["sweep_folder", "run_folder"], F.col("in_run_file")
+    folders = Lookup(lines.where(~in_run_file).select(*run).distinct(), run)
+    only_in_files = folders.join(lines.where(in_run_file), "line_no", "left_anti")
+    return lines.where(~in_run_file).unionByName(only_in_files).drop("in_run_file")
+
+
+def scan_run_files(spark: SparkSession, root: str) -> DataFrame:
+    """Like `scan_run_folders`, from the run files alone."""
+    return _scan_runs(spark, root, RUN_FILE).drop("in_run_file")
+
+
+def _scan_runs(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    sweep_folder = F.regexp_extract("file_name", f"(?s)(.*){pattern}", 1)
+    return scan_lines(spark, root, matching=pattern).select(
+        F.substring_index(sweep_folder, "/", -1).alias("experiment"),
+        F.regexp_extract("file_name", f"(?s)(.*){pattern}", 2).alias("run_folder"),
+        F.substring_index("file_name", "/", -1).alias("file_name"),
         "line_no",
         "line_text",
+        sweep_folder.alias("sweep_folder"),
+        F.col("file_name").rlike(RUN_FILE).alias("in_run_file"),
     )
 
 
-def read_list_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """List files, given by list name, as ``file_name``, ``list_name`` and ``line_text``."""
+def read_list_files(
+    spark: SparkSession, paths: Mapping[str, str], charsets: Mapping[str, str] | None = None
+) -> DataFrame:
+    """List files, given by list name, as ``file_name``, ``list_name`` and ``line_text``.
+
+    Lists that ``charsets`` does not name are read as UTF-8.
+    """
     return union_all(
         spark.read.text(path).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.lit(name).alias("list_name"),
-            F.col("value").alias("line_text"),
+            _decoded((charsets or {}).get(name, UTF_8)).alias("line_text"),
         )
         for name, path in paths.items()
     )
@@ -86,6 +120,22 @@ def write_lines(lines: DataFrame, folder: str, divide_by: Sequence[str] = ()) ->
     Location(lines.sparkSession, folder).fill(writer.text)
 
 
+def write_named_files(lines: DataFrame, root: str) -> None:
+    """Write ``line_text`` to the file that ``path`` names below ``root``, ordered by ``place``.
+
+    Tasks write the files, which then only have to be renamed, since Spark chooses its own names.
+    """
+    spark, keyed = lines.sparkSession, lines.withColumn("key", F.md5("path"))
+    staging = Location(spark, root).new_folder("_staging")
+    ordered = keyed.repartition("key").sortWithinPartitions("key", "place")
+    write_lines(ordered, staging.path, divide_by=["key"])
+    for key, path in keyed.select("key", "path").distinct().toLocalIterator():
+        folder = staging / f"key={key}"
+        (name,) = (name for name in folder.names() if name.startswith("part-"))
+        Location(spark, path).take_over(folder / name)
+    staging.remove()
+
+
 def print_lines(lines: DataFrame) -> None:
     """Print ``line_text`` in its present order, fetching one partition at a time."""
     for row in lines.select("line_text").toLocalIterator():

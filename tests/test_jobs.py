@@ -6,9 +6,11 @@ from unittest import mock
 
 import pytest
 
-from reeltag import RunOptions
+from reeltag import ReportStyle, RunOptions
 from reeltag.operators.gradients import PackedTitles
+from reeltag.operators.history import confusions
 from reeltag.operators.lists import MalformedInput
+from reeltag.operators.reports import parse_detail_lines, run_lines
 from reeltag.operators.svm import Trainer
 from reeltag.plans import experiments, prepare, progress
 from reeltag.plans.classify import classify, classify_files, fit
@@ -17,7 +19,17 @@ from reeltag.queries import profiling
 from reeltag.sources.model_store import ModelStore
 from reeltag.sources.storage import Location
 from reeltag.sources.tables import read_catalogue
-from tests.helpers import Stopped, catalogue_of, frame, lines_in, numbered, stop_at_call, tuples
+from reeltag.sources.textfiles import scan_run_folders
+from tests.helpers import (
+    Stopped,
+    catalogue_of,
+    frame,
+    lines_in,
+    numbered,
+    physical_plan,
+    stop_at_call,
+    tuples,
+)
 
 QUICK = RunOptions(views=["plot", "keywords"], genres=["Drama", "Comedy"], iterations=4)
 
@@ -98,6 +110,30 @@ def test_a_restarted_sweep_keeps_finished_runs_and_redoes_half_written_ones(cata
         experiments.sweep_iterations(catalogue, replace(QUICK, sampling=0.5), str(tmp_path), [6])
 
 
+def test_even_a_short_or_finished_sweep_refuses_other_data(spark, catalogue, odd_dir, tmp_path):
+    experiments.sweep_iterations(catalogue, QUICK, str(tmp_path), [0])
+    changed = read_catalogue(spark, odd_dir)
+    for counts in ([0], [0, 1]):
+        with pytest.raises(ValueError, match="other data"):
+            experiments.sweep_iterations(changed, QUICK, str(tmp_path), counts)
+    with pytest.raises(ValueError, match="other options"):
+        experiments.sweep_iterations(catalogue, QUICK, str(tmp_path), [0], ReportStyle())
+
+
+def test_a_detailed_sweep_equals_single_runs_and_feeds_confusions(spark, medium_dir, tmp_path):
+    catalogue = read_catalogue(spark, medium_dir)
+    style = ReportStyle(csv=False, details=True, legacy_right=True)
+    curve = experiments.sweep_iterations(catalogue, QUICK, str(tmp_path / "swept"), [0, 4], style)
+    run = classify(catalogue, QUICK, style, str(tmp_path / "single" / "res4"))
+    assert tuples(curve.where("iterations = 4").drop("iterations")) == tuples(run.errors)
+    assert "MapInArrow" not in physical_plan(run.details())
+    lines = run_lines(scan_run_folders(spark, str(tmp_path))).where("iterations = 4")
+    for rows in (lines.select("experiment", "line_text"), confusions(parse_detail_lines(lines))):
+        found = tuples(rows)
+        swept, single = ([row[1:] for row in found if row[0] == e] for e in ("swept", "single"))
+        assert swept and swept == single
+
+
 def test_a_long_sweep_goes_on_from_its_saved_weights(catalogue, tmp_path, monkeypatch):
     monkeypatch.setattr(progress, "SECONDS_PER_SAVE", 0)
     monkeypatch.setattr(experiments, "SNAPSHOT_BYTES_PER_PASS", 0)
@@ -114,7 +150,7 @@ def test_a_long_sweep_goes_on_from_its_saved_weights(catalogue, tmp_path, monkey
 
 
 def test_ablation_writes_a_report_per_combination(catalogue, tmp_path):
-    errors = experiments.ablate_views(catalogue, QUICK, str(tmp_path))
+    errors = experiments.ablate_views(catalogue, QUICK, str(tmp_path), ReportStyle(True, True))
     totals = errors.where("genre = 'Total'").collect()
     assert len(totals) == 6
     for row in totals:
@@ -122,6 +158,7 @@ def test_ablation_writes_a_report_per_combination(catalogue, tmp_path):
         lines = lines_in(folder)
         assert [line[:5] for line in lines] == ["Drama", "Comed", "## To", "Total"]
         assert lines[-1].startswith(f"Total,{row.fp},")
+        assert len(lines_in(tmp_path.joinpath("details", *folder.parts[-2:]))) == row.n / 2
 
 
 def test_collated_matrices(spark, tmp_path):
@@ -152,11 +189,21 @@ def test_preparing_a_list_writes_it_and_its_quarantine(spark, tmp_path):
     assert tuples(set_aside) == [("dump", 4, "no tab", "no_separator")]
 
 
-def test_finished_lists_are_not_read_again(spark, tmp_path):
-    prepare.prepare_catalogue(spark, {"genres": numbered(spark, ["T\tWar"])}, str(tmp_path))
-    dumps = {"genres": str(tmp_path / "gone"), "keywords": numbered(spark, ["T\theist"])}
-    lists = prepare.prepare_catalogue(spark, dumps, str(tmp_path))
-    assert tuples(lists.stacked(dumps)) == [("genres", "T", "War"), ("keywords", "T", "heist")]
+def test_lines_that_will_not_read_back_are_written_and_listed(spark, tmp_path):
+    prepare.prepare_list(spark, "plot", numbered(spark, ["MV: T", "PL: a:::b", "-"]), str(tmp_path))
+    assert lines_in(tmp_path / "lists" / "plot") == ["T:::a:::b "]
+    listed = spark.read.parquet(str(tmp_path / "quarantine" / "plot_lossy"))
+    assert tuples(listed) == [("dump", 1, "T:::a:::b ", "separator_in_field")]
+
+
+def test_a_finished_list_is_reused_only_while_its_dump_is_the_same(spark, tmp_path):
+    dumps = {"genres": numbered(spark, ["T\tWar"]), "keywords": numbered(spark, ["T\theist"])}
+    prepare.prepare_catalogue(spark, dumps, str(tmp_path))
+    dumps["genres"] = numbered(spark, ["T\tNews"])
+    with mock.patch.object(prepare, "parse_dump", wraps=prepare.parse_dump) as parse:
+        lists = prepare.prepare_catalogue(spark, dumps, str(tmp_path))
+    assert [call.args[1] for call in parse.call_args_list] == ["genres"]
+    assert tuples(lists.stacked(dumps)) == [("genres", "T", "News"), ("keywords", "T", "heist")]
 
 
 def test_a_stopped_merge_is_completed_and_a_repeated_one_changes_no_text(spark, tmp_path):

@@ -38,6 +38,7 @@ TRAINING_QUERIES = {
     classification.classify_list_files: classification_sql.SENT_LINE_ERRORS,
     classification.raw_dumps_to_report: classification_sql.DUMP_REPORT,
     experiments.iteration_sweep: experiments_sql.LEARNING_CURVE,
+    experiments.detailed_sweep_outcomes: experiments_sql.OUTCOME_CHANGES,
     experiments.view_learning_curves: experiments_sql.SINGLE_VIEW_CURVES,
     experiments.sweep_to_matrix: experiments_sql.KEYWORD_MATRIX,
     experiments.view_ablation: experiments_sql.VIEW_SET_ERRORS,
@@ -104,6 +105,7 @@ OTHER_QUERIES = {
     preparation.merge_edge_dumps: preparation_sql.MERGED_PAIRS,
     history.read_run_reports: history_sql.RUN_FIGURES,
     history.collate_run_reports: history_sql.METRIC_MATRIX,
+    history.bundle_run_reports: history_sql.RUN_FILE_LINES,
     history.exact_match_curves: history_sql.EXACT_MATCH_RATES,
     history.audit_run_reports: history_sql.RUN_AUDIT,
     history.best_iterations_per_genre: history_sql.BEST_ITERATIONS,
