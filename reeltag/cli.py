@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import SUPPRESS, ArgumentParser, Namespace
+from argparse import SUPPRESS, ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields
 from typing import Any
@@ -21,13 +21,13 @@ from reeltag.config import (
     ReportStyle,
     RunOptions,
 )
-from reeltag.plans import analyses, classify, experiments, models, prepare
+from reeltag.plans import analyses, classify, experiments, models, prepare, selection
 from reeltag.queries.registry import named_queries
 from reeltag.runtime import build_session, local_settings
 from reeltag.sources.model_store import ModelStore
 from reeltag.sources.storage import write_table
 from reeltag.sources.tables import read_catalogue
-from reeltag.sources.textfiles import read_list_files, scan_run_folders
+from reeltag.sources.textfiles import read_list_files, scan_dump, scan_run_folders
 from reeltag.streaming import models as model_streams
 from reeltag.streaming import tables as table_streams
 from reeltag.streaming.feed import open_feed
@@ -64,13 +64,19 @@ def _paths(args: Namespace, names: Iterable[str] = LISTS) -> dict[str, str]:
     return {name: path for name in names if (path := getattr(args, f"{name}_path"))}
 
 
+def _dumps(spark: SparkSession, args: Namespace, names: Iterable[str] = LISTS) -> dict:
+    charsets = dict(args.charset)
+    paths = _paths(args, names).items()
+    return {name: scan_dump(spark, name, path, charsets.get(name)) for name, path in paths}
+
+
 def _catalogue(spark: SparkSession, args: Namespace, names: Sequence[str] = ()) -> Catalogue:
     names = names or args.options.needed_lists
     if args.tables:
         return read_catalogue(spark, args.tables, names)
     if args.stored:
         return prepare.stored_catalogue(spark, args.stored, names)
-    lines = read_list_files(spark, _paths(args, names))
+    lines = read_list_files(spark, _paths(args, names), dict(args.charset))
     return Catalogue.from_rows(prepare.load_list_lines(lines, args.output, args.strict), names)
 
 
@@ -88,18 +94,25 @@ def _classify(spark: SparkSession, args: Namespace) -> None:
 
 
 def _classify_dumps(spark: SparkSession, args: Namespace) -> None:
-    """Go from raw dumps to the error report, reusing lists that an earlier run finished."""
-    classify.classify_dumps(spark, _paths(args), args.output, args.options, args.style)
+    """Go from raw dumps to the error report, reusing lists whose dumps have not changed."""
+    dumps = _dumps(spark, args, args.options.needed_lists)
+    classify.classify_dumps(spark, dumps, args.output, args.options, args.style)
 
 
 def _sweep(spark: SparkSession, args: Namespace) -> None:
-    """Write a CSV report for each of several iteration counts, keeping finished ones."""
-    experiments.sweep_iterations(_catalogue(spark, args), args.options, args.output, args.counts)
+    """Write a report for each of several iteration counts, keeping finished ones."""
+    catalogue = _catalogue(spark, args)
+    experiments.sweep_iterations(catalogue, args.options, args.output, args.counts, args.style)
 
 
 def _ablate(spark: SparkSession, args: Namespace) -> None:
-    """Write a CSV report for each combination of views and voting rule."""
-    experiments.ablate_views(_catalogue(spark, args), args.options, args.output)
+    """Write a report for each combination of views and voting rule."""
+    experiments.ablate_views(_catalogue(spark, args), args.options, args.output, args.style)
+
+
+def _bundle(spark: SparkSession, args: Namespace) -> None:
+    """Join the files of each run into one text file beside the run's folder."""
+    experiments.bundle_runs(scan_run_folders(spark, args.sweeps), args.sweeps)
 
 
 def _collate(spark: SparkSession, args: Namespace) -> None:
@@ -128,6 +141,19 @@ def _train(spark: SparkSession, args: Namespace) -> None:
         models.train_and_store(catalogue, args.options, args.output, args.save_every)
 
 
+def _cross_validate(spark: SparkSession, args: Namespace) -> None:
+    """Store models that each stop at the iteration count that cross-validation finds best."""
+    catalogue = _catalogue(spark, args)
+    choices = selection.cross_validate(catalogue, args.options, args.output, args.counts)
+    write_table(choices, f"{args.output}/choices")
+
+
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Merge a delivery, train anew and compare the errors with those of stored models."""
+    catalogue = read_catalogue(spark, args.tables)
+    selection.retrain(catalogue, _dumps(spark, args), args.model, args.output)
+
+
 def _assess(spark: SparkSession, args: Namespace) -> None:
     """Judge stored models on the held-out titles and explain what they have learnt."""
     analyses.assess_models(_model_catalogue(spark, args), args.model, args.output, args.only)
@@ -140,13 +166,14 @@ def _predict(spark: SparkSession, args: Namespace) -> None:
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn a raw dump into its one-line list."""
-    prepare.prepare_list(spark, args.list, args.dump, args.output, args.keep_unclosed)
+    lines = scan_dump(spark, args.list, args.dump, args.charset)
+    prepare.prepare_list(spark, args.list, lines, args.output, args.keep_unclosed)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge newly delivered dumps into the catalogue stored in the output folder."""
     base = read_catalogue(spark, args.tables) if args.tables else None
-    prepare.merge_delivery(spark, _paths(args), args.output, base)
+    prepare.merge_delivery(spark, _dumps(spark, args), args.output, base)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -209,6 +236,24 @@ def _numbers(text: str) -> list[int]:
     return [int(piece) for piece in text.split(",")]
 
 
+def _list_charset(text: str) -> tuple[str, str]:
+    name, charset = text.split("=")
+    if name not in LISTS:
+        raise ValueError(name)
+    return name, charset
+
+
+def _add_charsets(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--charset",
+        type=_list_charset,
+        action="append",
+        default=[],
+        metavar="LIST=CHARSET",
+        help="default: UTF-8, but ISO-8859-1 for the actor dump",
+    )
+
+
 def _add_catalogue(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("catalogue", "Read from list files unless a folder is given.")
     for name in LISTS:
@@ -223,12 +268,14 @@ def _add_catalogue(parser: ArgumentParser) -> None:
     folders = group.add_mutually_exclusive_group()
     folders.add_argument("--tables", metavar="FOLDER", help="a folder of Parquet tables")
     folders.add_argument("--stored", metavar="FOLDER", help="the output of merge or classify-dumps")
+    _add_charsets(parser)
 
 
 def _add_dumps(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("raw dumps", "Files, folders or globs, plain or gzip.")
     for name in LISTS:
         group.add_argument(f"--{name}-dump", dest=f"{name}_path", metavar="PATH")
+    _add_charsets(parser)
 
 
 def _add_genres(parser: ArgumentParser) -> None:
@@ -260,7 +307,7 @@ def _add_training(parser: ArgumentParser) -> None:
 
 def _add_report(parser: ArgumentParser) -> None:
     add = parser.add_argument_group("report").add_argument
-    add("--csv", action="store_true", help="comma-separated values instead of prose")
+    add("--csv", action=BooleanOptionalAction, default=False, help="values instead of prose")
     add("-d", "--details", action="store_true", help="add a line for every test title")
     add("--legacy-right", action="store_true", help="miscount right decisions as older reports do")
 
@@ -281,7 +328,7 @@ def _add_feed(parser: ArgumentParser) -> None:
 
 
 def _add_sweeps(parser: ArgumentParser) -> None:
-    parser.add_argument("sweeps", help="the folder that holds one output folder per sweep")
+    parser.add_argument("sweeps", help="the folder of a sweep's runs, or a folder of such folders")
 
 
 def _add_only(parser: ArgumentParser) -> None:
@@ -299,7 +346,7 @@ def build_parser() -> ArgumentParser:
 
     def command(name: str, run: Command, *groups: Callable) -> ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        _add_place(sub, needs_output=run is not _classify)
+        _add_place(sub, needs_output=run not in (_classify, _bundle))
         sub.set_defaults(run=run)
         for add_group in groups:
             add_group(sub)
@@ -307,8 +354,10 @@ def build_parser() -> ArgumentParser:
 
     command("classify", _classify, _add_catalogue, _add_training, _add_report)
     command("classify-dumps", _classify_dumps, _add_dumps, _add_training, _add_report)
-    command("sweep", _sweep, _add_catalogue, _add_training, _add_counts)
-    command("ablate", _ablate, _add_catalogue, _add_training)
+    experiment = (_add_catalogue, _add_training, _add_report)
+    command("sweep", _sweep, *experiment, _add_counts).set_defaults(csv=True)
+    command("ablate", _ablate, *experiment).set_defaults(csv=True)
+    command("bundle", _bundle, _add_sweeps)
     command("collate", _collate, _add_sweeps, _add_genres, _add_counts)
     command("analyse", _analyse, _add_sweeps, _add_genres, _add_only)
     command("profile", _profile, _add_catalogue, _add_training, _add_only)
@@ -316,12 +365,18 @@ def build_parser() -> ArgumentParser:
     sub = command("train", _train, _add_catalogue, _add_training)
     sub.add_argument("--save-every", type=int, metavar="ITERATIONS", help="default: by the clock")
     sub.add_argument("--converge", action="store_true", help="go on until nearly optimal")
+    sub = command("cross-validate", _cross_validate, _add_catalogue, _add_training)
+    usual = selection.CANDIDATE_ITERATIONS
+    sub.add_argument("--counts", type=_numbers, default=usual, help="default: 5,10,...,100")
+    sub = command("retrain", _retrain, _add_dumps, _add_model)
+    sub.add_argument("--tables", required=True, metavar="FOLDER", help="the catalogue so far")
     command("assess", _assess, _add_catalogue, _add_model, _add_only)
     command("predict", _predict, _add_catalogue, _add_model)
 
     sub = command("prepare", _prepare)
     sub.add_argument("list", choices=LISTS)
     sub.add_argument("dump", help="a file, folder or glob, plain or gzip")
+    sub.add_argument("--charset", help="default: UTF-8, but ISO-8859-1 for actors")
     sub.add_argument("--keep-unclosed", action="store_true", help="keep a plot that ends its file")
 
     sub = command("merge", _merge, _add_dumps)

@@ -66,6 +66,22 @@ def test_from_dumps_to_a_report_a_sweep_and_its_matrix(run, dumps, tmp_path):
     assert (len(matrix), matrix[2:4]) == (16, ["Music;1;0", "Music;0.500000;0.000000"])
 
 
+def test_single_runs_in_another_charset_are_collated_from_folders_or_run_files(run, tmp_path):
+    for name, place in (("keywords", 3), ("genres", 1)):
+        text = "".join(f"{film[0]}\t{film[place]}\té\n" for film in FILMS[:-1])
+        (tmp_path / name).write_text(text, "latin-1")
+    files = [f"--{name}-file={tmp_path}/{name}" for name in ("keywords", "genres")]
+    files += ["--charset=keywords=ISO-8859-1", "--charset=genres=ISO-8859-1", "--views=keywords"]
+    sweep = tmp_path / "e"
+    run("classify", *files, *TRAINING, "--csv", "-o", sweep / "res2")
+    for _ in range(2):
+        run("bundle", sweep)
+    assert (sweep / "res2.txt").read_text().splitlines() == FLAWLESS
+    (sweep / "res4.txt").write_text((sweep / "res2.txt").read_text())
+    run("collate", sweep, "--counts=2,4", "-o", tmp_path / "matrix")
+    assert lines_in(tmp_path / "matrix" / "combined" / "experiment=e")[6] == "Music;2;2"
+
+
 def test_from_report_files_to_typed_tables(spark, run, tmp_path):
     report = tmp_path / "sweeps" / "first" / "res5" / "part-0"
     report.parent.mkdir(parents=True)
