@@ -23,7 +23,7 @@ from reeltag.llm.quality import resample
 from reeltag.llm.simhash_dedup import mark_near_duplicates
 from reeltag.llm.tables import read_good_documents, read_table
 from reeltag.runtime import build_session
-from reeltag.sources.storage import output_folder, write_table
+from reeltag.sources.storage import output_folder, scratch_scope, write_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +72,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
