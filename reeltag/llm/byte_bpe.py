@@ -11,7 +11,6 @@ What counts as a letter when text is cut into pre-tokens follows the Unicode ver
 from __future__ import annotations
 
 import base64
-import codecs
 import os
 import struct
 from collections.abc import Sequence
@@ -37,7 +36,8 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Byte b stands as the letter U+0100 + b. None of these means anything special to sentencepiece.
-BYTE_LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
+FIRST_LETTER = 0x100
+PRETOKENS_PER_STRING = 16
 
 # A task remembers the ids of at most so many pre-tokens, of at most so many bytes each.
 MEMO_ENTRIES = 2**18
@@ -84,7 +84,6 @@ class ByteBpe:
         self.size = len(tokens)
         self._pattern = regex.compile(pattern)
         self._model = spark.sparkContext.broadcast(serialise_model(tokens))
-        self._memo: dict[bytes, bytes] = {}
 
     def encode(self, utf8_texts: pa.BinaryArray) -> pa.ListArray:
         """The ids of each text. Bytes that are not valid UTF-8 split like punctuation."""
@@ -95,14 +94,16 @@ class ByteBpe:
 
     def encode_pretokens(self, pretokens: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pre-tokens in one array, and each pre-token's bounds in it."""
-        distinct = pretokens.dictionary.to_pylist()
-        packed = list(map(self._memo.get, distinct))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._merge([distinct[place] for place in missing])):
-            packed[place] = ids
-            if len(self._memo) < MEMO_ENTRIES and len(distinct[place]) <= MEMO_KEY_BYTES:
-                self._memo[distinct[place]] = ids
-        data, bounds = unpack_bytes(pa.array(packed, pa.large_binary()).take(pretokens.indices))
+        places = pc.index_in(pretokens.dictionary, self._memo["pretoken"])
+        missing = places.is_null()
+        merged = self._merge(pretokens.dictionary.filter(missing))
+        new_places = len(self._memo) + np.arange(len(merged), dtype=np.int32)
+        places = pc.replace_with_mask(places, missing, new_places).take(pretokens.indices)
+        packed = pa.concat_arrays([self._memo["ids"], merged["ids"]]).take(places)
+        if (room := MEMO_ENTRIES + self.size - len(self._memo)) > 0:
+            short = pc.less_equal(pc.binary_length(merged["pretoken"]), MEMO_KEY_BYTES)
+            self._memo = pa.concat_batches([self._memo, merged.filter(short)[:room]])
+        data, bounds = unpack_bytes(packed)
         return data.view(np.int32), bounds // 4
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
@@ -117,31 +118,38 @@ class ByteBpe:
             matches = self._pattern.findall(text.decode(errors="surrogateescape"))
             return [match.encode(errors="surrogateescape") for match in matches]
 
-    def _merge(self, pretokens: list[bytes]) -> list[bytes]:
-        """The ids of each pre-token as packed 32-bit integers."""
-        spelled = list(map(_letters, pretokens))
-        merged = self._processor.encode(spelled, num_threads=1)
-        # A pre-token that is in the vocabulary is one token, even if no merges lead to it.
-        whole = map(self._piece_ids.get, spelled)
-        id_lists = [ids if one is None else [one] for one, ids in zip(whole, merged)]
-        packed = np.fromiter(chain.from_iterable(id_lists), np.int32).tobytes()
-        bounds = (4 * bounds_of(list(map(len, id_lists)))).tolist()
-        return [packed[start:stop] for start, stop in pairwise(bounds)]
+    def _merge(self, pretokens: pa.BinaryArray) -> pa.RecordBatch:
+        """Each ``pretoken``, none of them empty, with its ``ids`` as packed 32-bit integers.
+
+        Many go into one string, each followed by a space. That is no byte's letter, so nothing
+        merges across it and it comes back as ``<unk>``.
+        """
+        data, bounds = unpack_bytes(pretokens)
+        letters = np.insert(data.astype("<u2") + FIRST_LETTER, bounds[1:], ord(" "))
+        spelled = letters.tobytes().decode("utf-16-le")
+        cuts = (bounds + np.arange(len(bounds)))[:-1:PRETOKENS_PER_STRING].tolist()
+        strings = [spelled[start:stop] for start, stop in pairwise([*cuts, len(spelled)])]
+        id_lists = self._processor.encode(strings, num_threads=1)
+        ids = np.fromiter(chain.from_iterable(id_lists), np.int32)
+        lengths = np.diff(np.flatnonzero(ids == self.size), prepend=-1) - 1
+        return _memo_rows(pretokens, pack_bytes(ids[ids != self.size], bounds_of(lengths)))
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model.value)
 
     @cached_property
-    def _piece_ids(self) -> dict[str, int]:
-        ids = list(range(self.size))
-        return dict(zip(self._processor.id_to_piece(ids), ids))
+    def _token_bytes(self) -> pa.BinaryArray:
+        """The model's pieces, with their letters mapped back to bytes."""
+        pieces = self._processor.id_to_piece(list(range(self.size)))
+        data = np.frombuffer("".join(pieces).encode("utf-16-le"), "<u2") - FIRST_LETTER
+        return pack_bytes(data.astype(np.uint8), bounds_of(list(map(len, pieces))))
 
     @cached_property
-    def _token_bytes(self) -> pa.LargeBinaryArray:
-        inverse = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
-        tokens = [piece.translate(inverse).encode("latin-1") for piece in self._piece_ids]
-        return pa.array(tokens, pa.large_binary())
+    def _memo(self) -> pa.RecordBatch:
+        """Starts as the vocabulary: a pre-token found there is one token, whatever merges say."""
+        ids = pack_bytes(np.arange(self.size, dtype=np.int32), np.arange(self.size + 1))
+        return _memo_rows(self._token_bytes, ids)
 
 
 def load_tokenizer(spark: SparkSession, path: str | None = None) -> ByteBpe:
@@ -180,8 +188,12 @@ def decode_documents(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     return derive(rows, "decoded", lambda id_lists: [tokenizer.decode(id_lists)], "decoded binary")
 
 
+def _memo_rows(pretokens: pa.BinaryArray, ids: pa.BinaryArray) -> pa.RecordBatch:
+    return pa.record_batch({"pretoken": pretokens, "ids": ids.cast(pa.large_binary())})
+
+
 def _letters(token: bytes) -> str:
-    return codecs.charmap_decode(token, "strict", BYTE_LETTERS)[0]
+    return "".join([chr(FIRST_LETTER + byte) for byte in token])
 
 
 def _field(number: int, value: int | float | bytes) -> bytes:
