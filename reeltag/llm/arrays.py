@@ -32,6 +32,16 @@ def piece_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def sums_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, and for each the sum of its rows of floats."""
+    order = np.argsort(keys, kind="stable")
+    starts, ordered = run_starts(keys.take(order)), rows.take(order, axis=0)
+    if rows.shape[1] % 2 == 0:
+        # The columns are summed one by one, and as complex numbers there are half as many.
+        ordered = ordered.view(np.promote_types(rows.dtype, np.complex64))
+    return keys.take(order.take(starts)), np.add.reduceat(ordered, starts).view(rows.dtype)
+
+
 def unpack_bytes(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in one array, without a copy, and the values' bounds in it."""
     _, offsets, data = values.buffers()

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reeltag.llm.arrays import ranges, run_starts
+from reeltag.llm.arrays import ranges, sums_by_key
 from reeltag.llm.tree_softmax import Prediction, Tree, exponentiate, row_sums
 
 Weights = dict[str, np.ndarray]
@@ -19,8 +19,8 @@ Weights = dict[str, np.ndarray]
 # For each weight array: the rows that a batch touched, and the gradient of these rows.
 Gradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
 
-# Positions in a batch of windows.
-BATCH_POSITIONS = 4096
+# Positions in a batch of windows: for a step of training, and when only scoring.
+STEP_POSITIONS, SCORING_POSITIONS = 4096, 16384
 
 # The attention matrices take part in every prediction, and diverge with steps of the full size.
 STEP_SHARES = {"query": 0.1, "key": 0.1, "value": 0.2}
@@ -45,12 +45,13 @@ def windows(
     context: int,
     overlap: int,
     random: np.random.Generator | None = None,
+    batch_positions: int = STEP_POSITIONS,
 ) -> Iterator[Windows]:
     """Cover texts with overlapping windows so that each token is predicted exactly once.
 
     Every text closes with the same end token, which also stands before its first token. A window
     that is not its text's first uses its first ``overlap`` positions as context only. With
-    ``random``, the windows come in random order.
+    ``random``, the windows come in random order, and otherwise all first ones come first.
     """
     stride = context - overlap
     n_windows = np.maximum(1, -(-(np.diff(bounds) - overlap) // stride))
@@ -62,9 +63,9 @@ def windows(
     shifted = np.concatenate([ids[-1:], ids, np.zeros(context, ids.dtype)])
     spans = np.lib.stride_tricks.sliding_window_view(shifted, context + 1)
 
-    order = random.permutation(len(starts)) if random else np.arange(len(starts))
+    order = random.permutation(len(starts)) if random else np.argsort(offsets > 0, kind="stable")
     positions = np.arange(context)
-    for batch in np.array_split(order, -(-len(order) * context // BATCH_POSITIONS)):
+    for batch in np.array_split(order, -(-len(order) * context // batch_positions)):
         tokens = spans[starts[batch]]
         places = np.flatnonzero((positions >= first[batch]) & (positions < stop[batch]))
         targets = tokens[:, 1:].take(places)
@@ -88,60 +89,70 @@ def initial_weights(tree: Tree, width: int, context: int, seed: int) -> Weights:
 
 
 class Pass:
-    """One batch of windows run through the model."""
+    """One batch of windows run through the model.
+
+    Keys and values are never formed. The key matrix is folded into the queries, and the value
+    matrix is applied after attending, which gives the same result with fewer products.
+    """
 
     def __init__(self, weights: Weights, paths: np.ndarray, batch: Windows) -> None:
         self._weights, self._batch = weights, batch
         n_windows, context = batch.inputs.shape
-        self._distances = np.subtract.outer(np.arange(context), np.arange(context))
-        self._embedded = weights["embedding"].take(batch.inputs.ravel(), axis=0)
-        self._queries, self._keys, self._values = (
-            (self._embedded @ weights[name]).reshape(n_windows, context, -1)
-            for name in ("query", "key", "value")
-        )
-
-        odds = exponentiate(self._queries @ self._keys.mT)
+        # Positions that are only context in all windows need no queries.
+        self._skipped = skipped = int((batch.places % context).min())
+        self._places = batch.places - (batch.places // context + 1) * skipped
+        self._distances = np.subtract.outer(np.arange(skipped, context), np.arange(context))
+        self._embedded = weights["embedding"].take(batch.inputs, axis=0)
+        self._asking = _flat(self._embedded[:, skipped:])
+        self._affinity = weights["query"] @ weights["key"].T
+        self._queries = (self._asking @ self._affinity).reshape(n_windows, context - skipped, -1)
+
+        odds = exponentiate(self._queries @ self._embedded.mT)
         # The distance bias and the causal mask in one factor, which is zero for later positions.
-        odds *= np.tril(np.exp(weights["distance"].take(self._distances)))
-        odds *= (1 / row_sums(odds)).reshape(n_windows, context, 1)
+        odds *= np.exp(weights["distance"].take(self._distances)) * (self._distances >= 0)
+        odds *= (1 / row_sums(odds)).reshape(n_windows, -1, 1)
         self._attention = odds
 
-        mixed = (self._attention @ self._values).reshape(self._embedded.shape)
-        mixed += self._embedded
-        self._states = mixed.take(batch.places, axis=0).clip(-1, 1)
+        self._attended = _flat(self._attention @ self._embedded)
+        mixed = self._attended @ weights["value"]
+        mixed += self._asking
+        self._states = mixed.clip(-1, 1, out=mixed)
         # The last component is constant, which makes the last output weights biases.
         self._states[:, -1] = 1
-        self._prediction = Prediction(paths, weights["output"], self._states, batch.targets)
-        self.log_probabilities = self._prediction.log_probabilities
+        self._prediction = Prediction(
+            paths, weights["output"], self._states, self._places, batch.targets
+        )
+
+    @property
+    def log_probabilities(self) -> np.ndarray:
+        return self._prediction.log_probabilities()
 
     def gradients(self) -> Gradients:
         """The gradient of the batch's negative log-likelihood."""
-        by_state, nodes, by_node = self._prediction.gradients()
-        by_state *= np.abs(self._states) < 1
-        by_embedded = np.zeros_like(self._embedded)
-        by_embedded[self._batch.places] = by_state
+        weights, every_row = self._weights, slice(None)
+        by_mixed, nodes, by_node = self._prediction.gradients()
+        by_mixed *= np.abs(self._states) < 1
 
-        by_mixed = by_embedded.reshape(self._values.shape)
-        by_logit = by_mixed @ self._values.mT
+        by_attended = (by_mixed @ weights["value"].T).reshape(self._queries.shape)
+        by_logit = by_attended @ self._embedded.mT
         by_logit -= np.einsum("wqk,wqk->wq", by_logit, self._attention)[:, :, None]
         by_logit *= self._attention
-        by_projected = {
-            "query": by_logit @ self._keys,
-            "key": by_logit.mT @ self._queries,
-            "value": self._attention.mT @ by_mixed,
-        }
         by_distance = np.bincount(np.abs(self._distances).ravel(), by_logit.sum(axis=0).ravel())
-
-        found = {"output": (nodes, by_node), "distance": (slice(None), by_distance[:, None])}
-        for name, gradient in by_projected.items():
-            gradient = gradient.reshape(by_embedded.shape)
-            found[name] = slice(None), self._embedded.T @ gradient
-            by_embedded += gradient @ self._weights[name].T
-        tokens = self._batch.inputs.ravel()
-        order = np.argsort(tokens, kind="stable")
-        starts = run_starts(tokens.take(order))
-        by_token = np.add.reduceat(by_embedded.take(order, axis=0), starts)
-        return found | {"embedding": (tokens.take(order.take(starts)), by_token)}
+        by_query = _flat(by_logit @ self._embedded)
+        by_affinity = self._asking.T @ by_query
+
+        by_embedded = by_logit.mT @ self._queries
+        by_embedded += self._attention.mT @ by_attended
+        by_asking = by_query @ self._affinity.T + by_mixed
+        by_embedded[:, self._skipped :] += by_asking.reshape(self._queries.shape)
+        return {
+            "embedding": sums_by_key(self._batch.inputs.ravel(), _flat(by_embedded)),
+            "query": (every_row, by_affinity @ weights["key"]),
+            "key": (every_row, by_affinity.T @ weights["query"]),
+            "value": (every_row, self._attended.T @ by_mixed),
+            "distance": (every_row, by_distance[:, None]),
+            "output": (nodes, by_node),
+        }
 
 
 class Adagrad:
@@ -158,3 +169,7 @@ class Adagrad:
             self._squares[name][rows] += np.einsum("re,re->r", flat, flat) / flat.shape[1]
             sizes = self._rate * STEP_SHARES.get(name, 1) / np.sqrt(self._squares[name][rows])
             self.weights[name][rows] -= (flat * sizes[:, None]).reshape(gradient.shape)
+
+
+def _flat(by_window: np.ndarray) -> np.ndarray:
+    return by_window.reshape(-1, by_window.shape[-1])

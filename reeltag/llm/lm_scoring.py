@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltag.llm.arrays import bounds_of, pack_bytes, unpack_bytes
-from reeltag.llm.attention import Adagrad, Pass, Weights, initial_weights, windows
+from reeltag.llm.attention import SCORING_POSITIONS, Adagrad, Pass, Weights, initial_weights, windows
 from reeltag.llm.batches import derive, histogram, slices, sum_over_tasks
 from reeltag.llm.byte_bpe import ByteBpe
 from reeltag.llm.documents import row_number, text_bytes, texts
@@ -122,7 +122,8 @@ class AttentionModel:
     def _score(self, packed: pa.BinaryArray) -> list[np.ndarray]:
         ids, bounds = _unpack_ids(packed, self.n_ids)
         sums = np.zeros(len(packed))
-        for batch in windows(ids, bounds, self.settings.context, self.settings.overlap):
+        context, overlap = self.settings.context, self.settings.overlap
+        for batch in windows(ids, bounds, context, overlap, batch_positions=SCORING_POSITIONS):
             found = Pass(self.weights.value, self.paths.value, batch)
             sums += np.bincount(batch.owners, found.log_probabilities, len(sums))
         return [sums / math.log(10), np.diff(bounds)]

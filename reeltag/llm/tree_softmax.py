@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reeltag.llm.arrays import bounds_of, ranges
+from reeltag.llm.arrays import bounds_of, ranges, run_starts
 
 BRANCHES = 16
 
@@ -69,71 +69,89 @@ def row_sums(values: np.ndarray) -> np.ndarray:
 
 
 class Prediction:
-    """The probabilities of some target tokens, each given a hidden state.
+    """The probabilities of target tokens, each given the hidden state at its own place.
 
     ``weights`` has the shape (nodes, state width, `BRANCHES`).
     """
 
     def __init__(
-        self, paths: np.ndarray, weights: np.ndarray, states: np.ndarray, targets: np.ndarray
+        self,
+        paths: np.ndarray,
+        weights: np.ndarray,
+        states: np.ndarray,
+        places: np.ndarray,
+        targets: np.ndarray,
     ) -> None:
-        self._visitors, choices = _visits(paths, targets)
-        nodes, branches = np.divmod(choices, BRANCHES)
-        self._block_nodes, self._seats = _seat(nodes.astype(np.min_scalar_type(len(weights))))
-        self._weights = weights.take(self._block_nodes, axis=0)
-
-        rows = np.concatenate(self._visitors)
-        seated = np.zeros(len(self._block_nodes) * BLOCK, np.intp)
-        seated[self._seats] = rows
+        self._n_states, self._places = len(states), places
+        self._seating = seating = _seat(paths, targets)
+        self._weights = weights.take(seating.block_nodes, axis=0)
+        self._rows = places.take(seating.visitors)
+        seated = np.zeros(len(seating.block_nodes) * BLOCK, np.intp)
+        seated[seating.seats] = self._rows
         self._states = states.take(seated, axis=0).reshape(-1, BLOCK, states.shape[1])
         self._odds = exponentiate(self._states @ self._weights)
-        self._totals = row_sums(self._odds).take(self._seats)
-        self._chosen = self._seats * BRANCHES + branches
+        self._totals = row_sums(self._odds).take(seating.seats)
+        self._chosen = seating.seats * BRANCHES + seating.branches
+
+    def log_probabilities(self) -> np.ndarray:
         log_choices = np.log(self._odds.take(self._chosen) / self._totals)
-        self.log_probabilities = np.bincount(rows, log_choices, len(targets))
+        return np.bincount(self._seating.visitors, log_choices, len(self._places))
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the negative log-likelihood: by the states, and by the weights of the nodes named."""
-        scale = np.zeros(self._odds.shape[:2], self._odds.dtype)
-        scale.ravel()[self._seats] = 1 / self._totals
-        errors = np.einsum("bsk,bs->bsk", self._odds, scale)
+        seating, scale = self._seating, np.zeros(self._odds.shape[:2], self._odds.dtype)
+        scale.ravel()[seating.seats] = 1 / self._totals
+        errors = self._odds * scale[:, :, None]
         errors.ravel()[self._chosen] -= 1
 
+        # On each level a state has one seat, or else the very last, which is vacant.
         by_seat = (errors @ self._weights.mT).reshape(scale.size, -1)
-        by_visit = by_seat.take(self._seats, axis=0)
-        by_state, *deeper = np.split(by_visit, bounds_of(list(map(len, self._visitors)))[1:-1])
-        for rows, gradient in zip(self._visitors[1:], deeper):
-            gradient += by_state.take(rows, axis=0)
-            by_state[rows] = gradient
+        by_state = np.zeros((self._n_states, by_seat.shape[1]), by_seat.dtype)
+        for level in map(slice, seating.level_bounds, seating.level_bounds[1:]):
+            rows, seats = self._rows[level], seating.seats[level]
+            if 4 * len(rows) < len(by_state):
+                by_state[rows] += by_seat.take(seats, axis=0)
+            else:
+                seat_of = np.full(len(by_state), -1)
+                seat_of[rows] = seats
+                by_state += by_seat.take(seat_of, axis=0)
 
         # Few nodes have several blocks, and a loop over those beats ``np.add.reduceat``.
-        by_block = self._states.mT @ errors
-        nodes, starts, sizes = np.unique(self._block_nodes, return_index=True, return_counts=True)
-        for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
-            by_block[start] = by_block[start : start + size].sum(axis=0)
-        return by_state, nodes, by_block.take(starts, axis=0)
-
-
-def _visits(paths: np.ndarray, targets: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each level the rows whose target gets that far, and all their choices in that order."""
-    rows, visitors, choices = np.arange(len(targets)), [], []
-    for level in paths:
-        made = level.take(targets)
-        going = np.flatnonzero(made >= 0)
-        if not len(going):
-            break
-        rows, targets = rows.take(going), targets.take(going)
-        visitors.append(rows)
-        choices.append(made.take(going))
-    return visitors, np.concatenate(choices)
-
-
-def _seat(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Arrange visits in blocks of one node each: every block's node, and every visit's seat."""
-    n_visits = np.bincount(nodes)
-    visited = np.flatnonzero(n_visits)
-    n_blocks = -(-n_visits[visited] // BLOCK)
-    seats = np.empty(len(nodes), np.intp)
-    first_seats = bounds_of(n_blocks)[:-1] * BLOCK
-    seats[np.argsort(nodes, kind="stable")] = ranges(first_seats, n_visits[visited])
-    return np.repeat(visited, n_blocks), seats
+        by_block, starts = self._states.mT @ errors, run_starts(seating.block_nodes)
+        stops = np.append(starts[1:], len(by_block))
+        for start, stop in np.stack([starts, stops], axis=1)[stops - starts > 1].tolist():
+            by_block[start] = np.add.reduce(by_block[start:stop])
+        return by_state, seating.block_nodes.take(starts), by_block.take(starts, axis=0)
+
+
+class _Seating(NamedTuple):
+    """The visits of targets to nodes, level by level, arranged in blocks of one node each."""
+
+    block_nodes: np.ndarray
+    level_bounds: list[int]
+    visitors: np.ndarray
+    branches: np.ndarray
+    seats: np.ndarray
+
+
+def _seat(paths: np.ndarray, targets: np.ndarray) -> _Seating:
+    """Plan the visits once per distinct token; its occurrences then sit side by side."""
+    by_token = np.argsort(targets, kind="stable")
+    firsts = run_starts(targets.take(by_token))
+    own_paths = paths.take(targets.take(by_token.take(firsts)), axis=1)
+    made = np.flatnonzero(own_paths >= 0)
+    made = made.take(np.argsort(made // len(firsts) << 32 | own_paths.take(made)))
+    (levels, tokens), choices = np.divmod(made, len(firsts)), own_paths.take(made)
+    counts = np.diff(firsts, append=len(targets)).take(tokens)
+
+    visit_bounds, node_starts = bounds_of(counts), run_starts(choices // BRANCHES)
+    n_visits = np.add.reduceat(counts, node_starts)
+    n_blocks = -(-n_visits // BLOCK)
+    n_blocks[-1] = n_visits[-1] // BLOCK + 1
+    return _Seating(
+        np.repeat(choices.take(node_starts) // BRANCHES, n_blocks),
+        [*visit_bounds.take(run_starts(levels)), visit_bounds[-1]],
+        by_token.take(ranges(firsts.take(tokens), counts)),
+        np.repeat(choices % BRANCHES, counts),
+        ranges(bounds_of(n_blocks)[:-1] * BLOCK, n_visits),
+    )
