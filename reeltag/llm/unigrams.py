@@ -77,8 +77,7 @@ class UnigramModel:
             F.sum(F.when(F.length("word") == 0, F.col("n_trained"))),
         )
         self.n_tokens, self.n_distinct, self._n_ends = (total or 0 for total in totals.first())
-        short = self._counts.where(F.length("word") <= COMMON_WORD_BYTES)
-        common = short.orderBy(F.desc("n_seen"), "word").limit(COMMON_WORDS).drop("n_seen")
+        common = _most_frequent(self._counts.where(F.length("word") <= COMMON_WORD_BYTES))
         self.common = rows.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
 
     def complete(self, partial: DataFrame) -> DataFrame:
@@ -103,6 +102,17 @@ class UnigramModel:
         return from_common.unionByName(from_rare).groupBy("row_no").agg(*sums)
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """The words above the highest frequency at which there would be more than `COMMON_WORDS`.
+
+    Far fewer frequencies than words occur, so this is found without ranking the words themselves.
+    """
+    by_frequency = counts.groupBy("n_seen").count().orderBy(F.desc("n_seen"))
+    frequencies, n_words = map(np.asarray, by_frequency.limit(COMMON_WORDS + 1).toArrow().columns)
+    cut = frequencies[np.cumsum(n_words) > COMMON_WORDS].max(initial=0)
+    return counts.where(F.col("n_seen") > int(cut)).drop("n_seen")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts, in which the empty word stands for the end token."""
     for batch in slices(batches, "text", COUNTING_BYTES):
