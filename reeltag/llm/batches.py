@@ -29,6 +29,8 @@ def slices(
         starts = run_starts(np.cumsum(measure(values).fill_null(0).to_numpy()) // size)
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch[start:stop]
+        # Arrow would keep what a worker once needed, on top of what NumPy needs in later tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def derive(
