@@ -8,7 +8,9 @@ import pyarrow as pa
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths begin, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    bounds = np.zeros(len(lengths) + 1, np.int64)
+    np.add.accumulate(lengths, dtype=np.int64, out=bounds[1:])
+    return bounds
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -17,11 +19,16 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def flat_rows(values: np.ndarray) -> np.ndarray:
+    """A stack of matrices as one matrix."""
+    return values.reshape(-1, values.shape[-1])
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The places at which a run of equal values begins."""
-    begins = np.ones(len(values), bool)
-    begins[1:] = values[1:] != values[:-1]
-    return np.flatnonzero(begins)
+    begins = np.empty(len(values), bool)
+    begins[:1], begins[1:] = True, values[1:] != values[:-1]
+    return begins.nonzero()[0]
 
 
 def piece_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

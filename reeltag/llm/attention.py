@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reeltag.llm.arrays import ranges, sums_by_key
+from reeltag.llm.arrays import flat_rows, ranges, sums_by_key
 from reeltag.llm.tree_softmax import Prediction, Tree, exponentiate, row_sums
 
 Weights = dict[str, np.ndarray]
@@ -103,7 +103,7 @@ class Pass:
         self._places = batch.places - (batch.places // context + 1) * skipped
         self._distances = np.subtract.outer(np.arange(skipped, context), np.arange(context))
         self._embedded = weights["embedding"].take(batch.inputs, axis=0)
-        self._asking = _flat(self._embedded[:, skipped:])
+        self._asking = flat_rows(self._embedded[:, skipped:])
         self._affinity = weights["query"] @ weights["key"].T
         self._queries = (self._asking @ self._affinity).reshape(n_windows, context - skipped, -1)
 
@@ -113,7 +113,7 @@ class Pass:
         odds *= (1 / row_sums(odds)).reshape(n_windows, -1, 1)
         self._attention = odds
 
-        self._attended = _flat(self._attention @ self._embedded)
+        self._attended = flat_rows(self._attention @ self._embedded)
         mixed = self._attended @ weights["value"]
         mixed += self._asking
         self._states = mixed.clip(-1, 1, out=mixed)
@@ -138,7 +138,7 @@ class Pass:
         by_logit -= np.einsum("wqk,wqk->wq", by_logit, self._attention)[:, :, None]
         by_logit *= self._attention
         by_distance = np.bincount(np.abs(self._distances).ravel(), by_logit.sum(axis=0).ravel())
-        by_query = _flat(by_logit @ self._embedded)
+        by_query = flat_rows(by_logit @ self._embedded)
         by_affinity = self._asking.T @ by_query
 
         by_embedded = by_logit.mT @ self._queries
@@ -146,7 +146,7 @@ class Pass:
         by_asking = by_query @ self._affinity.T + by_mixed
         by_embedded[:, self._skipped :] += by_asking.reshape(self._queries.shape)
         return {
-            "embedding": sums_by_key(self._batch.inputs.ravel(), _flat(by_embedded)),
+            "embedding": sums_by_key(self._batch.inputs.ravel(), flat_rows(by_embedded)),
             "query": (every_row, by_affinity @ weights["key"]),
             "key": (every_row, by_affinity.T @ weights["query"]),
             "value": (every_row, self._attended.T @ by_mixed),
@@ -169,7 +169,3 @@ class Adagrad:
             self._squares[name][rows] += np.einsum("re,re->r", flat, flat) / flat.shape[1]
             sizes = self._rate * STEP_SHARES.get(name, 1) / np.sqrt(self._squares[name][rows])
             self.weights[name][rows] -= (flat * sizes[:, None]).reshape(gradient.shape)
-
-
-def _flat(by_window: np.ndarray) -> np.ndarray:
-    return by_window.reshape(-1, by_window.shape[-1])

@@ -8,11 +8,13 @@ logit per vocabulary entry.
 from __future__ import annotations
 
 import heapq
+import math
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from reeltag.llm.arrays import bounds_of, ranges, run_starts
+from reeltag.llm.arrays import bounds_of, flat_rows, ranges, run_starts
 
 BRANCHES = 16
 
@@ -22,6 +24,9 @@ BLOCK = 32
 # Logits are cut off here, where their exponential is still far from the limits of float32.
 MAX_LOGIT = 40
 
+# The bits of a float32, read as an integer, are close to this linear function of its logarithm.
+FLOAT_BITS_PER_NAT, FLOAT_BITS_AT_ZERO = 2**23 / math.log(2), round((127 - 0.0437) * 2**23)
+
 
 class Tree(NamedTuple):
     """The way to each token's leaf, and the log share of the counts below each node's branches.
@@ -59,13 +64,24 @@ def build_tree(counts: np.ndarray) -> Tree:
 
 
 def exponentiate(logits: np.ndarray) -> np.ndarray:
-    """The exponentials of logits, computed in their place."""
-    return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+    """The exponentials of logits, which are overwritten on the way.
+
+    In single precision they are interpolated between powers of two (Schraudolph, 1999), which is
+    within 3% and much faster. Training and scoring use the same function, and a softmax divides by
+    the sum of its values, so probabilities still add up to exactly 1.
+    """
+    logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits)
+    if logits.dtype != np.float32:
+        return np.exp(logits, out=logits)
+    logits *= FLOAT_BITS_PER_NAT
+    bits = logits.astype(np.int32)
+    bits += FLOAT_BITS_AT_ZERO
+    return bits.view(np.float32)
 
 
 def row_sums(values: np.ndarray) -> np.ndarray:
     """Flat sums over a short last axis, for which a product is much faster than ``sum``."""
-    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+    return flat_rows(values) @ np.ones(values.shape[-1], values.dtype)
 
 
 class Prediction:
@@ -84,12 +100,14 @@ class Prediction:
     ) -> None:
         self._n_states, self._places = len(states), places
         self._seating = seating = _seat(paths, targets)
-        self._weights = weights.take(seating.block_nodes, axis=0)
+        # All targets visit the root, whose blocks come first and are multiplied as one matrix.
+        self._n_root = len(targets) // BLOCK
+        self._root, self._weights = weights[-1], weights[seating.block_nodes[self._n_root :]]
         self._rows = places.take(seating.visitors)
         seated = np.zeros(len(seating.block_nodes) * BLOCK, np.intp)
         seated[seating.seats] = self._rows
         self._states = states.take(seated, axis=0).reshape(-1, BLOCK, states.shape[1])
-        self._odds = exponentiate(self._states @ self._weights)
+        self._odds = exponentiate(self._product(self._states, self._root, self._weights))
         self._totals = row_sums(self._odds).take(seating.seats)
         self._chosen = seating.seats * BRANCHES + seating.branches
 
@@ -105,7 +123,7 @@ class Prediction:
         errors.ravel()[self._chosen] -= 1
 
         # On each level a state has one seat, or else the very last, which is vacant.
-        by_seat = (errors @ self._weights.mT).reshape(scale.size, -1)
+        by_seat = self._product(errors, self._root.T, self._weights.mT).reshape(scale.size, -1)
         by_state = np.zeros((self._n_states, by_seat.shape[1]), by_seat.dtype)
         for level in map(slice, seating.level_bounds, seating.level_bounds[1:]):
             rows, seats = self._rows[level], seating.seats[level]
@@ -116,12 +134,23 @@ class Prediction:
                 seat_of[rows] = seats
                 by_state += by_seat.take(seat_of, axis=0)
 
+        root, rest = slice(self._n_root), slice(self._n_root, None)
+        by_block = np.empty((len(self._weights) + 1, *self._root.shape), errors.dtype)
+        by_block[0] = flat_rows(self._states[root]).T @ flat_rows(errors[root])
+        np.matmul(self._states[rest].mT, errors[rest], out=by_block[1:])
+        nodes = np.concatenate([seating.block_nodes[:1], seating.block_nodes[rest]])
         # Few nodes have several blocks, and a loop over those beats ``np.add.reduceat``.
-        by_block, starts = self._states.mT @ errors, run_starts(seating.block_nodes)
-        stops = np.append(starts[1:], len(by_block))
-        for start, stop in np.stack([starts, stops], axis=1)[stops - starts > 1].tolist():
-            by_block[start] = np.add.reduce(by_block[start:stop])
-        return by_state, seating.block_nodes.take(starts), by_block.take(starts, axis=0)
+        starts = run_starts(nodes)
+        for start, stop in pairwise([*starts.tolist(), len(nodes)]):
+            if stop - start > 1:
+                by_block[start] = np.add.reduce(by_block[start:stop])
+        return by_state, nodes.take(starts), by_block.take(starts, axis=0)
+
+    def _product(self, blocks: np.ndarray, root: np.ndarray, others: np.ndarray) -> np.ndarray:
+        product = np.empty((*blocks.shape[:2], root.shape[1]), blocks.dtype)
+        np.matmul(flat_rows(blocks[: self._n_root]), root, out=flat_rows(product[: self._n_root]))
+        np.matmul(blocks[self._n_root :], others, out=product[self._n_root :])
+        return product
 
 
 class _Seating(NamedTuple):

@@ -13,7 +13,7 @@ from reeltag.llm import queries, unigrams
 from reeltag.llm.attention import Pass, Windows, initial_weights, windows
 from reeltag.llm.lm_scoring import AttentionSettings, score_documents
 from reeltag.llm.tables import read_table
-from reeltag.llm.tree_softmax import BRANCHES, build_tree
+from reeltag.llm.tree_softmax import BRANCHES, build_tree, exponentiate
 from tests.helpers import tuples
 from tests.llm.corpora import documents, odd_rows
 
@@ -52,7 +52,15 @@ def test_batched_windows_score_like_one_token_at_a_time(model):
     assert Pass(*model, batch).log_probabilities == pytest.approx(plain)
 
 
-def test_probabilities_add_up_to_one(model):
+def test_single_precision_exponentials_are_close_and_rise_steadily():
+    logits = np.linspace(-40, 40, 10_001, dtype=np.float32)
+    found = exponentiate(logits.copy())
+    assert np.abs(found / np.exp(logits) - 1).max() < 0.03 and (np.diff(found) > 0).all()
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_probabilities_add_up_to_one(model, precision):
+    model = {name: values.astype(precision) for name, values in model[0].items()}, model[1]
     inputs = np.tile([3, 1, 4, 1, 5], (N_IDS, 1))
     batch = Windows(inputs, np.arange(N_IDS) * CONTEXT + 3, np.arange(N_IDS), np.zeros(N_IDS, int))
     assert np.exp(Pass(*model, batch).log_probabilities).sum() == pytest.approx(1)
