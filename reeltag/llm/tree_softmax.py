@@ -59,7 +59,9 @@ def build_tree(counts: np.ndarray) -> Tree:
         paths = np.pad(paths, ((0, 1), (0, 0)), constant_values=-1)
         paths[-1, below] = (nodes[:, None] * BRANCHES + np.arange(BRANCHES)).ravel()
         nodes = below[below >= n_leaves] - n_leaves
-    log_shares = np.log(shares / shares.sum(axis=1, keepdims=True))
+    # The inverse of `exponentiate`, so that these logits give back the shares exactly.
+    bits = (shares / shares.sum(axis=1, keepdims=True)).astype(np.float32).view(np.int32)
+    log_shares = (bits - FLOAT_BITS_AT_ZERO) / FLOAT_BITS_PER_NAT
     return Tree(paths[:, : len(counts)].copy(), log_shares.astype(np.float32))
 
 
