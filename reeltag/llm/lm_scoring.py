@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltag.llm.arrays import bounds_of, pack_bytes, unpack_bytes
-from reeltag.llm.attention import SCORING_POSITIONS, Adagrad, Pass, Weights, initial_weights, windows
+from reeltag.llm.attention import (
+    SCORING_POSITIONS,
+    Adagrad,
+    Pass,
+    Weights,
+    initial_weights,
+    windows,
+)
 from reeltag.llm.batches import derive, histogram, slices, sum_over_tasks
 from reeltag.llm.byte_bpe import ByteBpe
 from reeltag.llm.documents import row_number, text_bytes, texts
