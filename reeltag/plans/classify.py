@@ -126,7 +126,7 @@ def classify_dumps(
     options: RunOptions = RunOptions(),
     style: ReportStyle = ReportStyle(csv=True),
 ) -> Run:
-    """Go from raw dumps to the report. Lists stored in ``output`` from the same dumps are reused."""
+    """Go from raw dumps to the report. Lists in ``output`` from the same dumps are reused."""
     if missing := [name for name in options.needed_lists if name not in dumps]:
         raise ValueError(f"no dump given for {', '.join(missing)}")
     needed = {name: dumps[name] for name in options.needed_lists}

@@ -38,7 +38,8 @@ def test_latin_1_is_decoded_and_byte_0x85_ends_no_line(spark, tmp_path):
 
 def test_run_folders_take_their_names_from_the_path(spark, tmp_path):
     reports = ("a b/res5/part-0", "a b/res5/part-1", "c/res10/part-0", "c/res2/report/part-0")
-    for path in (*reports, "c/res10/_SUCCESS", "c/res10.txt", "c/res3.txt", "c/res2/quarantine/a/b"):
+    others = ("c/res10/_SUCCESS", "c/res10.txt", "c/res3.txt", "c/res2/quarantine/a/b")
+    for path in (*reports, *others):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_text("line\n")
     assert tuples(scan_run_folders(spark, str(tmp_path)).drop("sweep_folder")) == [
