@@ -4,8 +4,7 @@ Sentencepiece merges characters, so every byte is mapped to a character of its o
 pair with the highest score first, so a piece's score is its negative rank. Normalisation is turned
 off. The ids then equal the ranks that byte-level BPE gives.
 
-What counts as a letter when text is cut into pre-tokens follows the Unicode version of the
-``regex`` package, so the very latest characters may split otherwise in other tokenizers.
+When text is cut into pre-tokens, the letters and digits are those of Unicode 16, as in tiktoken.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import base64
 import os
 import struct
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
@@ -35,6 +35,23 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pattern that cuts text into pre-tokens for the common 50,000-token vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16. The ``regex`` package may know them, so they
+# are hidden from the split pattern behind a code point that is never assigned.
+LATER_CHARACTERS = regex.compile(
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
+UNASSIGNED = "\uffff"
+
 # Byte b stands as the letter U+0100 + b. None of these means anything special to sentencepiece.
 FIRST_LETTER = 0x100
 PRETOKENS_PER_STRING = 16
@@ -87,7 +104,9 @@ class ByteBpe:
 
     def encode(self, utf8_texts: pa.BinaryArray) -> pa.ListArray:
         """The ids of each text. Bytes that are not valid UTF-8 split like punctuation."""
-        matches = [self._pretokens(text) for text in utf8_texts.to_pylist()]
+        as_strings = utf8_texts.cast(pa.binary()).view(pa.string())
+        has_later = pc.match_substring_regex(as_strings, LATER_CHARACTERS.pattern)
+        matches = list(map(self._pretokens, utf8_texts.to_pylist(), has_later.to_pylist()))
         pretokens = pa.array(list(chain.from_iterable(matches)), pa.binary()).dictionary_encode()
         ids, bounds = self.encode_pretokens(pretokens)
         return pack_lists(ids, bounds[bounds_of(list(map(len, matches)))])
@@ -111,12 +130,13 @@ class ByteBpe:
         data, bounds = unpack_bytes(self._token_bytes.take(id_lists.flatten()))
         return pack_bytes(data, bounds[list_bounds(id_lists)])
 
-    def _pretokens(self, text: bytes) -> list[str] | list[bytes]:
-        try:
-            return self._pattern.findall(text.decode())
-        except UnicodeDecodeError:
-            matches = self._pattern.findall(text.decode(errors="surrogateescape"))
-            return [match.encode(errors="surrogateescape") for match in matches]
+    def _pretokens(self, text: bytes, has_later_characters: bool) -> list[str] | list[bytes]:
+        if not has_later_characters:
+            with suppress(UnicodeDecodeError):
+                return self._pattern.findall(text.decode())
+        decoded = text.decode(errors="surrogateescape")
+        matches = self._pattern.finditer(LATER_CHARACTERS.sub(UNASSIGNED, decoded))
+        return [decoded[slice(*match.span())].encode(errors="surrogateescape") for match in matches]
 
     def _merge(self, pretokens: pa.BinaryArray) -> pa.RecordBatch:
         """Each ``pretoken``, none of them empty, with its ``ids`` as packed 32-bit integers.

@@ -15,7 +15,6 @@ from tests.helpers import frame, tuples
 from tests.llm.corpora import documents, odd_rows
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
-NEWER_UNICODE = pytest.mark.xfail(reason="regex knows letters that are too new for tiktoken")
 
 
 def library_encoder(tokens):
@@ -46,9 +45,9 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, tokenizer, expecte
     assert tuples(found) == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize("assigned", [True, pytest.param(False, marks=NEWER_UNICODE)])
+@pytest.mark.parametrize("assigned", [True, False])
 def test_every_character_splits_as_in_the_library(spark, tokenizer, expected_ids, assigned):
-    points = [point for point in range(0x34000) if not 0xD800 <= point <= 0xDFFF]
+    points = [point for point in range(0x110000) if not 0xD800 <= point <= 0xDFFF]
     points = [point for point in points if (unicodedata.category(chr(point)) != "Cn") == assigned]
     rows = [(n, "".join(f"{chr(point)}'s" for point in points[n::64])) for n in range(64)]
     found = dict(tuples(encode_documents(documents(spark, rows), tokenizer), "doc_id", "token_ids"))
