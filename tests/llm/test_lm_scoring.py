@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import zlib
 from collections import Counter
@@ -139,3 +140,9 @@ def test_the_query_counts_exactly_and_rivals_the_word_model_on_held_out_text(spa
     assert_counts(scores, rows, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2)
     score, base_score = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert score > 1.1 * base_score
+
+
+def test_with_ten_thousand_documents_it_beats_the_word_model_on_held_out_text(spark):
+    scores = queries.lm_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    score, base_score = scores.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert base_score < score < 0
