@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import accumulate, chain
 from typing import NamedTuple
 
@@ -14,12 +14,23 @@ from pyspark.sql import DataFrame
 
 from reeltag.llm.batches import derive
 from reeltag.llm.documents import text_bytes, texts
-from reeltag.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, TABLE_PARTS, Element, parse
+from reeltag.llm.html_tree import (
+    BLOCKS,
+    CELLS,
+    COLLAPSED,
+    HEADINGS,
+    LISTS,
+    PREFORMATTED,
+    PRESERVED,
+    ROW_GROUPS,
+    TABLE_PARTS,
+    Element,
+    parse,
+)
 
 # Blocks that stand between empty lines, and further elements that take lines of their own.
 SPACED = HEADINGS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table", "xmp"}
 ON_OWN_LINES = BLOCKS | TABLE_PARTS | {"option", "textarea"}
-PREFORMATTED = frozenset({"pre", "textarea", "xmp"})
 INDENTED = frozenset({"blockquote", "dd"})
 
 # Limits to padding, so that odd markup cannot multiply a page's size. They cut no text.
@@ -31,6 +42,14 @@ MAX_COLSPAN = 100
 # A table inside so many others is laid out as plain blocks.
 MAX_TABLE_DEPTH = 8
 
+# A table's head comes first and its foot last, wherever the markup has them.
+GROUP_ORDER = ("thead", "tbody", "tfoot")
+
+ROMAN_NUMERALS = {
+    1000: "m", 900: "cm", 500: "d", 400: "cd", 100: "c", 90: "xc", 50: "l", 40: "xl",
+    10: "x", 9: "ix", 5: "v", 4: "iv", 1: "i",
+}
+
 COLUMN_GAP = 2
 WHITE_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 LINE_END = re.compile(r"\r\n?|\n")
@@ -43,6 +62,7 @@ def extract_text(pages: DataFrame, carried: tuple[str, ...] = ("page_id",)) -> D
     Paragraphs and headings are parted by empty lines, list items get markers and indentation, and
     table cells are aligned in columns. Left out is what browsers do not show: the head, scripts,
     comments, and elements hidden by an attribute or inline style. Style sheets are not applied.
+    Folded ``details`` are kept, since a reader can open them.
 
     A null or empty page has an empty text. Pages of any length and depth are rendered whole, and no
     markup is an error. Null ids and repeated rows pass through, other columns are ignored, and an
@@ -79,17 +99,13 @@ class _Flow:
         self._pieces: list[str] = []
         self._empty_lines = 0
 
-    def write(self, text: str, preformatted: bool) -> None:
-        if preformatted:
-            first, *others = LINE_END.split(text)
-            self._append(first)
-            for line in others:
-                self.break_line()
-                self._append(line)
-        else:
-            text = WHITE_SPACE.sub(" ", text)
-            after_space = not self._pieces or self._pieces[-1].endswith(" ")
-            self._append(text.removeprefix(" ") if after_space else text)
+    def write(self, text: str, spacing: str) -> None:
+        append = self._append if spacing == PRESERVED else self._append_collapsed
+        first, *others = [text] if spacing == COLLAPSED else LINE_END.split(text)
+        append(first)
+        for line in others:
+            self.break_line()
+            append(line)
 
     def break_line(self) -> None:
         self._empty_lines += not self._pieces
@@ -105,6 +121,11 @@ class _Flow:
         self.end_block(0)
         return self._lines
 
+    def _append_collapsed(self, text: str) -> None:
+        text = WHITE_SPACE.sub(" ", text)
+        after_space = not self._pieces or self._pieces[-1].endswith(" ")
+        self._append(text.removeprefix(" ") if after_space else text)
+
     def _append(self, text: str) -> None:
         if not text:
             return
@@ -121,19 +142,24 @@ class _Cell(NamedTuple):
     rowspan: int
 
 
+class _RowGroup(NamedTuple):
+    tag: str
+    rows: list[list[_Cell]]
+
+
 @dataclass
-class _Container:
-    """The nearest list or table: the next item's number if it has any, or the rows so far."""
+class _Listing:
+    """A list: its next item's number if it has any, which way it counts, and in what numerals."""
 
     number: int | None = None
-    rows: list[list[_Cell]] = field(default_factory=list)
+    step: int = 1
+    numerals: str = "1"
 
 
 class _Context(NamedTuple):
     flow: _Flow
-    preformatted: bool = False
-    listing: _Container | None = None
-    table: _Container | None = None
+    listing: _Listing | None = None
+    table: list[_RowGroup] | None = None
     table_depth: int = 0
 
 
@@ -157,7 +183,7 @@ def _lay_out(element: Element, context: _Context) -> Steps:
 def _content(element: Element, context: _Context) -> Steps:
     for child in element.children:
         if isinstance(child, str):
-            context.flow.write(child, context.preformatted)
+            context.flow.write(child, element.spacing)
         else:
             yield child, context
 
@@ -165,37 +191,65 @@ def _content(element: Element, context: _Context) -> Steps:
 def _block(element: Element, context: _Context) -> Steps:
     tag, flow, table = element.tag, context.flow, context.table
     if tag in LISTS:
-        first = _number(element, "start", 1) if tag == "ol" else None
-        yield from _content(element, context._replace(listing=_Container(first)))
+        yield from _content(element, context._replace(listing=_listing(element)))
     elif tag == "li" or tag in INDENTED:
         marker = _marker(element, context.listing) if tag == "li" else "  "
         flow.indent, flow.marker = flow.indent + len(marker), (flow.marker + marker)[-MAX_INDENT:]
         yield from _content(element, context)
         flow.indent, flow.marker = flow.indent - len(marker), flow.marker.removesuffix(marker)
     elif tag == "table" and context.table_depth < MAX_TABLE_DEPTH:
-        table = _Container()
+        table = [_RowGroup("tbody", [])]
         yield from _content(element, context._replace(table=table))
         flow.end_block(0)
-        flow.write("\n".join(_aligned(table.rows)), preformatted=True)
+        flow.write("\n".join(_aligned(table)), PRESERVED)
+    elif tag in ROW_GROUPS and table:
+        table.append(_RowGroup(tag, []))
+        yield from _content(element, context)
+        table.append(_RowGroup("tbody", []))
     elif tag == "tr" and table:
-        table.rows.append([])
+        table[-1].rows.append([])
         yield from _content(element, context)
     elif tag in CELLS and table:
         inner = _Flow()
         yield from _content(element, _Context(inner, table_depth=context.table_depth + 1))
         colspan = min(max(_number(element, "colspan", 1), 1), MAX_COLSPAN)
-        table.rows[-1].append(_Cell(inner.finish(), colspan, _number(element, "rowspan", 1)))
+        table[-1].rows[-1].append(_Cell(inner.finish(), colspan, _number(element, "rowspan", 1)))
     elif tag in PREFORMATTED:
-        yield from _content(_without_first_line_end(element), context._replace(preformatted=True))
+        yield from _content(_without_first_line_end(element), context)
     else:
         yield from _content(element, context)
 
 
-def _marker(item: Element, listing: _Container | None) -> str:
+def _listing(element: Element) -> _Listing:
+    if element.tag != "ol":
+        return _Listing()
+    first, step = 1, 1
+    if "reversed" in element.attributes:
+        tags = [child.tag for child in element.children if isinstance(child, Element)]
+        first, step = tags.count("li"), -1
+    return _Listing(_number(element, "start", first), step, element.attributes.get("type", "1"))
+
+
+def _marker(item: Element, listing: _Listing | None) -> str:
     if not listing or listing.number is None:
         return "* "
-    listing.number = _number(item, "value", listing.number) + 1
-    return f"{listing.number - 1}. "
+    number = _number(item, "value", listing.number)
+    listing.number = number + listing.step
+    return f"{_numeral(number, listing.numerals)}. "
+
+
+def _numeral(number: int, kind: str) -> str:
+    """A number in letters (``a``, ``A``) or Roman numerals (``i``, ``I``), or else in digits."""
+    text, rest = "", number
+    if kind in ("a", "A"):
+        while rest > 0:
+            rest, letter = divmod(rest - 1, 26)
+            text = chr(ord("a") + letter) + text
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for value, letters in ROMAN_NUMERALS.items():
+            times, rest = divmod(rest, value)
+            text += letters * times
+    return (text.upper() if kind.isupper() else text) or str(number)
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -210,9 +264,10 @@ def _without_first_line_end(element: Element) -> Element:
     return element
 
 
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
+def _aligned(groups: list[_RowGroup]) -> Iterator[str]:
     """A table's lines, in which the cells of a column begin at the same place."""
-    placed, widths = list(_placed(rows)), Counter()
+    ordered = sorted(groups, key=lambda group: GROUP_ORDER.index(group.tag))
+    placed, widths = [row for group in ordered for row in _placed(group.rows)], Counter()
     for column, cell in sorted(chain.from_iterable(placed), key=lambda pair: pair[1].colspan):
         needed = min(max(map(len, cell.lines)), MAX_COLUMN_WIDTH) + COLUMN_GAP
         *others, last = range(column, column + cell.colspan)
@@ -228,7 +283,10 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
 
 
 def _placed(rows: list[list[_Cell]]) -> Iterator[list[tuple[int, _Cell]]]:
-    """For each row, the cells that have text with their first columns."""
+    """For each row of a group, the cells that have text with their first columns.
+
+    No cell spans rows beyond its group, and a span of 0 reaches to the group's end.
+    """
     free_from = Counter()
     for number, row in enumerate(rows):
         column, cells = 0, []
@@ -238,5 +296,5 @@ def _placed(rows: list[list[_Cell]]) -> Iterator[list[tuple[int, _Cell]]]:
             if cell.lines:
                 cells.append((column, cell))
             for _ in range(cell.colspan):
-                free_from[column], column = number + cell.rowspan, column + 1
+                free_from[column], column = number + (cell.rowspan or len(rows)), column + 1
         yield cells

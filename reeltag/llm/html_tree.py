@@ -15,6 +15,8 @@ NEVER_SHOWN = frozenset(
     "audio canvas datalist iframe noembed noframes noscript rp script style template title video"
     .split()
 )
+NEVER_DRAWN = frozenset("annotation annotation-xml defs desc metadata symbol".split())
+PREFORMATTED = frozenset("pre textarea xmp".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
 CELLS = frozenset("td th".split())
@@ -50,16 +52,25 @@ MARKUP = re.compile(
     re.DOTALL | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""", re.ASCII)
-HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|opacity\s*:\s*0(?:\.0*)?(?![\d.]))")
-VISIBILITY_STYLE = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)")
+NO_OPACITY = re.compile(r"(?:0+(?:\.0*)?|\.0+)%?")
 OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
+# What the values of the style properties ``visibility`` and ``white-space`` mean for text.
+SHOWS_TEXT = {"visible": True, "hidden": False, "collapse": False}
+COLLAPSED, LINES_KEPT, PRESERVED = "normal", "pre-line", "pre"
+SPACINGS = {
+    **dict.fromkeys(("normal", "nowrap"), COLLAPSED),
+    "pre-line": LINES_KEPT,
+    **dict.fromkeys(("pre", "pre-wrap", "break-spaces"), PRESERVED),
+}
+
 
 class Element(NamedTuple):
     tag: str
     attributes: dict[str, str]
     children: list[Element | str]
     shows_text: bool = True
+    spacing: str = COLLAPSED
 
 
 class Page(NamedTuple):
@@ -117,13 +128,14 @@ class _TreeBuilder:
         if tag in CELLS and self.innermost({"tr"}) < self.innermost({"table"}):
             self.start("tr", {})
 
-        parent, style = self._open[-1], attributes.get("style", "").lower()
+        parent, style = self._open[-1], _style(attributes)
+        displayed = self._is_displayed(tag, attributes, style)
         # Unlike display, visibility is inherited and can be turned on again further in.
-        visibility = VISIBILITY_STYLE.search(style)
-        shows_text = visibility[1] == "visible" if visibility else parent.shows_text
-        element = Element(tag, attributes, [], shows_text)
-        shut = tag == "dialog" and "open" not in attributes
-        if not (tag in NEVER_SHOWN or shut or "hidden" in attributes or HIDING_STYLE.search(style)):
+        shows_text = displayed and SHOWS_TEXT.get(style.get("visibility"), parent.shows_text)
+        usual = PRESERVED if tag in PREFORMATTED else COLLAPSED if tag in CELLS else parent.spacing
+        spacing = SPACINGS.get(style.get("white-space"), usual)
+        element = Element(tag, attributes, [], shows_text, spacing)
+        if displayed:
             parent.children.append(element)
         if tag not in VOID:
             self._depths[tag].append(len(self._open))
@@ -138,14 +150,34 @@ class _TreeBuilder:
             self._close({tag}, {"table", "template"})
         elif tag in HEADINGS:
             self._close(HEADINGS, SCOPES)
-        elif not self._close({tag}, SCOPES | LISTS if tag == "li" else SCOPES - {tag}):
-            if tag in ("br", "p"):
-                self._open[-1].children.append(Element(tag, {}, []))
+        elif not self._close({tag}, self._end_limits(tag)) and tag in ("br", "p"):
+            self._open[-1].children.append(Element(tag, {}, []))
 
     def innermost(self, tags: Iterable[str]) -> int:
         """The depth of the innermost open element with one of these tags, or 0."""
         return max((self._depths[tag][-1] for tag in tags if self._depths.get(tag)), default=0)
 
+    def _is_displayed(self, tag: str, attributes: dict[str, str], style: dict[str, str]) -> bool:
+        if tag in NEVER_SHOWN or tag in NEVER_DRAWN and self.innermost(FOREIGN):
+            return False
+        if "opacity" in style and NO_OPACITY.fullmatch(style["opacity"]):
+            return False
+        if style.get("display"):
+            return style["display"] != "none"
+        return "hidden" not in attributes and (tag != "dialog" or "open" in attributes)
+
+    def _end_limits(self, tag: str) -> frozenset[str]:
+        """The open elements that an end tag does not reach beyond.
+
+        A block goes on after the end of an inline element around it, as in ``<b><p>one</b> two``.
+        Only one that hides its content ends the block too, so that what follows is not lost.
+        """
+        if tag in BLOCKS or tag in SCOPES:
+            return SCOPES | LISTS if tag == "li" else SCOPES - {tag}
+        depth = self.innermost({tag})
+        hides = not self._open[depth].shows_text and self._open[depth - 1].shows_text
+        return SCOPES if hides else SCOPES | BLOCKS
+
     def _close(self, tags: Iterable[str], limits: Iterable[str]) -> bool:
         """Close the innermost of ``tags`` with all that is open in it, unless that has a limit."""
         depth = self.innermost(tags)
@@ -162,6 +194,15 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): _unescaped("".join(values)) for name, *values in found}
 
 
+def _style(attributes: dict[str, str]) -> dict[str, str]:
+    """The inline style by property. A later value wins, unless only the earlier is important."""
+    if "style" not in attributes:
+        return {}
+    declarations = sorted(attributes["style"].lower().split(";"), key=lambda text: "!" in text)
+    parts = (text.partition("!")[0].partition(":") for text in declarations)
+    return {name.strip(): value.strip() for name, _, value in parts}
+
+
 def _declared_language(tag: str, attributes: dict[str, str]) -> str | None:
     if tag != "meta":
         return attributes.get("lang") or attributes.get("xml:lang")

@@ -12,6 +12,8 @@ from reeltag.llm.tables import read_table
 from tests.helpers import frame, tuples
 from tests.llm.corpora import with_clashing_columns
 
+SOUP_TAGS = "p b a li ul ol table tr td thead tbody tfoot caption pre h1 dd br div".split()
+
 
 def text_of(source):
     return render(parse(source).root)
@@ -28,6 +30,15 @@ def text_of(source):
         ("<ul><li>a<br>b<ol start=9><li>c<li>d</ol><li>e</ul>", "* a\n  b\n  9. c\n  10. d\n* e"),
         ("<ol><li></li><li value=5>a<li>b</ol>c", "5. a\n6. b\n\nc"),
         ("<dl><dt>term<dd>meaning<dt>next</dl>", "term\n  meaning\nnext"),
+        ("<ol reversed><li>a<li hidden>b<li>c</ol>", "2. a\n1. c"),
+        ("<ol type=a start=26><li>a<li>b<li value=0>c</ol>", "z. a\naa. b\n0. c"),
+        ("<ol type=I start=1994><li>a<li value=4000>b</ol>", "MCMXCIV. a\n4000. b"),
+        ("<b><p>one</b> two</p>three", "one two\n\nthree"),
+        ("<font><ul><li>a</font> b<li>c</ul>", "* a b\n* c"),
+        ("<div style='white-space: pre-wrap'>a  <b>b\n c</b></div>d  e", "a  b\n c\nd e"),
+        ("<p style=white-space:pre-line>a  b \n  c", "a b\nc"),
+        ("<pre>a  <i style=white-space:normal>b \n c</i></pre>", "a  b c"),
+        ("<details><summary>a</summary>b</details>", "a\nb"),
         ("<h1>a</h2>b<blockquote>c</blockquote>", "a\n\nb\n\n  c"),
     ],
 )
@@ -42,6 +53,9 @@ def test_blocks_and_lists(source, expected):
         ("<tr><td>a<br>bbb<td>c<tr><td><td>d", ["a    c", "bbb", "     d"]),
         ("<tr><td colspan=2>wide one<td>c<tr><td>a<td>b<td>d", ["wide one  c", "a  b      d"]),
         ("<tr><td rowspan=2>aa<td>b<tr><td>c", ["aa  b", "    c"]),
+        ("<tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d", ["a  b", "   c", "   d"]),
+        ("<thead><tr><td rowspan=3>a<td>b<tbody><tr><td>c<td>d", ["a  b", "c  d"]),
+        ("<tfoot><td>foot</tfoot><td>body<thead><td>head", ["head", "body", "foot"]),
         ("<tr><td><table><td>a<td>b</table><td>c<tr><td>d<td>e", ["a  b  c", "d     e"]),
         ("<thead><tr hidden><td>gone<tbody><tr><td>a<td hidden>gone<td>b", ["a  b"]),
     ],
@@ -60,6 +74,13 @@ def test_table_cells_are_aligned(rows, expected):
         "<div style='visibility:hidden'>gone<i style=visibility:visible>seen</i></div>",
         '<i style="opacity:0">gone</i><i style="opacity:0.5" title="a > hidden">seen</i>',
         "<template><p>gone</template><dialog>gone</dialog><img hidden><svg><title/></svg>seen",
+        "<svg><desc>gone</desc><defs><text>gone</text></defs><text>seen</text></svg>",
+        "<math><mi>se</mi><annotation>gone</annotation></math><desc>en</desc>",
+        "<p style='display:none;display:block'>seen",
+        "<p style='display:none !important;display:block'>gone<p>seen",
+        "<p hidden style='display:block'>seen<p style='opacity:.0'>gone",
+        "<a hidden><p>gone</a>seen",
+        "<div hidden><b><div>gone</b>gone</div>gone</div>seen",
         "seen<!-- never closed <p>gone",
     ],
 )
@@ -68,10 +89,7 @@ def test_only_what_a_browser_shows_is_kept(source):
 
 
 @settings(deadline=None, max_examples=300)
-@given(
-    st.lists(st.sampled_from("p b a li ul ol table tr td tbody caption pre h1 dd br div".split())),
-    st.randoms(),
-)
+@given(st.lists(st.sampled_from(SOUP_TAGS)), st.randoms())
 def test_no_tag_soup_loses_or_repeats_text(tags, draw):
     source = "".join(f"<{draw.choice(['', '', '/'])}{tag}>[{n}]" for n, tag in enumerate(tags))
     assert sorted(map(int, re.findall(r"\[(\d+)]", text_of(source)))) == list(range(len(tags)))
