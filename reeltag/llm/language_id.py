@@ -49,6 +49,9 @@ COUNTRY_SUFFIXES = {
     "zh": "cn tw",
 }
 
+# Endings such as ``.co.uk``, under which countries register domains at the third level.
+TWO_LABEL_SUFFIX = r"\.(ac|co|com|edu|gov|ne|net|or|org)\.[a-z]{2}$"
+
 # The groups that a page belongs to, from the widest to the narrowest.
 LEVELS = ("crawl", "suffix", "domain", "host")
 
@@ -166,13 +169,19 @@ def _own_evidence(pages: DataFrame, model: TextModel, trust: Trust) -> DataFrame
     return rows.withColumns(
         {
             "own": _normalised(F.zip_with("by_text", F.lit(model.languages), likelihood)),
-            "domain": F.substring_index("host", ".", -2),
+            "domain": _domain(F.col("host")),
             "suffix": F.substring_index("host", ".", -1),
             "crawl": F.lit("*"),
         }
     )
 
 
+def _domain(host: Column) -> Column:
+    """The part of a host's name that its site has registered."""
+    two_labels, three_labels = (F.substring_index(host, ".", -n) for n in (2, 3))
+    return F.when(host.rlike(TWO_LABEL_SUFFIX), three_labels).otherwise(two_labels)
+
+
 def _with_priors(evidence: DataFrame, languages: list[str], trust: Trust) -> DataFrame:
     """The pages with the ``prior`` of their host. No page counts towards its own prior."""
     total = F.array(*(F.sum(F.col("mix")[n]) for n in range(len(languages)))).alias("mix")

@@ -50,6 +50,14 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
     ]
 
 
+def test_sites_under_a_suffix_of_two_labels_have_priors_of_their_own(spark, model):
+    rows = [(0, "http://www.bistro.co.uk/", SAMPLES["fr"])] * 10
+    rows += [(0, "http://news.co.uk/", SAMPLES["en"])] * 30
+    rows += [(1, "http://menu.bistro.co.uk/", "123"), (2, "http://new.co.uk/", "123")]
+    found = identify_languages(pages(spark, rows), model).where("page_id > 0")
+    assert tuples(found, "page_id", "language") == [(1, "fr"), (2, "en")]
+
+
 def test_the_posterior_equals_brute_force(spark, model, nothing_fits_a_broadcast):
     sites = [("a.b.fr", "de")] * 200 + [("c.b.fr", "en"), ("d.fr", "fr"), ("e.com", "en")] * 2
     rows = [(n, f"x://{host}", f"<html lang={lang}>") for n, (host, lang) in enumerate(sites)]
