@@ -16,8 +16,10 @@ from functools import partial
 import numpy as np
 
 from reeltag.operators import kernels
+from reeltag.operators.descent import L2_STRENGTH
 from reeltag.operators.models import ModelBank, ViewModel
-from reeltag.operators.svm import L2_STRENGTH, Trainer
+from reeltag.operators.svm import Trainer
+from reeltag.operators.tiles import cut
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +84,7 @@ def _converge_view(
     trainer: Trainer, view: str, relative_gap: float, absolute_gap: float
 ) -> ViewModel:
     blank, twins, n_train = trainer.untrained.models[view], trainer.twins[view], trainer.n_train
-    n_genres = blank.weights.shape[1]
+    n_genres = blank.n_genres
     # In loss and penalty alike, k twins act as one feature with sqrt(k) times value and weight.
     stretch = np.sqrt(twins.sizes)
     scale = blank.scale[twins.leaders] * stretch
@@ -93,7 +95,7 @@ def _converge_view(
         genres = np.array(list(searches))
         per_count = np.column_stack([search.trial * scale for search in searches.values()])
         loss = partial(kernels.smooth_hinge, widths=widths, n_train=n_train)
-        pulls, sums = trainer.titles[view].pull(per_count, loss, genres, whole_pulls=False)
+        pulls, sums = trainer.titles[view].pull(per_count, loss, genres)
         for column, genre in enumerate(genres):
             search, pull = searches[genre], pulls[:, column] * scale / n_train
             true_loss, smoothed_loss, strength = sums[:, column] / n_train
@@ -114,5 +116,6 @@ def _converge_view(
                 search.observe(penalty + smoothed_loss, gradient)
         if not searches:
             log.info("The %s models converged after %d passes", view, n_passes)
-            return replace(blank, weights=final[twins.group_of])
+            tiles = list(cut(blank.buckets, np.arange(n_genres), final[twins.group_of]))
+            return replace(blank, tiles=blank.tiles.context.parallelize(tiles, max(1, len(tiles))))
     raise RuntimeError(f"the {view} models did not converge within {MAX_PASSES} passes")

@@ -143,9 +143,13 @@ def test_a_long_sweep_goes_on_from_its_saved_weights(catalogue, tmp_path, monkey
 
     sweep("in parts", [3])
     counting = mock.patch.object(PackedTitles, "pull", autospec=True, side_effect=PackedTitles.pull)
-    with counting as pull:
+    stepping = mock.patch.object(
+        PackedTitles, "descend", autospec=True, side_effect=PackedTitles.descend
+    )
+    with counting as pull, stepping as descend:
         sweep("in parts", [3, 4])
-    assert pull.call_count == len(QUICK.views)
+    assert pull.call_count == 0
+    assert [list(call.args[3]) for call in descend.call_args_list] == [[4]] * len(QUICK.views)
     assert tuples(sweep("in parts", [1, 3, 4])) == tuples(sweep("at once", [1, 3, 4]))
 
 
