@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from reeltag import RunOptions
+from reeltag import ReportStyle, RunOptions
 from reeltag.operators import gradients, models, scoring
 from reeltag.operators.models import ModelBank
 from reeltag.operators.svm import Trainer, train
 from reeltag.plans.classify import build_vectors
+from reeltag.plans.experiments import sweep_iterations
 from reeltag.sources.model_store import ModelStore
+from reeltag.sources.storage import checkpoint_root
 from reeltag.sources.tables import read_catalogue
 from tests.helpers import tuples
 
@@ -65,3 +67,16 @@ def test_a_released_bank_leaves_no_scratch_files(vectors):
     assert stored.folder.exists()
     trained.release()
     assert not stored.folder.exists()
+
+
+@pytest.fixture
+def no_fetching(monkeypatch):
+    monkeypatch.setattr(gradients, "MAX_FETCH_BYTES", 0)
+    monkeypatch.setattr(models.ViewModel, "weights", property(lambda _: pytest.fail("fetched")))
+
+
+def test_a_sweep_neither_fetches_nor_keeps_its_snapshots(spark, small_dir, tmp_path, no_fetching):
+    scratch, style = checkpoint_root(spark), ReportStyle(csv=True, details=True)
+    before = set(scratch.names())
+    sweep_iterations(read_catalogue(spark, small_dir), OPTIONS, str(tmp_path), [1, 2], style)
+    assert set(scratch.names()) <= before
