@@ -12,6 +12,7 @@ from reeltag.operators.models import ModelBank
 from reeltag.operators.svm import Trainer, train
 from reeltag.plans.classify import build_vectors
 from reeltag.plans.experiments import sweep_iterations
+from reeltag.plans.selection import cross_validate
 from reeltag.sources.model_store import ModelStore
 from reeltag.sources.storage import checkpoint_root
 from reeltag.sources.tables import read_catalogue
@@ -80,3 +81,8 @@ def test_a_sweep_neither_fetches_nor_keeps_its_snapshots(spark, small_dir, tmp_p
     before = set(scratch.names())
     sweep_iterations(read_catalogue(spark, small_dir), OPTIONS, str(tmp_path), [1, 2], style)
     assert set(scratch.names()) <= before
+
+
+def test_cross_validation_does_not_fetch_its_models(spark, small_dir, tmp_path, no_fetching):
+    choices = cross_validate(read_catalogue(spark, small_dir), OPTIONS, str(tmp_path), [1, 2], 2)
+    assert len(choices.collect()) == len(OPTIONS.genres)
