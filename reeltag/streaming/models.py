@@ -45,6 +45,7 @@ def suggest_genres(
         ),
     )
 
+    @scratch_scope()
     def append(plots: DataFrame, version: int) -> None:
         vectors = plots.select("line_id", "title", vector.alias(PLOT))
         proposals = propose_genres(vectors, scorer)
@@ -117,9 +118,14 @@ def update_models(
     if idf is not None:
         current.idf.save(idf, version=0)
 
+    def refine(vectors: DataFrame, n_known: int) -> None:
+        nonlocal bank
+        with Trainer(vectors, options, idf) as trainer:
+            earlier, bank = bank, trainer.refine(bank, steps_per_batch, n_known)
+        earlier.release()
+
     @scratch_scope()
     def learn(counts: DataFrame, version: int) -> None:
-        nonlocal bank
         if current.table.version == version:
             return
         vectors = materialize(_with_earlier_labels(counts, options))
@@ -129,11 +135,9 @@ def update_models(
         log.info("Batch %d has %d training titles, %d known before", version, n_titles, n_known)
         if n_relabelled:
             # A genre that comes late was learnt as a no. An extra turn takes that back.
-            with Trainer(vectors.where(relabelled), options, idf) as trainer:
-                bank = trainer.refine(bank, steps_per_batch, n_relabelled)
+            refine(vectors.where(relabelled), n_relabelled)
         if n_titles:
-            with Trainer(vectors, options, idf) as trainer:
-                bank = trainer.refine(bank, steps_per_batch, n_known)
+            refine(vectors, n_known)
             current.save(bank, version=version)
 
     lines = first_deliveries(well_formed(feed, options.needed_lists))

@@ -86,3 +86,10 @@ def test_a_sweep_neither_fetches_nor_keeps_its_snapshots(spark, small_dir, tmp_p
 def test_cross_validation_does_not_fetch_its_models(spark, small_dir, tmp_path, no_fetching):
     choices = cross_validate(read_catalogue(spark, small_dir), OPTIONS, str(tmp_path), [1, 2], 2)
     assert len(choices.collect()) == len(OPTIONS.genres)
+
+
+def test_refining_does_not_fetch_the_known_weights(spark, vectors, bank, no_fetching):
+    with Trainer(vectors, replace(OPTIONS, split_seed=5)) as trainer:
+        refined = trainer.refine(bank, 1)
+    both = np.union1d(bank.models["plot"].buckets, trainer.untrained.models["plot"].buckets)
+    assert sorted(row.bucket for row in refined.to_frame(spark).collect()) == both.tolist()
