@@ -32,6 +32,14 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def is_mounted(self) -> bool:
+        """Whether ordinary file operations reach it, as on a local disk or a network mount."""
+        return self._files.getUri().getScheme() == "file"
+
+    def working_folder(self) -> str:
+        """Where relative paths on this file system start."""
+        return self._files.getWorkingDirectory().toUri().getPath()
+
     def is_complete(self) -> bool:
         """Whether a Spark job finished writing this folder."""
         return (self / "_SUCCESS").exists()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from reeltag.config import ACTORS, GENRES, KEYWORDS, PLOT
 from reeltag.operators.joins import Lookup
-from reeltag.runtime import union_all
+from reeltag.runtime import estimated_bytes, union_all
+from reeltag.sources import mounted
 from reeltag.sources.storage import Location, materialize
 
 UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
@@ -19,6 +21,9 @@ DUMP_CHARSETS = {PLOT: UTF_8, KEYWORDS: UTF_8, ACTORS: LATIN_1, GENRES: UTF_8}
 RUN_FILE = r"/(res[0-9]+)\.txt\z"
 RUN_REPORT = r"/(res[0-9]+)(?:\.txt|(?:/report)?/[^/]+)\z"
 
+# Stored text per task of a scan, however many small files that is.
+SCAN_TASK_BYTES = 16 * 2**20
+
 
 def _decoded(charset: str) -> Column:
     # The text reader passes bytes on undecoded, whatever its encoding option says.
@@ -36,16 +41,16 @@ def scan_lines(
     ASCII does. With ``matching``, the files are those at any depth whose path has that pattern.
     """
     files = spark.read.text(path, recursiveFileLookup=bool(matching))
+    cores, serial = spark.sparkContext.defaultParallelism, F.monotonically_increasing_id()
+    n_tasks = max(4 * cores, math.ceil(estimated_bytes(files) / SCAN_TASK_BYTES))
     if matching:
         files = files.where(F.col("_metadata.file_path").rlike(matching))
-    scanned = materialize(
-        files.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            _decoded(charset).alias("line_text"),
-        )
+    lines = files.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        _decoded(charset).alias("line_text"),
     )
+    scanned = materialize(lines.coalesce(n_tasks).withColumn("serial", serial))
     splits = scanned.groupBy("uri", "split").agg(
         F.count("*").alias("n_lines"), F.max("serial").alias("last_serial")
     )
@@ -123,10 +128,15 @@ def write_lines(lines: DataFrame, folder: str, divide_by: Sequence[str] = ()) ->
 def write_named_files(lines: DataFrame, root: str) -> None:
     """Write ``line_text`` to the file that ``path`` names below ``root``, ordered by ``place``.
 
-    Tasks write the files, which then only have to be renamed, since Spark chooses its own names.
+    Tasks write the files. On a mounted file system they also name them. Elsewhere Spark chooses
+    its own names, and the files are renamed afterwards.
     """
-    spark, keyed = lines.sparkSession, lines.withColumn("key", F.md5("path"))
-    staging = Location(spark, root).new_folder("_staging")
+    spark, target = lines.sparkSession, Location(lines.sparkSession, root)
+    if target.is_mounted():
+        by_file = lines.repartition("path").sortWithinPartitions("path", "place")
+        mounted.write_files(by_file, target.working_folder())
+        return
+    keyed, staging = lines.withColumn("key", F.md5("path")), target.new_folder("_staging")
     ordered = keyed.repartition("key").sortWithinPartitions("key", "place")
     write_lines(ordered, staging.path, divide_by=["key"])
     for key, path in keyed.select("key", "path").distinct().toLocalIterator():
