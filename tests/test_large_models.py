@@ -1,6 +1,7 @@
 """Models are trained, stored and applied without passing through the submitting process."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from reeltag.plans.classify import build_vectors
 from reeltag.plans.experiments import sweep_iterations
 from reeltag.plans.selection import cross_validate
 from reeltag.sources.model_store import ModelStore
-from reeltag.sources.storage import checkpoint_root
+from reeltag.sources.storage import Owned
 from reeltag.sources.tables import read_catalogue
 from tests.helpers import tuples
 
@@ -77,10 +78,11 @@ def no_fetching(monkeypatch):
 
 
 def test_a_sweep_neither_fetches_nor_keeps_its_snapshots(spark, small_dir, tmp_path, no_fetching):
-    scratch, style = checkpoint_root(spark), ReportStyle(csv=True, details=True)
-    before = set(scratch.names())
-    sweep_iterations(read_catalogue(spark, small_dir), OPTIONS, str(tmp_path), [1, 2], style)
-    assert set(scratch.names()) <= before
+    style = ReportStyle(csv=True, details=True)
+    with mock.patch.object(Owned, "remove_on_exit", autospec=True) as made:
+        sweep_iterations(read_catalogue(spark, small_dir), OPTIONS, str(tmp_path), [1, 2], style)
+    assert made.called
+    assert not any(call.args[0].exists() for call in made.call_args_list)
 
 
 def test_cross_validation_does_not_fetch_its_models(spark, small_dir, tmp_path, no_fetching):
