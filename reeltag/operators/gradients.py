@@ -75,7 +75,7 @@ class PackedTitles:
         buckets: The bucket of each row of weights. Entries in other buckets are left out.
         n_genres: The length of ``genre_flags``.
         n_entries: About how many non-zero values the vectors hold.
-        max_total: The highest sum of one bucket's counts over all training titles.
+        max_total: A bound on the sum of any one bucket's counts over all training titles.
     """
 
     def __init__(

@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltag.config import PLOT, RunOptions
@@ -52,12 +52,12 @@ class Twins:
     group_of: np.ndarray
 
     @classmethod
-    def from_signatures(cls, signatures: np.ndarray, totals: np.ndarray) -> Twins:
-        """Frequent groups come first, which keeps their weights together in the CPU's cache."""
-        groups = np.unique_all(signatures)
-        order = np.argsort(-totals[groups.indices], kind="stable")
-        group_of = np.argsort(order)[groups.inverse_indices]
-        return cls(*map(narrowed, (groups.indices[order], groups.counts[order], group_of)))
+    def from_runs(cls, leads: np.ndarray, order: np.ndarray) -> Twins:
+        """From buckets listed group by group: which lead one, and the order that sorts them."""
+        starts, places = np.flatnonzero(leads), np.empty(len(order), np.int32)
+        places[order] = np.arange(len(order), dtype=np.int32)
+        group_of = np.cumsum(leads, dtype=np.int32)[order] - 1
+        return cls(*map(narrowed, (places[starts], np.diff(starts, append=len(leads)), group_of)))
 
 
 class Trainer:
@@ -168,20 +168,22 @@ class Trainer:
             )
             .dropna(subset="total")
         )
-        scale = F.lit(1.0)
+        scale, fetched = F.lit(1.0), ["bucket", "leads", "total_bits"]
         if view == PLOT:
             used = self.idf.attach(used, spread_by="bucket")
-            scale = self.idf.weight(self.options.min_doc_freq)
+            scale, fetched = self.idf.weight(self.options.min_doc_freq), [*fetched, "scale"]
         # At most one row per bucket.
-        layout = used.select("bucket", "total", scale, F.xxhash64("pattern", scale)).toArrow()
-        buckets, totals, scales, signatures = map(np.asarray, layout.sort_by("bucket").columns)
-        twins = Twins.from_signatures(signatures, totals)
+        layout = _twins_in_runs(used.withColumn("scale", scale)).select(fetched).toArrow()
+        order = np.argsort(layout["bucket"].to_numpy())
+        buckets = layout["bucket"].to_numpy()[order]
+        scales = layout["scale"].to_numpy()[order] if view == PLOT else np.ones(len(order))
+        twins = Twins.from_runs(layout["leads"].to_numpy(), order)
         packed = PackedTitles(
             titles.select("vector", "genre_flags", "trains"),
             buckets[twins.leaders],
             len(self.options.genres),
             self.census.training_entries[view] * self._n_held // max(1, self.n_train),
-            int(totals.max(initial=0)),
+            2 ** int(layout["total_bits"].to_numpy().max(initial=0)) - 1,
         )
         no_tiles = self.spark.sparkContext.emptyRDD()
         return packed, twins, ViewModel(buckets, scales, len(self.options.genres), no_tiles)
@@ -196,6 +198,21 @@ class Trainer:
         return Descent(self._layouts[view], groups, n_titles, UPDATE_ROWS, has_base)
 
 
+def _twins_in_runs(used: DataFrame) -> DataFrame:
+    """Buckets listed by group of `Twins`, with which of them ``leads`` and their ``total_bits``.
+
+    Frequent groups come first, which keeps their weights together in the CPU's cache.
+    """
+    group = {"rarity": -F.col("total"), "signature": F.xxhash64("pattern", "scale")}
+    leads = F.row_number().over(Window.partitionBy(*group).orderBy("bucket")) == 1
+    return (
+        used.withColumns(group)
+        .repartitionByRange(*group)
+        .withColumns({"leads": leads, "total_bits": F.length(F.bin("total")).cast("byte")})
+        .sortWithinPartitions(*group, "bucket")
+    )
+
+
 def train(vectors: DataFrame, options: RunOptions) -> ModelBank:
     """Train one SVM per genre and view on the training titles among stored title vectors."""
     with Trainer(vectors, options) as trainer:
