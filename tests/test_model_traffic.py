@@ -5,7 +5,9 @@ from unittest import mock
 import pytest
 
 from reeltag import RunOptions
+from reeltag.operators import gradients
 from reeltag.operators.svm import Trainer
+from reeltag.plans import experiments
 from reeltag.plans.classify import build_vectors
 from tests.helpers import catalogue_of
 
@@ -34,3 +36,16 @@ def fetch(catalogue):
 def test_training_fetches_little_more_than_buckets_and_their_scale(fetch):
     rows, n_buckets = fetch
     assert rows.toArrow().nbytes < 14 * n_buckets
+
+
+def test_a_sweep_does_not_broadcast_buckets_per_snapshot(spark, catalogue, tmp_path, monkeypatch):
+    monkeypatch.setattr(gradients, "MAX_FETCH_BYTES", 0)
+    monkeypatch.setattr(experiments, "SNAPSHOTS_PER_PASS", 1)
+
+    def n_broadcasts(*counts):
+        context, folder = spark.sparkContext, str(tmp_path / str(len(counts)))
+        with mock.patch.object(context, "broadcast", wraps=context.broadcast) as sent:
+            experiments.sweep_iterations(catalogue, OPTIONS, folder, counts)
+        return sent.call_count
+
+    assert n_broadcasts(1, 2) == n_broadcasts(1)
