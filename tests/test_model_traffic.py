@@ -3,6 +3,7 @@
 from unittest import mock
 
 import pytest
+from pyspark import Broadcast
 
 from reeltag import RunOptions
 from reeltag.operators import gradients
@@ -49,3 +50,10 @@ def test_a_sweep_does_not_broadcast_buckets_per_snapshot(spark, catalogue, tmp_p
         return sent.call_count
 
     assert n_broadcasts(1, 2) == n_broadcasts(1)
+
+
+def test_a_finished_sweep_frees_the_buckets_that_it_broadcast(catalogue, tmp_path):
+    with mock.patch.object(Broadcast, "destroy", autospec=True) as freed:
+        experiments.sweep_iterations(catalogue, OPTIONS, str(tmp_path), [1])
+    values = [call.args[0].value for call in freed.call_args_list]
+    assert any(isinstance(value, dict) and list(value) == ["plot"] for value in values)
