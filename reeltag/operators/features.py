@@ -106,9 +106,14 @@ class Idf:
         weights[seen["bucket"].to_numpy()] = seen["idf"].to_numpy()
         return weights
 
-    def attach(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """Add ``df`` to rows that have a ``bucket``; it is 0 for buckets never seen."""
-        if self.hashing.n_buckets <= MAX_BROADCAST_BUCKETS:
+    def attach(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
+        """Add ``df`` to rows that have a ``bucket``; it is 0 for buckets never seen.
+
+        If many rows can share a bucket, ``spread_by`` names a column that tells them apart.
+        """
+        if spread_by is None:
+            joined = rows.join(self.frequencies.hint("merge"), "bucket", "left")
+        elif self.hashing.n_buckets <= MAX_BROADCAST_BUCKETS:
             joined = rows.join(F.broadcast(self.frequencies), "bucket", "left")
         else:
             joined = salted_join(rows, self.frequencies, ["bucket"], spread_by, "left")

@@ -170,7 +170,7 @@ class Trainer:
         )
         scale, fetched = F.lit(1.0), ["bucket", "leads", "total_bits"]
         if view == PLOT:
-            used = self.idf.attach(used, spread_by="bucket")
+            used = self.idf.attach(used)
             scale, fetched = self.idf.weight(self.options.min_doc_freq), [*fetched, "scale"]
         # At most one row per bucket.
         layout = _twins_in_runs(used.withColumn("scale", scale)).select(fetched).toArrow()

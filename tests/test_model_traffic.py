@@ -10,7 +10,7 @@ from reeltag.operators import gradients
 from reeltag.operators.svm import Trainer
 from reeltag.plans import experiments
 from reeltag.plans.classify import build_vectors
-from tests.helpers import catalogue_of
+from tests.helpers import catalogue_of, physical_plan
 
 OPTIONS = RunOptions(views=["plot"], genres=["Drama", "War"], iterations=1)
 
@@ -39,6 +39,10 @@ def test_training_fetches_little_more_than_buckets_and_their_scale(fetch):
     assert rows.toArrow().nbytes < 14 * n_buckets
 
 
+def test_training_does_not_broadcast_the_document_frequencies(fetch):
+    assert "BroadcastExchange" not in physical_plan(fetch[0])
+
+
 def test_a_sweep_does_not_broadcast_buckets_per_snapshot(spark, catalogue, tmp_path, monkeypatch):
     monkeypatch.setattr(gradients, "MAX_FETCH_BYTES", 0)
     monkeypatch.setattr(experiments, "SNAPSHOTS_PER_PASS", 1)
