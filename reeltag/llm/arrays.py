@@ -5,6 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+# Up to about so many short rows, BLAS multiplies them without first copying them.
+PRODUCT_ROWS = 2048
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths begin, and where the last one ends."""
@@ -24,6 +27,29 @@ def flat_rows(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1])
 
 
+def transposed(values: np.ndarray) -> np.ndarray:
+    """Transposed copies of small matrices, which multiply faster as a right factor than views."""
+    return np.ascontiguousarray(values.mT)
+
+
+def tall_product(rows: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``rows @ matrix`` for many short rows."""
+    if out is None:
+        out = np.empty((len(rows), matrix.shape[1]), rows.dtype)
+    n_runs = len(rows) // PRODUCT_ROWS + 1
+    for run in range(n_runs):
+        some = slice(run * len(rows) // n_runs, (run + 1) * len(rows) // n_runs)
+        np.matmul(rows[some], matrix, out=out[some])
+    return out
+
+
+def scaled_rows(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each short row times its factor. Broadcasting would start a loop for every row."""
+    scaled = factors.repeat(rows.shape[-1]).reshape(rows.shape)
+    scaled *= rows
+    return scaled
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The places at which a run of equal values begins."""
     begins = np.empty(len(values), bool)
@@ -40,13 +66,21 @@ def piece_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def sums_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, and for each the sum of its rows of floats."""
+    """The distinct keys, in no particular order, and for each the sum of its rows of floats."""
     order = np.argsort(keys, kind="stable")
-    starts, ordered = run_starts(keys.take(order)), rows.take(order, axis=0)
+    ranked, begins = keys.take(order), np.ones(len(keys) + 1, bool)
+    np.not_equal(ranked[1:], ranked[:-1], out=begins[1:-1])
+    # Most keys come once, and summing costs much more per key than per row.
+    alone = begins[:-1] & begins[1:]
+    single, repeated = order.compress(alone), order.compress(~alone)
+    starts, ordered = run_starts(keys.take(repeated)), rows.take(repeated, axis=0)
     if rows.shape[1] % 2 == 0:
         # The columns are summed one by one, and as complex numbers there are half as many.
         ordered = ordered.view(np.promote_types(rows.dtype, np.complex64))
-    return keys.take(order.take(starts)), np.add.reduceat(ordered, starts).view(rows.dtype)
+    firsts = np.concatenate([repeated.take(starts), single])
+    sums = rows.take(firsts, axis=0)
+    sums[: len(starts)] = np.add.reduceat(ordered, starts).view(rows.dtype)
+    return keys.take(firsts), sums
 
 
 def unpack_bytes(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reeltag.llm.arrays import flat_rows, ranges, sums_by_key
+from reeltag.llm.arrays import flat_rows, ranges, scaled_rows, sums_by_key, tall_product, transposed
 from reeltag.llm.tree_softmax import Prediction, Tree, exponentiate, row_sums
 
 Weights = dict[str, np.ndarray]
@@ -98,23 +98,25 @@ class Pass:
     def __init__(self, weights: Weights, paths: np.ndarray, batch: Windows) -> None:
         self._weights, self._batch = weights, batch
         n_windows, context = batch.inputs.shape
+        window_of = batch.places // context
         # Positions that are only context in all windows need no queries.
-        self._skipped = skipped = int((batch.places % context).min())
-        self._places = batch.places - (batch.places // context + 1) * skipped
+        self._skipped = skipped = int((batch.places - window_of * context).min())
+        self._places = batch.places - (window_of + 1) * skipped
         self._distances = np.subtract.outer(np.arange(skipped, context), np.arange(context))
         self._embedded = weights["embedding"].take(batch.inputs, axis=0)
         self._asking = flat_rows(self._embedded[:, skipped:])
         self._affinity = weights["query"] @ weights["key"].T
-        self._queries = (self._asking @ self._affinity).reshape(n_windows, context - skipped, -1)
+        queries = tall_product(self._asking, self._affinity)
+        self._queries = queries.reshape(n_windows, context - skipped, -1)
+        self._columns = transposed(self._embedded)
 
-        odds = exponentiate(self._queries @ self._embedded.mT)
+        odds = exponentiate(self._queries @ self._columns)
         # The distance bias and the causal mask in one factor, which is zero for later positions.
         odds *= np.exp(weights["distance"].take(self._distances)) * (self._distances >= 0)
-        odds *= (1 / row_sums(odds)).reshape(n_windows, -1, 1)
-        self._attention = odds
+        self._attention = scaled_rows(odds, 1 / row_sums(odds))
 
         self._attended = flat_rows(self._attention @ self._embedded)
-        mixed = self._attended @ weights["value"]
+        mixed = tall_product(self._attended, weights["value"])
         mixed += self._asking
         self._states = mixed.clip(-1, 1, out=mixed)
         # The last component is constant, which makes the last output weights biases.
@@ -133,8 +135,9 @@ class Pass:
         by_mixed, nodes, by_node = self._prediction.gradients()
         by_mixed *= np.abs(self._states) < 1
 
-        by_attended = (by_mixed @ weights["value"].T).reshape(self._queries.shape)
-        by_logit = by_attended @ self._embedded.mT
+        by_attended = tall_product(by_mixed, transposed(weights["value"]))
+        by_attended = by_attended.reshape(self._queries.shape)
+        by_logit = by_attended @ self._columns
         by_logit -= np.einsum("wqk,wqk->wq", by_logit, self._attention)[:, :, None]
         by_logit *= self._attention
         by_distance = np.bincount(np.abs(self._distances).ravel(), by_logit.sum(axis=0).ravel())
@@ -143,7 +146,8 @@ class Pass:
 
         by_embedded = by_logit.mT @ self._queries
         by_embedded += self._attention.mT @ by_attended
-        by_asking = by_query @ self._affinity.T + by_mixed
+        by_asking = tall_product(by_query, transposed(self._affinity))
+        by_asking += by_mixed
         by_embedded[:, self._skipped :] += by_asking.reshape(self._queries.shape)
         return {
             "embedding": sums_by_key(self._batch.inputs.ravel(), flat_rows(by_embedded)),

@@ -27,7 +27,14 @@ from reeltag.llm.batches import derive, histogram, slices, sum_over_tasks
 from reeltag.llm.byte_bpe import ByteBpe
 from reeltag.llm.documents import row_number, text_bytes, texts
 from reeltag.llm.tree_softmax import build_tree
-from reeltag.llm.unigrams import PARTIAL_SCORE, UnigramModel, Words, score_common_words, split_words
+from reeltag.llm.unigrams import (
+    PARTIAL_SCORE,
+    UnigramModel,
+    Words,
+    common_places,
+    score_common_words,
+    split_words,
+)
 from reeltag.sources.storage import materialize
 
 # Bytes of text that are tokenized together, and of ids whose windows are shuffled together.
@@ -90,11 +97,21 @@ def score_documents(
     marked = docs.withColumn("held_out", F.coalesce(held_out, F.lit(True)))
     rows = texts(marked, "doc_id", "held_out").withColumn("text", text_bytes())
     unigrams = UnigramModel(rows.drop("doc_id"))
-    common = unigrams.common
+    # Nearly every task meets the common words, so they are cut into subwords once for all.
+    spelled = derive(
+        unigrams.common.withColumn("subwords", F.col("word")),
+        "subwords",
+        lambda words: [_spell(words, tokenizer)],
+        "subwords binary",
+    )
+    common = docs.sparkSession.sparkContext.broadcast(spelled.toArrow().combine_chunks())
 
     def tokenize(values: pa.BinaryArray) -> list:
         words = split_words(values)
-        return [_subwords(words, tokenizer), *score_common_words(words, common.value)]
+        places = common_places(words, common.value)
+        known = common.value["subwords"].take(places).combine_chunks()
+        subwords = _subwords(words, known, tokenizer)
+        return [subwords, *score_common_words(words, places, common.value)]
 
     tokenized = derive(rows, "text", tokenize, f"subwords binary, {PARTIAL_SCORE}", SLICE_BYTES)
     stored = materialize(tokenized.select(row_number(), "*"))
@@ -178,13 +195,25 @@ def _learn(
     return np.rint(np.append(change, 1.0) * (n_tokens / round_tokens / WEIGHT_UNIT)).astype(int)
 
 
-def _subwords(words: Words, tokenizer: ByteBpe) -> pa.BinaryArray:
-    """Each text's packed ids: those of its words, each after a space, and then the end token."""
-    spaced = pc.binary_join_element_wise(b"", words.values.dictionary, b" ")
-    pretokens = pa.DictionaryArray.from_arrays(words.values.indices, spaced)
-    ids, word_bounds = tokenizer.encode_pretokens(pretokens)
+def _spell(words: pa.BinaryArray, tokenizer: ByteBpe) -> pa.BinaryArray:
+    """The packed ids of each word after a space."""
+    spaced = pc.binary_join_element_wise(b"", words.cast(pa.binary()), b" ")
+    pretokens = pa.DictionaryArray.from_arrays(np.arange(len(words), dtype=np.int32), spaced)
+    ids, bounds = tokenizer.encode_pretokens(pretokens)
+    return pack_bytes(ids.astype(np.min_scalar_type(tokenizer.size)), bounds)
+
+
+def _subwords(words: Words, known: pa.BinaryArray, tokenizer: ByteBpe) -> pa.BinaryArray:
+    """Each text's packed ids: those of its words, and then the end token.
+
+    ``known`` has the result of `_spell` for each distinct word, or null where it is still needed.
+    """
+    missing = known.is_null()
+    rest = _spell(words.values.dictionary.filter(missing), tokenizer)
+    spelled = pc.replace_with_mask(known.cast(pa.binary()), missing, rest)
+    ids, word_bounds = _unpack_ids(spelled.take(words.values.indices), tokenizer.size + 1)
     bounds = word_bounds[words.bounds]
-    closed = np.insert(ids.astype(np.min_scalar_type(tokenizer.size)), bounds[1:], tokenizer.size)
+    closed = np.insert(ids, bounds[1:], tokenizer.size)
     return pack_bytes(closed, bounds + np.arange(len(bounds)))
 
 

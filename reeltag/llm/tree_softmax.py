@@ -9,23 +9,39 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from reeltag.llm.arrays import bounds_of, flat_rows, ranges, run_starts
+from reeltag.llm.arrays import (
+    bounds_of,
+    flat_rows,
+    ranges,
+    run_starts,
+    scaled_rows,
+    tall_product,
+    transposed,
+)
 
 BRANCHES = 16
 
 # Visits of the same node are stacked in blocks of this many, so one call multiplies them all.
 BLOCK = 32
 
+# Most nodes of a batch have no more visits than this, and get a block of only so many seats.
+SMALL_BLOCK = 4
+
 # Logits are cut off here, where their exponential is still far from the limits of float32.
 MAX_LOGIT = 40
 
 # The bits of a float32, read as an integer, are close to this linear function of its logarithm.
 FLOAT_BITS_PER_NAT, FLOAT_BITS_AT_ZERO = 2**23 / math.log(2), round((127 - 0.0437) * 2**23)
+MAX_BITS = np.float32(MAX_LOGIT) * FLOAT_BITS_PER_NAT
+
+# Logits are exponentiated in runs that stay in the processor's cache.
+RUN_LOGITS = 2**16
 
 
 class Tree(NamedTuple):
@@ -72,13 +88,19 @@ def exponentiate(logits: np.ndarray) -> np.ndarray:
     within 3% and much faster. Training and scoring use the same function, and a softmax divides by
     the sum of its values, so probabilities still add up to exactly 1.
     """
-    logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits)
     if logits.dtype != np.float32:
-        return np.exp(logits, out=logits)
-    logits *= FLOAT_BITS_PER_NAT
-    bits = logits.astype(np.int32)
-    bits += FLOAT_BITS_AT_ZERO
-    return bits.view(np.float32)
+        return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
+    flat = logits.ravel()
+    for start in range(0, len(flat), RUN_LOGITS):
+        run = flat[start : start + RUN_LOGITS]
+        run *= FLOAT_BITS_PER_NAT
+        # Looking is cheaper than cutting, which is hardly ever needed.
+        if not -MAX_BITS <= run.min() <= run.max() <= MAX_BITS:
+            run.clip(-MAX_BITS, MAX_BITS, out=run)
+        bits = run.view(np.int32)
+        bits[:] = run
+        bits += FLOAT_BITS_AT_ZERO
+    return flat.reshape(logits.shape)
 
 
 def row_sums(values: np.ndarray) -> np.ndarray:
@@ -102,13 +124,12 @@ class Prediction:
     ) -> None:
         self._n_states, self._places = len(states), places
         self._seating = seating = _seat(paths, targets)
-        # All targets visit the root, whose blocks come first and are multiplied as one matrix.
-        self._n_root = len(targets) // BLOCK
-        self._root, self._weights = weights[-1], weights[seating.block_nodes[self._n_root :]]
+        self._root = weights[-1]
+        self._weights = [weights.take(tier.nodes, axis=0) for tier in seating.tiers]
         self._rows = places.take(seating.visitors)
-        seated = np.zeros(len(seating.block_nodes) * BLOCK, np.intp)
+        seated = np.zeros(seating.tiers[-1].seats.stop, np.intp)
         seated[seating.seats] = self._rows
-        self._states = states.take(seated, axis=0).reshape(-1, BLOCK, states.shape[1])
+        self._states = states.take(seated, axis=0)
         self._odds = exponentiate(self._product(self._states, self._root, self._weights))
         self._totals = row_sums(self._odds).take(seating.seats)
         self._chosen = seating.seats * BRANCHES + seating.branches
@@ -119,46 +140,71 @@ class Prediction:
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the negative log-likelihood: by the states, and by the weights of the nodes named."""
-        seating, scale = self._seating, np.zeros(self._odds.shape[:2], self._odds.dtype)
-        scale.ravel()[seating.seats] = 1 / self._totals
-        errors = self._odds * scale[:, :, None]
+        seating, scale = self._seating, np.zeros(len(self._odds), self._odds.dtype)
+        scale[seating.seats] = 1 / self._totals
+        errors = scaled_rows(self._odds, scale)
         errors.ravel()[self._chosen] -= 1
-
-        # On each level a state has one seat, or else the very last, which is vacant.
-        by_seat = self._product(errors, self._root.T, self._weights.mT).reshape(scale.size, -1)
-        by_state = np.zeros((self._n_states, by_seat.shape[1]), by_seat.dtype)
-        for level in map(slice, seating.level_bounds, seating.level_bounds[1:]):
-            rows, seats = self._rows[level], seating.seats[level]
-            if 4 * len(rows) < len(by_state):
-                by_state[rows] += by_seat.take(seats, axis=0)
+        return self._by_state(errors), *self._by_node(errors)
+
+    def _by_state(self, errors: np.ndarray) -> np.ndarray:
+        seating = self._seating
+        by_seat = self._product(errors, transposed(self._root), map(transposed, self._weights))
+        root, *lower = map(slice, seating.level_bounds, seating.level_bounds[1:])
+
+        def of_all_states(level: slice) -> np.ndarray:
+            # On each level a state has one seat, or else the vacant one.
+            seat_of = np.full(self._n_states, len(self._places))
+            seat_of[self._rows[level]] = seating.seats[level]
+            return by_seat.take(seat_of, axis=0)
+
+        by_state = of_all_states(root)
+        for level in lower:
+            if 4 * len(self._rows[level]) < len(by_state):
+                by_state[self._rows[level]] += by_seat.take(seating.seats[level], axis=0)
             else:
-                seat_of = np.full(len(by_state), -1)
-                seat_of[rows] = seats
-                by_state += by_seat.take(seat_of, axis=0)
-
-        root, rest = slice(self._n_root), slice(self._n_root, None)
-        by_block = np.empty((len(self._weights) + 1, *self._root.shape), errors.dtype)
-        by_block[0] = flat_rows(self._states[root]).T @ flat_rows(errors[root])
-        np.matmul(self._states[rest].mT, errors[rest], out=by_block[1:])
-        nodes = np.concatenate([seating.block_nodes[:1], seating.block_nodes[rest]])
+                by_state += of_all_states(level)
+        return by_state
+
+    def _by_node(self, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        tiers = self._seating.tiers
+        root = slice(tiers[0].seats.start)
+        by_block, *by_rare = (tier.blocks(self._states).mT @ tier.blocks(errors) for tier in tiers)
+        by_block[0] += self._states[root].T @ errors[root]
         # Few nodes have several blocks, and a loop over those beats ``np.add.reduceat``.
-        starts = run_starts(nodes)
-        for start, stop in pairwise([*starts.tolist(), len(nodes)]):
+        starts = run_starts(tiers[0].nodes)
+        for start, stop in pairwise([*starts.tolist(), len(by_block)]):
             if stop - start > 1:
                 by_block[start] = np.add.reduce(by_block[start:stop])
-        return by_state, nodes.take(starts), by_block.take(starts, axis=0)
-
-    def _product(self, blocks: np.ndarray, root: np.ndarray, others: np.ndarray) -> np.ndarray:
-        product = np.empty((*blocks.shape[:2], root.shape[1]), blocks.dtype)
-        np.matmul(flat_rows(blocks[: self._n_root]), root, out=flat_rows(product[: self._n_root]))
-        np.matmul(blocks[self._n_root :], others, out=product[self._n_root :])
+        nodes = [tiers[0].nodes.take(starts), *(tier.nodes for tier in tiers[1:])]
+        return np.concatenate(nodes), np.concatenate([by_block.take(starts, axis=0), *by_rare])
+
+    def _product(self, rows: np.ndarray, root: np.ndarray, others: Iterable) -> np.ndarray:
+        product, tiers = np.empty((len(rows), root.shape[1]), rows.dtype), self._seating.tiers
+        tall_product(rows[: tiers[0].seats.start], root, product[: tiers[0].seats.start])
+        for tier, weights in zip(tiers, others):
+            np.matmul(tier.blocks(rows), weights, out=tier.blocks(product))
         return product
 
 
+class _Tier(NamedTuple):
+    """Consecutive blocks with the same number of seats, and the node of each."""
+
+    nodes: np.ndarray
+    seats: slice
+    height: int
+
+    def blocks(self, rows: np.ndarray) -> np.ndarray:
+        return rows[self.seats].reshape(-1, self.height, rows.shape[1])
+
+
 class _Seating(NamedTuple):
-    """The visits of targets to nodes, level by level, arranged in blocks of one node each."""
+    """The visits of targets to nodes, level by level, arranged in blocks of one node each.
+
+    All targets visit the root. They have the first seats, and the next one stays vacant. The
+    root's full blocks lie before all tiers, since they are multiplied as one matrix.
+    """
 
-    block_nodes: np.ndarray
+    tiers: list[_Tier]
     level_bounds: list[int]
     visitors: np.ndarray
     branches: np.ndarray
@@ -171,18 +217,34 @@ def _seat(paths: np.ndarray, targets: np.ndarray) -> _Seating:
     firsts = run_starts(targets.take(by_token))
     own_paths = paths.take(targets.take(by_token.take(firsts)), axis=1)
     made = np.flatnonzero(own_paths >= 0)
-    made = made.take(np.argsort(made // len(firsts) << 32 | own_paths.take(made)))
-    (levels, tokens), choices = np.divmod(made, len(firsts)), own_paths.take(made)
+    levels = made // len(firsts)
+    made = made.take(np.argsort(levels << 32 | own_paths.take(made)))
+    tokens, choices = made - levels * len(firsts), own_paths.take(made)
     counts = np.diff(firsts, append=len(targets)).take(tokens)
 
     visit_bounds, node_starts = bounds_of(counts), run_starts(choices // BRANCHES)
     n_visits = np.add.reduceat(counts, node_starts)
-    n_blocks = -(-n_visits // BLOCK)
-    n_blocks[-1] = n_visits[-1] // BLOCK + 1
+    tiers, first_seats = _tiers(choices.take(node_starts) // BRANCHES, n_visits)
     return _Seating(
-        np.repeat(choices.take(node_starts) // BRANCHES, n_blocks),
+        tiers,
         [*visit_bounds.take(run_starts(levels)), visit_bounds[-1]],
         by_token.take(ranges(firsts.take(tokens), counts)),
         np.repeat(choices % BRANCHES, counts),
-        ranges(bounds_of(n_blocks)[:-1] * BLOCK, n_visits),
+        ranges(first_seats, n_visits),
     )
+
+
+def _tiers(nodes: np.ndarray, n_visits: np.ndarray) -> tuple[list[_Tier], np.ndarray]:
+    """The blocks of some nodes, of which the root is the first, and each node's first seat."""
+    is_rare, n_blocks = n_visits <= SMALL_BLOCK, -(-n_visits // BLOCK)
+    is_rare[0], n_blocks[0] = False, n_visits[0] // BLOCK + 1
+    rare = np.flatnonzero(is_rare)
+    n_blocks[rare] = 0
+    bounds, n_root = bounds_of(n_blocks) * BLOCK, n_blocks[0] - 1
+    first_seats, middle = bounds[:-1], bounds[-1]
+    first_seats[rare] = middle + np.arange(len(rare)) * SMALL_BLOCK
+    tiers = [
+        _Tier(nodes.repeat(n_blocks)[n_root:], slice(n_root * BLOCK, middle), BLOCK),
+        _Tier(nodes.take(rare), slice(middle, middle + len(rare) * SMALL_BLOCK), SMALL_BLOCK),
+    ]
+    return tiers, first_seats

@@ -43,17 +43,25 @@ def split_words(texts: pa.BinaryArray) -> Words:
     return Words(flat.filter(filled).dictionary_encode(), bounds_of(filled)[list_bounds(fields)])
 
 
-def score_common_words(words: Words, common: pa.Table) -> list:
+def common_places(words: Words, common: pa.Table) -> pa.Int32Array:
+    """For each distinct word, its row among the common words, or null."""
+    # Arrow hashes its second argument anew in every call, so that is the smaller side.
+    found = pc.index_in(common["word"], words.values.dictionary).fill_null(-1).to_numpy()
+    places, rows = np.full(len(words.values.dictionary), -1, np.int32), np.flatnonzero(found >= 0)
+    places[found[rows]] = rows
+    return pa.array(places, mask=places < 0)
+
+
+def score_common_words(words: Words, places: pa.Int32Array, common: pa.Table) -> list:
     """The columns of `PARTIAL_SCORE`: what the common words add, and the words that remain."""
-    places = pc.index_in(words.values.dictionary, common["word"])
     listed = common["n_trained"].take(places).fill_null(-1).to_numpy()
-    counts = listed.take(words.values.indices.to_numpy())
-    rare = np.flatnonzero(counts < 0)
+    indices = words.values.indices.to_numpy().astype(np.intp)
+    rare = np.flatnonzero((listed < 0).take(indices))
     rare_words = words.values.take(rare).dictionary_decode()
     return [
         np.diff(words.bounds),
-        piece_sums(counts > 0, words.bounds),
-        piece_sums(np.log10(np.maximum(counts, 0) + 1), words.bounds),
+        piece_sums((listed > 0).take(indices), words.bounds),
+        piece_sums(np.log10(np.maximum(listed, 0) + 1).take(indices), words.bounds),
         pack_lists(rare_words, np.searchsorted(rare, words.bounds)),
     ]
 
@@ -77,8 +85,7 @@ class UnigramModel:
             F.sum(F.when(F.length("word") == 0, F.col("n_trained"))),
         )
         self.n_tokens, self.n_distinct, self._n_ends = (total or 0 for total in totals.first())
-        common = _most_frequent(self._counts.where(F.length("word") <= COMMON_WORD_BYTES))
-        self.common = rows.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
+        self.common = _most_frequent(self._counts.where(F.length("word") <= COMMON_WORD_BYTES))
 
     def complete(self, partial: DataFrame) -> DataFrame:
         """``n_tokens``, ``n_known`` and ``base_score`` per ``row_no``, from `PARTIAL_SCORE`."""

@@ -3,6 +3,8 @@ import os
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reeltag.llm import queries, unigrams
+from reeltag.llm import queries, tree_softmax, unigrams
 from reeltag.llm.attention import Pass, Windows, initial_weights, windows
 from reeltag.llm.lm_scoring import AttentionSettings, score_documents
 from reeltag.llm.tables import read_table
@@ -59,6 +61,12 @@ def test_single_precision_exponentials_are_close_and_rise_steadily():
     assert np.abs(found / np.exp(logits) - 1).max() < 0.03 and (np.diff(found) > 0).all()
 
 
+def test_extreme_logits_are_cut_off_wherever_they_stand():
+    logits = np.zeros(200_000, np.float32)
+    logits[[0, -1]] = -1e9, 1e9
+    np.testing.assert_array_equal(exponentiate(logits.copy()), exponentiate(logits.clip(-40, 40)))
+
+
 @pytest.mark.parametrize("precision", [np.float32, np.float64])
 def test_probabilities_add_up_to_one(model, precision):
     model = {name: values.astype(precision) for name, values in model[0].items()}, model[1]
@@ -79,6 +87,17 @@ def test_gradients_equal_finite_differences(model):
         assert (gradient * nudge[rows]).sum() == pytest.approx((lower - upper).sum() / 2, rel=1e-4)
 
 
+def test_rarely_visited_nodes_cost_few_logits():
+    shares = 1 / np.arange(1, 50_001)
+    tree = build_tree(shares)
+    ids = np.random.default_rng(3).choice(50_000, 4096, p=shares / sum(shares))
+    (batch,) = windows(ids, np.array([0, 4096]), 16, 0)
+    with mock.patch.object(tree_softmax, "exponentiate", wraps=exponentiate) as spy:
+        Pass(initial_weights(tree, 16, 16, 0), tree.paths, batch)
+    needed = BRANCHES * (tree.paths[:, ids] >= 0).sum()
+    assert needed <= spy.call_args.args[0].size < 1.7 * needed
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 2000), min_size=1), st.integers(0, 7), st.booleans())
 def test_each_token_is_predicted_exactly_once(lengths, overlap, shuffled):
@@ -110,6 +129,19 @@ def test_odd_rows_with_few_or_all_words_broadcast(spark, tokenizer, monkeypatch,
     assert all(-math.inf < score < 0 for (score,) in tuples(scores, "score"))
 
 
+def test_a_common_word_is_cut_into_subwords_once_for_all_tasks(spark, tokenizer):
+    n_cuts = spark.sparkContext.accumulator(0)
+
+    def encode_pretokens(pretokens):
+        n_cuts.add(pretokens.dictionary.to_pylist().count(b" everywhere"))
+        return tokenizer.encode_pretokens(pretokens)
+
+    counting = SimpleNamespace(size=tokenizer.size, encode_pretokens=encode_pretokens)
+    docs = documents(spark, [(n, f"everywhere {n}") for n in range(40)]).repartition(4)
+    assert len(score_documents(docs, counting, F.lit(False)).collect()) == 40
+    assert n_cuts.value == 1
+
+
 def test_no_rows_and_no_training_rows(spark, tokenizer):
     assert score_documents(documents(spark, []), tokenizer, F.lit(False)).collect() == []
     row = score_documents(documents(spark, [(1, "the end")]), tokenizer, F.lit(True)).first()
