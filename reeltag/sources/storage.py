@@ -44,6 +44,9 @@ class Location:
         """Whether a Spark job finished writing this folder."""
         return (self / "_SUCCESS").exists()
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._handle)
+
     def mark_complete(self) -> None:
         self._files.create((self / "_SUCCESS")._handle, False).close()
 

@@ -163,6 +163,7 @@ def write_named_files(lines: DataFrame, root: str) -> None:
     """
     spark, target = lines.sparkSession, Location(lines.sparkSession, root)
     if target.is_mounted():
+        target.make_folder()
         by_file = lines.repartition("path").sortWithinPartitions("path", "place")
         mounted.write_files(by_file, target.working_folder())
         return
